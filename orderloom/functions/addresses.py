@@ -7,17 +7,20 @@ The *anchored* rule reads state and ZIP from the end and keeps an apartment or s
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from orderloom.functions.text import ASCII_SPACE, piece, strip, zero_padded
+from orderloom.functions.text import piece, strip, zero_padded
 from orderloom.schemas import ADDRESS_FIELDS
 
-_ANCHORED = r"""(?sx) \A
-    (?: ([0-9]++) \s )?             # building number
-    (.*) ,                          # street, with any unit
-    \s*+ ([^,]* [^,\s])             # city
+_BUILDING_NUMBER = r"\A\p{N}++(?= |\z)"
+_ANCHORED = r"""(?sx) \A (?:
+    \s*+ (?: ([0-9]++) \s++ )?      # building number
+    ( (?: .* \S )? ) \s*+ ,         # street, with any unit
+    \s*+ ( [^,]* [^,\s] )           # city
     (?: \s*+ , \s*+ | \s++ )
     ([A-Z]{2}) \s++                 # state
     ([0-9]{5}) (?: -[0-9]{4} )?     # ZIP, without its add-on
-\z"""
+    \s*+
+    | .*                            # an address that does not fit leaves all groups empty
+) \z"""
 
 
 def address_kind(address: Column) -> Column:
@@ -30,12 +33,17 @@ def address_kind(address: Column) -> Column:
     )
 
 
-def positional_parts(address: Column, kind: Column) -> dict[str, Column]:
-    """The five pieces of an address of the given ``address_kind``.
+def positional_cut(address: Column) -> Column:
+    """The address cut at its first three commas."""
+    return F.split(address, ",", 4)
+
+
+def positional_parts(cut: Column, kind: Column) -> dict[str, Column]:
+    """The five pieces, from an address's ``positional_cut`` and ``address_kind``.
 
     A piece that is absent is empty text. All five are null for an invalid address.
     """
-    readings = zip(ADDRESS_FIELDS, _civilian_parts(address), _military_parts(address))
+    readings = zip(ADDRESS_FIELDS, _civilian_parts(cut), _military_parts(cut))
     return {
         field: strip(
             F.when(kind == "civilian", civilian)
@@ -46,17 +54,24 @@ def positional_parts(address: Column, kind: Column) -> dict[str, Column]:
     }
 
 
-def fits_anchored_rule(address: Column) -> Column:
-    """True if the address ends in a comma, a city, a state and a ZIP. Never null."""
-    return F.coalesce(strip(address, ASCII_SPACE).rlike(_ANCHORED), F.lit(False))
+def anchored_cut(address: Column) -> Column:
+    """Building number, city, state, ZIP and street, all found in one match of the anchored rule.
+
+    The street comes last because it is the only piece that may hold commas.
+    """
+    return F.split(F.regexp_replace(address, _ANCHORED, "$1,$3,$4,$5,$2"), ",", 5)
+
+
+def fits_anchored_rule(cut: Column) -> Column:
+    """True if the address of this ``anchored_cut`` ends in a comma, a city, a state and a ZIP."""
+    return F.coalesce(F.get(cut, 1) != "", F.lit(False))
 
 
-def anchored_parts(address: Column, fits: Column) -> dict[str, Column]:
-    """The five pieces under the anchored rule, or nulls where ``fits_anchored_rule`` is false."""
-    stripped = strip(address, ASCII_SPACE)
+def anchored_parts(cut: Column) -> dict[str, Column]:
+    """The five pieces, from an address's ``anchored_cut``; all null if it does not fit."""
     return {
-        field: F.when(fits, strip(F.regexp_extract(stripped, _ANCHORED, group), ASCII_SPACE))
-        for group, field in enumerate(ADDRESS_FIELDS, start=1)
+        field: F.when(fits_anchored_rule(cut), F.get(cut, position))
+        for field, position in zip(ADDRESS_FIELDS, (0, 4, 1, 2, 3))
     }
 
 
@@ -70,23 +85,22 @@ def zip_text(stored_zip: Column) -> Column:
     return F.when(stored_zip.between(0, 99999), zero_padded(stored_zip.cast("string"), 5))
 
 
-def _civilian_parts(address: Column) -> list[Column]:
+def _civilian_parts(cut: Column) -> list[Column]:
     """Read ``number street, city, ST 12345``. Anything after a third comma is ignored."""
-    street_line, city, region = (piece(address, ",", position) for position in (1, 2, 3))
-    number = F.regexp_extract(street_line, r"\A\p{N}++(?= |\z)", 0)
-    street = F.substr(street_line, F.length(number) + 1)
+    street_line, city, region = (F.get(cut, position) for position in range(3))
+    number = F.regexp_extract(street_line, _BUILDING_NUMBER, 0)
+    street = F.regexp_replace(street_line, _BUILDING_NUMBER, "")
 
     # An address that starts with a comma yields its city and nothing else.
-    region = F.when(address.startswith(","), "").otherwise(region)
+    region = F.when(street_line == "", "").otherwise(region)
     zip_code = F.substring_index(region, " ", -1)
     # The width of the state follows from that of the ZIP. This is right for " WI 06550" and
     # garbles other layouts, but stored payments were all written this way.
-    state_width = F.length(F.when(zip_code == "", region).otherwise(zip_code)) - 1
+    state_width = F.length(F.when(region.endswith(" "), region).otherwise(zip_code)) - 1
     return [number, street, city, F.left(region, state_width), zip_code]
 
 
-def _military_parts(address: Column) -> list[Column]:
+def _military_parts(cut: Column) -> list[Column]:
     """Read ``unit, APO AE 12345``, which has no building number."""
-    post_office = piece(address, ", ", 2)
-    words = [piece(post_office, " ", position) for position in (1, 2, 3)]
-    return [F.lit(""), piece(address, ", ", 1), *words]
+    after_each_space = [piece(F.get(cut, 1), " ", position) for position in (2, 3, 4)]
+    return [F.lit(""), F.get(cut, 0), *after_each_space]

@@ -5,13 +5,8 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The characters that count as white space, in ASCII and in all of Unicode.
-ASCII_SPACE = "\t\n\x0b\x0c\r "
-UNICODE_SPACE = (
-    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
-    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
+# Anything but Unicode white space, which is the separators and the spacing control characters.
+_NOT_SPACE = r"[^\t-\r\x1c-\x1f\x85\p{Z}]"
 
 # Lower-case letters with a stroke, which Unicode does not decompose, and their plain letters.
 _STROKED = {"đ": "d", "ł": "l", "ø": "o"}
@@ -25,8 +20,9 @@ def piece(text: Column, separator: str, position: int) -> Column:
     return through if position == 1 else F.substring_index(through, separator, -1)
 
 
-def strip(text: Column, characters: str = UNICODE_SPACE) -> Column:
-    return F.btrim(text, F.lit(characters))
+def strip(text: Column) -> Column:
+    """Remove Unicode white space from both ends. Spark's ``trim`` removes only U+0020."""
+    return F.regexp_extract(text, f"(?s){_NOT_SPACE}(?:.*{_NOT_SPACE})?", 0)
 
 
 def is_digits(text: Column) -> Column:

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.addresses import (
     address_kind,
+    anchored_cut,
     anchored_parts,
     fits_anchored_rule,
+    positional_cut,
     positional_parts,
 )
 from orderloom.functions.money import order_total
@@ -18,6 +20,9 @@ from orderloom.functions.names import name_ok, name_parts
 from orderloom.functions.payloads import parse_object
 from orderloom.schemas import ORDER
 
+# An address is cut in a projection of its own, so that its five pieces share that work.
+_CUT = "_address_cut"
+
 
 def decode(messages: DataFrame, schema: str = ORDER) -> DataFrame:
     """Add ``readable`` and the order fields held in ``value``, all null if it is unreadable."""
@@ -35,15 +40,15 @@ def split_names(orders: DataFrame) -> DataFrame:
 def split_addresses(orders: DataFrame) -> DataFrame:
     """Add ``address_kind`` and the five address pieces under the positional rule."""
     address = F.col("order_address")
-    with_kind = orders.withColumn("address_kind", address_kind(address))
-    return with_kind.withColumns(positional_parts(address, F.col("address_kind")))
+    cut = orders.withColumns({"address_kind": address_kind(address), _CUT: positional_cut(address)})
+    return cut.withColumns(positional_parts(F.col(_CUT), F.col("address_kind"))).drop(_CUT)
 
 
 def split_addresses_anchored(orders: DataFrame) -> DataFrame:
     """Add ``address_ok`` and the five address pieces under the anchored rule."""
-    address = F.col("order_address")
-    with_fit = orders.withColumn("address_ok", fits_anchored_rule(address))
-    return with_fit.withColumns(anchored_parts(address, F.col("address_ok")))
+    cut = orders.withColumn(_CUT, anchored_cut(F.col("order_address")))
+    added = {"address_ok": fits_anchored_rule(F.col(_CUT)), **anchored_parts(F.col(_CUT))}
+    return cut.withColumns(added).drop(_CUT)
 
 
 def total_costs(orders: DataFrame) -> DataFrame:

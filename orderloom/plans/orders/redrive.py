@@ -5,7 +5,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions.addresses import anchored_parts, fits_anchored_rule
+from orderloom.functions.addresses import anchored_cut, anchored_parts
 from orderloom.operators import enrich
 from orderloom.operators.delivery import appending, deliver
 from orderloom.plans.orders.loading import quarantine_rejects
@@ -26,19 +26,17 @@ def check_leniently(messages: DataFrame) -> DataFrame:
     Shipping and tax may be plain decimal numbers in quotes, and an address that the positional
     rule cannot split may be split by the anchored rule.
     """
-    address = F.col("order_address")
-    rescued = (F.col("address_kind") == "invalid") & fits_anchored_rule(address)
-    fallback = anchored_parts(address, F.col("_rescued"))
-    address_ok = (F.col("address_kind") != "invalid") | F.col("_rescued")
+    fallback = anchored_parts(F.col("_anchored"))
+    address_ok = F.col("order_city").isNotNull()
     return (
         _decode_quoted_charges(messages)
         .transform(enrich.split_names)
         .transform(enrich.split_addresses)
-        .withColumn("_rescued", rescued)
+        .withColumn("_anchored", anchored_cut(F.col("order_address")))
         .withColumns({name: F.coalesce(name, part) for name, part in fallback.items()})
         .transform(enrich.total_costs)
         .withColumn("reject_reason", enrich.first_fault(F.col("readable"), address_ok))
-        .drop("_rescued")
+        .drop("_anchored")
     )
 
 

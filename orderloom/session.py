@@ -10,7 +10,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.sources.filesystem import FileSystem
+from orderloom.sources.filesystem import WITHOUT_SUCCESS_FILE, FileSystem
 
 T = TypeVar("T")
 
@@ -40,7 +40,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = work_folder(spark, "scratch")
-    rows.write.parquet(folder)
+    rows.write.options(**WITHOUT_SUCCESS_FILE).parquet(folder)
     FileSystem(spark, folder).remove_at_exit(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 

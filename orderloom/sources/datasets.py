@@ -1,8 +1,12 @@
 """The shop's stored datasets: ``<data_dir>/<name>.parquet``, each a file or a folder of files."""
 
+from collections.abc import Sequence
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.schemas import ORDER, PAYMENT
+from orderloom.sources.filesystem import FileSystem
 
 # The columns of each dataset. Timestamps carry no zone and mean UTC.
 SCHEMAS = {
@@ -30,6 +34,11 @@ SCHEMAS = {
         country string, local_currency string, network_kind string""",
 }
 
+_COSTLY_TO_PARSE = ("order_messages", "stock_messages")
+_BYTES_WORTH_A_TASK = 256 * 1024
+# Spark does not split files more finely than spark.sql.files.openCostInBytes, by default this.
+_LEAST_BYTES_PER_SPLIT = 4 * 1024 * 1024
+
 
 def dataset_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
@@ -37,4 +46,20 @@ def dataset_path(data_dir: str, name: str) -> str:
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one dataset as a batch, with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(dataset_path(data_dir, name))
+    stored = spark.read.schema(SCHEMAS[name]).parquet(dataset_path(data_dir, name))
+    return spread_if_small(stored, stored.inputFiles()) if name in _COSTLY_TO_PARSE else stored
+
+
+def spread_if_small(rows: DataFrame, files: Sequence[str]) -> DataFrame:
+    """Deal rows out to all cores if their files are too few and small for a scan to do so.
+
+    Anything larger is left as it is, so the jobs that need no shuffle get none.
+    """
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if len(files) >= cores:
+        return rows
+    size = sum(FileSystem(spark, path).size(path) for path in map(unquote, files))
+    tasks = min(size // _BYTES_WORTH_A_TASK, cores)
+    scan_tasks = max(size // _LEAST_BYTES_PER_SPLIT, len(files))
+    return rows.repartition(tasks) if tasks > 2 * scan_tasks else rows

@@ -2,6 +2,9 @@
 
 from pyspark.sql import SparkSession
 
+# Writer options for folders whose completeness is known without Hadoop's ``_SUCCESS`` file.
+WITHOUT_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 class FileSystem:
     """The Hadoop file system that holds ``location``."""
@@ -14,8 +17,9 @@ class FileSystem:
         matches = self._fs.globStatus(self._path(pattern)) or []
         return sorted(match.getPath().toString() for match in matches)
 
-    def is_folder(self, path: str) -> bool:
-        return self._fs.getFileStatus(self._path(path)).isDirectory()
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files under a folder."""
+        return self._fs.getContentSummary(self._path(path)).getLength()
 
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))

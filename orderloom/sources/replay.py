@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.session import work_folder
-from orderloom.sources.datasets import SCHEMAS, dataset_path, read_dataset
+from orderloom.sources.datasets import SCHEMAS, dataset_path, spread_if_small
 from orderloom.sources.filesystem import FileSystem
 
 _MOST_FILES_PER_BATCH = 10_000
@@ -22,14 +22,15 @@ def replay_dataset(spark: SparkSession, data_dir: str, name: str, batches: int =
     The files are read where they lie. Only a dataset with fewer files than batches is first copied
     to scratch space in smaller pieces.
     """
-    stored = read_dataset(spark, data_dir, name)
     path = stream_path(data_dir, name)
-    if len(stored.inputFiles()) < batches:
+    stored = spark.read.schema(SCHEMAS[name]).parquet(path)
+    files = stored.inputFiles()
+    if len(files) < batches:
         path = _cut_in_stored_order(stored, batches)
-        stored = spark.read.schema(SCHEMAS[name]).parquet(path)
-    files_per_batch = min(len(stored.inputFiles()) // batches, _MOST_FILES_PER_BATCH)
+        files = spark.read.schema(SCHEMAS[name]).parquet(path).inputFiles()
+    files_per_batch = min(len(files) // batches, _MOST_FILES_PER_BATCH)
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return spread_if_small(reader.parquet(path), files[:files_per_batch])
 
 
 def _cut_in_stored_order(stored: DataFrame, pieces: int) -> str:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from orderloom.functions.times import month_start
 from orderloom.operators.enrich import check_messages
 from orderloom.schemas import REJECT_REASONS
 from orderloom.session import work_folder
@@ -54,7 +55,7 @@ def start_reject_watch(
         return versions.groupBy("window_start").agg(fullest.alias("row")).select("row.*")
 
     def store(updated: DataFrame, label: str) -> None:
-        upsert(windows, updated, latest, F.to_date("window_start"), label)
+        upsert(windows, updated, latest, month_start("window_start"), label)
 
     return start_batches(reject_windows(messages), store, settings, output_mode="update")
 

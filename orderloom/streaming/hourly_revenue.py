@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.functions.money import money_or_zero, sum_money
-from orderloom.functions.times import epoch_seconds, hour_start, parse_customer_time
+from orderloom.functions.times import epoch_seconds, hour_start, month_start, parse_customer_time
 from orderloom.operators.enrich import accepted, check_messages
 from orderloom.operators.joins import stack
 from orderloom.operators.outputs import in_currencies
 from orderloom.session import work_folder
 from orderloom.sources.replay import replay_dataset
 from orderloom.sources.table import PARTITION, Table
-from orderloom.streaming.merging import start_deduplicated, upsert
+from orderloom.streaming.merging import Entry, start_deduplicated, upsert
 from orderloom.streaming.runner import StreamSettings
 
 HOURLY_REVENUE = """
@@ -62,9 +62,9 @@ def start_hourly_revenue(
 ) -> StreamingQuery:
     """Keep one current ``HOURLY_REVENUE`` row per hour and currency, counting each message once."""
 
-    def add(ledger: Table, label: str) -> None:
-        changes = _total_hours(_as_hours(ledger.read(label=label)))
-        upsert(hours, changes, _total_hours, F.to_date("hour_start"), label)
+    def add(new: Entry) -> None:
+        changes = _total_hours(_as_hours(new.rows))
+        upsert(hours, changes, _total_hours, month_start("hour_start"), new.label)
 
     return start_deduplicated(timed_orders(messages), add, settings)
 
@@ -85,16 +85,16 @@ def start_hour_closing(
     deadline = epoch_seconds(F.col("hour_start") + F.lit(timedelta(hours=1) + wait))
     published = epoch_seconds(F.col("publish_time"))
 
-    def advance(ledger: Table, label: str) -> None:
-        orders = ledger.read(label=label)
+    def advance(new: Entry) -> None:
         last_closing = _last_closing(hours)
-        now = max(last_closing, orders.agg(F.max(published)).first()[0])
+        now = max(last_closing, new.rows.agg(F.max(published)).first()[0])
         too_late = deadline <= F.greatest(published, F.lit(last_closing))
-        diverted.append(orders.where(too_late), label)
+        in_time = _as_hours(new.rows.where(~too_late))
+        diverted.append(new.rows.where(too_late), new.label)
         hours.rewrite(
-            lambda still_open: _total_hours(stack([still_open, _as_hours(orders.where(~too_late))])),
+            lambda still_open: _total_hours(stack([still_open, in_time])),
             [_OPEN],
-            label,
+            new.label,
             F.when(deadline <= now, f"{_CLOSED_PREFIX}{now}").otherwise(_OPEN),
         )
 

@@ -1,7 +1,7 @@
 """Pairing stock updates with payments as both streams run.
 
 This is a full outer join in which no row is too late. A pair is final once found, and is appended.
-A row without a partner is stored by day, and withdrawn when its partner arrives.
+A row without a partner is stored by week, and withdrawn when its partner arrives.
 """
 
 from datetime import date, timedelta
@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderloom.functions.times import time_slot
+from orderloom.functions.times import time_slot, week_start
 from orderloom.operators.joins import lookup, stack
 from orderloom.operators.stock import listed_orders
 from orderloom.session import cached, run_together, work_folder
 from orderloom.sources.replay import replay_dataset
 from orderloom.sources.table import Table
-from orderloom.streaming.merging import insert_new
+from orderloom.streaming.merging import Ledger, message_ledger
 from orderloom.streaming.runner import StreamSettings, start_batches
 
 MATCH = """
@@ -35,37 +35,33 @@ def start_matching(
     """Keep a ``MATCH`` table of the pairs with one order id within ``tolerance``, and the rest."""
     updates = listed_orders(stock_messages)
     payments = payments.select("order_id", "currency", "cost_total", "written_at")
-    seen_updates = settings.state_table("stock_updates", updates)
-    seen_payments = settings.state_table("payments", payments)
-
-    def remember(batch: DataFrame, label: str) -> None:
-        paid = batch.dropna(subset="written_at")
-        writes = [
-            partial(insert_new, seen_updates, batch.dropna(subset="message_id"), label),
-            partial(seen_payments.append, paid, label, F.to_date("written_at")),
-        ]
-        run_together(batch.sparkSession, writes)
+    seen_updates = message_ledger(updates, settings)
+    seen_payments = Ledger(settings.state_table("payments", payments), "written_at")
 
     def match(batch: DataFrame, label: str) -> None:
         with cached(batch):
-            remember(batch, label)
-        new_updates, new_payments = seen_updates.read(label=label), seen_payments.read(label=label)
-        near_updates = _days_around(seen_updates.partitions(label), tolerance)
-        near_payments = _days_around(seen_payments.partitions(label), tolerance)
-
-        old_updates = seen_updates.read(near_payments).join(new_updates, "message_id", "left_anti")
+            writes = [
+                partial(seen_updates.add_unseen, batch.dropna(subset="message_id"), label),
+                partial(seen_payments.add, batch.dropna(subset="written_at"), label),
+            ]
+            updated, paid = run_together(batch.sparkSession, writes)
+        near_updates = _days_around(updated.days, tolerance)
+        near_payments = _days_around(paid.days, tolerance)
+
+        earlier = seen_updates.covering(near_payments).join(updated.rows, "message_id", "left_anti")
         pairs = [
-            _pair(new_updates, seen_payments.read(near_updates), tolerance),
-            _pair(old_updates, new_payments, tolerance),
+            _pair(updated.rows, seen_payments.covering(near_updates), tolerance),
+            _pair(earlier, paid.rows, tolerance),
         ]
         matches.append(stack(pairs), f"{label}.pairs", "matched")
 
         found = matches.read(label=f"{label}.pairs")
+        mondays = {day - timedelta(days=day.weekday()) for day in near_updates | near_payments}
         matches.rewrite(
-            lambda waiting: _still_single(stack([waiting, new_updates, new_payments]), found),
-            near_updates | near_payments,
+            lambda waiting: _still_single(stack([waiting, updated.rows, paid.rows]), found),
+            {monday.isoformat() for monday in mondays},
             label,
-            F.to_date(F.coalesce("publish_time", "written_at")),
+            week_start(F.coalesce("publish_time", "written_at")),
         )
 
     return start_batches(stack([updates, payments]), match, settings)
@@ -83,10 +79,9 @@ def stream_payment_stock_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return matches.read()
 
 
-def _days_around(days: list[str], tolerance: timedelta) -> set[str]:
+def _days_around(days: list[date], tolerance: timedelta) -> set[date]:
     reach = tolerance.days + 1
-    offsets = [timedelta(days=offset) for offset in range(-reach, reach + 1)]
-    return {(date.fromisoformat(day) + offset).isoformat() for day in days for offset in offsets}
+    return {day + timedelta(days=offset) for day in days for offset in range(-reach, reach + 1)}
 
 
 def _pair(updates: DataFrame, payments: DataFrame, tolerance: timedelta) -> DataFrame:

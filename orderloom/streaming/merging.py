@@ -4,7 +4,9 @@ Without a watermark, Spark's state store could never forget a key. These jobs ke
 partitioned tables instead, and a batch reads and rewrites only the partitions that it touches.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
+from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,32 +18,74 @@ from orderloom.sources.table import Table
 from orderloom.streaming.runner import StreamSettings, start_batches
 
 
-def insert_new(table: Table, messages: DataFrame, label: str) -> None:
-    """Append, under ``label``, one row for each ``message_id`` that ``table`` does not hold yet.
+@dataclass(frozen=True)
+class Entry:
+    """The ``rows`` that one batch added to a ledger, and the sorted ``days`` that it touched."""
 
-    A redelivery keeps its ``publish_time``, so only the days of this batch are searched for it.
-    """
-    day = F.to_date("publish_time")
-    known = table.read(partitions_of(messages, day)).select("message_id")
-    unseen = messages.dropDuplicates(["message_id"]).join(known, "message_id", "left_anti")
-    table.append(unseen, label, day)
+    rows: DataFrame
+    days: list[date]
+    label: str
+
+
+@dataclass(frozen=True)
+class Ledger:
+    """An append-only table of timed rows, in which each write is named for the days it spans."""
+
+    table: Table
+    time_column: str = "publish_time"
+
+    def add(self, rows: DataFrame, label: str) -> Entry:
+        """Append all ``rows``. A replay of ``label`` adds nothing, and returns the same entry."""
+        return self._append(rows, self._days_of(rows), label)
+
+    def add_unseen(self, messages: DataFrame, label: str) -> Entry:
+        """Append one row for each ``message_id`` that the ledger does not hold yet.
+
+        A redelivery keeps its time, so only the writes that span this batch's days are searched.
+        """
+        days = self._days_of(messages)
+        known = self.covering(days).select("message_id")
+        unseen = messages.dropDuplicates(["message_id"]).join(known, "message_id", "left_anti")
+        return self._append(unseen, days, label)
+
+    def covering(self, days: Collection[date]) -> DataFrame:
+        """All rows of the writes that span any of ``days``."""
+        return self._read(lambda first, last: any(first <= day <= last for day in days))
+
+    def since(self, day: date) -> DataFrame:
+        """All rows of the writes that reach ``day`` or later."""
+        return self._read(lambda _, last: last >= day)
+
+    def _days_of(self, rows: DataFrame) -> list[date]:
+        return distinct_values(rows, F.to_date(self.time_column))
+
+    def _append(self, rows: DataFrame, days: list[date], label: str) -> Entry:
+        if days:
+            self.table.append(rows, label, f"{days[0]}_{days[-1]}")
+        return Entry(self.table.read(label=label), days, label)
+
+    def _read(self, wanted: Callable[[date, date], bool]) -> DataFrame:
+        spans = self.table.partitions()
+        return self.table.read([s for s in spans if wanted(*map(date.fromisoformat, s.split("_")))])
+
+
+def message_ledger(messages: DataFrame, settings: StreamSettings) -> Ledger:
+    """The ledger in which a stream remembers the ``messages`` it has seen."""
+    return Ledger(settings.state_table("messages", messages))
 
 
 def start_deduplicated(
-    messages: DataFrame, handle: Callable[[Table, str], None], settings: StreamSettings
+    messages: DataFrame, handle: Callable[[Entry], None], settings: StreamSettings
 ) -> StreamingQuery:
-    """Enter each message once in a ledger, and call ``handle(ledger, label)`` if any were new.
-
-    ``ledger.read(label=label)`` gives the new messages, and gives the same ones on a replay.
-    """
+    """Call ``handle`` with the messages of each micro-batch that were never seen before."""
+    ledger = message_ledger(messages, settings)
 
     def admit(batch: DataFrame, label: str) -> None:
         with cached(batch):
-            insert_new(ledger, batch, label)
-        if ledger.partitions(label):
-            handle(ledger, label)
+            new = ledger.add_unseen(batch, label)
+        if new.days:
+            handle(new)
 
-    ledger = settings.state_table("messages", messages)
     return start_batches(messages, admit, settings)
 
 
@@ -54,13 +98,13 @@ def upsert(
 ) -> None:
     """Rewrite the partitions that ``changes`` fall in as ``combine(stored rows and changes)``."""
     with cached(changes):
-        touched = partitions_of(changes, partition)
+        touched = distinct_values(changes, partition.cast("string"))
         table.rewrite(lambda stored: combine(stack([stored, changes])), touched, label, partition)
 
 
-def partitions_of(rows: DataFrame, partition: Column) -> set[str]:
-    """The names of the partitions that ``rows`` fall in."""
-    return {row[0] for row in rows.select(partition.cast("string")).distinct().collect()}
+def distinct_values(rows: DataFrame, partition: Column) -> list:
+    """The sorted values of a column that has few of them, such as days or buckets."""
+    return sorted(row[0] for row in rows.select(partition).distinct().collect())
 
 
 def hash_buckets(table: Table, key: str, buckets: int) -> Column:

@@ -10,7 +10,7 @@ from orderloom.schemas import PAYMENT
 from orderloom.session import work_folder
 from orderloom.sources.replay import replay_dataset
 from orderloom.sources.sinks import PaymentTables
-from orderloom.streaming.merging import insert_new
+from orderloom.streaming.merging import Ledger
 from orderloom.streaming.runner import StreamSettings, start_batches
 
 KEYED_PAYMENT = f"message_id bigint, {PAYMENT}"
@@ -25,7 +25,7 @@ def start_payment_merge(
     """
 
     def merge(payments: DataFrame, label: str) -> None:
-        deliver_payments(payments, tables, lambda table, rows: insert_new(table, rows, label))
+        deliver_payments(payments, tables, lambda into, rows: Ledger(into).add_unseen(rows, label))
 
     orders = accepted(check_messages(messages))
     payments = to_stored_payments(orders, "message_id", "publish_time", "order_currency")

@@ -10,7 +10,7 @@ from orderloom.session import work_folder
 from orderloom.sources.datasets import read_dataset
 from orderloom.sources.replay import replay_dataset
 from orderloom.sources.table import Table
-from orderloom.streaming.merging import hash_buckets, start_deduplicated, upsert
+from orderloom.streaming.merging import Entry, hash_buckets, start_deduplicated, upsert
 from orderloom.streaming.runner import StreamSettings
 
 PROFILE = """
@@ -39,8 +39,8 @@ def start_profiles(
         merged = _merge_profiles(rows).join(on_file, "shopper_id", "left")
         return merged.withColumn("address_on_file", F.col("order_address") == F.col("on_file"))
 
-    def update(ledger: Table, label: str) -> None:
-        upsert(profiles, _as_profiles(ledger.read(label=label)), combine, bucket, label)
+    def update(new: Entry) -> None:
+        upsert(profiles, _as_profiles(new.rows), combine, bucket, new.label)
 
     orders = accepted(check_messages(messages.dropna(subset="shopper_id")))
     details = orders.select("message_id", "publish_time", "shopper_id", *_DETAILS)

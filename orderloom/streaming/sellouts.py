@@ -11,7 +11,13 @@ from orderloom.session import materialize, work_folder
 from orderloom.sources.datasets import read_dataset
 from orderloom.sources.replay import replay_dataset
 from orderloom.sources.table import Table
-from orderloom.streaming.merging import hash_buckets, start_deduplicated, upsert
+from orderloom.streaming.merging import (
+    Entry,
+    hash_buckets,
+    message_ledger,
+    start_deduplicated,
+    upsert,
+)
 from orderloom.streaming.runner import StreamSettings
 
 # ``sold_since`` counts all units since the stocktake; ``alert`` is null while stock lasts.
@@ -32,22 +38,23 @@ def start_sellout_alerts(
     The stocktakes are those that ``movements`` holds at the first start. A late message can move an
     alert forward, but not to before itself, so a batch rereads sales only from its own first day.
     """
+    messages = listed_items(stock_messages)
+    ledger = message_ledger(messages, settings)
     bucket = hash_buckets(sellouts, "item_id", buckets)
     stocktakes = settings.state_table("stocktakes", last_counts(movements))
     stocktakes.append(last_counts(movements), label="first-start")
 
-    def update(ledger: Table, label: str) -> None:
+    def update(new: Entry) -> None:
         sales = (
-            lookup(_placed_units(ledger.read(label=label)), stocktakes.read(), ["item_id"], "inner")
+            lookup(_placed_units(new.rows), stocktakes.read(), ["item_id"], "inner")
             .where(F.col("sold_at") > F.col("counted_at"))
             .groupBy("item_id", "counted")
             .agg(F.count("*").alias("sold_since"), F.min("place").alias("first_new"))
         )
-        first_day = ledger.partitions(label)[0]
-        recent = _placed_units(ledger.read([day for day in ledger.partitions() if day >= first_day]))
-        upsert(sellouts, sales, lambda rows: _revise_alerts(rows, recent), bucket, label)
+        recent = _placed_units(ledger.since(new.days[0]))
+        upsert(sellouts, sales, lambda rows: _revise_alerts(rows, recent), bucket, new.label)
 
-    return start_deduplicated(listed_items(stock_messages), update, settings)
+    return start_deduplicated(messages, update, settings)
 
 
 def current_alerts(sellouts: Table) -> DataFrame:

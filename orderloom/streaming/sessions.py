@@ -4,7 +4,7 @@ A busy shopper's session may never end, so sessions are not built in one task pe
 are first reduced to time slots as long as the gap, within which no session can break.
 """
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from orderloom.operators.joins import lookup, stack
 from orderloom.session import work_folder
 from orderloom.sources.replay import replay_dataset
 from orderloom.sources.table import Table
-from orderloom.streaming.merging import start_deduplicated
+from orderloom.streaming.merging import Entry, start_deduplicated
 from orderloom.streaming.runner import StreamSettings
 
 SESSION = """
@@ -48,22 +48,18 @@ def start_sessions(
     shipments = settings.state_table("shipments", _as_shipments(orders))
     last_day = F.to_date("session_end")
 
-    def extend(ledger: Table, label: str) -> None:
-        first_day = date.fromisoformat(ledger.partitions(label)[0])
-        reach = (first_day - timedelta(days=gap.days + 1)).isoformat()
+    def extend(new: Entry) -> None:
+        reach = (new.days[0] - timedelta(days=gap.days + 1)).isoformat()
 
         def reachable(table: Table) -> list[str]:
             return [day for day in table.partitions() if day >= reach]
 
-        added = _as_shipments(ledger.read(label=label))
-        shipments.rewrite(
-            lambda stored: _join_up(stack([stored, added]), gap),
-            reachable(shipments),
-            label,
-            last_day,
-        )
+        def add_orders(stored: DataFrame) -> DataFrame:
+            return _join_up(stack([stored, _as_shipments(new.rows)]), gap)
+
+        shipments.rewrite(add_orders, reachable(shipments), new.label, last_day)
         reworked = _total_sessions(shipments.read(reachable(shipments)))
-        sessions.rewrite(lambda _: reworked, reachable(sessions), label, last_day)
+        sessions.rewrite(lambda _: reworked, reachable(sessions), new.label, last_day)
 
     return start_deduplicated(orders, extend, settings)
 

@@ -9,7 +9,7 @@ from orderloom.operators.stock import each_unit, listed_items, stock_changes
 from orderloom.session import cached, work_folder
 from orderloom.sources.replay import replay_dataset
 from orderloom.sources.table import Table
-from orderloom.streaming.merging import hash_buckets, insert_new, upsert
+from orderloom.streaming.merging import hash_buckets, message_ledger, upsert
 from orderloom.streaming.runner import StreamSettings, start_batches
 
 STOCK_CHANGE = """
@@ -25,13 +25,13 @@ def start_stock_counts(
 ) -> StreamingQuery:
     """Keep one ``STOCK_CHANGE`` row per item. A redelivered message takes stock once."""
     sales = listed_items(stock_messages)
-    ledger = settings.state_table("messages", sales)
+    ledger = message_ledger(sales, settings)
     bucket = hash_buckets(changes, "item_id", buckets)
 
     def book(batch: DataFrame, label: str) -> None:
         with cached(batch):
-            insert_new(ledger, batch.dropna(subset="message_id"), label)
-            moved = stock_changes(batch, each_unit(ledger.read(label=label)))
+            new = ledger.add_unseen(batch.dropna(subset="message_id"), label)
+            moved = stock_changes(batch, each_unit(new.rows))
             totals = _total_changes(moved.withColumnRenamed("at", "last_change_at"))
             upsert(changes, totals, _total_changes, bucket, label)
 
