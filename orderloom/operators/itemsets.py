@@ -18,8 +18,7 @@ _MOST_DEFERRED = 4
 
 def item_counts(baskets: DataFrame) -> DataFrame:
     """The number of ``baskets`` that hold each ``item``."""
-    entries = baskets.select(F.explode("items").alias("item"))
-    return entries.groupBy("item").agg(F.count("*").alias("baskets"))
+    return _entries(baskets).groupBy("item").agg(F.count("*").alias("baskets"))
 
 
 def frequent_pairs(baskets: DataFrame, min_baskets: int) -> DataFrame:
@@ -30,22 +29,16 @@ def frequent_pairs(baskets: DataFrame, min_baskets: int) -> DataFrame:
     pairs are generated. Those baskets are then only probed for the pairs found elsewhere.
     """
     is_large = F.size("items") > _SMALL_BASKET
-    entries = baskets.where(is_large).select(
-        "basket_id", F.size("items").alias("size"), F.explode("items").alias("item")
-    )
+    entries = _entries(baskets.where(is_large))
     frequent_items = item_counts(baskets).where(F.col("baskets") >= min_baskets)
     entries = materialize(lookup(entries, frequent_items, ["item"], "left_semi"))
     deferred = top_per_group(
         entries, ["item"], [F.desc("size"), "basket_id"], min(min_baskets - 1, _MOST_DEFERRED)
     )
-    pruned = (
-        entries.join(deferred, ["basket_id", "item"], "left_anti")
-        .groupBy("basket_id")
-        .agg(F.sort_array(F.collect_list("item")).alias("items"))
-    )
+    pruned = _distinct_baskets(entries.join(deferred, ["basket_id", "item"], "anti"), min_size=2)
     small = baskets.where(~is_large).select("items", F.lit(1).alias("copies"))
     # Rebalancing spreads the items of one large basket over many tasks.
-    tails = stack([_tails(small), _tails(_collapse_copies(pruned)).hint("rebalance")])
+    tails = stack([_tails(small), _tails(pruned).hint("rebalance")])
     candidates = materialize(
         tails.select(F.col("item").alias("item_a"), F.explode("rest").alias("item_b"), "copies")
         .groupBy("item_a", "item_b")
@@ -77,7 +70,9 @@ def frequent_sets(baskets: DataFrame, min_baskets: int, max_size: int) -> DataFr
         grown = _tails(narrowed.select("item_ids", usable, "copies"))
         return grown.withColumn("item_ids", F.array_append("item_ids", F.col("item")))
 
-    singles = _tails(_collapse_copies(baskets.where(F.size("items") > 2)))
+    paired = pairs.select(F.explode(F.array("item_a", "item_b")).alias("item")).distinct()
+    entries = lookup(_entries(baskets.where(F.size("items") > 2)), paired, ["item"], "left_semi")
+    singles = _tails(_distinct_baskets(entries, min_size=3))
     occurrences = extend(singles.withColumn("item_ids", F.array("item")))
     levels = [pairs.select(F.array("item_a", "item_b").alias("item_ids"), "baskets")]
     for _ in range(3, max_size + 1):
@@ -88,8 +83,20 @@ def frequent_sets(baskets: DataFrame, min_baskets: int, max_size: int) -> DataFr
     return stack(levels)
 
 
-def _collapse_copies(baskets: DataFrame) -> DataFrame:
-    return baskets.groupBy("items").agg(F.count("*").alias("copies"))
+def _entries(baskets: DataFrame) -> DataFrame:
+    sized = baskets.withColumn("size", F.size("items"))
+    return sized.select("basket_id", "size", F.explode("items").alias("item"))
+
+
+def _distinct_baskets(entries: DataFrame, min_size: int) -> DataFrame:
+    """Put what is left of each basket together again, and count equal ones as ``copies``."""
+    return (
+        entries.groupBy("basket_id")
+        .agg(F.sort_array(F.collect_list("item")).alias("items"))
+        .where(F.size("items") >= min_size)
+        .groupBy("items")
+        .agg(F.count("*").alias("copies"))
+    )
 
 
 def _tails(rows: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from orderloom.schemas import DATED_PAYMENT
 from orderloom.session import work_folder
 from orderloom.sources.datasets import read_dataset
 from orderloom.sources.sinks import REJECTS, STOCK_UPDATES, OrderSinks, PaymentTables
-from orderloom.sources.table import PARTITION, Table
+from orderloom.sources.table import PARTITION, Table, partition_values
 
 _PREFIX = "backfill-"
 
@@ -36,16 +36,14 @@ def backfill(
     if last_day:
         messages = messages.where(F.col("publish_time") < midnight(last_day + timedelta(days=1)))
     day = F.to_date("publish_time")
-    days = [row[0] for row in messages.select(day).distinct().collect()]
-    if None in days:
-        raise ValueError("A backfill needs messages with a publish_time")
+    days = partition_values(messages, day)
     partitions = {f"{_PREFIX}{each}" for each in days}
 
     def replace_days(table: Table, rows: DataFrame) -> None:
         table.rewrite(lambda _: rows, partitions, partition=F.concat(F.lit(_PREFIX), day))
 
     deliver(check_messages(messages), sinks, replace_days)
-    return sorted(days)
+    return days
 
 
 def daily_contents(spark: SparkSession, root: str) -> DataFrame:

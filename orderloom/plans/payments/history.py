@@ -1,10 +1,12 @@
 """Payment tables that carry over the dated rows of an earlier system."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.operators.delivery import deliver_payments
-from orderloom.schemas import DATED_PAYMENT
+from orderloom.schemas import DATED_PAYMENT, PAYMENT_ROUTES
 from orderloom.sources.sinks import PaymentTables
 
 HISTORY_PREFIX = "history-"
@@ -14,9 +16,11 @@ HISTORY_PREFIX = "history-"
 KEPT_PAYMENT = f"{DATED_PAYMENT}, copies bigint, erased boolean"
 
 
-def history_tables(spark: SparkSession, root: str) -> PaymentTables:
+def history_tables(
+    spark: SparkSession, root: str, routes: Mapping[str, str] = PAYMENT_ROUTES
+) -> PaymentTables:
     """Open the payment tables under ``root`` with the columns that upkeep works with."""
-    return PaymentTables.under(spark, root, schema=KEPT_PAYMENT, keep_unrouted=True)
+    return PaymentTables.under(spark, root, routes, KEPT_PAYMENT, keep_unrouted=True)
 
 
 def import_history(history: DataFrame, tables: PaymentTables, label: str = "history") -> None:

@@ -15,6 +15,7 @@ from collections.abc import Callable, Collection, Iterable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from orderloom.sources.filesystem import FileSystem
 
@@ -44,7 +45,7 @@ class Table:
         self.path = path.rstrip("/")
         self.schema = schema
         self.file_format = file_format
-        self.columns = spark.read.schema(schema).format(file_format).load([]).columns
+        self.columns = StructType.fromDDL(schema).names
         self._files = FileSystem(spark, self.path)
         self._written_in_this_run: set[str] = set()
 
@@ -135,11 +136,13 @@ class Table:
         return 1 + max(map(_number, self._files.glob(self._commit_pattern())), default=0)
 
     def _load(self, folders: list[_Folder]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, commit string, {PARTITION} string")
+        schema = f"{self.schema}, commit string, {PARTITION} string"
         if not folders:
-            return reader.parquet().drop("commit").limit(0)
+            # The limit lets the optimizer know that there are no rows.
+            return self.spark.createDataFrame([], schema).drop("commit").limit(0)
         paths = [folder.path for folder in folders]
-        return reader.load(paths, self.file_format, basePath=self.path).drop("commit")
+        rows = self.spark.read.load(paths, self.file_format, schema, basePath=self.path)
+        return rows.drop("commit")
 
     def _stage(self, rows: DataFrame, partition: Column | str) -> tuple[str, set[str]]:
         staging = f"{self.path}/_staging-{uuid.uuid4().hex}"
@@ -166,6 +169,14 @@ class Table:
         self._written_in_this_run.update(f"{commit}/{PARTITION}={name}" for name in partitions)
 
 
+def partition_values(rows: DataFrame, partition: Column) -> list:
+    """The sorted values that ``rows`` give a partitioning expression, such as days or buckets."""
+    values = [row[0] for row in rows.select(partition).distinct().collect()]
+    if None in values:
+        raise ValueError(f"Every row needs a value for {partition}")
+    return sorted(values)
+
+
 def _current(folders: Iterable[_Folder], wanted: Collection[str] | None = None) -> list[_Folder]:
     """Keep, for each wanted partition, its last rewrite and what was appended since."""
     by_partition: dict[str, list[_Folder]] = {}

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.operators.joins import stack
 from orderloom.session import cached
-from orderloom.sources.table import Table
+from orderloom.sources.table import Table, partition_values
 from orderloom.streaming.runner import StreamSettings, start_batches
 
 
@@ -57,7 +57,7 @@ class Ledger:
         return self._read(lambda _, last: last >= day)
 
     def _days_of(self, rows: DataFrame) -> list[date]:
-        return distinct_values(rows, F.to_date(self.time_column))
+        return partition_values(rows, F.to_date(self.time_column))
 
     def _append(self, rows: DataFrame, days: list[date], label: str) -> Entry:
         if days:
@@ -98,15 +98,10 @@ def upsert(
 ) -> None:
     """Rewrite the partitions that ``changes`` fall in as ``combine(stored rows and changes)``."""
     with cached(changes):
-        touched = distinct_values(changes, partition.cast("string"))
+        touched = partition_values(changes, partition.cast("string"))
         table.rewrite(lambda stored: combine(stack([stored, changes])), touched, label, partition)
 
 
-def distinct_values(rows: DataFrame, partition: Column) -> list:
-    """The sorted values of a column that has few of them, such as days or buckets."""
-    return sorted(row[0] for row in rows.select(partition).distinct().collect())
-
-
 def hash_buckets(table: Table, key: str, buckets: int) -> Column:
     """Partition ``table`` by a hash of ``key``. The number of buckets is fixed once it has rows."""
     suffix = f"-of-{buckets}"
