@@ -34,10 +34,10 @@ def segment_customers(archive: DataFrame, segments: int = 5, seed: int = 1) -> D
     one that orders least to the one that orders most.
     """
     habits = materialize(measure_habits(archive))
-    if habits.isEmpty():
+    points = habits.groupBy(*_HABITS).count().sortWithinPartitions(*_HABITS)
+    if len(points.take(2)) < 2:
         return habits.withColumn("segment", F.lit(1))
     features = _standardised(habits)
-    points = habits.groupBy(*_HABITS).count().sortWithinPartitions(*_HABITS)
     learner = KMeans(k=segments, seed=seed, weightCol="count", maxIter=100, tol=2e-3)
     model = learner.fit(points.withColumn("features", features))
 

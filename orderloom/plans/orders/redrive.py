@@ -105,4 +105,5 @@ def _claim_recovered(quarantine: Table) -> None:
         )
 
     claim = F.when(F.col("recovered"), f"{_CLAIM_PREFIX}{uuid.uuid4().hex}")
-    quarantine.rewrite(mark, partition=claim.otherwise(F.col(PARTITION)))
+    unclaimed = [name for name in quarantine.partitions() if not name.startswith(_CLAIM_PREFIX)]
+    quarantine.rewrite(mark, unclaimed, partition=claim.otherwise(F.col(PARTITION)))
