@@ -47,4 +47,5 @@ def fold(text: Column) -> Column:
         base = unicodedata.normalize("NFKD", character)[0]
         if base.isascii() and not base.isupper():
             plain[character] = base
-    return F.translate(F.lower(text), "".join(plain), "".join(plain.values()))
+    unmarked = F.regexp_replace(F.lower(text), r"\p{InCombiningDiacriticalMarks}", "")
+    return F.translate(unmarked, "".join(plain), "".join(plain.values()))

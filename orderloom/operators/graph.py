@@ -67,6 +67,7 @@ def follow_chains(pointers: DataFrame) -> DataFrame:
         F.when(is_end, 0).otherwise(1).cast("bigint").alias("hops"),
         F.when(is_end, "resolved").alias("status"),
     )
+    next_status = F.when(F.isnull("next"), "dangling").otherwise(F.col("next.status"))
     settled, pending = [start.where(~is_open)], start.where(is_open)
     while True:
         onward = stack([*settled, pending]).select(
@@ -77,7 +78,7 @@ def follow_chains(pointers: DataFrame) -> DataFrame:
                 "node",
                 "next.target",
                 (F.col("hops") + F.col("next.hops")).alias("hops"),
-                F.when(F.isnull("next"), "dangling").otherwise(F.col("next.status")).alias("status"),
+                next_status.alias("status"),
             )
         )
         settled.append(jumped.where(~is_open))

@@ -50,10 +50,10 @@ def find_bundles(
 
     # A set inside a frequent set is also inside one that has just one item more.
     one_fewer = F.transform("item_ids", lambda item: F.array_remove("item_ids", item))
-    contained = bundles.select(F.explode(one_fewer).alias("item_ids"), F.lit(False).alias("maximal"))
+    contained = bundles.select(F.explode(one_fewer).alias("item_ids")).distinct()
     return (
         bundles.withColumn("support", F.col("baskets") / total)
-        .join(contained.distinct(), "item_ids", "left")
+        .join(contained.withColumn("maximal", F.lit(False)), "item_ids", "left")
         .fillna({"maximal": True})
     )
 

@@ -64,9 +64,10 @@ def _unmerged(orders: DataFrame, current: DataFrame) -> DataFrame:
 def _continue_versions(current: DataFrame, orders: DataFrame) -> DataFrame:
     """The current versions as the orders leave them, and the versions that the orders add."""
     # A current version comes first among its customer's rows, and numbering resumes from it.
+    pending = stack([current, _unmerged(orders, current)])
     moved = ~F.col("order_address").eqNullSafe(F.col("address_before"))
     rows = (
-        Sequences.of(stack([current, _unmerged(orders, current)]), ["customer_name"], ["last_order"])
+        Sequences.of(pending, ["customer_name"], ["last_order"])
         .previous(address_before=F.col("order_address"))
         .running_sum(number=F.coalesce("version", moved.cast("bigint")))
         .rows

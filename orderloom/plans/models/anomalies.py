@@ -48,9 +48,9 @@ def bin_traits(archive: DataFrame, ip_blocks: DataFrame) -> DataFrame:
         .when(currency != F.col("local_currency"), 1)
         .when(currency.isNotNull(), 0),
     }
-    binned = locate_ips(total_costs(archive).withColumns(of_order), ip_blocks).withColumns(of_origin)
+    located = locate_ips(total_costs(archive).withColumns(of_order), ip_blocks)
     traits = (F.col(name).cast("int") for name in (*of_order, *of_origin))
-    return binned.select("archive_id", *traits).fillna(_MISSING_BIN)
+    return located.withColumns(of_origin).select("archive_id", *traits).fillna(_MISSING_BIN)
 
 
 def learn_surprises(traits: DataFrame) -> dict[str, dict[int, float]]:

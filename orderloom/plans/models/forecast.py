@@ -25,11 +25,11 @@ def weekly_rates(
     recent_units = F.sum(F.col("units") * F.pow(F.lit(shop_memory), age))
     recent_weeks = (1 - F.pow(F.lit(shop_memory), F.max(age) + 1)) / (1 - shop_memory)
     smoothed = F.sum(F.col("units") * F.pow(F.lit(item_memory), age))
-    volume_per_smoothed_unit = past.agg(F.try_divide(recent_units / recent_weeks, smoothed)).scalar()
+    to_weekly_units = past.agg(F.try_divide(recent_units / recent_weeks, smoothed)).scalar()
     return (
         past.groupBy("item_id")
         .agg(smoothed.alias("smoothed"))
-        .select("item_id", F.zeroifnull(F.col("smoothed") * volume_per_smoothed_unit).alias("rate"))
+        .select("item_id", F.zeroifnull(F.col("smoothed") * to_weekly_units).alias("rate"))
     )
 
 

@@ -1,7 +1,5 @@
 """Recommending items from what other customers bought around the same items."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +28,7 @@ def first_purchases(archive: DataFrame) -> DataFrame:
 
 
 def item_neighbours(
-    purchases: DataFrame, reach: int = 4, neighbours: int = 20, shrinkage: int = 10
+    purchases: DataFrame, reach: int = 4, neighbours: int = 10, shrinkage: int = 10
 ) -> DataFrame:
     """The model: each item's closest ``neighbours``, with their ``affinity``.
 
@@ -98,5 +96,5 @@ def _best_sellers(purchases: DataFrame, chart: DataFrame, count: int) -> DataFra
     """The top of the chart per customer: ``count`` items, and one more for each item they own."""
     last = F.col("step") + count
     first = F.when(F.col("step") == 1, 1).otherwise(last)
-    offered = purchases.select("customer_name", F.explode(F.sequence(first, last)).alias("position"))
+    offered = purchases.drop("item_id").withColumn("position", F.explode(F.sequence(first, last)))
     return lookup(offered, chart, ["position"], "inner").select("customer_name", "item_id")

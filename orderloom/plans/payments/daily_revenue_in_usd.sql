@@ -6,7 +6,8 @@ WITH calendar AS (
 ), daily AS (
     SELECT c.currency, day, count(cost_total) AS payments,
         coalesce(sum(cost_total::DECIMAL(18, 2)), 0)::DECIMAL(18, 2) AS revenue
-    FROM calendar c LEFT JOIN payment_history p ON p.currency = c.currency AND written_at::DATE = day
+    FROM calendar c
+    LEFT JOIN payment_history p ON p.currency = c.currency AND written_at::DATE = day
     GROUP BY ALL
 ), rated AS (
     SELECT *, if(currency = 'USD', 1, (

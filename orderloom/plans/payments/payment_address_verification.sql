@@ -17,7 +17,8 @@ SELECT order_zip_code, order_city, order_state_code, payments, zip_code,
         WHEN order_city IS NULL OR typos > 2 THEN 'mismatch'
         WHEN city = order_city AND state_code = order_state_code THEN 'confirmed'
         ELSE 'corrected' END AS verdict,
-    if(typos <= 2, city, NULL) AS directory_city, if(typos <= 2, state_code, NULL) AS directory_state
+    if(typos <= 2, city, NULL) AS directory_city,
+    if(typos <= 2, state_code, NULL) AS directory_state
 FROM compared
 QUALIFY row_number() OVER (
     PARTITION BY order_zip_code, order_city, order_state_code ORDER BY typos, city, state_code) = 1

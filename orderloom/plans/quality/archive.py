@@ -102,6 +102,11 @@ def address_rule_differences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _content_digest() -> Column:
-    # JSON keeps the sign of a zero amount, which makes no difference to an order.
-    content = F.regexp_replace(json_object(*ORDER_FIELDS), r'":-0\.0(?<!\\":-0\.0)(?=[,}])', '":0.0')
-    return F.unhex(F.sha2(content, 256))
+    # Adding zero takes the sign off -0.0, which JSON would tell from 0.0.
+    content = {name: F.col(name) for name in ORDER_FIELDS}
+    content["cost_shipping"] += 0.0
+    content["cost_tax"] += 0.0
+    content["order_items"] = F.transform(
+        "order_items", lambda item: item.withField("price", item["price"] + 0.0)
+    )
+    return F.unhex(F.sha2(json_object(*content.values()), 256))

@@ -2,7 +2,8 @@
 WITH texts AS (
     SELECT order_currency,
         unnest(['order_id', 'order_building_number', 'order_zip_code']) AS field_name,
-        unnest([order_id, order_address.order_building_number, order_address.order_zip_code]) AS text
+        unnest([order_id, order_address.order_building_number, order_address.order_zip_code])
+            AS text
     FROM payment_records
 )
 SELECT order_currency, field_name,

@@ -4,7 +4,8 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,6 +15,8 @@ from orderloom.sources.filesystem import WITHOUT_SUCCESS_FILE, FileSystem
 
 T = TypeVar("T")
 
+_scratch_cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
+
 
 def build_session(app_name: str = "orderloom") -> SparkSession:
     """Return a session that splits skewed joins. Master and sizing come from ``spark-submit``."""
@@ -35,16 +38,29 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared storage and return them with their lineage cut.
 
-    The copy outlives lost executors and is removed when the application ends. Being Parquet, it
-    also tells the optimizer its true size, so it is broadcast only if it really is small.
+    The copy outlives lost executors. Being Parquet, it also tells the optimizer its true size, so
+    it is broadcast only if it really is small. It is removed when the enclosing ``scratch_scope``
+    ends, or else with the application.
     """
     spark = rows.sparkSession
     folder = work_folder(spark, "scratch")
     rows.write.options(**WITHOUT_SUCCESS_FILE).parquet(folder)
-    FileSystem(spark, folder).remove_at_exit(folder)
+    files, cleanup = FileSystem(spark, folder), _scratch_cleanup.get()
+    if cleanup:
+        cleanup.callback(files.remove, folder)
+    else:
+        files.remove_at_exit(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove what a block materializes when it ends, so that an endless job piles nothing up."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_scratch_cleanup.reset, _scratch_cleanup.set(cleanup))
+        yield
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached within a block. A lost block is recomputed from its lineage."""

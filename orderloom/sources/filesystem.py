@@ -10,12 +10,22 @@ class FileSystem:
     """The Hadoop file system that holds ``location``."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def glob(self, pattern: str) -> list[str]:
-        matches = self._fs.globStatus(self._path(pattern)) or []
-        return sorted(match.getPath().toString() for match in matches)
+    def names(self, folder: str) -> list[str]:
+        """The sorted names in a folder; none if it does not exist."""
+        if not self.exists(folder):
+            return []
+        # Joined in the JVM, so that a long listing takes one call and not one per entry.
+        listing = self._fs.listStatus(self._path(folder))
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(listing)
+        joined = getattr(self._jvm, "org.apache.commons.lang3.StringUtils").joinWith("\n", paths)
+        return sorted(path.rsplit("/", 1)[-1] for path in joined.splitlines())
+
+    def exists(self, path: str) -> bool:
+        return self._fs.exists(self._path(path))
 
     def size(self, path: str) -> int:
         """The bytes in a file, or in all files under a folder."""
@@ -26,7 +36,7 @@ class FileSystem:
 
     def rename(self, source: str, target: str) -> None:
         """Rename ``source``, refusing a ``target`` that exists."""
-        if self._fs.exists(self._path(target)):
+        if self.exists(target):
             raise FileExistsError(target)
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"Could not rename {source} to {target}")

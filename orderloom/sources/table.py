@@ -25,6 +25,7 @@ DEFAULT_PARTITION = "all"
 # Marks a partition that a rewrite left without rows.
 _EMPTIED = ".emptied"
 _NAME = re.compile(r"[A-Za-z0-9_.-]+")
+_COMMIT = re.compile(r"commit=(?P<number>\d+)-(?P<mode>append|rewrite)-(?P<label>.+)")
 
 
 class _Folder(NamedTuple):
@@ -47,11 +48,12 @@ class Table:
         self.file_format = file_format
         self.columns = StructType.fromDDL(schema).names
         self._files = FileSystem(spark, self.path)
+        self._listed: dict[str, list[_Folder]] = {}
         self._written_in_this_run: set[str] = set()
 
-    def partitions(self, label: str | None = None) -> list[str]:
-        """List the partitions that hold files, or only those of the write named ``label``."""
-        return sorted({folder.partition for folder in _current(self._folders(label))})
+    def partitions(self) -> list[str]:
+        """List the partitions that hold files."""
+        return sorted({folder.partition for folder in _current(self._folders())})
 
     def read(
         self,
@@ -66,7 +68,7 @@ class Table:
 
     def has(self, label: str) -> bool:
         """Tell whether the write named ``label`` went through."""
-        return bool(self._files.glob(self._commit_pattern(label)))
+        return bool(self._commits(_checked(label)))
 
     def append(
         self, rows: DataFrame, label: str | None = None, partition: Column | str = DEFAULT_PARTITION
@@ -115,25 +117,30 @@ class Table:
         earlier runs are no longer read, and are left for the table's owner to remove.
         """
         folders = self._folders()
-        stored = {folder.path for folder in folders if folder.holds_rows}
-        return sorted(stored - {folder.path for folder in _current(folders)})
+        replaced = {folder for folder in folders if folder.holds_rows} - set(_current(folders))
+        return sorted(folder.path for folder in replaced if self._files.exists(folder.path))
 
-    def _commit_pattern(self, label: str | None = None) -> str:
-        name = f"????????-{{append,rewrite}}-{_checked(label)}" if label else "*"
-        return f"{self.path}/commit={name}"
-
-    def _folders(self, label: str | None = None) -> list[_Folder]:
-        folders = []
-        for found in self._files.glob(f"{self._commit_pattern(label)}/*=*"):
-            commit, leaf = found.split("/")[-2:]
-            kind, partition = leaf.split("=", 1)
-            appends = commit.split("-")[1] == "append"
-            path = f"{self.path}/{commit}/{leaf}"
-            folders.append(_Folder(_number(commit), appends, partition, kind == PARTITION, path))
-        return folders
+    def _commits(self, label: str | None = None) -> list[re.Match]:
+        commits = filter(None, map(_COMMIT.fullmatch, self._files.names(self.path)))
+        return [commit for commit in commits if label in (None, commit["label"])]
 
     def _next_number(self) -> int:
-        return 1 + max(map(_number, self._files.glob(self._commit_pattern())), default=0)
+        return 1 + max((int(commit["number"]) for commit in self._commits()), default=0)
+
+    def _folders(self, label: str | None = None) -> list[_Folder]:
+        return [folder for commit in self._commits(label) for folder in self._contents(commit)]
+
+    def _contents(self, commit: re.Match) -> list[_Folder]:
+        """Nothing is ever added to a commit, so each is listed only once."""
+        path = f"{self.path}/{commit[0]}"
+        if path not in self._listed:
+            order = int(commit["number"]), commit["mode"] == "append"
+            leaves = (name.split("=", 1) for name in self._files.names(path) if "=" in name)
+            self._listed[path] = [
+                _Folder(*order, partition, kind == PARTITION, f"{path}/{kind}={partition}")
+                for kind, partition in leaves
+            ]
+        return self._listed[path]
 
     def _load(self, folders: list[_Folder]) -> DataFrame:
         schema = f"{self.schema}, commit string, {PARTITION} string"
@@ -155,8 +162,8 @@ class Table:
                 placed = rows.select(*self.columns, partition.cast("string").alias(PARTITION))
                 writer = placed.hint("rebalance", PARTITION).write.partitionBy(PARTITION)
                 writer.save(staging, self.file_format)
-            folders = self._files.glob(f"{staging}/{PARTITION}=*")
-            return staging, {_checked(folder.rsplit("=", 1)[1]) for folder in folders}
+            folders = (name for name in self._files.names(staging) if "=" in name)
+            return staging, {_checked(name.split("=", 1)[1]) for name in folders}
         except Exception:
             self._files.remove(staging)
             raise
@@ -190,10 +197,6 @@ def _current(folders: Iterable[_Folder], wanted: Collection[str] | None = None)
     return [folder for live in by_partition.values() for folder in live]
 
 
-def _number(commit: str) -> int:
-    return int(commit.rsplit("commit=", 1)[1].split("-")[0])
-
-
 def _checked(name: str) -> str:
     if not _NAME.fullmatch(name):
         raise ValueError(f"Labels and partitions hold letters, digits, '_', '.' and '-': {name!r}")

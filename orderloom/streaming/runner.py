@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from orderloom.session import work_folder
+from orderloom.session import scratch_scope, work_folder
 from orderloom.sources.table import Table
 
 
@@ -27,7 +27,7 @@ class StreamSettings:
         return cls(work_folder(spark, "progress"))
 
     def state_table(self, name: str, like: DataFrame) -> Table:
-        """A table for the stream's own use, kept with its progress, with the columns of ``like``."""
+        """A table of the stream's own, kept with its progress, with the columns of ``like``."""
         schema = ", ".join(f"{column} {data_type}" for column, data_type in like.dtypes)
         return Table(like.sparkSession, f"{self.checkpoint}/tables/{name}", schema)
 
@@ -54,6 +54,7 @@ def start_batches(
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         if not query_id:
             raise RuntimeError("The query id is not visible; leave PYSPARK_PIN_THREAD switched on")
-        handle(batch, f"{query_id}.{batch_id}")
+        with scratch_scope():
+            handle(batch, f"{query_id}.{batch_id}")
 
     return settings.writer(stream).outputMode(output_mode).foreachBatch(labelled).start()

@@ -119,4 +119,5 @@ def _revise_alerts(rows: DataFrame, recent_units: DataFrame) -> DataFrame:
         .groupBy("item_id")
         .agg(F.min(F.struct("place", "sold")).alias("revised"))
     )
-    return items.join(revised, "item_id", "left").withColumn("alert", F.coalesce("revised", "alert"))
+    current = F.coalesce("revised", "alert")
+    return items.join(revised, "item_id", "left").withColumn("alert", current)

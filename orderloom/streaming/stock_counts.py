@@ -13,7 +13,8 @@ from orderloom.streaming.merging import hash_buckets, message_ledger, upsert
 from orderloom.streaming.runner import StreamSettings, start_batches
 
 STOCK_CHANGE = """
-    item_id string, sold bigint, delivered bigint, net_change bigint, last_change_at timestamp_ntz"""
+    item_id string, sold bigint, delivered bigint, net_change bigint,
+    last_change_at timestamp_ntz"""
 
 
 def start_stock_counts(

@@ -46,7 +46,7 @@ def test_reloading_a_day_replaces_only_that_day(spark, root):
     first = [message(1), message(2, at(days=1)), message(3, at(days=1), cost_tax=None)]
     backfill(dataset(spark, "order_messages", first), OrderSinks.under(spark, root))
 
-    mended = [message(n, at(days=days), order_currency="EUR") for n, days in enumerate((0, 1, 1, 2))]
+    mended = [message(n, at(days=d), order_currency="EUR") for n, d in enumerate((0, 1, 1, 2))]
     day = date(2024, 7, 2)
     backfill(dataset(spark, "order_messages", mended), OrderSinks.under(spark, root), day, day)
     assert set(tuples(daily_contents(spark, root), "sink", "origin", "day", "records")) == {
@@ -152,7 +152,7 @@ def test_merging_addresses_again_changes_nothing(spark, root):
     history = Table(spark, root, ADDRESS_VERSION)
     for batch in (orders[:3], orders[3:5], orders[3:5], orders):
         merge_orders(history, dataset(spark, "order_archive", batch))
-    assert tuples(history.read(), "version", "order_address", "valid_from", "valid_to", "orders") == [
+    assert tuples(history.read().drop("customer_name", "last_order")) == [
         (1, "A", at(), at(days=1), 2),
         (2, "B", at(days=1), at(days=2), 3),
         (3, "A", at(days=2), at(days=3), 2),

@@ -32,7 +32,7 @@ ADDRESSES = [
     ("12 Oak, New York NY 10001", "|12 Oak|New|York|NY", "12|Oak|New York|NY|10001"),
     ("12, Salem, OR 97301", "12||Salem|OR|97301", "|12|Salem|OR|97301"),
     ("１２ Oak,\xa0Salem, OR 97301", "１２|Oak|Salem|OR|97301", "|１２ Oak|\xa0Salem|OR|97301"),
-    ("12\tOak\n$1\\, Salem, OR 97301", "|12\tOak\n$1\\|Salem|OR|97301", "12|Oak\n$1\\|Salem|OR|97301"),
+    ("2\tOak\n$1\\, Bend, OR 97301", "|2\tOak\n$1\\|Bend|OR|97301", "2|Oak\n$1\\|Bend|OR|97301"),
     ("a,b,", "|a|b||", REFUSED),
     ("", "||||", REFUSED),
     ("12 Oak St", REFUSED, REFUSED),
@@ -91,7 +91,8 @@ def test_names_are_cut_at_single_spaces(spark):
 
 
 def test_unreadable_payloads_give_no_fields(spark):
-    # Deliberately corrupted for the test.
+    # Made up and deliberately corrupted for the test.
+    tails = (b"}", b"]", b",", b"]}", b",null", b',"a":1', b"\0", b"{}")
     values = [
         None,
         b" ",
@@ -102,7 +103,7 @@ def test_unreadable_payloads_give_no_fields(spark):
         payload().replace(b"Ines", b"\xed\xa0\x80"),
         payload().replace(b"Ines ", b"Ines\t"),
         payload().replace(b"5.0", b"05.0"),
-        *(payload() + tail for tail in (b"}", b"]", b",", b"]}", b",null", b',"a":1', b"\0", b"{}")),
+        *(payload() + tail for tail in tails),
         *(payload(cost_tax=tax) for tax in ("2.5", "", "NaN", True, [], float("inf"))),
         *(payload(order_items=items) for items in ("", {}, [1], [[]], [{"price": "1"}])),
     ]
@@ -114,7 +115,7 @@ def test_layout_and_unknown_fields_do_not_matter(spark):
     fields = json.loads(payload(customer_name='Zoë "Z" \\ 🛒'))
     values = [
         json.dumps(fields).encode(),
-        b"\n " + json.dumps(fields, indent=2, sort_keys=True, ensure_ascii=False).encode() + b"\r\n",
+        f"\n {json.dumps(fields, indent=2, sort_keys=True, ensure_ascii=False)}\r\n".encode(),
         json.dumps({**fields, "Order_ID": 1, "_corrupt": "x", "_body": [], "_closed": 0}).encode(),
     ]
     for row in checked(spark, values).select(*ORDER_FIELDS).collect():

@@ -74,7 +74,7 @@ def test_hot_items_are_found_among_more_items_than_the_sketch_tracks(spark, odd_
     item = F.when(F.col("id") < 90_000, F.floor(F.sqrt("id") / 10)).otherwise(F.col("id"))
     crowd = spark.range(400_000).select(F.expr("TIMESTAMP_NTZ '2025-01-01'"), item.cast("string"))
     units = read_sold_units(spark, odd_data).select("sold_at", "item_id").union(crowd)
-    exact = {(row.week_start, row.item_id): row.units for row in count_weekly_demand(units).collect()}
+    exact = {(week, item): sold for item, week, sold in count_weekly_demand(units).collect()}
     weeks = Counter()
     for (week, _), sold in exact.items():
         weeks[week] += sold

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from orderloom.operators.enrich import decode
 from orderloom.plans.customers.identity import resolve_identities
 from orderloom.plans.models import anomalies
 from orderloom.plans.models.chargebacks import chargeback_risk_model, score_chargeback_risk
@@ -42,7 +43,8 @@ def test_disputed_orders_get_the_higher_risks(spark, medium_data):
 
 
 def test_every_later_order_gets_a_risk_that_ignores_later_labels(spark, odd_data):
-    archive, blocks = (read_dataset(spark, odd_data, name) for name in ("order_archive", "ip_blocks"))
+    archive = read_dataset(spark, odd_data, "order_archive")
+    blocks = read_dataset(spark, odd_data, "ip_blocks")
     earlier = received_before(TRAINING_END)
     label = F.when(earlier, F.col("charged_back")).otherwise(True)
     risks, relabelled = (
@@ -187,6 +189,7 @@ def test_spellings_of_one_person_share_the_id_of_their_first_order(spark, archiv
             {"customer_name": "Dr. INÉSA\xa0 Varrø 🛒", "customer_ip": None},
             {"customer_name": "Inesa", "order_address": "12 Oak Street # 5,Salem OR 07301-1111"},
             {"customer_name": "Inesa Varrro"},
+            {"customer_name": "Ine\u0301sa\u030a Va\u0308rro\u0308"},
             {"customer_name": "Inesa Maria Varro", **elsewhere},
         ],
         [{"customer_name": "Omaru Varro"}, {"customer_name": "omaru varro"}],
@@ -202,4 +205,21 @@ def test_spellings_of_one_person_share_the_id_of_their_first_order(spark, archiv
             rows.append(archived(-1 - len(rows), at(days=len(rows)), **fields))
     resolved = resolve_identities(archive.union(dataset(spark, "order_archive", rows)))
     assert resolved.count() == archive.count() + len(rows)
-    assert set(tuples(resolved.where("archive_id < 0"), "archive_id", "customer_id")) == set(expected)
+    planted = resolved.where("archive_id < 0")
+    assert set(tuples(planted, "archive_id", "customer_id")) == set(expected)
+
+
+def test_identities_recover_the_accounts_that_they_never_saw(spark, medium_data):
+    orders = (
+        decode(read_dataset(spark, medium_data, "order_messages"))
+        .where("shopper_id IS NOT NULL AND trim(customer_name) <> ''")
+        .dropDuplicates(["message_id"])
+        .withColumnsRenamed({"message_id": "archive_id", "publish_time": "received_at"})
+    )
+    accounts = dict(tuples(orders, "archive_id", "shopper_id"))
+    found = dict(tuples(resolve_identities(orders.drop("shopper_id")), "archive_id", "customer_id"))
+    overlaps = Counter((accounts[order], found[order]) for order in accounts)
+    for side, grouping in enumerate((accounts, found)):
+        sizes = Counter(grouping.values())
+        agreement = sum(n * n / sizes[pair[side]] for pair, n in overlaps.items()) / len(accounts)
+        assert agreement >= 0.995

@@ -47,8 +47,8 @@ def test_sequences_equal_plain_windows(spark, many_partitions, draw):
 
 
 def test_percentiles_are_exact(spark, many_partitions, draw):
-    groups = {size: sorted(draw.randrange(-50, 50) for _ in range(size)) for size in (1, 2, 100, 777)}
-    counts = [(size, *entry) for size, values in groups.items() for entry in Counter(values).items()]
+    groups = {size: sorted(draw.choices(range(-50, 50), k=size)) for size in (1, 2, 100, 777)}
+    counts = [(size, *entry) for size in groups for entry in Counter(groups[size]).items()]
     histogram = spark.createDataFrame(counts, "key int, value int, count bigint")
     found = exact_percentiles(histogram, ["key"], "value", p50=50, p99=99, p100=100)
     assert set(tuples(found)) == {
@@ -143,12 +143,13 @@ def test_follow_chains(spark, draw):
 @pytest.fixture
 def baskets(draw):
     sizes = [draw.randrange(1, 5) for _ in range(150)] + list(range(14, 26))
-    baskets = [sorted({"00", *(f"{n:02d}" for n in draw.sample(range(45), size))}) for size in sizes]
+    items = [f"{number:02d}" for number in range(45)]
+    baskets = [sorted({"00", *draw.sample(items, size)}) for size in sizes]
     return baskets + baskets[-2:] + baskets[:10]
 
 
 def subsets_in(baskets, sizes, at_least):
-    counts = Counter(subset for items in baskets for n in sizes for subset in combinations(items, n))
+    counts = Counter(part for items in baskets for n in sizes for part in combinations(items, n))
     return sorted(entry for entry in counts.items() if entry[1] >= at_least)
 
 
@@ -178,7 +179,8 @@ def edit_distance(one, other):
     for letter in one:
         above, row = row, [row[0] + 1]
         for place, counterpart in enumerate(other):
-            row.append(min(row[-1] + 1, above[place + 1] + 1, above[place] + (letter != counterpart)))
+            swapped = above[place] + (letter != counterpart)
+            row.append(min(row[-1] + 1, above[place + 1] + 1, swapped))
     return row[-1]
 
 

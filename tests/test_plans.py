@@ -13,8 +13,9 @@ from orderloom.operators.ranking import top_per_group
 from orderloom.plans.orders.enrichment import split_customer_name
 from orderloom.plans.orders.records import payment_records
 from orderloom.plans.risk.activity import double_charge_suspects
-from orderloom.session import materialize, work_folder
+from orderloom.session import materialize, scratch_scope, work_folder
 from orderloom.sources.datasets import read_dataset
+from orderloom.sources.filesystem import FileSystem
 from tests.samples import configured
 
 # No broadcasts, and partitions so small that a few thousand rows count as skewed.
@@ -72,3 +73,12 @@ def test_windows_over_raw_rows_are_partitioned_by_chunk(spark, small_data):
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = work_folder(spark, "any").rsplit("/", 1)[0].removeprefix("file:")
     assert all(shared in file for file in materialize(spark.range(3)).inputFiles())
+
+
+def test_a_scratch_scope_removes_its_own_results_only(spark):
+    with scratch_scope():
+        inside = materialize(spark.range(3)).inputFiles()[0]
+    outside = materialize(spark.range(3)).inputFiles()[0]
+    with scratch_scope():
+        files = FileSystem(spark, outside)
+    assert files.exists(outside) and not files.exists(inside)

@@ -78,7 +78,8 @@ def test_a_replay_delivers_every_row_in_several_batches(spark, small_data, rig,
     stored.repartition(files).write.parquet(str(rig.folder / "stock_messages.parquet"))
     batches = []
     stream = replay_dataset(spark, str(rig.folder), "stock_messages", batches=3)
-    start_batches(stream, lambda rows, _: batches.append(tuples(rows)), rig.settings).awaitTermination()
+    query = start_batches(stream, lambda rows, _: batches.append(tuples(rows)), rig.settings)
+    query.awaitTermination()
     assert len(batches) >= 3
     assert sorted(sum(batches, []), key=repr) == tuples(stored)
 
@@ -92,7 +93,7 @@ def test_a_new_checkpoint_adds_to_the_sinks_and_replaces_nothing(spark, rig):
 
 
 def test_rejected_lines_keep_their_bytes(spark, rig):
-    # Deliberately not UTF-8.
+    # Made up for the test, and deliberately not UTF-8.
     broken = payload().replace(b"Ines", b"In\xe9s")
     (rig.folder / "lines").mkdir()
     (rig.folder / "lines" / "orders.txt").write_bytes(payload() + b"\n" + broken + b"\n")
@@ -162,7 +163,8 @@ def test_a_late_order_corrects_its_hour_once(rig):
     hours = rig.table(hourly_revenue.HOURLY_REVENUE)
 
     def start():
-        return hourly_revenue.start_hourly_revenue(rig.stream("order_messages"), hours, rig.settings)
+        stream = rig.stream("order_messages")
+        return hourly_revenue.start_hourly_revenue(stream, hours, rig.settings)
 
     rig.send("order_messages", message(1))
     start().awaitTermination()
