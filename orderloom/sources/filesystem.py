@@ -21,7 +21,7 @@ class FileSystem:
         # Joined in the JVM, so that a long listing takes one call and not one per entry.
         listing = self._fs.listStatus(self._path(folder))
         paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(listing)
-        joined = getattr(self._jvm, "org.apache.commons.lang3.StringUtils").joinWith("\n", paths)
+        joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
         return sorted(path.rsplit("/", 1)[-1] for path in joined.splitlines())
 
     def exists(self, path: str) -> bool:
