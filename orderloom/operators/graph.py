@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from orderloom.operators.joins import lookup, stack
 from orderloom.session import materialize
 
+_STEPS_PER_STRIDE = 3
+_ALWAYS_AFFORDABLE_ROWS = 1_000_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give every ``node`` linked to an ``other`` a ``component``: one of the component's nodes.
@@ -31,23 +34,24 @@ def hop_distances(adjacency: DataFrame, sources: DataFrame) -> DataFrame:
     """For every ``node`` that a source reaches: the ``hops`` to, and the least, nearest ``source``.
 
     ``adjacency`` lists ``neighbours`` of a ``node``, in as many rows as it likes, and is symmetric.
-    The search goes breadth first from all sources at once. As links run both ways, a neighbour of
-    the frontier is new unless it is in the last two layers, so older layers are not read again.
+    The search goes breadth first from all sources at once. Every few steps it doubles the hops that
+    a step covers, if the graph still ahead is thin enough. So a long chain takes few steps, and a
+    dense graph is never squared.
     """
-    adjacency = materialize(adjacency)
+    links = adjacency.select("node", F.explode("neighbours").alias("other"))
+    paths = _proper_links(links).withColumn("length", F.lit(1))
+    budget = max(paths.count(), _ALWAYS_AFFORDABLE_ROWS)
     start = sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source"))
     layers = [materialize(start.distinct())]
-    while not layers[-1].isEmpty():
-        hops = len(layers)
-        reached = lookup(adjacency, layers[-1], ["node"], "inner").select(
-            F.explode("neighbours").alias("node"), F.lit(hops).alias("hops"), "source"
-        )
-        nearest = (
-            stack([reached, *layers[-2:]])
-            .groupBy("node")
-            .agg(F.min("hops").alias("hops"), F.min("source").alias("source"))
-        )
-        layers.append(materialize(nearest.where(F.col("hops") == hops)))
+    depth, stride = 0, 1
+    while not (frontier := layers[-1].where(F.col("hops") == depth)).isEmpty():
+        if len(layers) % _STEPS_PER_STRIDE == 0:
+            ahead = lookup(paths, stack(layers).where(F.col("hops") < depth), ["node"], "left_anti")
+            if _cost_of_doubling(ahead, stride) <= budget:
+                paths, stride = _doubled(ahead, stride), 2 * stride
+        # Links run both ways, so a step can lead back, but at most one stride: three layers.
+        layers.append(_advance(frontier, paths, layers[-3:], depth))
+        depth += stride
     return stack(layers)
 
 
@@ -104,3 +108,30 @@ def _relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
     labels = components.select(F.col("node").alias(column), F.col("component").alias("_label"))
     relabelled = lookup(rows, labels, [column]).withColumn(column, F.coalesce("_label", column))
     return relabelled.drop("_label")
+
+
+def _advance(frontier: DataFrame, paths: DataFrame, seen: list[DataFrame], depth: int) -> DataFrame:
+    """The nodes beyond ``depth`` that ``paths`` lead to from the frontier."""
+    reached = lookup(paths, frontier, ["node"], "inner").select(
+        F.col("other").alias("node"), (F.col("hops") + F.col("length")).alias("hops"), "source"
+    )
+    nearest = F.min(F.struct("hops", "source")).alias("nearest")
+    best = stack([reached, *seen]).groupBy("node").agg(nearest).select("node", "nearest.*")
+    return materialize(best.where(F.col("hops") > depth))
+
+
+def _cost_of_doubling(paths: DataFrame, stride: int) -> int:
+    """An upper bound on the rows that ``_doubled`` would join."""
+    through_node = F.count_if(F.col("length") == stride) * F.count("*")
+    per_node = paths.groupBy("node").agg(through_node.alias("rows"))
+    return per_node.agg(F.sum("rows")).first()[0] or 0
+
+
+def _doubled(paths: DataFrame, stride: int) -> DataFrame:
+    """From the shortest paths of up to ``stride`` hops, those of up to twice as many."""
+    first_legs = paths.where(F.col("length") == stride).toDF("origin", "node", "so_far")
+    longer = lookup(first_legs, paths, ["node"], "inner").select(
+        "origin", "other", F.col("so_far") + F.col("length")
+    )
+    shortest = F.min("length").alias("length")
+    return materialize(paths.union(longer).groupBy("node", "other").agg(shortest))

@@ -44,8 +44,11 @@ class Ledger:
         A redelivery keeps its time, so only the writes that span this batch's days are searched.
         """
         days = self._days_of(messages)
+        # Asking which stored ids are in the batch lets Spark broadcast a small batch, whereas an
+        # anti-join with all stored ids would shuffle those.
         known = self.covering(days).select("message_id")
-        unseen = messages.dropDuplicates(["message_id"]).join(known, "message_id", "left_anti")
+        repeated = known.join(messages.select("message_id").distinct(), "message_id", "left_semi")
+        unseen = messages.dropDuplicates(["message_id"]).join(repeated, "message_id", "left_anti")
         return self._append(unseen, days, label)
 
     def covering(self, days: Collection[date]) -> DataFrame:

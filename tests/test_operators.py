@@ -120,6 +120,13 @@ def test_hop_distances(spark, edges):
     assert sorted(tuples(found)) == sorted((node, *best) for node, best in expected.items())
 
 
+def test_a_long_chain_takes_few_steps(spark):
+    chain = spark.range(600).selectExpr("id AS node", "array(id - 1, id + 1) AS neighbours")
+    found = hop_distances(chain, chain.where("node = 0"))
+    assert sorted(tuples(found.where("node >= 0"))) == [(node, node, 0) for node in range(601)]
+    assert len({file.rsplit("/", 1)[0] for file in found.inputFiles()}) < 30
+
+
 def test_follow_chains(spark, draw):
     targets = {node: draw.choice([None, *draw.sample(range(210), 30)]) for node in range(200)}
     targets.update({node: node + 1 for node in range(300, 370)})

@@ -84,6 +84,17 @@ def test_a_replay_delivers_every_row_in_several_batches(spark, small_data, rig,
     assert sorted(sum(batches, []), key=repr) == tuples(stored)
 
 
+def test_hot_keys_can_be_split_within_a_micro_batch(rig):
+    adaptive = []
+
+    def note_setting(batch, label):
+        adaptive.append(batch.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+
+    rig.send("order_messages", message(1))
+    start_batches(rig.stream("order_messages"), note_setting, rig.settings).awaitTermination()
+    assert adaptive == ["true"]
+
+
 def test_a_new_checkpoint_adds_to_the_sinks_and_replaces_nothing(spark, rig):
     sinks = OrderSinks.under(spark, str(rig.folder))
     rig.send("order_messages", message(1, order_currency="JPY"))
