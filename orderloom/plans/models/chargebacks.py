@@ -3,7 +3,6 @@
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,24 +11,24 @@ from orderloom.operators.enrich import total_costs
 from orderloom.operators.ip_location import locate_ips
 from orderloom.plans.models.features import (
     TRAINING_END,
-    feature_vector,
+    feature_array,
+    linear_score,
     log_size,
     one_hot,
     received_before,
+    with_vector,
 )
-from orderloom.plans.risk.activity import measure_ip_velocity
 from orderloom.session import materialize
 from orderloom.sources.datasets import read_dataset
 
 
 def describe_orders(archive: DataFrame, ip_blocks: DataFrame) -> DataFrame:
-    """The ``features`` of each order, from nothing that was unknown when it came in."""
-    velocity = measure_ip_velocity(archive).drop("customer_ip")
+    """The ``features`` of each order: its network, its currency, night hours and its size."""
+    units = F.array_size("order_items.price")
     return (
-        locate_ips(total_costs(archive), ip_blocks)
-        .withColumn("units", F.array_size("order_items"))
-        .join(velocity, "archive_id", "left")
-        .select("archive_id", "received_at", "charged_back", _features().alias("features"))
+        locate_ips(total_costs(archive).withColumn("units", units), ip_blocks)
+        .withColumn("features", _features())
+        .select("archive_id", "received_at", "charged_back", "features")
     )
 
 
@@ -48,10 +47,12 @@ def score_chargeback_risk(
     if disputed in (0, labelled):
         risk = F.lit((disputed + 0.5) / (labelled + 1))
     else:
+        examples = with_vector(training, F.col("features"))
         learner = LogisticRegression(regParam=1e-3, tol=1e-4)
-        model = learner.fit(training.withColumn("label", F.col("charged_back").cast("double")))
-        later, risk = model.transform(later), vector_to_array(F.col("probability"))[1]
-    return later.select("archive_id", F.round(risk, 8).alias("risk"), "charged_back")
+        model = learner.fit(examples.withColumn("label", F.col("charged_back").cast("double")))
+        log_odds = linear_score(F.col("features"), model.coefficients.toArray(), model.intercept)
+        risk = 1 / (1 + F.exp(-log_odds))
+    return later.select("archive_id", risk.alias("risk"), "charged_back")
 
 
 def chargeback_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +66,7 @@ def _features() -> Column:
     hosted = F.col("network_kind") == "hosting"
     foreign = F.col("local_currency") != F.upper(F.trim("order_currency"))
     hour = F.hour("received_at")
-    return feature_vector(
+    return feature_array(
         [
             *one_hot(F.col("network_kind"), ["home", "mobile", "hosting"]),
             foreign,
@@ -74,8 +75,5 @@ def _features() -> Column:
             log_size(to_money("cost_total")),
             F.isnull("cost_total"),
             log_size(F.col("units")),
-            log_size(F.col("orders_1h")),
-            log_size(F.col("names_24h")),
-            F.when(hosted, log_size(F.col("names_24h"))),
         ]
     )

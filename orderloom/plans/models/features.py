@@ -17,9 +17,24 @@ def received_before(day: date) -> Column:
     return F.col("received_at") < midnight(day)
 
 
-def feature_vector(features: Iterable[Column]) -> Column:
-    """Pack numbers and truth values into an ML vector. A missing value counts as 0."""
-    return array_to_vector(F.array(*(F.zeroifnull(each.cast("double")) for each in features)))
+def feature_array(features: Iterable[Column]) -> Column:
+    """Pack numbers and truth values into an array of doubles. A missing value counts as 0."""
+    return F.array(*(F.zeroifnull(each.cast("double")) for each in features))
+
+
+def with_vector(rows: DataFrame, features: Column) -> DataFrame:
+    """Add a ``feature_array`` as the vector column ``features`` that MLlib learns from."""
+    return rows.withColumn("features", array_to_vector(features))
+
+
+def linear_score(features: Column, coefficients: Iterable[float], intercept: float) -> Column:
+    """Apply a linear model to a ``feature_array``.
+
+    The last digits of a fit depend on the order in which tasks finish. Dropping them makes the
+    scores repeatable.
+    """
+    terms = (features[place] * round(float(weight), 6) for place, weight in enumerate(coefficients))
+    return sum(terms) + round(intercept, 6)
 
 
 def one_hot(value: Column, levels: Sequence) -> list[Column]:

@@ -4,7 +4,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.plans.models.features import feature_vector
+from orderloom.plans.models.features import feature_array, with_vector
 from orderloom.session import materialize
 from orderloom.sources.datasets import read_dataset
 
@@ -39,12 +39,12 @@ def segment_customers(archive: DataFrame, segments: int = 5, seed: int = 1) -> D
         return habits.withColumn("segment", F.lit(1))
     features = _standardised(habits)
     learner = KMeans(k=segments, seed=seed, weightCol="count", maxIter=100, tol=2e-3)
-    model = learner.fit(points.withColumn("features", features))
+    model = learner.fit(with_vector(points, features))
 
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = [1 + sorted(centres).index(centre) for centre in centres]
     segment = F.get(F.lit(numbers), F.col("prediction")).alias("segment")
-    return model.transform(habits.withColumn("features", features)).select(*habits.columns, segment)
+    return model.transform(with_vector(habits, features)).select(*habits.columns, segment)
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +55,6 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def _standardised(habits: DataFrame) -> Column:
     logs = [F.log1p(name) for name in _HABITS]
     moments = habits.agg(*(F.array(F.mean(log), F.stddev_pop(log)) for log in logs)).first()
-    return feature_vector(
+    return feature_array(
         F.try_divide(log - mean, F.lit(spread)) for log, (mean, spread) in zip(logs, moments)
     )

@@ -10,9 +10,11 @@ from orderloom.operators.joins import lookup
 from orderloom.plans.models.features import (
     TRAINING_END,
     commonest_levels,
-    feature_vector,
+    feature_array,
+    linear_score,
     one_hot,
     received_before,
+    with_vector,
 )
 from orderloom.session import materialize
 from orderloom.sources.datasets import read_dataset
@@ -61,9 +63,10 @@ def estimate_shipping(
     else:
         features = _features(commonest_levels(training, "state", _MOST_STATES))
         learner = LinearRegression(labelCol="cost_shipping", solver="normal", regParam=0.01)
-        model = learner.fit(training.withColumn("features", features))
-        wanted = model.transform(wanted.withColumn("features", features))
-        estimate = F.round(F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest)), 2)
+        model = learner.fit(with_vector(training, features))
+        wanted = wanted.withColumn("features", features)
+        tariff = linear_score(F.col("features"), model.coefficients.toArray(), model.intercept)
+        estimate = F.round(F.least(F.greatest(tariff, F.lit(lowest)), F.lit(highest)), 2)
     return wanted.select("archive_id", charge, estimate.alias("estimated_shipping"))
 
 
@@ -76,7 +79,7 @@ def shipping_cost_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _features(states: list[str]) -> Column:
     units, kilos = F.zeroifnull("units"), F.zeroifnull("grams") / 1000
-    return feature_vector(
+    return feature_array(
         [
             *(F.least(units, F.lit(step)) for step in _UNIT_STEPS),
             *(F.least(kilos, F.lit(step)) for step in _KILO_STEPS),

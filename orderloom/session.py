@@ -15,19 +15,22 @@ from orderloom.sources.filesystem import WITHOUT_SUCCESS_FILE, FileSystem
 
 T = TypeVar("T")
 
+# No result depends on these. They split skewed joins, and spare each micro-batch the work of
+# compiling the same code and recording the same call sites again.
+SESSION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 _scratch_cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
 
 
 def build_session(app_name: str = "orderloom") -> SparkSession:
-    """Return a session that splits skewed joins. Master and sizing come from ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-        .getOrCreate()
-    )
+    """Return a session with ``SESSION_SETTINGS``. Master and sizing come from ``spark-submit``."""
+    return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS).getOrCreate()
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:

@@ -1,8 +1,5 @@
 """The shop's stored datasets: ``<data_dir>/<name>.parquet``, each a file or a folder of files."""
 
-from collections.abc import Sequence
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.schemas import ORDER, PAYMENT
@@ -46,20 +43,18 @@ def dataset_path(data_dir: str, name: str) -> str:
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one dataset as a batch, with its declared schema."""
-    stored = spark.read.schema(SCHEMAS[name]).parquet(dataset_path(data_dir, name))
-    return spread_if_small(stored, stored.inputFiles()) if name in _COSTLY_TO_PARSE else stored
+    path = dataset_path(data_dir, name)
+    stored = spark.read.schema(SCHEMAS[name]).parquet(path)
+    return spread_if_small(stored, path) if name in _COSTLY_TO_PARSE else stored
 
 
-def spread_if_small(rows: DataFrame, files: Sequence[str]) -> DataFrame:
-    """Deal rows out to all cores if their files are too few and small for a scan to do so.
+def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
+    """Deal the rows read from ``path`` out to all cores, if it is too small for a scan to do so.
 
-    Anything larger is left as it is, so the jobs that need no shuffle get none.
+    Anything over 2 MB per core is left as it is, so the jobs that need no shuffle get none.
     """
     spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if len(files) >= cores:
-        return rows
-    size = sum(FileSystem(spark, path).size(path) for path in map(unquote, files))
-    tasks = min(size // _BYTES_WORTH_A_TASK, cores)
-    scan_tasks = max(size // _LEAST_BYTES_PER_SPLIT, len(files))
+    size = FileSystem(spark, path).size(path)
+    tasks = min(size // _BYTES_WORTH_A_TASK, spark.sparkContext.defaultParallelism)
+    scan_tasks = max(size // _LEAST_BYTES_PER_SPLIT, 1)
     return rows.repartition(tasks) if tasks > 2 * scan_tasks else rows

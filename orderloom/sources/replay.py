@@ -22,15 +22,19 @@ def replay_dataset(spark: SparkSession, data_dir: str, name: str, batches: int =
     The files are read where they lie. Only a dataset with fewer files than batches is first copied
     to scratch space in smaller pieces.
     """
-    path = stream_path(data_dir, name)
-    stored = spark.read.schema(SCHEMAS[name]).parquet(dataset_path(data_dir, name))
-    files = stored.inputFiles()
-    if len(files) < batches:
-        path = _cut_in_stored_order(stored, batches)
-        files = spark.read.schema(SCHEMAS[name]).parquet(path).inputFiles()
-    files_per_batch = min(len(files) // batches, _MOST_FILES_PER_BATCH)
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    return spread_if_small(reader.parquet(path), files[:files_per_batch])
+    path, reader = dataset_path(data_dir, name), spark.read.schema(SCHEMAS[name])
+
+    def stream(pattern: str, files: int) -> DataFrame:
+        per_batch = min(files // batches, _MOST_FILES_PER_BATCH)
+        source = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", per_batch)
+        return source.parquet(pattern)
+
+    stored = reader.parquet(path)
+    files = len(stored.inputFiles())
+    if files >= batches:
+        return spread_if_small(stream(stream_path(data_dir, name), files), path)
+    pieces = _cut_in_stored_order(stored, batches)
+    return stream(pieces, len(reader.parquet(pieces).inputFiles()))
 
 
 def _cut_in_stored_order(stored: DataFrame, pieces: int) -> str:

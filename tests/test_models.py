@@ -53,7 +53,7 @@ def test_every_later_order_gets_a_risk_that_ignores_later_labels(spark, odd_data
     )
     assert len(risks) == archive.where(~earlier).count()
     assert all(0 <= risk <= 1 for risk in risks.values())
-    assert risks == pytest.approx(relabelled, abs=1e-7)
+    assert risks == relabelled
 
 
 def test_shipping_estimates_beat_the_mean(spark, medium_data, orders):
