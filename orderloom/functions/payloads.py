@@ -29,9 +29,8 @@ def parse_object(payload: Column, object_type: str) -> Column:
     The result is a generator of one row, so a ``select`` takes one of these, as a whole column.
     That keeps Catalyst from copying the parse into each filter on a parsed field.
     """
-    text = F.try_validate_utf8(payload.cast("string"))
     envelope = F.from_json(
-        F.concat(F.lit('{"_body":['), text, F.lit(',null],"_closed":true}')),
+        F.concat(F.lit('{"_body":['), _valid_text(payload), F.lit(',null],"_closed":true}')),
         f"_body array<{object_type}>, _closed boolean, _corrupt string",
         _STANDARD_JSON,
     )
@@ -53,3 +52,13 @@ def json_type(variant: Column) -> Column:
     known = F.map_from_arrays(F.lit(list(_JSON_TYPES)), F.lit(list(_JSON_TYPES.values())))
     spark_type = F.coalesce(F.substring_index(F.schema_of_variant(variant), "<", 1), F.lit("VOID"))
     return F.coalesce(F.try_element_at(known, spark_type), F.lit("number"))
+
+
+def _valid_text(payload: Column) -> Column:
+    """The payload as text, or null if it is not valid UTF-8.
+
+    Splitting into one piece decodes and encodes the text, which changes only invalid bytes. The JVM
+    does that many times faster than ``try_validate_utf8`` checks them.
+    """
+    text = payload.cast("string")
+    return F.when(F.get(F.split(text, ",", 1), 0) == text, text)

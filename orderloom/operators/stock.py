@@ -9,7 +9,7 @@ from orderloom.functions.text import digits_to_long, is_digits, zero_padded
 _ITEM_ID_WIDTH = 5
 
 
-def listed_items(stock_messages: DataFrame) -> DataFrame:
+def listed_items(stock_messages: DataFrame, *keep: str) -> DataFrame:
     """The ``item_ids`` of each delivery that lists any, one per unit. Works on a stream too.
 
     A string is an item id as it stands. An integer has lost its leading zeros and gets them back.
@@ -29,16 +29,16 @@ def listed_items(stock_messages: DataFrame) -> DataFrame:
     # Exploding zero or one list drops the empty ones without computing the ids twice.
     if_any = F.filter(F.array(F.array_compact(ids)), lambda listed: F.size(listed) > 0)
     return stock_messages.withColumn("update", update).select(
-        "message_id", "publish_time", F.explode(if_any).alias("item_ids")
+        "message_id", "publish_time", *keep, F.explode(if_any).alias("item_ids")
     )
 
 
-def listed_orders(stock_messages: DataFrame) -> DataFrame:
+def listed_orders(stock_messages: DataFrame, *keep: str) -> DataFrame:
     """The numeric ``order_id`` of each delivery that has one. Works on a stream too."""
     update = parse_object(F.col("value"), "struct<order_id: string>")
     order_id = digits_to_long(F.col("update.order_id")).alias("order_id")
     parsed = stock_messages.withColumn("update", update)
-    return parsed.select("message_id", "publish_time", order_id).dropna(subset="order_id")
+    return parsed.select("message_id", "publish_time", *keep, order_id).dropna(subset="order_id")
 
 
 def each_unit(messages: DataFrame) -> DataFrame:

@@ -1,10 +1,11 @@
-"""Reconciling stock updates with payments, since no transaction ties the two writes together."""
+"""Checking stock updates, which no transaction ties to the payments or keeps from repeating."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import stack
-from orderloom.operators.stock import listed_orders
+from orderloom.operators.joins import lookup, stack
+from orderloom.operators.stock import listed_items, listed_orders
+from orderloom.session import materialize
 from orderloom.sources.datasets import read_dataset
 
 
@@ -34,9 +35,42 @@ def reconcile(stock_messages: DataFrame, payments: DataFrame) -> DataFrame:
     )
 
 
+def find_resent_updates(stock_messages: DataFrame) -> DataFrame:
+    """Messages that repeat the order id and items of an earlier one under a new message id.
+
+    Consumers that skip redeliveries by id do not catch these, and take their ``units`` twice.
+    """
+    content = ["order_id", "item_ids"]
+    updates = materialize(
+        listed_items(listed_orders(stock_messages, "value"), "order_id").distinct()
+    )
+    originals = (
+        updates.groupBy(*content)
+        .agg(F.min(F.struct("publish_time", "message_id")).alias("first"), F.count("*").alias("n"))
+        .where(F.col("n") > 1)
+    )
+    return (
+        lookup(updates, originals, content, "inner")
+        .where(F.col("message_id") != F.col("first.message_id"))
+        .select(
+            "message_id",
+            "publish_time",
+            "order_id",
+            F.array_size("item_ids").alias("units"),
+            F.col("first.message_id").alias("first_message_id"),
+            F.col("first.publish_time").alias("first_publish_time"),
+        )
+    )
+
+
 def stock_payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile the stored stock updates with the payment history, by order id."""
     return reconcile(
         read_dataset(spark, data_dir, "stock_messages"),
         read_dataset(spark, data_dir, "payment_history"),
     )
+
+
+def resent_stock_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the stock updates that were sent again under a new id, and so took stock twice."""
+    return find_resent_updates(read_dataset(spark, data_dir, "stock_messages"))

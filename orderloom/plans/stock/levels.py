@@ -33,17 +33,9 @@ def current_levels(movements: DataFrame, units: DataFrame) -> DataFrame:
 
 def find_stockouts(movements: DataFrame, units: DataFrame) -> DataFrame:
     """The periods in which an item's level stayed at or below zero, and what was sold in them."""
-    # The level is the running flow plus the correction that the latest stocktake made to it.
-    flow = F.col("flow")
-    level = flow + F.zeroifnull("correction")
+    level = F.col("flow") + F.zeroifnull("correction")
     in_stock = (level > 0).cast("int")
-    timeline = (
-        Sequences.of(_moments(movements, units), ["item_id"], ["at"])
-        .running_sum(flow=F.col("delivered") - F.col("sold"))
-        .last_known(correction=F.col("counted") - flow)
-        .running_sum(moments_in_stock=in_stock)
-        .rows
-    )
+    timeline = _timeline(movements, units).running_sum(moments_in_stock=in_stock).rows
     # A period and the moment that ends it are preceded by equally many moments in stock.
     out = level <= 0
     return (
@@ -59,6 +51,26 @@ def find_stockouts(movements: DataFrame, units: DataFrame) -> DataFrame:
     )
 
 
+def compare_stocktakes(movements: DataFrame, units: DataFrame) -> DataFrame:
+    """Each stocktake after an item's first, against the level that the one before leads to.
+
+    ``shrinkage`` is the units that went missing in between; it is negative for units that appeared.
+    """
+    expected = F.col("flow") + F.col("correction_before")
+    return (
+        _timeline(movements, units)
+        .previous(correction_before=F.col("correction"))
+        .rows.dropna(subset=["counted", "correction_before"])
+        .select(
+            "item_id",
+            F.col("at").alias("counted_at"),
+            expected.alias("expected"),
+            "counted",
+            (expected - F.col("counted")).alias("shrinkage"),
+        )
+    )
+
+
 def stock_on_hand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out each item's current stock."""
     movements = read_dataset(spark, data_dir, "stock_movements")
@@ -71,6 +83,21 @@ def stockout_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_stockouts(movements, read_sold_units(spark, data_dir))
 
 
+def stocktake_shrinkage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far each stocktake is from what sales and deliveries account for."""
+    movements = read_dataset(spark, data_dir, "stock_movements")
+    return compare_stocktakes(movements, read_sold_units(spark, data_dir))
+
+
+def _timeline(movements: DataFrame, units: DataFrame) -> Sequences:
+    """Each item's moments. The level is the ``flow`` so far plus a count's ``correction``."""
+    return (
+        Sequences.of(_moments(movements, units), ["item_id"], ["at"])
+        .running_sum(flow=F.col("delivered") - F.col("sold"))
+        .last_known(correction=F.col("counted") - F.col("flow"))
+    )
+
+
 def _moments(movements: DataFrame, units: DataFrame) -> DataFrame:
     """One row per item and time at which anything happened to it."""
     stocktakes = movements_of_kind(movements, "count").select(

@@ -15,7 +15,7 @@ from orderloom.operators.enrich import accepted, check_messages
 from orderloom.operators.joins import lookup, stack
 from orderloom.session import work_folder
 from orderloom.sources.replay import replay_dataset
-from orderloom.sources.table import Table
+from orderloom.sources.table import Table, partition_values
 from orderloom.streaming.merging import Entry, start_deduplicated
 from orderloom.streaming.runner import StreamSettings
 
@@ -34,8 +34,8 @@ def start_sessions(
 ) -> StreamingQuery:
     """Keep one ``SESSION`` row per run of a shopper's orders at most ``gap`` apart.
 
-    Sessions are stored by the day on which they end. A batch reworks only the days that its
-    earliest order can reach, and a late order may join two stored sessions into one.
+    Sessions are stored by the day on which they end. A batch reworks only the days whose
+    sessions it can change, and a late order may join two stored sessions into one.
     """
     orders = accepted(check_messages(messages.dropna(subset="shopper_id"))).select(
         "message_id",
@@ -49,17 +49,12 @@ def start_sessions(
     last_day = F.to_date("session_end")
 
     def extend(new: Entry) -> None:
-        reach = (new.days[0] - timedelta(days=gap.days + 1)).isoformat()
-
-        def reachable(table: Table) -> list[str]:
-            return [day for day in table.partitions() if day >= reach]
-
         def add_orders(stored: DataFrame) -> DataFrame:
             return _join_up(stack([stored, _as_shipments(new.rows)]), gap)
 
-        shipments.rewrite(add_orders, reachable(shipments), new.label, last_day)
-        reworked = _total_sessions(shipments.read(reachable(shipments)))
-        sessions.rewrite(lambda _: reworked, reachable(sessions), new.label, last_day)
+        days = _days_to_rework(sessions, new, gap)
+        shipments.rewrite(add_orders, days, new.label, last_day)
+        sessions.rewrite(lambda _: _total_sessions(shipments.read(days)), days, new.label, last_day)
 
     return start_deduplicated(orders, extend, settings)
 
@@ -72,6 +67,20 @@ def stream_shopper_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.read()
 
 
+def _days_to_rework(sessions: Table, new: Entry, gap: timedelta) -> set[str]:
+    """The days of the new orders, and those on which a session near one of them ends."""
+    reach = new.rows.groupBy("shopper_id").agg(
+        (F.min("publish_time") - F.lit(gap)).alias("earliest"),
+        (F.max("publish_time") + F.lit(gap)).alias("latest"),
+    )
+    first_day = (new.days[0] - timedelta(days=gap.days + 1)).isoformat()
+    recent = sessions.read([day for day in sessions.partitions() if day >= first_day])
+    near = recent.join(reach, "shopper_id").where(
+        (F.col("session_end") >= F.col("earliest")) & (F.col("session_start") <= F.col("latest"))
+    )
+    return {day.isoformat() for day in new.days + partition_values(near, F.to_date("session_end"))}
+
+
 def _as_shipments(orders: DataFrame) -> DataFrame:
     return orders.select(
         "shopper_id",

@@ -100,7 +100,7 @@ def test_unreadable_payloads_give_no_fields(spark):
         b"\xef\xbb\xbf" + payload(),
         b"[" + payload() + b"]",
         payload()[:-1],
-        payload().replace(b"Ines", b"\xed\xa0\x80"),
+        *(payload().replace(b"Ines", bad) for bad in (b"\xed\xa0\x80", b"\xc0\xaf", b"\xf0\x9f")),
         payload().replace(b"Ines ", b"Ines\t"),
         payload().replace(b"5.0", b"05.0"),
         *(payload() + tail for tail in tails),
@@ -112,7 +112,7 @@ def test_unreadable_payloads_give_no_fields(spark):
 
 
 def test_layout_and_unknown_fields_do_not_matter(spark):
-    fields = json.loads(payload(customer_name='Zoë "Z" \\ 🛒'))
+    fields = json.loads(payload(customer_name='Zoë "Z" \\ 🛒 \ufffd'))
     values = [
         json.dumps(fields).encode(),
         f"\n {json.dumps(fields, indent=2, sort_keys=True, ensure_ascii=False)}\r\n".encode(),
