@@ -96,7 +96,7 @@ def _erase(args: argparse.Namespace) -> int:
     left_over = erase(_tables(spark, args), read_dataset(spark, args.data, "shoppers"))
     if not left_over:
         return 0
-    print("Remove these replaced folders to finish the erasure:", file=sys.stderr)
+    print("To finish the erasure, remove these folders while no job is writing:", file=sys.stderr)
     print("\n".join(left_over))
     return ERASURE_INCOMPLETE
 

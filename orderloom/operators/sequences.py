@@ -23,7 +23,8 @@ class Sequences:
     """The rows of each key in order. Every method adds columns, named by its keyword arguments."""
 
     chunks: DataFrame
-    last_keys: DataFrame
+    # The rows of each chunk's last key, which are all that the carries depend on.
+    tails: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
 
@@ -33,8 +34,11 @@ class Sequences:
         ranged = rows.repartitionByRange(*keys, *order)
         # Range bounds come from a random sample, so they are fixed by writing the chunks once.
         chunks = materialize(ranged.withColumn(_CHUNK, F.spark_partition_id()))
+        if len(chunks.inputFiles()) == 1:
+            return cls(chunks, chunks.limit(0), keys, order)
         last = chunks.groupBy(_CHUNK).agg(F.max(F.struct(_CHUNK, *keys)).alias("last"))
-        return cls(chunks, last.select("last.*"), keys, order)
+        tails = lookup(chunks, F.broadcast(last.select("last.*")), [_CHUNK, *keys], "left_semi")
+        return cls(chunks, tails, keys, order)
 
     @property
     def rows(self) -> DataFrame:
@@ -87,18 +91,21 @@ class Sequences:
         piece = [_CHUNK, *self.keys]
         across = Window.partitionBy(*self.keys).orderBy(_CHUNK)
         within = Window.partitionBy(*piece).orderBy(*self.order)
+        carried = {name: f"_carry_{name}" for name in values}
         carries = (
-            lookup(self.chunks, F.broadcast(self.last_keys), piece, "left_semi")
-            .groupBy(*piece)
+            self.tails.groupBy(*piece)
             .agg(*(summarise(value).alias(name) for name, value in values.items()))
-            .withColumns({f"_carry_{name}": accumulate(F.col(name), across) for name in values})
+            .withColumns({carried[name]: accumulate(F.col(name), across) for name in values})
             .withColumn(_CHUNK, F.col(_CHUNK) + 1)
             .drop(*values)
         )
-        resumed = lookup(self.chunks, F.broadcast(carries), piece).withColumns(
-            {name: resume(value, within, F.col(f"_carry_{name}")) for name, value in values.items()}
-        )
-        return replace(self, chunks=resumed.drop(*(f"_carry_{name}" for name in values)))
+        added = {name: resume(values[name], within, F.col(carried[name])) for name in values}
+
+        def resumed(rows: DataFrame) -> DataFrame:
+            with_carry = lookup(rows, F.broadcast(carries), piece)
+            return with_carry.withColumns(added).drop(*carried.values())
+
+        return replace(self, chunks=resumed(self.chunks), tails=resumed(self.tails))
 
 
 def _so_far(window: WindowSpec) -> WindowSpec:

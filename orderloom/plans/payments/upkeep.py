@@ -36,11 +36,12 @@ def erase(tables: PaymentTables, shoppers: DataFrame) -> list[str]:
     """Blank the personal data in payments written before their shopper asked to be forgotten.
 
     Payments carry no account, so they are matched by name, in lower case, namesakes included. Only
-    partitions with a match are rewritten. Returns the replaced folders of earlier runs: the erasure
-    is complete on disk once the tables' owner has removed them.
+    partitions with a match are rewritten. Returns the replaced or unpublished folders of other
+    runs: the erasure is complete on disk once those are gone.
     """
     _for_each_table(tables, partial(_erase_table, requests=materialize(_requests(shoppers))))
-    return [folder for table in tables.tables.values() for folder in table.superseded()]
+    left_over = (table.superseded() + table.unpublished() for table in tables.tables.values())
+    return [folder for folders in left_over for folder in folders]
 
 
 def payment_history_compaction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,9 +60,10 @@ def messages_from_kafka(records: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class ConnectorSink:
-    """A topic or warehouse table behind a connector such as ``kafka`` or ``jdbc``.
+    """A topic or warehouse table behind a Spark connector, such as ``kafka``.
 
-    It keeps no record of labels, so a replayed batch is delivered again: at least once.
+    It keeps no record of labels, so a replayed batch is delivered again: at least once. A connector
+    for payments must accept nested columns.
     """
 
     spark: SparkSession

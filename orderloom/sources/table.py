@@ -17,11 +17,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from orderloom.sources.filesystem import FileSystem
+from orderloom.sources.filesystem import WITHOUT_SUCCESS_FILE, FileSystem
 
 PARTITION = "part"
 DEFAULT_PARTITION = "all"
 
+_STAGING = "_staging-"
 # Marks a partition that a rewrite left without rows.
 _EMPTIED = ".emptied"
 _NAME = re.compile(r"[A-Za-z0-9_.-]+")
@@ -120,6 +121,11 @@ class Table:
         replaced = {folder for folder in folders if folder.holds_rows} - set(_current(folders))
         return sorted(folder.path for folder in replaced if self._files.exists(folder.path))
 
+    def unpublished(self) -> list[str]:
+        """List the staging folders of writes that are still under way, or were killed."""
+        names = self._files.names(self.path)
+        return [f"{self.path}/{name}" for name in names if name.startswith(_STAGING)]
+
     def _commits(self, label: str | None = None) -> list[re.Match]:
         commits = filter(None, map(_COMMIT.fullmatch, self._files.names(self.path)))
         return [commit for commit in commits if label in (None, commit["label"])]
@@ -152,16 +158,17 @@ class Table:
         return rows.drop("commit")
 
     def _stage(self, rows: DataFrame, partition: Column | str) -> tuple[str, set[str]]:
-        staging = f"{self.path}/_staging-{uuid.uuid4().hex}"
+        staging = f"{self.path}/{_STAGING}{uuid.uuid4().hex}"
         try:
             if isinstance(partition, str):
                 folder = f"{staging}/{PARTITION}={_checked(partition)}"
-                rows.select(*self.columns).write.save(folder, self.file_format)
+                writer = rows.select(*self.columns).write
             else:
                 # Rebalancing gives a small partition one file and splits a large one over tasks.
                 placed = rows.select(*self.columns, partition.cast("string").alias(PARTITION))
+                folder = staging
                 writer = placed.hint("rebalance", PARTITION).write.partitionBy(PARTITION)
-                writer.save(staging, self.file_format)
+            writer.save(folder, self.file_format, **WITHOUT_SUCCESS_FILE)
             folders = (name for name in self._files.names(staging) if "=" in name)
             return staging, {_checked(name.split("=", 1)[1]) for name in folders}
         except Exception:

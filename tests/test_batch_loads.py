@@ -108,6 +108,14 @@ def test_redrive_reports_each_stored_reject_once(spark, odd_data):
     assert tuples(reject_redrive(spark, odd_data), "message_id", "first_reason") == tuples(rejects)
 
 
+def test_redrive_delivers_every_message_of_a_feed_without_ids(spark, root):
+    sinks = OrderSinks.under(spark, root)
+    lines = dataset(spark, "order_messages", [message(None, None, cost_tax="2.5")] * 2)
+    quarantine_rejects(lines, sinks.rejects)
+    redrive(sinks)
+    assert tuples(sink_totals(sinks), "sink", "records") == [("stock_updates", 2), (USD, 2)]
+
+
 def test_compacting_again_removes_nothing(spark, root):
     history = [payment(), payment(written_at=at(days=40)), payment(cost_total=1.0)]
     tables = history_tables(spark, root)

@@ -1,5 +1,7 @@
 """The command line, from arguments to files."""
 
+from pathlib import Path
+
 import pytest
 
 from orderloom.cli import ERASURE_INCOMPLETE, main
@@ -15,6 +17,8 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     purposes = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
     assert "streaming_fanout" in purposes
     assert all(purpose.endswith(".") for purpose in purposes.values())
+    documented = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert [name for name in purposes if f"`{name}`" not in documented] == []
 
 
 def test_an_unknown_job_is_refused(small_data):

@@ -43,7 +43,7 @@ def test_sequences_equal_plain_windows(spark, many_partitions, draw):
         F.lag(value).over(window),
     )
     assert tuples(chunked.rows) == tuples(plain)
-    assert sequences.last_keys.where("key = 'hot'").count() > 2
+    assert sequences.tails.where("key = 'hot'").select("_chunk").distinct().count() > 2
 
 
 def test_percentiles_are_exact(spark, many_partitions, draw):

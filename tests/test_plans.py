@@ -64,7 +64,7 @@ def test_top_rows_are_cut_before_the_shuffle(spark):
     assert "WindowGroupLimit" in below_shuffle
 
 
-def test_windows_over_raw_rows_are_partitioned_by_chunk(spark, small_data):
+def test_windows_over_raw_rows_are_partitioned_by_chunk(spark, many_partitions, small_data):
     steps = plan(double_charge_suspects(spark, small_data))
     windows = [line for line in steps.splitlines() if "Window [" in line]
     assert windows and all("windowspecdefinition(_chunk" in line for line in windows)

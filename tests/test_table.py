@@ -84,6 +84,13 @@ def test_folders_of_an_earlier_run_are_listed_and_not_removed(spark, table):
     assert ids(spark.read.parquet(*later_run.superseded())) == [0, 1]
 
 
+def test_what_a_killed_write_staged_is_listed_and_not_read(spark, table):
+    spark.range(2).write.parquet(f"{table.path}/_staging-killed/part=all")
+    table.append(spark.range(1))
+    assert ids(table.read()) == ids(spark.read.parquet(table.path)) == [0]
+    assert table.unpublished() == [f"{table.path}/_staging-killed"]
+
+
 @pytest.mark.parametrize("name", ["../up", "a/b", "*", "a=b"])
 def test_names_cannot_reach_outside_the_table(spark, table, name):
     with pytest.raises(ValueError):
