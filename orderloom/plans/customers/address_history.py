@@ -1,6 +1,8 @@
 """A slowly changing table of each customer's addresses and when they were in use."""
 
+import uuid
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from orderloom.operators.joins import lookup, stack
 from orderloom.operators.sequences import Sequences
 from orderloom.session import materialize, work_folder
 from orderloom.sources.datasets import read_dataset
-from orderloom.sources.table import Table
+from orderloom.sources.table import PARTITION, Table, partition_values
 
 # ``last_order`` places a version's latest order in the sequence of all orders.
 ADDRESS_VERSION = """
@@ -22,19 +24,26 @@ _CURRENT = "current"
 _FIRST_MERGE_DAY = date(2024, 3, 1)
 
 
-def merge_orders(history: Table, orders: DataFrame) -> None:
-    """Merge orders into an ``ADDRESS_VERSION`` table: extend, close and add versions.
+def merge_orders(history: Table, orders: DataFrame, archive: DataFrame) -> None:
+    """Merge ``orders`` into an ``ADDRESS_VERSION`` table: extend, close and add versions.
 
-    Merges must follow the order in which orders were received. An order at or before its
-    customer's last merged one is taken as merged already, so repeating a merge changes nothing.
-    Closed versions never change again, so only the partition of current versions is rewritten.
+    Orders that follow their customer's last merged one change only the current versions. A customer
+    with a late or repeated order is rebuilt from ``archive``, which holds all orders so far and is
+    not read otherwise. So the result equals one build, and repeating a merge changes nothing.
     """
-    closed = f"closed-{len(history.partitions()):06d}"
-    history.rewrite(
-        lambda current: _continue_versions(current.select(*history.columns), orders),
-        [_CURRENT],
-        partition=F.when(F.isnull("valid_to"), _CURRENT).otherwise(closed),
-    )
+    to_rebuild = _customers_out_of_order(orders, history.read([_CURRENT]))
+    rebuilt = partial(lookup, dimension=to_rebuild, keys=["customer_name"], how="left_semi")
+    continued = partial(rebuilt, how="left_anti")
+    pending = _as_versions(stack([continued(orders), rebuilt(archive)]))
+
+    def merged(stored: DataFrame) -> DataFrame:
+        kept = continued(stored.select(*history.columns))
+        current, closed = kept.where(F.isnull("valid_to")), kept.where(F.isnotnull("valid_to"))
+        return stack([closed, _fold_into_versions(stack([current, pending]))])
+
+    outdated = partition_values(rebuilt(history.read(with_partition=True)), F.col(PARTITION))
+    placement = F.when(F.isnull("valid_to"), _CURRENT).otherwise(f"closed-{uuid.uuid4().hex}")
+    history.rewrite(merged, [_CURRENT, *outdated], partition=placement)
 
 
 def customer_address_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,29 +51,37 @@ def customer_address_history(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = read_dataset(spark, data_dir, "order_archive")
     earlier = F.col("received_at") < midnight(_FIRST_MERGE_DAY)
     history = Table(spark, work_folder(spark, "address-history"), ADDRESS_VERSION)
-    merge_orders(history, archive.where(earlier))
-    merge_orders(history, archive.where(~earlier))
+    merge_orders(history, archive.where(earlier), archive.where(earlier))
+    merge_orders(history, archive.where(~earlier), archive)
     return history.read().drop("last_order")
 
 
-def _unmerged(orders: DataFrame, current: DataFrame) -> DataFrame:
-    """The usable orders after their customer's last merged one, each shaped like a version."""
-    shaped = orders.where((F.col("customer_name") != "") & (F.col("order_address") != "")).select(
+def _as_versions(orders: DataFrame) -> DataFrame:
+    """Each order that has a name and an address, as a version of its own without a number."""
+    return orders.where((F.col("customer_name") != "") & (F.col("order_address") != "")).select(
         "customer_name",
         "order_address",
         F.col("received_at").alias("valid_from"),
         F.lit(1).alias("orders"),
         F.struct("received_at", "archive_id").alias("last_order"),
     )
+
+
+def _customers_out_of_order(orders: DataFrame, current: DataFrame) -> DataFrame:
     marks = current.select("customer_name", F.col("last_order").alias("merged"))
-    is_new = F.isnull("merged") | (F.col("last_order") > F.col("merged"))
-    return lookup(shaped, marks, ["customer_name"]).where(is_new).drop("merged")
+    behind = materialize(
+        lookup(_as_versions(orders), marks, ["customer_name"], "inner")
+        .where(F.col("last_order") <= F.col("merged"))
+        .select("customer_name")
+        .distinct()
+    )
+    # The limit lets the optimizer drop the joins with it, and the archive's scan with them.
+    return behind.limit(0) if behind.isEmpty() else behind
 
 
-def _continue_versions(current: DataFrame, orders: DataFrame) -> DataFrame:
-    """The current versions as the orders leave them, and the versions that the orders add."""
+def _fold_into_versions(pending: DataFrame) -> DataFrame:
+    """Join consecutive rows with one address, number the runs, and end each at the next."""
     # A current version comes first among its customer's rows, and numbering resumes from it.
-    pending = stack([current, _unmerged(orders, current)])
     moved = ~F.col("order_address").eqNullSafe(F.col("address_before"))
     rows = (
         Sequences.of(pending, ["customer_name"], ["last_order"])

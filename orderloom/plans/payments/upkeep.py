@@ -18,7 +18,7 @@ from orderloom.schemas import NAME_FIELDS
 from orderloom.session import materialize, run_together, work_folder
 from orderloom.sources.datasets import read_dataset
 from orderloom.sources.sinks import PaymentTables
-from orderloom.sources.table import PARTITION, Table
+from orderloom.sources.table import PARTITION, Table, partition_values
 
 _PERSONAL_FIELDS = ("order_address", *NAME_FIELDS, "customer_ip")
 _NAME_KEYS = {f"lower_{name}": name for name in NAME_FIELDS}
@@ -27,7 +27,7 @@ _NAME_KEYS = {f"lower_{name}": name for name in NAME_FIELDS}
 def compact(tables: PaymentTables) -> None:
     """Keep the earliest of imported rows that differ only in ``written_at``, counting ``copies``.
 
-    Rows that the order stream wrote were never retried, and are left alone.
+    Takes ``history_tables``. Rows that the order stream wrote were never retried, and stay as is.
     """
     _for_each_table(tables, _compact_table)
 
@@ -70,7 +70,8 @@ def _for_each_table(tables: PaymentTables, action: Callable[[Table], None]) -> N
 def _compact_table(table: Table) -> None:
     content = [name for name in table.columns if name not in ("written_at", "copies")]
 
-    def without_copies(rows: DataFrame) -> DataFrame:
+    def without_copies(stored: DataFrame) -> DataFrame:
+        rows = stored.fillna({"copies": 1, "erased": False})
         # Partitions are named by month, so the least one is that of the earliest row.
         merged = (
             rows.where(~F.col("erased"))
@@ -107,12 +108,14 @@ def _erase_table(table: Table, requests: DataFrame) -> None:
         return lookup(keyed, requests, list(_NAME_KEYS))
 
     # A payment without a date is taken to be older than any request.
-    due = F.col("requested_at") >= F.coalesce("written_at", "requested_at")
+    written = F.col("written_at") if "written_at" in table.columns else F.lit(None)
+    due = F.col("requested_at") >= F.coalesce(written, "requested_at")
     blanked = {name: F.when(due, None).otherwise(F.col(name)) for name in _PERSONAL_FIELDS}
-    blanked["erased"] = F.when(due, True).otherwise(F.coalesce("erased", F.lit(False)))
+    if "erased" in table.columns:
+        blanked["erased"] = F.when(due, True).otherwise(F.coalesce("erased", F.lit(False)))
 
     matches = with_request(table.read(with_partition=True)).where(due)
-    affected = [row[0] for row in matches.select(PARTITION).distinct().collect()]
+    affected = partition_values(matches, F.col(PARTITION))
     if affected:
         table.rewrite(
             lambda rows: with_request(rows).withColumns(blanked),

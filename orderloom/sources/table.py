@@ -47,7 +47,8 @@ class Table:
         self.path = path.rstrip("/")
         self.schema = schema
         self.file_format = file_format
-        self.columns = StructType.fromDDL(schema).names
+        self._row_type = StructType.fromDDL(schema)
+        self.columns = self._row_type.fieldNames()
         self._files = FileSystem(spark, self.path)
         self._listed: dict[str, list[_Folder]] = {}
         self._written_in_this_run: set[str] = set()
@@ -89,7 +90,7 @@ class Table:
     ) -> None:
         """Replace the rows of ``partitions`` (default: all) by ``change(those rows)``.
 
-        ``change`` also sees each row's partition, in the column ``PARTITION``. Rows appended while
+        ``change`` sees the declared columns only, and each row's ``PARTITION``. Rows appended while
         it runs are kept. Two rewrites of one partition must not run at the same time.
         """
         if label and self.has(label):
@@ -162,10 +163,11 @@ class Table:
         try:
             if isinstance(partition, str):
                 folder = f"{staging}/{PARTITION}={_checked(partition)}"
-                writer = rows.select(*self.columns).write
+                writer = rows.select(*self.columns).to(self._row_type).write
             else:
                 # Rebalancing gives a small partition one file and splits a large one over tasks.
                 placed = rows.select(*self.columns, partition.cast("string").alias(PARTITION))
+                placed = placed.to(StructType([*self._row_type, placed.schema[PARTITION]]))
                 folder = staging
                 writer = placed.hint("rebalance", PARTITION).write.partitionBy(PARTITION)
             writer.save(folder, self.file_format, **WITHOUT_SUCCESS_FILE)

@@ -12,11 +12,17 @@ from orderloom.plans.orders.backfill import backfill, daily_contents
 from orderloom.plans.orders.loading import load_payments, quarantine_rejects, rejected_orders
 from orderloom.plans.orders.publishing import assemble_orders, encode_order_messages
 from orderloom.plans.orders.redrive import redrive, reject_redrive
-from orderloom.plans.payments.history import history_tables, import_history, read_history
+from orderloom.plans.payments.history import (
+    KEPT_PAYMENT,
+    history_tables,
+    import_history,
+    read_history,
+)
 from orderloom.plans.payments.upkeep import compact, erase
-from orderloom.schemas import PAYMENT_ROUTES
+from orderloom.schemas import DATED_PAYMENT, PAYMENT_ROUTES
 from orderloom.sources.sinks import OrderSinks, PaymentTables
 from orderloom.sources.table import Table
+from orderloom.streaming.payments import KEYED_PAYMENT
 from orderloom.streaming.recovery import FailingSink
 from tests.samples import archived, at, cart, dataset, message, payment, tuples
 
@@ -116,10 +122,12 @@ def test_redrive_delivers_every_message_of_a_feed_without_ids(spark, root):
     assert tuples(sink_totals(sinks), "sink", "records") == [("stock_updates", 2), (USD, 2)]
 
 
-def test_compacting_again_removes_nothing(spark, root):
+@pytest.mark.parametrize("imported_as", [KEPT_PAYMENT, DATED_PAYMENT], ids=["kept", "dated"])
+def test_compacting_again_removes_nothing(spark, root, imported_as):
     history = [payment(), payment(written_at=at(days=40)), payment(cost_total=1.0)]
+    imported = PaymentTables.under(spark, root, schema=imported_as)
+    import_history(dataset(spark, "payment_history", history), imported)
     tables = history_tables(spark, root)
-    import_history(dataset(spark, "payment_history", history), tables)
     for _ in range(2):
         compact(tables)
         kept = tuples(read_history(tables), "cost_total", "written_at", "copies")
@@ -155,13 +163,33 @@ def test_erasure_covers_streamed_rows_and_names_what_is_left_to_remove(spark, ro
     assert tuples(spark.read.parquet(*left_over), "customer_first_name") == [("Ines",)]
 
 
-def test_merging_addresses_again_changes_nothing(spark, root):
+def test_erasure_keeps_the_keys_of_tables_keyed_by_message(spark, root, requests):
+    tables = PaymentTables.under(spark, root, schema=KEYED_PAYMENT)
+    tables.tables[USD].append(spark.createDataFrame([payment(message_id=5)], KEYED_PAYMENT))
+    assert erase(tables, requests) == []
+    assert tuples(tables.read(), "message_id", "customer_ip") == [(5, None)]
+
+
+@pytest.mark.parametrize(
+    "batches",
+    [
+        pytest.param([[0, 1, 2], [3, 4], [3, 4], [5, 6, 7], range(8)], id="repeated"),
+        pytest.param([[0, 1, 6], [7], [2, 3, 4, 5]], id="late"),
+    ],
+)
+def test_merged_addresses_equal_one_build(spark, root, batches):
     orders = [archived(n, at(days=n // 2), order_address=a) for n, a in enumerate("AABBBAAC")]
-    history = Table(spark, root, ADDRESS_VERSION)
-    for batch in (orders[:3], orders[3:5], orders[3:5], orders):
-        merge_orders(history, dataset(spark, "order_archive", batch))
+    bystander = [archived(-n, customer_name="Omar Lind", order_address=str(n)) for n in (1, 2)]
+    history, so_far = Table(spark, root, ADDRESS_VERSION), {}
+    for numbers in batches:
+        batch = [orders[number] for number in numbers] + ([] if so_far else bystander)
+        so_far.update({row["archive_id"]: row for row in batch})
+        archive = dataset(spark, "order_archive", list(so_far.values()))
+        merge_orders(history, dataset(spark, "order_archive", batch), archive)
     assert tuples(history.read().drop("customer_name", "last_order")) == [
+        (1, "2", at(), at(), 1),
         (1, "A", at(), at(days=1), 2),
+        (2, "1", at(), None, 1),
         (2, "B", at(days=1), at(days=2), 3),
         (3, "A", at(days=2), at(days=3), 2),
         (4, "C", at(days=3), None, 1),

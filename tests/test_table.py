@@ -1,5 +1,7 @@
 """Tables: writes are all-or-nothing and repeatable, and only a run's own folders are removed."""
 
+from urllib.parse import unquote
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -30,6 +32,14 @@ def test_a_new_table_is_empty_and_has_its_schema(table):
     assert ids(table.read()) == []
 
 
+def test_files_have_the_declared_types(spark, table):
+    narrow = spark.range(2).select(F.col("id").cast("int"), F.lit("x").alias("undeclared"))
+    table.append(narrow, partition=parity())
+    table.append(narrow)
+    for file in table.read().inputFiles():
+        assert spark.read.parquet(unquote(file)).dtypes == [("id", "bigint")]
+
+
 def test_a_label_is_written_once(spark, table):
     table.append(spark.range(2), "load-1")
     reopened(table).append(spark.range(2), "load-1")
