@@ -86,7 +86,7 @@ def _import_history(args: argparse.Namespace) -> None:
 
 
 def _compact(args: argparse.Namespace) -> None:
-    """Remove the rows that retried writes added to the imported payments."""
+    """Remove retried writes from the imported payments, and merge the stream's small files."""
     compact(_tables(build_session(), args))
 
 

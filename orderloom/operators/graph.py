@@ -13,16 +13,18 @@ _ALWAYS_AFFORDABLE_ROWS = 1_000_000
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give every ``node`` linked to an ``other`` a ``component``: one of the component's nodes.
 
-    Randomised contraction (Boegeholz, Brand and Todor, 2020): each node joins the neighbour with
-    the least hash, and edges are redrawn between those leaders. The graph shrinks by a constant
-    factor per step, so even a long chain takes logarithmically many, ever cheaper steps.
+    Randomised contraction (Boegeholz, Brand and Todor, 2020): each node joins the node with the
+    least hash within two hops, and edges are redrawn between those leaders. A hub with all its
+    spokes goes in one step, and a long chain takes logarithmically many, ever cheaper steps.
     """
     reverse = edges.select(F.col("other").alias("node"), F.col("node").alias("other"))
     links = _proper_links(edges.select("node", "other").unionByName(reverse))
     components = links.select("node", F.col("other").alias("component")).limit(0)
     contractions = []
     while not links.isEmpty():
-        leaders = materialize(_leaders(links, seed=len(contractions)))
+        seed = len(contractions)
+        to_leaders_of_neighbours = _relabel(links, "other", _leaders(links, seed))
+        leaders = materialize(_leaders(to_leaders_of_neighbours, seed))
         contractions.append(leaders)
         links = _proper_links(_relabel(_relabel(links, "node", leaders), "other", leaders))
     for leaders in reversed(contractions):

@@ -59,6 +59,7 @@ def frequent_sets(baskets: DataFrame, min_baskets: int, max_size: int) -> DataFr
     that form a frequent pair with each of its members.
     """
     pairs = materialize(frequent_pairs(baskets, min_baskets))
+    # Only frequent items are partners, and there are at most all entries / min_baskets of those.
     partners = pairs.groupBy(F.col("item_a").alias("item")).agg(
         F.collect_list("item_b").alias("partners")
     )

@@ -52,7 +52,8 @@ def redrive(sinks: OrderSinks) -> DataFrame:
         _claim_recovered(quarantine)
     for claim in quarantine.partitions():
         if claim.startswith(_CLAIM_PREFIX):
-            deliver(check_leniently(_once_each(quarantine.read([claim]))), sinks, appending(claim))
+            recovered = materialize(_once_each(quarantine.read([claim])))
+            deliver(check_leniently(recovered), sinks, appending(claim))
             quarantine.rewrite(lambda rows: rows.limit(0), [claim], partition=F.col(PARTITION))
     return outcomes
 

@@ -1,5 +1,6 @@
 """Rewriting payment tables: removing retried writes, and forgetting shoppers who ask for it."""
 
+import uuid
 from collections.abc import Callable
 from functools import partial
 
@@ -18,7 +19,7 @@ from orderloom.schemas import NAME_FIELDS
 from orderloom.session import materialize, run_together, work_folder
 from orderloom.sources.datasets import read_dataset
 from orderloom.sources.sinks import PaymentTables
-from orderloom.sources.table import PARTITION, Table, partition_values
+from orderloom.sources.table import DEFAULT_PARTITION, PARTITION, Table, partition_values
 
 _PERSONAL_FIELDS = ("order_address", *NAME_FIELDS, "customer_ip")
 _NAME_KEYS = {f"lower_{name}": name for name in NAME_FIELDS}
@@ -27,9 +28,11 @@ _NAME_KEYS = {f"lower_{name}": name for name in NAME_FIELDS}
 def compact(tables: PaymentTables) -> None:
     """Keep the earliest of imported rows that differ only in ``written_at``, counting ``copies``.
 
-    Takes ``history_tables``. Rows that the order stream wrote were never retried, and stay as is.
+    Takes ``history_tables``. Rows that the order stream wrote were never retried, so they all stay;
+    their small files, one set per micro-batch, are merged into large ones.
     """
-    _for_each_table(tables, _compact_table)
+    _for_each_table(tables, _remove_copies)
+    _for_each_table(tables, _merge_small_files)
 
 
 def erase(tables: PaymentTables, shoppers: DataFrame) -> list[str]:
@@ -67,7 +70,7 @@ def _for_each_table(tables: PaymentTables, action: Callable[[Table], None]) -> N
     run_together(every_table[0].spark, [partial(action, table) for table in every_table])
 
 
-def _compact_table(table: Table) -> None:
+def _remove_copies(table: Table) -> None:
     content = [name for name in table.columns if name not in ("written_at", "copies")]
 
     def without_copies(stored: DataFrame) -> DataFrame:
@@ -90,6 +93,13 @@ def _compact_table(table: Table) -> None:
         table.rewrite(without_copies, imported, partition=F.col(PARTITION))
 
 
+def _merge_small_files(table: Table) -> None:
+    """Move what the stream has appended to a new partition, which later runs need not touch."""
+    if DEFAULT_PARTITION in table.partitions():
+        merged = F.lit(f"merged-{uuid.uuid4().hex}")
+        table.rewrite(lambda rows: rows, [DEFAULT_PARTITION], partition=merged)
+
+
 def _requests(shoppers: DataFrame) -> DataFrame:
     """The time of the latest request under each name."""
     first, last = map(F.col, NAME_FIELDS)

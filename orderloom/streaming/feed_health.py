@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from orderloom.functions.times import month_start
 from orderloom.operators.enrich import check_messages
 from orderloom.schemas import REJECT_REASONS
-from orderloom.session import work_folder
+from orderloom.session import cached, configured, work_folder
 from orderloom.sources.replay import replay_dataset
 from orderloom.sources.table import Table
 from orderloom.streaming.merging import upsert
@@ -55,9 +55,12 @@ def start_reject_watch(
         return versions.groupBy("window_start").agg(fullest.alias("row")).select("row.*")
 
     def store(updated: DataFrame, label: str) -> None:
-        upsert(windows, updated, latest, month_start("window_start"), label)
+        with cached(updated):
+            upsert(windows, updated, latest, month_start("window_start"), label)
 
-    return start_batches(reject_windows(messages), store, settings, output_mode="update")
+    # A stream fixes its number of state stores when it starts, and this state needs very few.
+    with configured(messages.sparkSession, {"spark.sql.shuffle.partitions": "2"}):
+        return start_batches(reject_windows(messages), store, settings, output_mode="update")
 
 
 def stream_reject_rate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,8 +63,7 @@ def start_hourly_revenue(
     """Keep one current ``HOURLY_REVENUE`` row per hour and currency, counting each message once."""
 
     def add(new: Entry) -> None:
-        changes = _total_hours(_as_hours(new.rows))
-        upsert(hours, changes, _total_hours, month_start("hour_start"), new.label)
+        upsert(hours, _as_hours(new.rows), _total_hours, month_start("hour_start"), new.label)
 
     return start_deduplicated(timed_orders(messages), add, settings)
 

@@ -99,10 +99,12 @@ def upsert(
     partition: Column,
     label: str,
 ) -> None:
-    """Rewrite the partitions that ``changes`` fall in as ``combine(stored rows and changes)``."""
-    with cached(changes):
-        touched = partition_values(changes, partition.cast("string"))
-        table.rewrite(lambda stored: combine(stack([stored, changes])), touched, label, partition)
+    """Rewrite the partitions that ``changes`` fall in as ``combine(stored rows and changes)``.
+
+    ``changes`` are read twice, so they should come from storage or a cache.
+    """
+    touched = partition_values(changes, partition.cast("string"))
+    table.rewrite(lambda stored: combine(stack([stored, changes])), touched, label, partition)
 
 
 def hash_buckets(table: Table, key: str, buckets: int) -> Column:

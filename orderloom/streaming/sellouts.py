@@ -35,8 +35,8 @@ def start_sellout_alerts(
 ) -> StreamingQuery:
     """Keep one ``SELLOUT`` row per counted item that sells, with at most one current alert.
 
-    The stocktakes are those that ``movements`` holds at the first start. A late message can move an
-    alert forward, but not to before itself, so a batch rereads sales only from its own first day.
+    The stocktakes are those that ``movements`` holds at the first start. A late message can make an
+    alert earlier, but not earlier than itself, so a batch rereads sales from its first day only.
     """
     messages = listed_items(stock_messages)
     ledger = message_ledger(messages, settings)
@@ -48,8 +48,7 @@ def start_sellout_alerts(
         sales = (
             lookup(_placed_units(new.rows), stocktakes.read(), ["item_id"], "inner")
             .where(F.col("sold_at") > F.col("counted_at"))
-            .groupBy("item_id", "counted")
-            .agg(F.count("*").alias("sold_since"), F.min("place").alias("first_new"))
+            .withColumns({"sold_since": F.lit(1), "first_new": F.col("place")})
         )
         recent = _placed_units(ledger.since(new.days[0]))
         upsert(sellouts, sales, lambda rows: _revise_alerts(rows, recent), bucket, new.label)

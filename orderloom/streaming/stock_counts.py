@@ -33,8 +33,8 @@ def start_stock_counts(
         with cached(batch):
             new = ledger.add_unseen(batch.dropna(subset="message_id"), label)
             moved = stock_changes(batch, each_unit(new.rows))
-            totals = _total_changes(moved.withColumnRenamed("at", "last_change_at"))
-            upsert(changes, totals, _total_changes, bucket, label)
+            moved = moved.withColumnRenamed("at", "last_change_at")
+            upsert(changes, moved, _total_changes, bucket, label)
 
     return start_batches(stack([sales, movements]), book, settings)
 

@@ -4,9 +4,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from orderloom.session import SESSION_SETTINGS
+from orderloom.session import SESSION_SETTINGS, configured
 from tests.odd_rows import write_odd_datasets
-from tests.samples import configured
 
 
 @pytest.fixture(scope="session")

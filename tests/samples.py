@@ -1,7 +1,6 @@
 """Builders of small inputs. Every name, address and IP in the tests is made up."""
 
 import json
-from contextlib import contextmanager
 from datetime import datetime, timedelta
 
 from pyspark.sql.types import StructType
@@ -92,15 +91,3 @@ def dataset(spark, name: str, rows: list[dict]):
 def tuples(rows, *columns) -> list[tuple]:
     """The rows of a DataFrame in a fixed order."""
     return sorted(map(tuple, rows.select(*columns or "*").collect()), key=repr)
-
-
-@contextmanager
-def configured(spark, settings: dict[str, str]):
-    before = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)

@@ -134,6 +134,17 @@ def test_compacting_again_removes_nothing(spark, root, imported_as):
         assert kept == [(1.0, at(), 1), (27.5, at(), 2)]
 
 
+def test_compaction_merges_streamed_files_and_keeps_their_rows_and_labels(spark, root):
+    tables = PaymentTables.under(spark, root, {"USD": USD})
+    messages = dataset(spark, "order_messages", [message(1), message(1)])
+    for label in ("first", "second"):
+        load_payments(messages, tables, label)
+    compact(history_tables(spark, root))
+    load_payments(messages, tables, "second")
+    assert tables.read().count() == 4
+    assert len(tables.read().inputFiles()) == 1
+
+
 @pytest.fixture
 def requests(spark):
     shopper = {"shopper_id": 1, "customer_name": "INES varro", "erase_requested_at": at()}

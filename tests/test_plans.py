@@ -13,10 +13,9 @@ from orderloom.operators.ranking import top_per_group
 from orderloom.plans.orders.enrichment import split_customer_name
 from orderloom.plans.orders.records import payment_records
 from orderloom.plans.risk.activity import double_charge_suspects
-from orderloom.session import materialize, scratch_scope, work_folder
+from orderloom.session import configured, materialize, scratch_scope, work_folder
 from orderloom.sources.datasets import read_dataset
 from orderloom.sources.filesystem import FileSystem
-from tests.samples import configured
 
 # No broadcasts, and partitions so small that a few thousand rows count as skewed.
 SCALED_DOWN = {

@@ -3,9 +3,9 @@
 import pytest
 
 from orderloom.jobs import find_jobs
+from orderloom.session import configured
 from orderloom.sql import statement, statement_names
 from tests.comparison import assert_matches_sql
-from tests.samples import configured
 
 JOBS = find_jobs()
 

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from orderloom.operators.delivery import sink_totals
 from orderloom.schemas import PAYMENT_ROUTES
+from orderloom.session import configured
 from orderloom.sources.connectors import MessageSource, messages_from_kafka
 from orderloom.sources.datasets import SCHEMAS, read_dataset
 from orderloom.sources.replay import replay_dataset
@@ -21,17 +22,7 @@ from orderloom.streaming.relay import configured_sinks, start_relay
 from orderloom.streaming.runner import StreamSettings, start_batches
 from orderloom.streaming.stock_counts import STOCK_CHANGE, start_stock_counts
 from tests.comparison import run_sql
-from tests.samples import (
-    at,
-    configured,
-    dataset,
-    message,
-    movement,
-    payload,
-    payment,
-    stock_message,
-    tuples,
-)
+from tests.samples import at, dataset, message, movement, payload, payment, stock_message, tuples
 
 
 class Rig:
@@ -279,7 +270,7 @@ def test_stock_counts_take_each_change_once(rig):
     assert tuples(table.read()) == [("a", 2, 5, 3, at(days=1)), ("b", 1, 0, -1, at())]
 
 
-def test_a_late_sale_moves_an_alert_forward(spark, rig):
+def test_a_late_sale_makes_an_alert_earlier(spark, rig):
     table = rig.table(sellouts.SELLOUT)
     counts = dataset(spark, "stock_movements", [movement(1, "a", at(), "count", 4)])
 
