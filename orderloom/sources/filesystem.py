@@ -24,6 +24,10 @@ class FileSystem:
         joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
         return sorted(path.rsplit("/", 1)[-1] for path in joined.splitlines())
 
+    def uri(self, path: str) -> str:
+        """A path with its scheme and authority, for readers that lack Spark's configuration."""
+        return self._fs.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
