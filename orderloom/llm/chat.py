@@ -26,22 +26,24 @@ def format_conversations(
 ) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text``, in the order of ``turn``.
 
-    Returns ``conv_id``, ``part``, the ``formatted`` text and its ``loss_mask``: the ranges of UTF-8
-    bytes (``start``, ``end``) that hold what ``loss_role`` says. A conversation becomes one value,
-    so it must fit in a task. Where that is not certain, ``turns_per_part`` cuts it by turn number
-    into parts that are built by different tasks and can be concatenated.
+    Returns ``conv_id``, the ``formatted`` text and its ``loss_mask``: the ranges of UTF-8 bytes
+    (``start``, ``end``) that hold what ``loss_role`` says. A conversation becomes one value, so it
+    must fit in a task. Where that is not certain, ``turns_per_part`` cuts it by turn number into a
+    row per ``part``. These are built by different tasks and can be concatenated.
 
     A null text or role is empty. A null turn comes last, ties follow role and then text, and
     repeated rows all stay. Rows with a null ``conv_id`` form one conversation.
     """
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    part = F.floor(F.col("turn") / turns_per_part) if turns_per_part else F.lit(0).cast("long")
+    turns, group = turns.select("conv_id", "turn", role, text), ["conv_id"]
+    if turns_per_part:
+        turns = turns.withColumn("part", F.floor(F.col("turn") / turns_per_part))
+        group.append("part")
     order = F.asc_nulls_last("turn"), "role", "text"
-    in_order = Window.partitionBy("conv_id", "part").orderBy(*order)
+    in_order = Window.partitionBy(*group).orderBy(*order)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     placed = (
-        turns.select("conv_id", part.alias("part"), "turn", role, text)
-        .repartition("conv_id", "part")
+        turns.repartition(*group)
         .withColumn("rendered", render_turn(F.col("role"), F.col("text")))
         .withColumn("turn_end", F.sum(F.octet_length("rendered")).over(so_far).cast("int"))
     )
@@ -51,7 +53,7 @@ def format_conversations(
         (F.col("turn_end") - len(f"{TURN_END}\n")).alias("end"),
     )
     rendered = F.sort_array(F.collect_list(F.struct("turn_end", "rendered")))["rendered"]
-    return placed.groupBy("conv_id", "part").agg(
+    return placed.groupBy(*group).agg(
         F.array_join(rendered, "").alias("formatted"),
         F.sort_array(F.collect_list(F.when(F.col("role") == loss_role, said))).alias("loss_mask"),
     )
