@@ -20,10 +20,8 @@ from tokenizers import Tokenizer
 from orderloom.llm.backtracking import BacktrackingEncoder
 from orderloom.llm.columns import text_bytes
 from orderloom.llm.tasks import Batches, WordCache, in_slices, share
-from orderloom.llm.tokenizer_files import encodes_word_by_word, steps
+from orderloom.llm.tokenizer_files import byte_symbols, encodes_word_by_word, steps
 
-# The bytes that stand for themselves in a byte-level vocabulary. The rest follow from U+0100 on.
-_VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _UNSUPPORTED_MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 
@@ -111,9 +109,7 @@ class OffsetTable:
             raise ValueError(f"Unsupported decoder: {decoder['type']}")
         names = {token: name for name, token in definition["model"]["vocab"].items()}
         names |= {token["id"]: token["content"] for token in definition["added_tokens"]}
-        hidden = sorted(set(range(256)) - set(_VISIBLE_BYTES))
-        byte_of = {chr(byte): byte for byte in _VISIBLE_BYTES}
-        byte_of |= {chr(0x100 + place): byte for place, byte in enumerate(hidden)}
+        byte_of = {symbol: byte for byte, symbol in enumerate(byte_symbols())}
 
         def spell(name: str) -> bytes:
             in_bytes = decoder and all(letter in byte_of for letter in name)

@@ -24,7 +24,7 @@ from tokenizers import Tokenizer
 from orderloom.llm.columns import text_bytes
 from orderloom.llm.seekable import FrameReader, FrameWriter
 from orderloom.llm.tasks import Batches, WordCache, in_slices, share
-from orderloom.llm.tokenizer_files import encodes_word_by_word
+from orderloom.llm.tokenizer_files import LatinSplitter, encodes_word_by_word
 from orderloom.operators.sequences import Sequences
 from orderloom.sources.filesystem import FileSystem
 
@@ -82,15 +82,20 @@ class _LibraryEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end = pack("<I", end_id)
-        by_word = encodes_word_by_word(json.loads(tokenizer_json))
-        self._cache = WordCache(self._encode) if by_word else None
+        definition = json.loads(tokenizer_json)
+        self._latin, self._model = LatinSplitter(definition), self._tokenizer.model
+        self._cache = WordCache(self._encode) if encodes_word_by_word(definition) else None
 
     def encode(self, text: bytes) -> bytes:
         ids = self._encode(text) if self._cache is None else self._cache.convert_text(text)
         return ids + self._end
 
     def _encode(self, text: bytes) -> bytes:
-        ids = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
+        decoded = text.decode(errors="replace")
+        if words := self._latin.split(decoded):
+            ids = [token.id for word in words for token in self._model.tokenize(word)]
+        else:
+            ids = self._tokenizer.encode(decoded, add_special_tokens=False).ids
         return pack(f"<{len(ids)}I", *ids)
 
 

@@ -1,6 +1,7 @@
 """Finding and inspecting the JSON files of the ``tokenizers`` library."""
 
 import os
+import re
 from pathlib import Path
 
 # A word pattern that never matches white space: contractions, letters, one digit, other signs.
@@ -18,6 +19,10 @@ _WORD_BY_WORD = [
     {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 ]
+# The bytes that stand for themselves in a byte-level vocabulary. The rest follow from U+0100 on.
+_VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+# The printable characters below the combining marks.
+_LATIN = "".join(map(chr, [*range(0x21, 0x7F), *range(0xA1, 0x300)]))
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> Path:
@@ -40,3 +45,43 @@ def encodes_word_by_word(definition: dict) -> bool:
         and all(each["content"].split() == [each["content"]] for each in definition["added_tokens"])
         and not definition["model"].get("dropout")
     )
+
+
+def byte_symbols() -> list[str]:
+    """The character that stands for each byte in a byte-level vocabulary."""
+    stand_ins = iter(range(0x100, 0x200))
+    return [chr(byte if byte in _VISIBLE_BYTES else next(stand_ins)) for byte in range(256)]
+
+
+class LatinSplitter:
+    """A shortcut past the normalizer and pre-tokenizer, which cost more than the merges do.
+
+    Latin text without combining marks is already composed, and its letters are the same in every
+    version of Unicode. So lower-casing and one regular expression give what the library would.
+    """
+
+    def __init__(self, definition: dict):
+        normalizers = {step["type"] for step in steps(definition, "normalizer")}
+        cuts = steps(definition, "pre_tokenizer")
+        self._applies = (
+            encodes_word_by_word(definition)
+            and normalizers - {"NFC", "Replace"} == {"Lowercase"}
+            and [step["type"] for step in cuts] == ["Split", "ByteLevel"]
+            and not (cuts[1]["add_prefix_space"] or cuts[1].get("use_regex", True))
+            and not any(token["normalized"] for token in definition["added_tokens"])
+        )
+        openers = {token["content"][0] for token in definition["added_tokens"]}
+        self._plain = frozenset(_LATIN) - openers
+        letters = "".join(filter(str.isalpha, _LATIN.lower()))
+        numbers = "".join(filter(str.isnumeric, _LATIN))
+        self._word = re.compile(_WORD_PATTERN.replace(r"\p{L}", letters).replace(r"\p{N}", numbers))
+        self._symbols = byte_symbols()
+
+    def split(self, text: str) -> list[str] | None:
+        """The words for the model, in byte symbols; none if the library has to do it."""
+        if not (self._applies and self._plain.issuperset(text)):
+            return None
+        words = self._word.findall(text.lower())
+        if text.isascii():
+            return words
+        return [word.encode().decode("latin-1").translate(self._symbols) for word in words]
