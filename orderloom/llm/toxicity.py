@@ -1,12 +1,12 @@
 """Toxicity scores from the nearest labelled examples, by exact TF-IDF cosine.
 
-Over all words, a text's nearest examples share its language and topic, not its tone. So vectors
-hold only cue terms: the words and word stems that a G-test finds far more often in toxic examples
-than in clean ones (Yang and Pedersen, 1997). The neighbours vote, each weighted by one less its
-cosine distance, and isotonic regression on leave-one-out votes turns that into a probability.
+Over all words, a text's nearest examples share its language and topic, not its tone. So texts
+can share only cue terms: the words and word stems that a G-test finds far more often in toxic
+examples than in clean ones (Yang and Pedersen, 1997). The rest of a text is a dimension of its own,
+so that a stray cue in a long text counts for little. The neighbours vote, each weighted by one less
+its cosine distance, and isotonic regression on leave-one-out votes turns that into a probability.
 """
 
-import math
 from collections import Counter
 from dataclasses import dataclass, replace
 from functools import partial
@@ -27,8 +27,11 @@ from orderloom.operators.joins import lookup
 from orderloom.session import materialize
 
 _WORD = regex.compile(r"[\p{L}\p{M}\p{N}]+")
-_STEM_LETTERS = 4
+_STEM_LETTERS = 5
+_BYTES_PER_WORD = 6
 _MIN_LIFT = 8
+# The G that chance exceeds once in 10,000 terms.
+_MIN_G = 15.1
 _RESULT = "score double, evidence array<struct<doc_id long, similarity double, toxic double>>"
 
 
@@ -46,10 +49,9 @@ class ToxicityModel:
 
     def nearest(self, text: bytes, without: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The places and similarities of the nearest examples, leaving out the one ``without``."""
-        terms, counts = _cue_counts(self.cues, text)
+        terms, weights = _vector(self.cues, self.idf, text)
         if not len(terms):
-            return terms, np.empty(0)
-        weights = _unit_vector(self.idf, terms, counts)
+            return terms, weights
         found, similarities = self.index.nearest(terms, weights, self.neighbours + 1)
         others = np.flatnonzero(found != without)[: self.neighbours]
         return found[others], similarities[others]
@@ -72,7 +74,7 @@ def train_toxicity_model(
     labels: DataFrame,
     examples_per_class: int = 10_000,
     max_terms: int = 4096,
-    neighbours: int = 10,
+    neighbours: int = 25,
 ) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id``, ``toxic`` 0 or 1) and the ``text`` of ``documents``.
 
@@ -147,13 +149,11 @@ def _cues_in(vocabulary: dict[str, int], word: bytes) -> bytes:
     return pack(f"<{len(found)}i", *found)
 
 
-def _cue_counts(cues: WordCache, text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    return np.unique(np.frombuffer(cues.convert_text(text), "<i4"), return_counts=True)
-
-
-def _unit_vector(idf: np.ndarray, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def _vector(cues: WordCache, idf: np.ndarray, text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """A text's cue terms and their TF-IDF weights, in a unit vector to which each word adds 1."""
+    terms, counts = np.unique(np.frombuffer(cues.convert_text(text), "<i4"), return_counts=True)
     weights = (1 + np.log(counts)) * idf[terms]
-    return weights / np.linalg.norm(weights)
+    return terms, weights / np.sqrt(weights @ weights + len(text) / _BYTES_PER_WORD)
 
 
 def _examples(documents: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
@@ -180,7 +180,7 @@ def _examples(documents: DataFrame, labels: DataFrame, per_class: int) -> DataFr
 
 
 def _cue_terms(examples: DataFrame, max_terms: int) -> list[str]:
-    """The terms with the highest G, if it is beyond what chance gives any of so many terms."""
+    """Of the terms that toxic texts hold many times as often, those with the highest G."""
 
     def count(batches: Batches) -> Batches:
         for batch in in_slices(batches):
@@ -196,7 +196,7 @@ def _cue_terms(examples: DataFrame, max_terms: int) -> list[str]:
     if not 0 < toxic_texts < texts:
         return []
     counted = examples.mapInArrow(count, "term string, texts long, toxic long").groupBy("term")
-    counted = materialize(counted.agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic")))
+    counted = counted.agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
     share_toxic = toxic_texts / texts
 
     def deviance(toxic: Column, total: Column) -> Column:
@@ -206,7 +206,7 @@ def _cue_terms(examples: DataFrame, max_terms: int) -> list[str]:
     toxic, total = F.col("toxic"), F.col("texts")
     g = deviance(toxic, total) + deviance(toxic_texts - toxic, texts - total)
     lifted = toxic / toxic_texts >= _MIN_LIFT * (total - toxic) / (texts - toxic_texts)
-    cues = counted.where(lifted & (g >= 2 * math.log(counted.count() + 1)))
+    cues = counted.where(lifted & (g >= _MIN_G))
     return sorted(row.term for row in cues.orderBy(g.desc(), "term").take(max_terms))
 
 
@@ -234,8 +234,7 @@ def _index_examples(
 
     @F.arrow_udf("array<struct<term int, weight double>>")
     def vector(texts: pa.Array) -> pa.Array:
-        counted = (_cue_counts(cues, text.as_py()) for text in texts)
-        vectors = [list(zip(terms, _unit_vector(idf, terms, counts))) for terms, counts in counted]
+        vectors = [list(zip(*_vector(cues, idf, text.as_py()))) for text in texts]
         return pa.array(vectors, pa.list_(pa.struct({"term": pa.int32(), "weight": pa.float64()})))
 
     rows = examples.select("doc_id", "toxic", vector("text").alias("vector")).toArrow()
