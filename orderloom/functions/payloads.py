@@ -1,7 +1,10 @@
 """Strict JSON reading and writing for message payloads."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
@@ -24,20 +27,26 @@ def parse_object(payload: Column, object_type: str) -> Column:
 
     The result is null unless the payload is valid UTF-8 holding exactly one standard JSON object
     whose fields have the declared types. ``from_json`` alone stops reading at the end of the first
-    value, so the payload is parsed inside an envelope that any trailing text breaks.
+    value, so the payload is parsed as the first of two entries in a list. The list's name and the
+    second entry are drawn at random for each plan, so no payload can close or forge them.
 
     The result is a generator of one row, so a ``select`` takes one of these, as a whole column.
     That keeps Catalyst from copying the parse into each filter on a parsed field.
     """
+    seal, entry_type = f"_{secrets.token_hex(8)}", DataType.fromDDL(object_type)
+    is_struct = isinstance(entry_type, StructType)
+    if is_struct:
+        entry_type.add(seal, "boolean")
     envelope = F.from_json(
-        F.concat(F.lit('{"_body":['), _valid_text(payload), F.lit(',null],"_closed":true}')),
-        f"_body array<{object_type}>, _closed boolean, _corrupt string",
+        F.concat(F.lit(f'{{"{seal}":['), _valid_text(payload), F.lit(f',{{"{seal}":true}}]}}')),
+        StructType().add(seal, ArrayType(entry_type)).add("_corrupt", "string"),
         _STANDARD_JSON,
     )
 
     def body(parsed: Column) -> Column:
-        intact = parsed["_closed"] & parsed["_corrupt"].isNull() & (F.size(parsed["_body"]) == 2)
-        return F.when(intact, F.get(parsed["_body"], 0))
+        first, second = F.get(parsed[seal], 0), F.get(parsed[seal], 1)
+        intact = parsed["_corrupt"].isNull() & second[seal].isNotNull()
+        return F.when(intact, first.dropFields(seal) if is_struct else first)
 
     return F.explode(F.transform(F.array(envelope), body))
 

@@ -1,6 +1,7 @@
 """Decoding, splitting, totalling and judging single orders."""
 
 import json
+import random
 from datetime import datetime
 
 from pyspark.sql import functions as F
@@ -188,3 +189,28 @@ def test_ipv4(spark):
     assert applied(spark, ipv4_number, numbers) == numbers
     networks = {"010.2.3.44": "010.2.3.0", **invalid}
     assert applied(spark, ipv4_network, networks) == networks
+
+
+# Deliberately broken tails, made up to close the list that a payload is parsed in.
+FORGED_TAILS = [',null],"x":[1', ',{}],"x":[1', ',null],"_closed":true} any junk', ",{}]}"]
+
+
+def test_nothing_but_white_space_may_follow_the_object(spark):
+    draw = random.Random(0)
+    pieces = [*" \n\t,,]]}[{:1", "null", "{}", '"x"', '"x":[', "/*", "\0"]
+    fuzzed = ("".join(draw.choices(pieces, k=draw.randint(0, 7))) for _ in range(3000))
+    values = [payload() + tail.encode() for tail in [*FORGED_TAILS, *fuzzed]]
+
+    def fault(value):
+        try:
+            json.loads(value.decode())
+        except ValueError:
+            return "bad_json"
+
+    assert [row.reject_reason for row in checked(spark, values).collect()] == list(map(fault, values))
+
+
+def test_stock_updates_with_a_forged_tail_are_skipped(spark):
+    sound = stock_message(1, at(), ["a"])
+    forged = [{**sound, "value": sound["value"] + tail} for tail in FORGED_TAILS]
+    assert listed_items(dataset(spark, "stock_messages", [sound, *forged])).count() == 1
