@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.joins import lookup, stack
-from orderloom.session import materialize
+from orderloom.session import discard, materialize
 
 _STEPS_PER_STRIDE = 3
 _ALWAYS_AFFORDABLE_ROWS = 1_000_000
@@ -26,7 +26,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         to_leaders_of_neighbours = _relabel(links, "other", _leaders(links, seed))
         leaders = materialize(_leaders(to_leaders_of_neighbours, seed))
         contractions.append(leaders)
-        links = _proper_links(_relabel(_relabel(links, "node", leaders), "other", leaders))
+        redrawn = _proper_links(_relabel(_relabel(links, "node", leaders), "other", leaders))
+        discard(links)
+        links = redrawn
     for leaders in reversed(contractions):
         components = _relabel(leaders, "component", components)
     return components
@@ -50,10 +52,13 @@ def hop_distances(adjacency: DataFrame, sources: DataFrame) -> DataFrame:
         if len(layers) % _STEPS_PER_STRIDE == 0:
             ahead = lookup(paths, stack(layers).where(F.col("hops") < depth), ["node"], "left_anti")
             if _cost_of_doubling(ahead, stride) <= budget:
-                paths, stride = _doubled(ahead, stride), 2 * stride
+                doubled = _doubled(ahead, stride)
+                discard(paths)
+                paths, stride = doubled, 2 * stride
         # Links run both ways, so a step can lead back, but at most one stride: three layers.
         layers.append(_advance(frontier, paths, layers[-3:], depth))
         depth += stride
+    discard(paths)
     return stack(layers)
 
 

@@ -6,7 +6,9 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +28,7 @@ SESSION_SETTINGS = {
 }
 
 _scratch_cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
+_scratch_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def build_session(app_name: str = "orderloom") -> SparkSession:
@@ -66,7 +69,15 @@ def materialize(rows: DataFrame) -> DataFrame:
         cleanup.callback(files.remove, folder)
     else:
         files.remove_at_exit(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    copy = spark.read.schema(rows.schema).parquet(folder)
+    _scratch_folders[copy] = folder
+    return copy
+
+
+def discard(materialized: DataFrame) -> None:
+    """Remove a result of ``materialize`` early, once nothing that is still to run reads it."""
+    folder = _scratch_folders.pop(materialized)
+    FileSystem(materialized.sparkSession, folder).remove(folder)
 
 
 @contextmanager
@@ -77,6 +88,13 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
+@contextmanager
+def stored(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` in shared storage within a block."""
+    with scratch_scope():
+        yield materialize(rows)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached within a block. A lost block is recomputed from its lineage."""
@@ -101,5 +119,7 @@ def _shared_root(spark: SparkSession) -> str:
         return configured
     if not context.master.startswith("local"):
         raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="orderloom-"))
+    folder = Path(tempfile.mkdtemp(prefix="orderloom-")).as_uri()
+    FileSystem(spark, folder).remove_at_exit(folder)
+    context.setCheckpointDir(folder)
     return context.getCheckpointDir()
