@@ -34,8 +34,6 @@ class Sequences:
         ranged = rows.repartitionByRange(*keys, *order)
         # Range bounds come from a random sample, so they are fixed by writing the chunks once.
         chunks = materialize(ranged.withColumn(_CHUNK, F.spark_partition_id()))
-        if len(chunks.inputFiles()) == 1:
-            return cls(chunks, chunks.limit(0), keys, order)
         last = chunks.groupBy(_CHUNK).agg(F.max(F.struct(_CHUNK, *keys)).alias("last"))
         tails = lookup(chunks, F.broadcast(last.select("last.*")), [_CHUNK, *keys], "left_semi")
         return cls(chunks, tails, keys, order)
