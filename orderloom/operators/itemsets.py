@@ -37,8 +37,7 @@ def frequent_pairs(baskets: DataFrame, min_baskets: int) -> DataFrame:
     )
     pruned = _distinct_baskets(entries.join(deferred, ["basket_id", "item"], "anti"), min_size=2)
     small = baskets.where(~is_large).select("items", F.lit(1).alias("copies"))
-    # Rebalancing spreads the items of one large basket over many tasks.
-    tails = stack([_tails(small), _tails(pruned).hint("rebalance")])
+    tails = stack([_tails(small), _spread_tails(pruned)])
     candidates = materialize(
         tails.select(F.col("item").alias("item_a"), F.explode("rest").alias("item_b"), "copies")
         .groupBy("item_a", "item_b")
@@ -107,6 +106,23 @@ def _tails(rows: DataFrame) -> DataFrame:
     return exploded.withColumn("rest", rest).drop("items", "position")
 
 
+def _spread_tails(baskets: DataFrame) -> DataFrame:
+    """``_tails`` of large baskets, each cut into stretches whose tails different tasks build."""
+    size = F.size("items")
+    length = F.ceil(F.sqrt(size)).cast("int")
+    stretches = baskets.withColumn("start", F.explode(F.sequence(F.lit(1), size, length)))
+    positions = F.sequence("start", F.least(F.col("start") + length - 1, size))
+    return (
+        stretches.repartition(F.xxhash64("items"), "start")
+        .withColumn("position", F.explode(positions))
+        .select(
+            F.try_element_at("items", F.col("position")).alias("item"),
+            F.slice("items", F.col("position") + 1, size).alias("rest"),
+            "copies",
+        )
+    )
+
+
 def _deferred_matches(candidates: DataFrame, deferred: DataFrame, entries: DataFrame) -> DataFrame:
     """One row per candidate pair and shared basket from which either item was left out."""
     skipped = deferred.groupBy("item").agg(F.collect_list("basket_id").alias("skipped"))

@@ -33,20 +33,15 @@ def linear_score(features: Column, coefficients: Iterable[float], intercept: flo
     The last digits of a fit depend on the order in which tasks finish. Dropping them makes the
     scores repeatable.
     """
-    terms = (features[place] * round(float(weight), 6) for place, weight in enumerate(coefficients))
-    return sum(terms) + round(intercept, 6)
+    weights = F.lit([round(float(weight), 6) for weight in coefficients])
+    terms = F.zip_with(features, weights, lambda feature, weight: feature * weight)
+    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term) + round(intercept, 6)
 
 
 def one_hot(value: Column, levels: Sequence) -> list[Column]:
     return [value == level for level in levels]
 
 
-def commonest_levels(rows: DataFrame, column: str, count: int) -> list:
-    """The vocabulary of a one-hot feature. Rarer values share the model's intercept."""
-    ranked = rows.dropna(subset=column).groupBy(column).count().orderBy(F.desc("count"), column)
-    return [row[column] for row in ranked.take(count)]
-
-
 def log_size(amount: Column) -> Column:
     """The logarithm of one plus an amount; 0 if it is negative or missing."""
     return F.log1p(F.greatest(amount, F.lit(0)))

@@ -1,11 +1,13 @@
-"""Recommending items from what other customers bought around the same items."""
+"""Recommending items from what other customers bought together with the same items."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.operators.itemsets import frequent_pairs, item_counts
 from orderloom.operators.joins import lookup, stack
 from orderloom.operators.ranking import top_per_group
 from orderloom.operators.sequences import Sequences
+from orderloom.plans.baskets.affinity import to_baskets
 from orderloom.plans.models.features import TRAINING_END, received_before
 from orderloom.session import materialize
 from orderloom.sources.datasets import read_dataset
@@ -27,40 +29,39 @@ def first_purchases(archive: DataFrame) -> DataFrame:
     return histories.running_sum(step=F.lit(1)).rows.drop("bought_at")
 
 
-def item_neighbours(
-    purchases: DataFrame, reach: int = 4, neighbours: int = 10, shrinkage: int = 10
-) -> DataFrame:
+def item_neighbours(archive: DataFrame, neighbours: int = 10, shrinkage: int = 10) -> DataFrame:
     """The model: each item's closest ``neighbours``, with their ``affinity``.
 
-    Affinity is how often the neighbour is bought within ``reach`` steps of the item, as a share of
-    all purchases that near, shrunk towards 0 for items that are seldom bought.
+    Affinity is the share of the item's carts that also hold the neighbour, shrunk towards 0 for
+    items that are seldom bought. Pairs are counted over whole carts. One shared cart is taken to be
+    chance and is not counted.
     """
-    later = purchases.select(
-        "customer_name",
-        F.explode(F.sequence(F.col("step") - reach, F.col("step") - 1)).alias("step"),
-        F.col("item_id").alias("neighbour"),
-    )
-    reverse = F.struct(F.col("neighbour").alias("item_id"), F.col("item_id").alias("neighbour"))
-    meetings = materialize(
-        purchases.join(later, ["customer_name", "step"])
-        .select(F.inline(F.array(F.struct("item_id", "neighbour"), reverse)))
-        .groupBy("item_id", "neighbour")
-        .count()
+    baskets = materialize(to_baskets(archive.where(F.col("customer_name") != "")))
+    both_ways = F.array(F.array("item_a", "item_b"), F.array("item_b", "item_a"))
+    meetings = (
+        frequent_pairs(baskets, min_baskets=2)
+        .select(F.explode(both_ways).alias("pair"), (F.col("baskets") - 1).alias("shared"))
+        .select(F.col("pair")[0].alias("item"), F.col("pair")[1].alias("neighbour"), "shared")
     )
-    totals = meetings.groupBy("item_id").agg(F.sum("count").alias("total"))
-    closest = top_per_group(meetings, ["item_id"], [F.desc("count"), "neighbour"], neighbours)
-    affinity = (F.col("count") / (F.col("total") + shrinkage)).alias("affinity")
-    return closest.join(totals, "item_id").select("item_id", "neighbour", affinity)
+    closest = top_per_group(meetings, ["item"], [F.desc("shared"), "neighbour"], neighbours)
+    affinity = (F.col("shared") / (F.col("baskets") + shrinkage)).alias("affinity")
+    counted = closest.join(item_counts(baskets), "item")
+    return counted.select(F.col("item").alias("item_id"), "neighbour", affinity)
 
 
-def recommend_items(archive: DataFrame, count: int = 10) -> DataFrame:
-    """The ``count`` best items that others bought but the customer did not, or all there are."""
+def recommend_items(archive: DataFrame, count: int = 10, neighbours: int = 10) -> DataFrame:
+    """The ``count`` best items that others bought but the customer did not, or all there are.
+
+    ``neighbours`` is the size of the model. It keeps an item that shares a cart with nearly all
+    others from proposing the whole catalogue to each of its buyers.
+    """
+    model = item_neighbours(archive, neighbours)
     purchases = materialize(first_purchases(archive))
     chart = materialize(_chart(purchases))
     sizes = purchases.groupBy("customer_name").agg(F.max("step").alias("size"))
     purchases = lookup(purchases, sizes, ["customer_name"])
 
-    similar = lookup(purchases, item_neighbours(purchases), ["item_id"], "inner").select(
+    similar = lookup(purchases, model, ["item_id"], "inner").select(
         "customer_name",
         F.col("neighbour").alias("item_id"),
         (F.col("affinity") / F.col("size")).alias("affinity"),

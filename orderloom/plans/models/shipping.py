@@ -9,27 +9,23 @@ from pyspark.sql import functions as F
 from orderloom.operators.joins import lookup
 from orderloom.plans.models.features import (
     TRAINING_END,
-    commonest_levels,
     feature_array,
     linear_score,
-    one_hot,
+    log_size,
     received_before,
     with_vector,
 )
 from orderloom.session import materialize
 from orderloom.sources.datasets import read_dataset
 
-# A catalogue weight beyond what a parcel may weigh is a slip of units, and counts as unknown.
-_HEAVIEST_PARCEL_GRAMS = 30_000
-# The fitted tariff is linear between these sizes and flat beyond the last.
+# The fitted tariff is linear between these sizes, and grows with the logarithm beyond them.
 _UNIT_STEPS = (1, 2, 4, 8, 16, 32)
 _KILO_STEPS = (1, 2, 4, 8, 16, 32, 64)
-_MOST_STATES = 100
 
 
 def describe_parcels(archive: DataFrame, products: DataFrame) -> DataFrame:
     """Add each order's ``units``, known weight in ``grams``, ``unweighed`` units and ``state``."""
-    weights = products.where(F.col("weight_grams").between(1, _HEAVIEST_PARCEL_GRAMS))
+    weights = products.where(F.col("weight_grams") > 0)
     entries = archive.select("archive_id", F.explode("order_items.id").alias("item_id"))
     carts = (
         lookup(entries, weights.select("item_id", "weight_grams"), ["item_id"])
@@ -61,7 +57,8 @@ def estimate_shipping(
     if lowest == highest:
         estimate = F.lit(lowest or 0.0)
     else:
-        features = _features(commonest_levels(training, "state", _MOST_STATES))
+        # A state is two letters or empty, so there are at most 677.
+        features = _features(training.agg(F.sort_array(F.collect_set("state"))).first()[0])
         learner = LinearRegression(labelCol="cost_shipping", solver="normal", regParam=0.01)
         model = learner.fit(with_vector(training, features))
         wanted = wanted.withColumn("features", features)
@@ -79,12 +76,16 @@ def shipping_cost_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _features(states: list[str]) -> Column:
     units, kilos = F.zeroifnull("units"), F.zeroifnull("grams") / 1000
-    return feature_array(
+    sizes = feature_array(
         [
             *(F.least(units, F.lit(step)) for step in _UNIT_STEPS),
             *(F.least(kilos, F.lit(step)) for step in _KILO_STEPS),
             F.col("unweighed") > 0,
             F.col("unweighed") > 1,
-            *one_hot(F.col("state"), states),
+            log_size(units),
+            log_size(kilos),
         ]
     )
+    listed = F.lit(states).cast("array<string>")
+    in_state = F.transform(listed, lambda state: state.eqNullSafe(F.col("state")).cast("double"))
+    return F.concat(sizes, in_state)

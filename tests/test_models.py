@@ -9,12 +9,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderloom.operators.enrich import decode
-from orderloom.plans.customers.identity import resolve_identities
+from orderloom.plans.customers.identity import describe_customers, resolve_identities
 from orderloom.plans.models import anomalies
 from orderloom.plans.models.chargebacks import chargeback_risk_model, score_chargeback_risk
 from orderloom.plans.models.features import TRAINING_END, received_before
 from orderloom.plans.models.forecast import forecast_demand, item_demand_forecast
-from orderloom.plans.models.recommendations import item_recommendations, recommend_items
+from orderloom.plans.models.recommendations import (
+    item_neighbours,
+    item_recommendations,
+    recommend_items,
+)
 from orderloom.plans.models.segments import customer_segments, segment_customers
 from orderloom.plans.models.shipping import estimate_shipping, shipping_cost_model
 from orderloom.plans.stock.demand import count_weekly_demand, read_sold_units
@@ -223,3 +227,49 @@ def test_identities_recover_the_accounts_that_they_never_saw(spark, medium_data)
         sizes = Counter(grouping.values())
         agreement = sum(n * n / sizes[pair[side]] for pair, n in overlaps.items()) / len(accounts)
         assert agreement >= 0.995
+
+
+def test_the_orders_of_a_housemate_change_no_id(spark, archive):
+    names = ["Inesa Varro", "Inessa Varro", *["Omaru Varro"] * 3]
+    rows = [archived(-n, at(days=n), customer_name=name) for n, name in enumerate(names, 1)]
+    resolved = resolve_identities(archive.union(dataset(spark, "order_archive", rows)))
+    planted = tuples(resolved.where("archive_id < 0"), "archive_id", "customer_id")
+    assert planted == [(-1, -1), (-2, -1), (-3, -3), (-4, -3), (-5, -3)]
+
+
+def test_a_place_is_the_whole_address_up_to_typos(spark):
+    streets = ["12 Market St", "12 MARKTE ST.", "12 Marina Blvd", "1 Marsh Rd Apt 2"]
+    rows = [archived(n, order_address=f"{each}, Salem, OR 97301") for n, each in enumerate(streets)]
+    described = describe_customers(dataset(spark, "order_archive", rows))
+    places = [place for _, place in tuples(described, "archive_id", "place")]
+    assert places[0] == places[1] and len(set(places)) == 3
+
+
+def test_items_that_always_share_a_cart_are_neighbours_however_they_sort(spark):
+    carts = [cart("a", *(f"m{n}-{k}" for k in range(30)), "z") for n in range(20)]
+    rows = [archived(number, order_items=items) for number, items in enumerate(carts)]
+    model = item_neighbours(dataset(spark, "order_archive", rows))
+    assert tuples(model, "item_id", "neighbour") == [("a", "z"), ("z", "a")]
+
+
+def test_shipping_follows_heavy_items_and_every_state(spark):
+    states = [first + second for first in "ABCDEFGHIJKL" for second in "ABCDEFGHIJ"]
+    products = [{"item_id": f"{kilos}kg", "weight_grams": 1000 * kilos} for kilos in (100, 900)]
+    tariff = {
+        (state, item): base + 20.0 * (state == "LJ")
+        for state in states
+        for item, base in (("100kg", 10.0), ("900kg", 40.0))
+    }
+    rows = [
+        archived(
+            sign * number,
+            at(days=sign * 200),
+            order_address=f"1 Oak, Bend, {state} 97701",
+            order_items=cart(item),
+            cost_shipping=charge,
+        )
+        for sign in (-1, 1)
+        for number, ((state, item), charge) in enumerate(tariff.items(), 1)
+    ]
+    frames = dataset(spark, "order_archive", rows), dataset(spark, "products", products)
+    assert all(abs(row[1] - row[2]) < 1 for row in estimate_shipping(*frames).collect())
