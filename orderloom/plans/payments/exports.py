@@ -8,7 +8,7 @@ from orderloom.functions.ips import ipv4_network
 from orderloom.functions.times import month_start
 from orderloom.operators.ranking import top_per_group
 from orderloom.plans.orders.records import payable_orders
-from orderloom.session import work_folder
+from orderloom.session import materialize, work_folder
 from orderloom.sources.datasets import read_dataset
 
 
@@ -48,13 +48,8 @@ def draw_audit_sample(archive: DataFrame, seed: str, size: int = 25) -> DataFram
     The draw is a hash of the seed and the row id, so anyone can repeat it.
     """
     stratum = ["order_currency", "month"]
-    payments = payable_orders(archive).select(
-        "archive_id",
-        "order_currency",
-        month_start("received_at").alias("month"),
-        "order_id",
-        "cost_total",
-    )
+    dated = payable_orders(archive).withColumn("month", month_start("received_at"))
+    payments = materialize(dated.select("archive_id", *stratum, "order_id", "cost_total"))
     draw = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("archive_id").cast("string")), 256)
     drawn = top_per_group(payments.withColumn("draw", draw), stratum, ["draw"], size)
     weight = F.col("count") / F.least("count", F.lit(size))
