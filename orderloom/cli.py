@@ -16,12 +16,13 @@ from orderloom.plans.orders.publishing import publish_orders, read_shop
 from orderloom.plans.orders.redrive import redrive
 from orderloom.plans.payments.history import history_tables, import_history
 from orderloom.plans.payments.upkeep import compact, erase
-from orderloom.schemas import PAYMENT_ROUTES
+from orderloom.schemas import OUTGOING_MESSAGE, PAYMENT_ROUTES
 from orderloom.session import build_session
-from orderloom.sources.connectors import MessageSource
+from orderloom.sources.connectors import ConnectorSink, MessageSource
 from orderloom.sources.datasets import read_dataset
 from orderloom.sources.sinks import OrderSinks, PaymentTables, message_folder
-from orderloom.streaming.fanout import start_fanout
+from orderloom.sources.table import Table
+from orderloom.streaming.fanout import OrderRules, start_fanout
 from orderloom.streaming.relay import start_relay
 from orderloom.streaming.runner import StreamSettings
 
@@ -50,10 +51,12 @@ def _run(args: argparse.Namespace) -> None:
 
 
 def _stream(args: argparse.Namespace) -> None:
-    """Run the order stream from a folder of message files into folder sinks."""
+    """Run the order stream from a feed of messages into folder sinks."""
     spark = build_session()
+    messages, sinks = _source(args).read_stream(spark), _sinks(spark, args)
     settings = StreamSettings(args.checkpoint, args.interval)
-    start_fanout(_source(args).read_stream(spark), _sinks(spark, args), settings).awaitTermination()
+    rules = OrderRules(args.anchored_addresses, args.stock_per_item)
+    start_fanout(messages, sinks, settings, rules).awaitTermination()
 
 
 def _relay(args: argparse.Namespace) -> None:
@@ -66,17 +69,24 @@ def _backfill(args: argparse.Namespace) -> None:
     spark = build_session()
     days = backfill(_source(args).read(spark), _sinks(spark, args), args.first_day, args.last_day)
     print(f"Loaded {len(days)} day(s)")
+    _report_replaced(spark, args)
 
 
 def _publish(args: argparse.Namespace) -> None:
-    """Publish the relational order history as message files."""
+    """Publish the relational order history to a message folder or through a connector."""
     spark = build_session()
-    publish_orders(**read_shop(spark, args.data), destination=message_folder(spark, args.output))
+    if args.format:
+        destination = ConnectorSink(spark, args.format, OUTGOING_MESSAGE, dict(args.option))
+    else:
+        destination = message_folder(spark, args.output)
+    publish_orders(**read_shop(spark, args.data), destination=destination)
 
 
 def _redrive(args: argparse.Namespace) -> None:
     """Deliver the quarantined orders that pass under relaxed rules."""
-    redrive(_sinks(build_session(), args)).groupBy("first_reason", "outcome").count().show()
+    spark = build_session()
+    redrive(_sinks(spark, args)).groupBy("first_reason", "outcome").count().show()
+    _report_replaced(spark, args)
 
 
 def _import_history(args: argparse.Namespace) -> None:
@@ -87,7 +97,9 @@ def _import_history(args: argparse.Namespace) -> None:
 
 def _compact(args: argparse.Namespace) -> None:
     """Remove retried writes from the imported payments, and merge the stream's small files."""
-    compact(_tables(build_session(), args))
+    spark = build_session()
+    compact(_tables(spark, args))
+    _report_replaced(spark, args)
 
 
 def _erase(args: argparse.Namespace) -> int:
@@ -96,6 +108,7 @@ def _erase(args: argparse.Namespace) -> int:
     left_over = erase(_tables(spark, args), read_dataset(spark, args.data, "shoppers"))
     if not left_over:
         return 0
+    _publish_folder_lists(_every_table(spark, args))
     print("To finish the erasure, remove these folders while no job is writing:", file=sys.stderr)
     print("\n".join(left_over))
     return ERASURE_INCOMPLETE
@@ -103,15 +116,39 @@ def _erase(args: argparse.Namespace) -> int:
 
 def _superseded(args: argparse.Namespace) -> None:
     """List the replaced folders in the sinks, which are no longer read and may be removed."""
-    sinks = _sinks(build_session(), args)
-    for table in (sinks.stock_updates, *sinks.payments.tables.values(), sinks.rejects):
+    for table in _every_table(build_session(), args):
         for folder in table.superseded():
             print(folder)
 
 
+def _live(args: argparse.Namespace) -> None:
+    """Write each sink's list of current folders for outside readers, and print where it is."""
+    for file in _publish_folder_lists(_every_table(build_session(), args)):
+        print(file)
+
+
+def _report_replaced(spark: SparkSession, args: argparse.Namespace) -> None:
+    tables = _every_table(spark, args)
+    if replaced := [folder for table in tables for folder in table.superseded()]:
+        _publish_folder_lists(tables)
+        print("Until these folders are removed, outside readers must go by _live:", file=sys.stderr)
+        print("\n".join(replaced))
+
+
+def _publish_folder_lists(tables: list[Table]) -> list[str]:
+    in_use = (table for table in tables if table.folders() or table.superseded())
+    return [table.publish_folder_list() for table in in_use]
+
+
+def _every_table(spark: SparkSession, args: argparse.Namespace) -> list[Table]:
+    sinks = OrderSinks.under(spark, args.sinks, _tables(spark, args))
+    return [sinks.stock_updates, *sinks.payments.tables.values(), sinks.rejects]
+
+
 def _source(args: argparse.Namespace) -> MessageSource:
-    options = {"path": args.messages, "recursiveFileLookup": "true", **dict(args.option)}
-    return MessageSource(args.format, options)
+    files = {"path": args.messages, "recursiveFileLookup": "true"} if args.messages else {}
+    options = files | dict(args.option)
+    return MessageSource(args.format, options, dict(args.column), args.schema, args.load_day)
 
 
 def _routes(args: argparse.Namespace) -> dict[str, str]:
@@ -146,8 +183,11 @@ def _parser() -> argparse.ArgumentParser:
     sinks.add_argument("--keep-unrouted", action="store_true", help="store other currencies too")
 
     source = argparse.ArgumentParser(add_help=False)
-    source.add_argument("--messages", required=True, help="folder of message files")
-    source.add_argument("--format", choices=("parquet", "text"), default="parquet")
+    source.add_argument("--messages", help="folder of message files, for a file format")
+    source.add_argument("--format", default="parquet", help="any source format that Spark has")
+    source.add_argument("--schema", help="the feed's columns as DDL, if the format needs them")
+    source.add_argument("--column", metavar="NAME=SQL", help="a column mapping", **repeated)
+    source.add_argument("--load-day", type=date.fromisoformat, help="the day of undated messages")
     source.add_argument("--option", metavar="NAME=VALUE", help="a reader option", **repeated)
 
     parser = argparse.ArgumentParser(prog="orderloom", description=__doc__)
@@ -166,14 +206,21 @@ def _parser() -> argparse.ArgumentParser:
     stream = add("stream", _stream, source, sinks)
     stream.add_argument("--checkpoint", required=True, help="folder for the stream's progress")
     stream.add_argument("--interval", help="such as '30 seconds'; without it, stop when caught up")
+    stream.add_argument("--anchored-addresses", action="store_true", help="keep units in streets")
+    stream.add_argument("--stock-per-item", action="store_true", help="one stock update per item")
     add("relay", _relay).add_argument("config", type=Path)
     days = add("backfill", _backfill, source, sinks)
     days.add_argument("--first-day", type=date.fromisoformat)
     days.add_argument("--last-day", type=date.fromisoformat)
-    add("publish", _publish, data).add_argument("--output", required=True, help="message folder")
+    publish = add("publish", _publish, data)
+    publish.add_argument("--option", metavar="NAME=VALUE", help="a connector option", **repeated)
+    destination = publish.add_mutually_exclusive_group(required=True)
+    destination.add_argument("--output", help="a message folder")
+    destination.add_argument("--format", help="a connector, such as kafka")
     add("redrive", _redrive, sinks)
     add("import-history", _import_history, data, sinks)
     add("compact", _compact, sinks)
     add("erase", _erase, data, sinks)
     add("superseded", _superseded, sinks)
+    add("live", _live, sinks)
     return parser

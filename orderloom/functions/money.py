@@ -1,9 +1,14 @@
-"""Amounts of money. Orders carry doubles; sums over rows are exact decimals."""
+"""Amounts of money. Orders carry doubles; sums over rows are exact decimals.
+
+Figures stay 38 digits wide while they are added, compared and ranked, and are narrowed once, for
+the report. One that does not fit there is null, never 0, and its row stays.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MONEY = "decimal(18,2)"
+MONEY = "decimal(38,2)"
+REPORTED_MONEY = "decimal(18,2)"
 
 
 def order_total(shipping: Column, tax: Column, items: Column) -> Column:
@@ -12,14 +17,27 @@ def order_total(shipping: Column, tax: Column, items: Column) -> Column:
 
 
 def to_money(amount: Column | str) -> Column:
-    """An amount to the nearest cent. One of 10^16 or more counts as missing."""
-    return (F.col(amount) if isinstance(amount, str) else amount).try_cast(MONEY)
+    """An amount to the nearest cent; null if it has more than 36 digits before the point."""
+    return _column(amount).try_cast(MONEY)
 
 
 def sum_money(amount: Column | str) -> Column:
-    """Aggregate: the sum of amounts taken to the cent, the same in any order of rows."""
-    return to_money(F.sum(to_money(amount)))
+    """Aggregate: the sum of the amounts that are not null, each taken to the cent.
+
+    It is the same in any order of rows, and null if there are none or if one is too large to add.
+    """
+    return F.when(F.count(to_money(amount)) == F.count(amount), F.try_sum(to_money(amount)))
+
+
+def sum_subtotals(subtotal: Column | str) -> Column:
+    """Aggregate: the sum of sums, which is unknown as soon as one of them is."""
+    return F.when(F.every(F.isnotnull(subtotal)), sum_money(subtotal))
+
+
+def reported(amount: Column | str) -> Column:
+    """A figure as reports show it; null from 10^16 on."""
+    return _column(amount).try_cast(REPORTED_MONEY)
 
 
-def money_or_zero(amount: Column | str) -> Column:
-    return F.coalesce(to_money(amount), F.lit(0).cast(MONEY))
+def _column(amount: Column | str) -> Column:
+    return F.col(amount) if isinstance(amount, str) else amount

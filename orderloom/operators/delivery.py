@@ -1,21 +1,23 @@
 """Fanning checked orders out to their sinks, and reading back what the sinks hold."""
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.money import sum_money
+from orderloom.functions.money import reported, sum_money
 from orderloom.operators.enrich import accepted, rejected
 from orderloom.operators.joins import stack
 from orderloom.operators.outputs import (
     flatten_address,
     parse_stock_updates,
-    stock_update,
+    to_item_updates,
+    to_stock_updates,
     to_stored_payments,
 )
-from orderloom.session import cached, run_together
+from orderloom.session import cached, run_together, stored
 from orderloom.sources.sinks import REJECTS, STOCK_UPDATES, OrderSinks, PaymentTables, Sink
 
 Write = Callable[[Sink, DataFrame], None]
@@ -26,37 +28,49 @@ def appending(label: str | None = None) -> Write:
     return lambda sink, rows: sink.append(rows, label)
 
 
-def deliver(checked: DataFrame, sinks: OrderSinks, write: Write) -> None:
+def deliver(
+    checked: DataFrame,
+    sinks: OrderSinks,
+    write: Write,
+    hold: Callable[[DataFrame], AbstractContextManager[DataFrame]] = stored,
+    stock_per_item: bool = False,
+) -> None:
     """Send rejects to the quarantine, and other orders to the stock sink and their payment table.
 
-    Each payload is parsed once, and only what the sinks need of it is cached in between.
+    Each payload is parsed once. ``hold`` keeps what the sinks need of it in between: in shared
+    storage, unless the caller knows that the batch is small enough to be ``cached``.
     """
-    outgoing = F.when(F.col("reject_reason").isNull(), stock_update().cast("binary"))
     records = to_stored_payments(
-        checked.withColumn("value", outgoing.otherwise(F.col("value"))),
+        checked.withColumns(
+            {
+                "value": F.when(F.isnotnull("reject_reason"), F.col("value")),
+                "sale": F.struct("order_id", F.arrays_zip("order_items.id").alias("order_items")),
+            }
+        ),
         "message_id",
         "publish_time",
         "value",
+        "sale",
         "reject_reason",
         "order_currency",
     )
-    with cached(records):
-        stock_updates = accepted(records).select("publish_time", F.col("value").cast("string"))
-        outputs = [
-            (sinks.stock_updates, stock_updates),
-            *sinks.payments.route(accepted(records)),
-            (sinks.rejects, rejected(records)),
-        ]
-        _write_all(outputs, write)
+    with hold(records) as held:
+        sales = accepted(held).select("publish_time", "sale.*")
+        if stock_per_item:
+            updates = to_item_updates(sales, "publish_time").withColumnRenamed("message", "value")
+        else:
+            updates = to_stock_updates(sales, "publish_time")
+        outputs = [(sinks.stock_updates, updates), *sinks.payments.route(accepted(held))]
+        _write_all([*outputs, (sinks.rejects, rejected(held))], write)
 
 
-def deliver_payments(payments: DataFrame, tables: PaymentTables, write: Write) -> None:
-    """Send stored payment records to the table of their ``order_currency``."""
-    with cached(payments):
-        _write_all(tables.route(payments), write)
+def deliver_payments(batch: DataFrame, tables: PaymentTables, write: Write) -> None:
+    """Send a micro-batch of stored payment records to the tables of their ``order_currency``."""
+    with cached(batch):
+        _write_all(tables.route(batch), write)
 
 
-def sink_records(sinks: OrderSinks) -> DataFrame:
+def sink_records(sinks: OrderSinks, *of_rejects: str) -> DataFrame:
     """One row per stored record, with the name of its ``sink`` and nulls for what it lacks."""
     stock_updates = parse_stock_updates(sinks.stock_updates.read())
     payments = flatten_address(sinks.payments.read()).withColumnRenamed("table_name", "sink")
@@ -64,7 +78,7 @@ def sink_records(sinks: OrderSinks) -> DataFrame:
         [
             stock_updates.select(F.lit(STOCK_UPDATES).alias("sink"), "*"),
             payments.withColumn("order_id", F.col("order_id").cast("string")),
-            sinks.rejects.read().select(F.lit(REJECTS).alias("sink"), "reject_reason"),
+            sinks.rejects.read().select(F.lit(REJECTS).alias("sink"), "reject_reason", *of_rejects),
         ]
     )
 
@@ -78,7 +92,7 @@ def sink_totals(sinks: OrderSinks, *also_by: str) -> DataFrame:
             F.count("*").alias("records"),
             F.count_distinct("order_id").alias("order_ids"),
             F.sum(F.array_size("item_list")).alias("items"),
-            sum_money("cost_total").alias("cost_total"),
+            reported(sum_money("cost_total")).alias("cost_total"),
         )
     )
 

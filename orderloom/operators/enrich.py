@@ -67,20 +67,21 @@ def first_fault(readable: Column, address_ok: Column) -> Column:
     )
 
 
-def check_orders(orders: DataFrame) -> DataFrame:
+def check_orders(orders: DataFrame, anchored_addresses: bool = False) -> DataFrame:
     """Enrich decoded orders and add ``reject_reason``, which is null for a sound order."""
+    address_ok = F.col("address_ok") if anchored_addresses else F.col("address_kind") != "invalid"
     readable = F.col("readable") if "readable" in orders.columns else F.lit(True)
     return (
         orders.transform(split_names)
-        .transform(split_addresses)
+        .transform(split_addresses_anchored if anchored_addresses else split_addresses)
         .transform(total_costs)
-        .withColumn("reject_reason", first_fault(readable, F.col("address_kind") != "invalid"))
+        .withColumn("reject_reason", first_fault(readable, address_ok))
     )
 
 
-def check_messages(messages: DataFrame) -> DataFrame:
+def check_messages(messages: DataFrame, anchored_addresses: bool = False) -> DataFrame:
     """Decode, enrich and judge every message. No payload makes this fail."""
-    return check_orders(decode(messages))
+    return check_orders(decode(messages), anchored_addresses)
 
 
 def accepted(checked: DataFrame) -> DataFrame:

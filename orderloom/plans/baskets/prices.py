@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions.money import to_money
+from orderloom.functions.money import reported, to_money
 from orderloom.operators.outputs import in_currencies
 from orderloom.sources.datasets import read_dataset
 
@@ -12,7 +12,7 @@ _LISTING = ("item_id", "order_currency")
 
 def daily_prices(archive: DataFrame) -> DataFrame:
     """Per item, currency and day: the most frequent price (the lowest, if tied) and all units."""
-    commonest = F.min(F.struct(-F.col("count"), "price"))["price"]
+    commonest = F.min(F.struct(-F.col("count"), F.isnull("price"), "price"))["price"]
     return (
         in_currencies(archive)
         .select("order_currency", "received_at", F.inline("order_items"))
@@ -40,9 +40,9 @@ def price_periods(archive: DataFrame) -> DataFrame:
         .groupBy(*_LISTING, "first_day")
         .agg(
             F.max("day").alias("last_day"),
-            F.max("price").alias("price"),
+            reported(F.max("price")).alias("price"),
             F.sum("units").alias("units"),
-            F.min_by("price_before", "day").alias("previous_price"),
+            reported(F.min_by("price_before", "day")).alias("previous_price"),
         )
     )
 

@@ -1,13 +1,14 @@
 """Backfilling stored order messages, so that any day can safely be loaded again."""
 
 from datetime import date, timedelta
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions.money import sum_money
+from orderloom.functions.money import reported, sum_money
 from orderloom.functions.times import midnight
-from orderloom.operators.delivery import deliver
+from orderloom.operators.delivery import Write, deliver
 from orderloom.operators.enrich import check_messages
 from orderloom.operators.joins import stack
 from orderloom.plans.payments.history import import_history
@@ -15,7 +16,7 @@ from orderloom.schemas import DATED_PAYMENT
 from orderloom.session import work_folder
 from orderloom.sources.datasets import read_dataset
 from orderloom.sources.sinks import REJECTS, STOCK_UPDATES, OrderSinks, PaymentTables
-from orderloom.sources.table import PARTITION, Table, partition_values
+from orderloom.sources.table import PARTITION, Table, partition_sizes
 
 _PREFIX = "backfill-"
 
@@ -25,25 +26,21 @@ def backfill(
     sinks: OrderSinks,
     first_day: date | None = None,
     last_day: date | None = None,
+    step_rows: int = 500_000_000,
 ) -> list[date]:
     """Write what the order stream would write for the days given (default: all); return the days.
 
     Each day of ``publish_time`` has a partition of its own in every sink. Loading the day again
-    replaces that partition and touches nothing else.
+    replaces that partition and touches nothing else. Days are loaded in steps of about
+    ``step_rows`` messages, so a failure costs one step and scratch space holds no more.
     """
-    if first_day:
-        messages = messages.where(F.col("publish_time") >= midnight(first_day))
-    if last_day:
-        messages = messages.where(F.col("publish_time") < midnight(last_day + timedelta(days=1)))
-    day = F.to_date("publish_time")
-    days = partition_values(messages, day)
-    partitions = {f"{_PREFIX}{each}" for each in days}
-
-    def replace_days(table: Table, rows: DataFrame) -> None:
-        table.rewrite(lambda _: rows, partitions, partition=F.concat(F.lit(_PREFIX), day))
-
-    deliver(check_messages(messages), sinks, replace_days)
-    return days
+    sizes = partition_sizes(_published(messages, first_day, last_day), F.to_date("publish_time"))
+    steps: dict[int, list[date]] = {}
+    for day, earlier_rows in zip(sizes, accumulate(sizes.values(), initial=0)):
+        steps.setdefault(earlier_rows // step_rows, []).append(day)
+    for days in steps.values():
+        deliver(check_messages(_published(messages, days[0], days[-1])), sinks, _replacing(days))
+    return list(sizes)
 
 
 def daily_contents(spark: SparkSession, root: str) -> DataFrame:
@@ -64,7 +61,7 @@ def daily_contents(spark: SparkSession, root: str) -> DataFrame:
         "sink",
         F.when(backfilled, "backfill").otherwise("existing").alias("origin"),
         F.when(backfilled, loaded_day).otherwise(F.to_date("written_at")).alias("day"),
-    ).agg(F.count("*").alias("records"), sum_money("cost_total").alias("cost_total"))
+    ).agg(F.count("*").alias("records"), reported(sum_money("cost_total")).alias("cost_total"))
 
 
 def order_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,3 +76,19 @@ def order_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     if days:
         backfill(messages, sinks, first_day=days[-1], last_day=days[-1])
     return daily_contents(spark, root)
+
+
+def _published(messages: DataFrame, first_day: date | None, last_day: date | None) -> DataFrame:
+    if first_day:
+        messages = messages.where(F.col("publish_time") >= midnight(first_day))
+    if last_day:
+        messages = messages.where(F.col("publish_time") < midnight(last_day + timedelta(days=1)))
+    return messages
+
+
+def _replacing(days: list[date]) -> Write:
+    def write(table: Table, rows: DataFrame) -> None:
+        own_day = F.concat(F.lit(_PREFIX), F.to_date("publish_time"))
+        table.rewrite(lambda _: rows, [f"{_PREFIX}{day}" for day in days], partition=own_day)
+
+    return write

@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.operators.delivery import appending, deliver_payments
 from orderloom.operators.enrich import accepted, check_messages, rejected
-from orderloom.operators.outputs import flatten_address, in_currencies, to_stored_payments
+from orderloom.operators.outputs import flatten_address, to_stored_payments
 from orderloom.schemas import PAYMENT_ROUTES, REJECT
 from orderloom.session import work_folder
 from orderloom.sources.datasets import read_dataset
-from orderloom.sources.sinks import UNROUTED, PaymentTables, Sink
+from orderloom.sources.sinks import PaymentTables, Sink
 from orderloom.sources.table import Table
 
 # The standard routes, plus a common misspelling of USD and a table for Canadian dollars.
@@ -26,9 +25,7 @@ def load_payments(messages: DataFrame, tables: PaymentTables, label: str | None
     All tables are created with their declared schema, also those that get no rows.
     """
     orders = accepted(check_messages(messages))
-    if UNROUTED not in tables.tables:
-        orders = in_currencies(orders, tables.routes)
-    deliver_payments(to_stored_payments(orders, "order_currency"), tables, appending(label))
+    tables.append(to_stored_payments(orders, "order_currency"), label)
 
 
 def quarantine_rejects(messages: DataFrame, quarantine: Sink, label: str | None = None) -> None:

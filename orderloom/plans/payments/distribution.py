@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions.money import to_money
+from orderloom.functions.money import reported, to_money
 from orderloom.functions.times import month_start
 from orderloom.operators.joins import lookup
 from orderloom.operators.ranking import exact_percentiles
@@ -11,6 +11,8 @@ from orderloom.session import materialize
 from orderloom.sources.datasets import read_dataset
 
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+# Totals beyond this are compared as if they lay at it, so that ten times a distance still fits.
+_FARTHEST = 1e33
 
 
 def estimate_quantiles(payments: DataFrame, accuracy: int = 5_000) -> DataFrame:
@@ -38,9 +40,10 @@ def flag_outliers(payments: DataFrame, deviations: int = 10) -> DataFrame:
     """
     key = ["currency"]
     total, median = F.col("cost_total"), F.col("median_total")
-    priced = payments.select(
-        "currency", "order_id", "written_at", to_money("cost_total").alias("cost_total")
-    ).where(total.isNotNull())
+    cents = to_money(F.greatest(F.least(total, F.lit(_FARTHEST)), F.lit(-_FARTHEST)))
+    priced = payments.where(total.isNotNull()).select(
+        "currency", "order_id", "written_at", cents.alias("cost_total")
+    )
     totals = materialize(priced.groupBy("currency", "cost_total").count())
     medians = materialize(exact_percentiles(totals, key, "cost_total", median_total=50))
     distances = (
@@ -49,10 +52,11 @@ def flag_outliers(payments: DataFrame, deviations: int = 10) -> DataFrame:
         .agg(F.sum("count").alias("count"))
     )
     spreads = exact_percentiles(distances, [*key, "median_total"], "distance", median_deviation=50)
-    norms = materialize(spreads.withColumn("median_deviation", to_money("median_deviation")))
-    too_high = total - median > F.col("median_deviation") * deviations
+    too_high = total - median > F.try_multiply("median_deviation", F.lit(deviations))
     reason = F.when(total <= 0, "not_positive").when(too_high, "too_high")
-    return lookup(priced, norms, key).withColumn("reason", reason).dropna(subset="reason")
+    flagged = lookup(priced, materialize(spreads), key).withColumn("reason", reason)
+    figures = "cost_total", "median_total", "median_deviation"
+    return flagged.dropna(subset="reason").withColumns({name: reported(name) for name in figures})
 
 
 def approx_payment_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.operators.delivery import deliver_payments
 from orderloom.schemas import DATED_PAYMENT, PAYMENT_ROUTES
-from orderloom.sources.sinks import PaymentTables
+from orderloom.sources.sinks import UNROUTED, PaymentTables
 
 HISTORY_PREFIX = "history-"
 
@@ -17,10 +16,13 @@ KEPT_PAYMENT = f"{DATED_PAYMENT}, copies bigint, erased boolean"
 
 
 def history_tables(
-    spark: SparkSession, root: str, routes: Mapping[str, str] = PAYMENT_ROUTES
+    spark: SparkSession,
+    root: str,
+    routes: Mapping[str, str] = PAYMENT_ROUTES,
+    made: set[str] | None = None,
 ) -> PaymentTables:
     """Open the payment tables under ``root`` with the columns that upkeep works with."""
-    return PaymentTables.under(spark, root, routes, KEPT_PAYMENT, keep_unrouted=True)
+    return PaymentTables.under(spark, root, routes, KEPT_PAYMENT, keep_unrouted=True, made=made)
 
 
 def import_history(history: DataFrame, tables: PaymentTables, label: str = "history") -> None:
@@ -29,12 +31,12 @@ def import_history(history: DataFrame, tables: PaymentTables, label: str = "hist
         {"copies": F.lit(1).cast("bigint"), "erased": F.lit(False)}
     )
     month = F.concat(F.lit(HISTORY_PREFIX), F.date_format(F.to_date("written_at"), "yyyy-MM"))
-    deliver_payments(payments, tables, lambda table, rows: table.append(rows, label, month))
+    tables.append(payments, label, month)
 
 
 def read_history(tables: PaymentTables) -> DataFrame:
     """The rows of ``history_tables``, with the ``currency`` that their table implies."""
-    currency = F.col("order_currency")
+    currency = F.col("order_currency") if UNROUTED in tables.tables else F.lit(None)
     for code, name in tables.routes.items():
         currency = F.coalesce(currency, F.when(F.col("table_name") == name, code))
     return tables.read().withColumn("currency", currency).drop("table_name", "order_currency")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions.money import money_or_zero, sum_money
+from orderloom.functions.money import reported, sum_money, sum_subtotals
 from orderloom.operators.ip_location import locate_ips
 from orderloom.operators.ranking import top_per_group
 from orderloom.schemas import NAME_FIELDS
@@ -34,6 +34,8 @@ def convert_daily_revenue(payments: DataFrame, fx_rates: DataFrame) -> DataFrame
         .agg(F.max(F.struct("published_at", "usd_per_unit"))["usd_per_unit"].alias("rate"))
     )
     by_day = Window.partitionBy("currency").orderBy("day")
+    week = by_day.rowsBetween(-6, 0)
+    week_is_known = F.every(F.isnotnull("revenue")).over(week)
     in_force = F.last("rate", ignorenulls=True).over(by_day)
     return (
         calendar.join(daily, key, "left")
@@ -43,11 +45,12 @@ def convert_daily_revenue(payments: DataFrame, fx_rates: DataFrame) -> DataFrame
         .select(
             *key,
             F.zeroifnull("payments").alias("payments"),
-            money_or_zero("revenue").alias("revenue"),
+            F.when(F.col("payments") > 0, F.col("revenue")).otherwise(0).alias("revenue"),
             "usd_per_unit",
         )
         .withColumn("revenue_usd", F.col("revenue") * F.col("usd_per_unit"))
-        .withColumn("revenue_usd_7d", F.sum("revenue_usd").over(by_day.rowsBetween(-6, 0)))
+        .withColumn("revenue_usd_7d", F.when(week_is_known, F.sum("revenue_usd").over(week)))
+        .withColumn("revenue", reported("revenue"))
     )
 
 
@@ -71,7 +74,7 @@ def roll_up_regions(payments: DataFrame) -> DataFrame:
             level.alias("level"),
             F.sum("payments").alias("payments"),
             F.count_distinct(first, last).alias("customers"),
-            sum_money("revenue").alias("revenue"),
+            reported(sum_subtotals("revenue")).alias("revenue"),
         )
         .select("level", *region, "payments", "customers", "revenue")
     )
@@ -84,10 +87,17 @@ def rank_customers(payments: DataFrame, count: int = 5) -> DataFrame:
         _priced(payments)
         .dropna(subset=["order_state_code", *NAME_FIELDS])
         .groupBy(*market, *NAME_FIELDS)
-        .agg(F.count("*").alias("payments"), sum_money("cost_total").alias("spend"))
+        .agg(
+            F.count("*").alias("payments"),
+            sum_money("cost_total").alias("spend"),
+            F.signum(F.sum("cost_total")).alias("sign"),
+        )
     )
-    best = top_per_group(spending, market, [F.desc("spend"), *reversed(NAME_FIELDS)], count)
-    return best.select(*market, "place", *NAME_FIELDS, "payments", "spend")
+    # A spend too large to add up lies above or below all others.
+    beyond = F.when(F.isnull("spend"), F.col("sign")).otherwise(0)
+    order = [beyond.desc(), F.desc("spend"), *reversed(NAME_FIELDS)]
+    best = top_per_group(spending, market, order, count)
+    return best.select(*market, "place", *NAME_FIELDS, "payments", reported("spend").alias("spend"))
 
 
 def summarise_origins(payments: DataFrame, ip_blocks: DataFrame) -> DataFrame:
@@ -103,7 +113,7 @@ def summarise_origins(payments: DataFrame, ip_blocks: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("payments"),
             F.count_if(F.col("local_currency") != F.col("currency")).alias("foreign_payments"),
-            money_or_zero(sum_money("cost_total")).alias("revenue"),
+            reported(sum_money(F.zeroifnull("cost_total"))).alias("revenue"),
         )
     )
 

@@ -66,7 +66,8 @@ def payment_history_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _for_each_table(tables: PaymentTables, action: Callable[[Table], None]) -> None:
-    every_table = list(tables.tables.values())
+    """Upkeep rewrites rows whoever wrote them, so it works with all columns that they have."""
+    every_table = [table.with_stored_columns() for table in tables.tables.values()]
     run_together(every_table[0].spark, [partial(action, table) for table in every_table])
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions.money import sum_money
+from orderloom.functions.money import reported, sum_money
 from orderloom.functions.payloads import json_type, parse_object
 from orderloom.functions.times import epoch_seconds, parse_customer_time
 from orderloom.operators.enrich import accepted, check_messages, decode
@@ -58,7 +58,7 @@ def summarise_unrouted(messages: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("orders"),
             F.sum("units").alias("units"),
-            sum_money("cost_total").alias("cost_total"),
+            reported(sum_money("cost_total")).alias("cost_total"),
             F.min("publish_time").alias("first_seen"),
             F.max("publish_time").alias("last_seen"),
         )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions.money import money_or_zero, to_money
+from orderloom.functions.money import reported, sum_subtotals, to_money
 from orderloom.functions.times import month_start
 from orderloom.operators.joins import lookup, stack
 from orderloom.operators.sequences import Sequences
@@ -18,6 +18,7 @@ def cost_first_in_first_out(movements: DataFrame, units: DataFrame) -> DataFrame
 
     Units are not numbered one by one. A month's sales and a delivery are each a stretch of the
     item's unit numbers, and the month takes from the delivery as many units as the two overlap.
+    Every overlap begins where one of its two stretches does, so one pass over the starts finds all.
     """
     by_month = Window.partitionBy("item_id").orderBy("month")
     months = materialize(
@@ -31,25 +32,37 @@ def cost_first_in_first_out(movements: DataFrame, units: DataFrame) -> DataFrame
         .select("item_id", "moved_at", "movement_id", "quantity", "unit_cost")
     )
     supply = Sequences.of(deliveries, ["item_id"], ["moved_at", "movement_id"])
-    stretches = supply.running_sum(supplied_through=F.col("quantity")).rows
-
-    sold, supplied = F.col("sold_through"), F.col("supplied_through")
-    later_start = F.greatest(sold - F.col("units"), supplied - F.col("quantity"))
-    overlap = F.least(sold, supplied) - later_start
+    stretches = [
+        months.select(
+            "item_id",
+            (F.col("sold_through") - F.col("units")).alias("start"),
+            F.struct("month", "sold_through").alias("sales"),
+        ),
+        supply.running_sum(supplied_through=F.col("quantity")).rows.select(
+            "item_id",
+            (F.col("supplied_through") - F.col("quantity")).alias("start"),
+            F.struct("unit_cost", "supplied_through").alias("lot"),
+        ),
+    ]
+    starts = materialize(stack(stretches).withColumn("is_lot", F.isnotnull("lot")))
+    merged = Sequences.of(starts, ["item_id"], ["start", "is_lot"])
+    overlap = F.least("sales.sold_through", "lot.supplied_through") - F.col("start")
     draws = (
-        lookup(stretches, months, ["item_id"], "inner")
+        merged.last_known(sales=F.col("sales"), lot=F.col("lot"))
+        .rows.dropna(subset=["sales", "lot"])
         .where(overlap > 0)
-        .select("item_id", "month", overlap.alias("taken"), to_money("unit_cost").alias("cost"))
+        .select("item_id", "sales.month", overlap.alias("taken"), "lot.unit_cost")
     )
     taken = F.zeroifnull("taken")
+    cost = F.try_multiply(taken, to_money(F.zeroifnull("unit_cost")))
     return (
         stack([months, draws])
         .groupBy("item_id", "month")
         .agg(
             F.sum("units").alias("units"),
             (F.sum("units") - F.sum(taken)).alias("unsupplied_units"),
-            F.sum(F.when(F.isnull("cost"), taken).otherwise(0)).alias("unpriced_units"),
-            money_or_zero(F.sum(taken * F.col("cost"))).alias("cost_usd"),
+            F.sum(F.when(F.isnull("unit_cost"), taken).otherwise(0)).alias("unpriced_units"),
+            reported(sum_subtotals(cost)).alias("cost_usd"),
         )
     )
 

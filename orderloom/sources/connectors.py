@@ -2,50 +2,59 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from orderloom.functions.times import utc_clock
+from orderloom.functions.times import midnight, utc_clock
 from orderloom.sources.datasets import SCHEMAS
 
+# How much of a backlog a micro-batch takes, unless the options say. The rest waits for the next.
+FILE_BATCH_LIMIT = {"maxBytesPerTrigger": str(16 << 30)}
+KAFKA_BATCH_LIMIT = {"maxOffsetsPerTrigger": "50000000"}
+
+_DELIVERY = SCHEMAS["order_messages"]
+
 
 @dataclass(frozen=True)
 class MessageSource:
-    """A feed of order messages, read as ``message_id``, ``publish_time`` and binary ``value``.
+    """A feed of order messages behind any Spark connector, given by format and ``options``.
 
-    ``source_format`` is ``text`` (one payload per line, so no id or time), ``parquet`` (stored
-    deliveries) or ``kafka``. ``options`` are those of the connector, such as ``path``.
+    It is read as ``message_id``, ``publish_time``, ``shopper_id`` and binary ``value``. ``columns``
+    maps each of these to a SQL expression over the feed's own columns, as in
+    ``{"value": "unbase64(data)"}``. One that is not mapped is the column of that name, or null.
+    ``kafka`` needs no mapping, and ``parquet`` by default has the ``schema`` of stored messages.
+    A delivery without a time is dated to the start of ``load_day``, if that is given.
     """
 
     source_format: str
-    options: Mapping[str, str] = field(default_factory=dict)
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    columns: Mapping[str, str] = field(default_factory=dict)
+    schema: str | None = None
+    load_day: date | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self._load(spark.read)
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
-        return self._load(spark.readStream)
+        limit = KAFKA_BATCH_LIMIT if self.source_format == "kafka" else FILE_BATCH_LIMIT
+        has_limit = any(name.lower().endswith("pertrigger") for name in self.options)
+        return self._load(spark.readStream.options(**({} if has_limit else limit)))
 
     def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        reader = reader.format(self.source_format).options(**self.options)
-        if self.source_format == "parquet":
-            return reader.schema(SCHEMAS["order_messages"]).load()
-        if self.source_format == "text":
-            return messages_from_lines(reader.load())
+        if schema := self.schema or (self.source_format == "parquet" and _DELIVERY):
+            reader = reader.schema(schema)
+        feed = reader.format(self.source_format).options(**self.options).load()
         if self.source_format == "kafka":
-            return messages_from_kafka(reader.load())
-        raise ValueError(f"Unknown message format: {self.source_format!r}")
-
-
-def messages_from_lines(lines: DataFrame) -> DataFrame:
-    return lines.select(
-        F.lit(None).cast("bigint").alias("message_id"),
-        F.lit(None).cast("timestamp_ntz").alias("publish_time"),
-        F.col("value").cast("binary"),
-    )
+            feed = messages_from_kafka(feed)
+        messages = _as_deliveries(feed, self.columns)
+        if not self.load_day:
+            return messages
+        dated = F.coalesce("publish_time", midnight(self.load_day))
+        return messages.withColumn("publish_time", dated)
 
 
 def messages_from_kafka(records: DataFrame) -> DataFrame:
@@ -95,5 +104,18 @@ class CatalogSink:
         return self.spark.table(self.name)
 
 
+def _as_deliveries(feed: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    types = {each.name: each.dataType for each in StructType.fromDDL(_DELIVERY)}
+    if unknown := sorted(columns.keys() - types.keys()):
+        raise ValueError(f"Messages have no columns {unknown}")
+    feed = feed.withColumns({name: F.expr(source) for name, source in columns.items()})
+    if "value" not in feed.columns:
+        raise ValueError(f"Map one of the columns {feed.columns} to value")
+    given = {name: F.col(name) if name in feed.columns else F.lit(None) for name in types}
+    if ("publish_time", "timestamp") in feed.dtypes:
+        given["publish_time"] = utc_clock(given["publish_time"])
+    return feed.select(*(given[name].cast(types[name]).alias(name) for name in types))
+
+
 def _declared(rows: DataFrame, schema: str) -> DataFrame:
     return rows.select(*StructType.fromDDL(schema).names)

@@ -1,5 +1,8 @@
 """The few folder operations that jobs need, on whatever file system Spark is configured for."""
 
+from collections.abc import Iterable
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 # Writer options for folders whose completeness is known without Hadoop's ``_SUCCESS`` file.
@@ -18,11 +21,20 @@ class FileSystem:
         """The sorted names in a folder; none if it does not exist."""
         if not self.exists(folder):
             return []
-        # Joined in the JVM, so that a long listing takes one call and not one per entry.
         listing = self._fs.listStatus(self._path(folder))
-        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(listing)
-        joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
-        return sorted(path.rsplit("/", 1)[-1] for path in joined.splitlines())
+        return sorted(path.rsplit("/", 1)[-1] for path in self._spelled(listing))
+
+    def names_within(self, folder: str, prefix: str) -> dict[str, list[str]]:
+        """The names in each subfolder that starts with ``prefix`` and is not empty."""
+        if not self.exists(folder):
+            return {}
+        starting = getattr(self._jvm, "org.apache.hadoop.fs.GlobFilter")(f"{prefix}*")
+        subfolders = self._paths(self._fs.listStatus(self._path(folder), starting))
+        found: dict[str, list[str]] = {}
+        for path in self._spelled(self._fs.listStatus(subfolders)):
+            *_, subfolder, name = path.split("/")
+            found.setdefault(subfolder, []).append(name)
+        return found
 
     def uri(self, path: str) -> str:
         """A path with its scheme and authority, for readers that lack Spark's configuration."""
@@ -31,9 +43,16 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
-    def size(self, path: str) -> int:
-        """The bytes in a file, or in all files under a folder."""
-        return self._fs.getContentSummary(self._path(path)).getLength()
+    def read_lines(self, file: str) -> list[str]:
+        with closing(self._fs.open(self._path(file))) as stream:
+            return stream.readAllBytes().decode().splitlines()
+
+    def write_lines(self, new_file: str, lines: Iterable[str]) -> None:
+        with closing(self._fs.create(self._path(new_file), False)) as stream:
+            stream.write("".join(f"{line}\n" for line in lines).encode())
+
+    def set_modified(self, file: str, epoch_millis: int) -> None:
+        self._fs.setTimes(self._path(file), epoch_millis, -1)
 
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
@@ -52,3 +71,11 @@ class FileSystem:
     def remove_at_exit(self, own_folder: str) -> None:
         """Remove a folder that the caller made in this run, once the application ends."""
         self._fs.deleteOnExit(self._path(own_folder))
+
+    def _paths(self, listing):
+        return getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(listing)
+
+    def _spelled(self, listing) -> list[str]:
+        # Joined in the JVM, so that a long listing takes one call and not one per entry.
+        paths = getattr(self._jvm, "scala.Predef").genericWrapArray(self._paths(listing))
+        return paths.mkString("\n").splitlines()

@@ -1,14 +1,18 @@
-"""Stored datasets, replayed as streams."""
+"""Stored datasets, read as streams."""
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+import time
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orderloom.operators.joins import lookup
 from orderloom.session import work_folder
-from orderloom.sources.datasets import SCHEMAS, dataset_path, spread_if_small
-from orderloom.sources.filesystem import FileSystem
+from orderloom.sources.connectors import FILE_BATCH_LIMIT
+from orderloom.sources.datasets import SCHEMAS, dataset_path, read_dataset
+from orderloom.sources.filesystem import WITHOUT_SUCCESS_FILE, FileSystem
 
-_MOST_FILES_PER_BATCH = 10_000
-_LEAST_ROWS_PER_FILE = 5_000
+_ROWS_PER_FILE = 500_000
 
 
 def stream_path(data_dir: str, name: str) -> str:
@@ -16,36 +20,48 @@ def stream_path(data_dir: str, name: str) -> str:
     return dataset_path(data_dir, f"{{{name}}}")
 
 
-def replay_dataset(spark: SparkSession, data_dir: str, name: str, batches: int = 3) -> DataFrame:
-    """Stream a whole dataset in at least ``batches`` micro-batches, oldest files first.
+def stream_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Stream a whole dataset from where its files lie, in batches of bounded size."""
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**FILE_BATCH_LIMIT)
+    return reader.parquet(stream_path(data_dir, name))
+
+
+def replay_dataset(
+    spark: SparkSession, data_dir: str, name: str, batches: int = 3, batch_rows: int = 50_000_000
+) -> DataFrame:
+    """Stream a whole dataset in even batches: at least ``batches``, of at most ``batch_rows``.
 
-    The files are read where they lie. Only a dataset with fewer files than batches is first copied
-    to scratch space in smaller pieces.
+    Rows keep their stored order, by file name and place in the file. Where a batch ends depends on
+    that order alone, not on how the rows are spread over files. For that they are first copied to
+    scratch space.
     """
-    path, reader = dataset_path(data_dir, name), spark.read.schema(SCHEMAS[name])
+    stored = read_dataset(spark, data_dir, name)
+    rows = max(stored.count(), 1)
+    batches = max(batches, math.ceil(rows / batch_rows))
+    files_per_batch = math.ceil(rows / batches / _ROWS_PER_FILE)
+    files = batches * files_per_batch
+    piece = F.expr(f"position * {files} div {rows}").cast("int")
+    pieces = _with_position(stored).repartitionById(files, piece).select(*stored.columns)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(_write_oldest_first(pieces))
 
-    def stream(pattern: str, files: int) -> DataFrame:
-        per_batch = min(files // batches, _MOST_FILES_PER_BATCH)
-        source = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", per_batch)
-        return source.parquet(pattern)
 
-    stored = reader.parquet(path)
-    files = len(stored.inputFiles())
-    if files >= batches:
-        return spread_if_small(stream(stream_path(data_dir, name), files), path)
-    pieces = _cut_in_stored_order(stored, batches)
-    return stream(pieces, len(reader.parquet(pieces).inputFiles()))
+def _with_position(stored: DataFrame) -> DataFrame:
+    """Number the rows from 0. The window sees one row per file."""
+    placed = stored.select("*", "_metadata.file_path", "_metadata.row_index")
+    earlier = F.sum("count").over(Window.orderBy("file_path")) - F.col("count")
+    files = placed.groupBy("file_path").count().select("file_path", earlier.alias("earlier"))
+    position = F.col("earlier") + F.col("row_index")
+    return lookup(placed, files, ["file_path"]).withColumn("position", position)
 
 
-def _cut_in_stored_order(stored: DataFrame, pieces: int) -> str:
-    spark = stored.sparkSession
+def _write_oldest_first(pieces: DataFrame) -> str:
+    """Write a file per partition, dated in their order, which is what a file stream goes by."""
+    spark = pieces.sparkSession
     folder = work_folder(spark, "replay")
-    position = F.col("_metadata.row_index")
-    rows_per_piece = (stored.agg(F.max(position)).first()[0] or 0) // pieces + 1
-    files = min(rows_per_piece // _LEAST_ROWS_PER_FILE + 1, spark.sparkContext.defaultParallelism)
-    # One write after the other, because a file stream goes by modification time.
-    for piece in range(pieces):
-        rows = stored.where(F.floor(position / rows_per_piece) == piece)
-        rows.repartition(files).write.mode("append").parquet(folder)
-    FileSystem(spark, folder).remove_at_exit(folder)
+    pieces.write.options(**WITHOUT_SUCCESS_FILE).parquet(folder)
+    files, now = FileSystem(spark, folder), int(time.time() * 1000)
+    files.remove_at_exit(folder)
+    for name in files.names(folder):
+        files.set_modified(f"{folder}/{name}", now + 1000 * int(name.split("-")[1]))
     return folder

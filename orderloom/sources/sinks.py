@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.joins import stack
 from orderloom.schemas import OUTGOING_MESSAGE, PAYMENT, PAYMENT_ROUTES, REJECT
-from orderloom.sources.table import Table
+from orderloom.sources.table import DEFAULT_PARTITION, Table
 
 STOCK_UPDATES = "stock_updates"
 REJECTS = "rejects"
@@ -52,14 +52,34 @@ class PaymentTables:
         routes: Mapping[str, str] = PAYMENT_ROUTES,
         schema: str = PAYMENT,
         keep_unrouted: bool = False,
+        made: set[str] | None = None,
     ) -> "PaymentTables":
         """Lay the tables out as ``<root>/<table name>``, all with one schema."""
-        tables = {name: Table(spark, f"{root}/{name}", schema) for name in routes.values()}
+        kinds = dict.fromkeys(routes.values(), schema)
         if keep_unrouted:
-            with_currency = f"{schema}, order_currency string"
-            tables[UNROUTED] = Table(spark, f"{root}/{UNROUTED}", with_currency)
+            kinds[UNROUTED] = f"{schema}, order_currency string"
+        tables = {name: Table(spark, f"{root}/{name}", kinds[name], made=made) for name in kinds}
         return cls(tables, routes)
 
+    def append(
+        self,
+        payments: DataFrame,
+        label: str | None = None,
+        partition: Column | str = DEFAULT_PARTITION,
+    ) -> None:
+        """Append payments of any volume by ``order_currency``, without caching them.
+
+        Folder tables with one schema share one pass over them; any other sink takes its own.
+        """
+        folders, target = [], F.lit(None)
+        for name, sink in self.tables.items():
+            if isinstance(sink, Table):
+                target = F.when(self._goes_to(name), len(folders)).otherwise(target)
+                folders.append(sink)
+            else:
+                sink.append(payments.where(self._goes_to(name)), label)
+        Table.append_each(folders, payments, target, label, partition)
+
     def route(self, payments: DataFrame) -> list[tuple[Sink, DataFrame]]:
         """Pair every table with the payments that ``order_currency`` sends to it."""
         return [(table, payments.where(self._goes_to(name))) for name, table in self.tables.items()]

@@ -2,19 +2,22 @@
 
 Spark writes to a hidden folder, and one rename publishes the result::
 
-    <table>/commit=00000007-append-<label>/part=<partition>/part-00000.parquet
+    <table>/commit=<label>/part=<partition>/part-00000.parquet
 
-A write whose label is already there is skipped, so a replayed micro-batch adds nothing. A rewrite
-supersedes the earlier folders of its partitions, so one that fails leaves the old rows readable.
-Like a streaming checkpoint, a table needs a file system with atomic renames.
+A write whose label is already there is skipped, so a replayed micro-batch adds nothing, and an
+append costs the same however many came before. A rewrite names the folders that it replaces in a
+file of its commit, so one that fails leaves the old rows readable. Like a streaming checkpoint, a
+table needs a file system with atomic renames.
 """
 
 import re
 import uuid
-from collections.abc import Callable, Collection, Iterable
-from typing import NamedTuple
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
+from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderloom.sources.filesystem import WITHOUT_SUCCESS_FILE, FileSystem
@@ -23,26 +26,29 @@ PARTITION = "part"
 DEFAULT_PARTITION = "all"
 
 _STAGING = "_staging-"
-# Marks a partition that a rewrite left without rows.
-_EMPTIED = ".emptied"
+_COMMIT = "commit="
+_REPLACES = "_replaces"
+_TARGET = "target"
 _NAME = re.compile(r"[A-Za-z0-9_.-]+")
-_COMMIT = re.compile(r"commit=(?P<number>\d+)-(?P<mode>append|rewrite)-(?P<label>.+)")
-
-
-class _Folder(NamedTuple):
-    """One partition of one commit. Folders sort in the order in which they take effect."""
-
-    number: int
-    appends: bool
-    partition: str
-    holds_rows: bool
-    path: str
 
 
 class Table:
-    """A folder of Parquet or text files with a declared schema."""
+    """A folder of Parquet or text files with a declared schema.
+
+    A replaced folder is removed only if this run made it. ``made`` records those; the jobs of one
+    run may share it. A ``sole_writer`` lists the folder once, and then knows what is in it.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, file_format: str = "parquet"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        file_format: str = "parquet",
+        *,
+        made: set[str] | None = None,
+        sole_writer: bool = False,
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
@@ -50,12 +56,22 @@ class Table:
         self._row_type = StructType.fromDDL(schema)
         self.columns = self._row_type.fieldNames()
         self._files = FileSystem(spark, self.path)
-        self._listed: dict[str, list[_Folder]] = {}
-        self._written_in_this_run: set[str] = set()
+        self._made = set() if made is None else made
+        self._sole_writer = sole_writer
+        self._own_commits: set[str] = set()
+        self._listed_commits: set[str] | None = None
+        self._partition_of: dict[str, str] = {}
+        self._replaced: set[str] = set()
 
     def partitions(self) -> list[str]:
         """List the partitions that hold files."""
-        return sorted({folder.partition for folder in _current(self._folders())})
+        return sorted(set(self._live().values()))
+
+    def folders(self, partitions: Collection[str] | None = None) -> list[str]:
+        """List the folders that hold the current rows, optionally of some partitions only."""
+        wanted = None if partitions is None else set(partitions)
+        live = self._live().items()
+        return sorted(folder for folder, name in live if wanted is None or name in wanted)
 
     def read(
         self,
@@ -65,21 +81,35 @@ class Table:
         with_partition: bool = False,
     ) -> DataFrame:
         """Return the current rows, optionally of some partitions or of one write only."""
-        rows = self._load(_current(self._folders(label), partitions))
+        within = f"{self._commit(label)}/" if label else ""
+        rows = self._load([each for each in self.folders(partitions) if each.startswith(within)])
         return rows if with_partition else rows.drop(PARTITION)
 
     def has(self, label: str) -> bool:
         """Tell whether the write named ``label`` went through."""
-        return bool(self._commits(_checked(label)))
+        return self._files.exists(self._commit(label))
+
+    def with_stored_columns(self) -> "Table":
+        """This table, with any further columns that its files hold added to its schema."""
+        schema = StructType([*self._row_type, *self._undeclared(self.folders())]).toDDL()
+        return Table(self.spark, self.path, schema, self.file_format, made=self._made)
 
     def append(
-        self, rows: DataFrame, label: str | None = None, partition: Column | str = DEFAULT_PARTITION
+        self,
+        rows: DataFrame,
+        label: str | None = None,
+        partition: Column | str = DEFAULT_PARTITION,
+        order: Sequence[str] = (),
     ) -> None:
-        """Add ``rows`` to the partition that ``partition`` names or computes for each of them."""
+        """Add ``rows`` to the partition that ``partition`` names or computes for each of them.
+
+        Each file is sorted by ``order``, so that a filter on those columns skips most of it.
+        """
         if label and self.has(label):
             return
-        staging, written = self._stage(rows, partition)
-        self._publish(staging, written, self._next_number(), "append", label)
+        with self._staging() as staging:
+            self._write(rows, partition, order, staging)
+            self._publish(staging, label)
 
     def rewrite(
         self,
@@ -87,123 +117,181 @@ class Table:
         partitions: Collection[str] | None = None,
         label: str | None = None,
         partition: Column | str = DEFAULT_PARTITION,
+        order: Sequence[str] = (),
     ) -> None:
         """Replace the rows of ``partitions`` (default: all) by ``change(those rows)``.
 
-        ``change`` sees the declared columns only, and each row's ``PARTITION``. Rows appended while
-        it runs are kept. Two rewrites of one partition must not run at the same time.
+        ``change`` sees the declared columns and each row's ``PARTITION``. It is refused if the
+        files hold other columns, which would be lost. Rows appended while it runs are kept. Two
+        rewrites of one partition must not run at the same time.
         """
         if label and self.has(label):
             return
-        number = self._next_number()
-        current = _current(folder for folder in self._folders() if folder.number < number)
-        old = _current(current, partitions)
-        staging, written = self._stage(change(self._load(old)), partition)
-
-        replaced = {folder.partition for folder in old}
-        unread = (written - replaced) & {folder.partition for folder in current}
-        if unread:
-            self._files.remove(staging)
-            raise ValueError(f"Rewrite would replace partitions it did not read: {sorted(unread)}")
-        for name in replaced - written:
-            self._files.make_folder(f"{staging}/{_EMPTIED}={name}")
-        self._publish(staging, written, number, "rewrite", label)
-        for path in self._written_in_this_run & {folder.path for folder in old}:
-            self._files.remove(path)
-            self._written_in_this_run.discard(path)
+        old = self.folders(partitions)
+        unread = set(self._partition_of.values()) - {self._partition_of[each] for each in old}
+        by_others = [each for each in old if each.rsplit("/", 1)[0] not in self._own_commits]
+        if lost := self._undeclared(by_others).names:
+            raise ValueError(f"Rewrite would drop the stored columns {lost}")
+        with self._staging() as staging:
+            written = self._write(change(self._load(old)), partition, order, staging)
+            if clash := sorted(written & unread):
+                raise ValueError(f"Rewrite would replace partitions it did not read: {clash}")
+            relative = (each.removeprefix(f"{self.path}/") for each in old)
+            self._files.write_lines(f"{staging}/{_REPLACES}", relative)
+            self._publish(staging, label)
+        for folder in self._made.intersection(old):
+            self._files.remove(folder)
+            self._made.discard(folder)
 
     def superseded(self) -> list[str]:
-        """List the replaced folders that are still stored.
-
-        A table removes a replaced folder only if it wrote that folder itself in this run. Those of
-        earlier runs are no longer read, and are left for the table's owner to remove.
-        """
-        folders = self._folders()
-        replaced = {folder for folder in folders if folder.holds_rows} - set(_current(folders))
-        return sorted(folder.path for folder in replaced if self._files.exists(folder.path))
+        """List the replaced folders of other runs, which are left for their owner to remove."""
+        self._live()
+        return sorted(filter(self._files.exists, self._replaced))
 
     def unpublished(self) -> list[str]:
         """List the staging folders of writes that are still under way, or were killed."""
         names = self._files.names(self.path)
         return [f"{self.path}/{name}" for name in names if name.startswith(_STAGING)]
 
-    def _commits(self, label: str | None = None) -> list[re.Match]:
-        commits = filter(None, map(_COMMIT.fullmatch, self._files.names(self.path)))
-        return [commit for commit in commits if label in (None, commit["label"])]
-
-    def _next_number(self) -> int:
-        return 1 + max((int(commit["number"]) for commit in self._commits()), default=0)
-
-    def _folders(self, label: str | None = None) -> list[_Folder]:
-        return [folder for commit in self._commits(label) for folder in self._contents(commit)]
-
-    def _contents(self, commit: re.Match) -> list[_Folder]:
-        """Nothing is ever added to a commit, so each is listed only once."""
-        path = f"{self.path}/{commit[0]}"
-        if path not in self._listed:
-            order = int(commit["number"]), commit["mode"] == "append"
-            leaves = (name.split("=", 1) for name in self._files.names(path) if "=" in name)
-            self._listed[path] = [
-                _Folder(*order, partition, kind == PARTITION, f"{path}/{kind}={partition}")
-                for kind, partition in leaves
-            ]
-        return self._listed[path]
-
-    def _load(self, folders: list[_Folder]) -> DataFrame:
+    def publish_folder_list(self) -> str:
+        """Write ``folders`` to a new file in ``_live``, for outside readers; return its path."""
+        file = f"{self.path}/_live/{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}.list"
+        self._files.write_lines(file, self.folders())
+        return file
+
+    @staticmethod
+    def append_each(
+        tables: Sequence["Table"],
+        rows: DataFrame,
+        target: Column,
+        label: str | None = None,
+        partition: Column | str = DEFAULT_PARTITION,
+    ) -> None:
+        """Append each row to the table that ``target`` numbers from 0, without keeping a copy.
+
+        Tables with one schema on one file system share a single write, and each is then handed its
+        folder of that write.
+        """
+        alike: dict[tuple, dict[int, Table]] = {}
+        for number, table in enumerate(tables):
+            if not (label and table.has(label)):
+                kind = table._row_type.simpleString(), table.file_format, table._files.uri("/")
+                alike.setdefault(kind, {})[number] = table
+        for group in alike.values():
+            first = next(iter(group.values()))
+            with first._staging() as staging:
+                writer = first._writer(rows.where(target.isin(*group)), partition, (), target)
+                writer.save(staging)
+                for number, table in group.items():
+                    if table._files.exists(share := f"{staging}/{_TARGET}={number}"):
+                        table._files.make_folder(table.path)
+                        table._publish(share, label)
+                    else:
+                        table.append(rows.limit(0), label, partition)
+
+    def _commit(self, label: str) -> str:
+        return f"{self.path}/{_COMMIT}{_checked(label)}"
+
+    def _live(self) -> dict[str, str]:
+        """The partition of each current folder. A commit never grows, so it is listed only once."""
+        if self._listed_commits is None:
+            self._listed_commits = set()
+            for commit, names in self._files.names_within(self.path, _COMMIT).items():
+                self._take_in(f"{self.path}/{commit}", names)
+        elif not self._sole_writer:
+            for name in self._files.names(self.path):
+                commit = f"{self.path}/{name}"
+                if name.startswith(_COMMIT) and commit not in self._listed_commits:
+                    self._take_in(commit, self._files.names(commit))
+        return self._partition_of
+
+    def _take_in(self, commit: str, names: Collection[str]) -> None:
+        self._listed_commits.add(commit)
+        for partition in _partitions_among(names):
+            if (folder := f"{commit}/{PARTITION}={partition}") not in self._replaced:
+                self._partition_of[folder] = partition
+        if _REPLACES in names:
+            for relative in self._files.read_lines(f"{commit}/{_REPLACES}"):
+                self._replaced.add(f"{self.path}/{relative}")
+                self._partition_of.pop(f"{self.path}/{relative}", None)
+
+    def _load(self, folders: list[str]) -> DataFrame:
         schema = f"{self.schema}, commit string, {PARTITION} string"
         if not folders:
             # The limit lets the optimizer know that there are no rows.
             return self.spark.createDataFrame([], schema).drop("commit").limit(0)
-        paths = [folder.path for folder in folders]
-        rows = self.spark.read.load(paths, self.file_format, schema, basePath=self.path)
+        rows = self.spark.read.load(folders, self.file_format, schema, basePath=self.path)
         return rows.drop("commit")
 
-    def _stage(self, rows: DataFrame, partition: Column | str) -> tuple[str, set[str]]:
+    def _undeclared(self, folders: list[str]) -> StructType:
+        if not folders or self.file_format != "parquet":
+            return StructType()
+        stored = self.spark.read.parquet(*folders, mergeSchema=True, recursiveFileLookup=True)
+        return StructType([field for field in stored.schema if field.name not in self.columns])
+
+    @contextmanager
+    def _staging(self) -> Iterator[str]:
         staging = f"{self.path}/{_STAGING}{uuid.uuid4().hex}"
         try:
-            if isinstance(partition, str):
-                folder = f"{staging}/{PARTITION}={_checked(partition)}"
-                writer = rows.select(*self.columns).to(self._row_type).write
-            else:
-                # Rebalancing gives a small partition one file and splits a large one over tasks.
-                placed = rows.select(*self.columns, partition.cast("string").alias(PARTITION))
-                placed = placed.to(StructType([*self._row_type, placed.schema[PARTITION]]))
-                folder = staging
-                writer = placed.hint("rebalance", PARTITION).write.partitionBy(PARTITION)
-            writer.save(folder, self.file_format, **WITHOUT_SUCCESS_FILE)
-            folders = (name for name in self._files.names(staging) if "=" in name)
-            return staging, {_checked(name.split("=", 1)[1]) for name in folders}
-        except Exception:
+            yield staging
+        finally:
             self._files.remove(staging)
-            raise
 
-    def _publish(
-        self, staging: str, partitions: set[str], number: int, mode: str, label: str | None
-    ) -> None:
-        commit = f"{self.path}/commit={number:08d}-{mode}-{label or uuid.uuid4().hex}"
+    def _write(
+        self, rows: DataFrame, partition: Column | str, order: Sequence[str], staging: str
+    ) -> set[str]:
+        """Returns the partitions written. A named one gets a file even if there are no rows."""
+        within = f"/{PARTITION}={_checked(partition)}" if isinstance(partition, str) else ""
+        self._writer(rows, partition, order).save(staging + within)
+        return _partitions_among(self._files.names(staging))
+
+    def _writer(
+        self,
+        rows: DataFrame,
+        partition: Column | str,
+        order: Sequence[str],
+        target: Column | None = None,
+    ) -> DataFrameWriter:
+        computed = not isinstance(partition, str)
+        levels = {} if target is None else {_TARGET: target}
+        if levels or computed:
+            levels[PARTITION] = F.lit(partition).cast("string")
+        placed = rows.select(*self.columns, *(level.alias(name) for name, level in levels.items()))
+        placed = placed.to(StructType([*self._row_type, *placed.schema[len(self.columns) :]]))
+        if computed:
+            # Rebalancing gives a small partition one file and splits a large one over tasks.
+            placed = placed.hint("rebalance", *levels)
+        if order:
+            placed = placed.sortWithinPartitions(*levels, *order)
+        writer = placed.write.format(self.file_format).options(**WITHOUT_SUCCESS_FILE)
+        return writer.partitionBy(*levels) if levels else writer
+
+    def _publish(self, staging: str, label: str | None) -> None:
+        commit, names = self._commit(label or uuid.uuid4().hex), self._files.names(staging)
+        folders = [f"{commit}/{PARTITION}={name}" for name in _partitions_among(names)]
         self._files.rename(staging, commit)
-        self._written_in_this_run.update(f"{commit}/{PARTITION}={name}" for name in partitions)
+        self._made.update(folders)
+        self._own_commits.add(commit)
+        if self._listed_commits is not None:
+            self._take_in(commit, names)
 
 
-def partition_values(rows: DataFrame, partition: Column) -> list:
-    """The sorted values that ``rows`` give a partitioning expression, such as days or buckets."""
-    values = [row[0] for row in rows.select(partition).distinct().collect()]
-    if None in values:
+def partition_sizes(rows: DataFrame, partition: Column) -> dict:
+    """The rows per value of a partitioning expression, such as days or buckets, in its order."""
+    sizes = dict(rows.groupBy(partition).count().collect())
+    if None in sizes:
         raise ValueError(f"Every row needs a value for {partition}")
-    return sorted(values)
-
-
-def _current(folders: Iterable[_Folder], wanted: Collection[str] | None = None) -> list[_Folder]:
-    """Keep, for each wanted partition, its last rewrite and what was appended since."""
-    by_partition: dict[str, list[_Folder]] = {}
-    for folder in sorted(folders):
-        if wanted is None or folder.partition in wanted:
-            live = by_partition.setdefault(folder.partition, [])
-            if not folder.appends:
-                live.clear()
-            if folder.holds_rows:
-                live.append(folder)
-    return [folder for live in by_partition.values() for folder in live]
+    return dict(sorted(sizes.items()))
+
+
+def partition_values(rows: DataFrame, partition: Column) -> list:
+    """The sorted values that ``rows`` give a partitioning expression."""
+    return list(partition_sizes(rows, partition))
+
+
+def _partitions_among(names: Collection[str]) -> set[str]:
+    prefix = f"{PARTITION}="
+    return {_checked(name.removeprefix(prefix)) for name in names if name.startswith(prefix)}
 
 
 def _checked(name: str) -> str:

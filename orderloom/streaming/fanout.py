@@ -1,33 +1,67 @@
-"""The order stream: one feed in; stock updates, payments and rejects out.
+"""The order stream: feeds in; stock updates, payments and rejects out.
 
 It keeps no state and has no shuffle. Every delivery counts, and none is too late.
 """
 
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.operators.delivery import appending, deliver, sink_records, sink_totals
 from orderloom.operators.enrich import accepted, check_messages
 from orderloom.operators.outputs import parse_stock_updates, to_stock_updates
 from orderloom.plans.orders.publishing import publish_orders, read_shop
-from orderloom.schemas import MESSAGE
-from orderloom.session import work_folder
-from orderloom.sources.connectors import MessageSource
-from orderloom.sources.replay import replay_dataset
-from orderloom.sources.sinks import OrderSinks, Sink, message_folder
+from orderloom.schemas import OUTGOING_MESSAGE, PAYMENT_ROUTES
+from orderloom.session import cached, run_together, work_folder
+from orderloom.sources.connectors import ConnectorSink, MessageSource
+from orderloom.sources.datasets import SCHEMAS, read_dataset
+from orderloom.sources.replay import replay_dataset, stream_dataset
+from orderloom.sources.sinks import OrderSinks, PaymentTables, Sink, message_folder
 from orderloom.sources.table import Table
 from orderloom.streaming.runner import StreamSettings, start_batches
 
 
+@dataclass(frozen=True)
+class OrderRules:
+    """The choices in processing an order. The defaults are those that stored data was made with.
+
+    ``anchored_addresses`` keeps a unit in the street and reads state and ZIP from the end.
+    ``stock_per_item`` sends a message with numeric ids per cart entry, and not one per order.
+    """
+
+    anchored_addresses: bool = False
+    stock_per_item: bool = False
+
+
 def start_fanout(
-    messages: DataFrame, sinks: OrderSinks, settings: StreamSettings
+    messages: DataFrame,
+    sinks: OrderSinks,
+    settings: StreamSettings,
+    rules: OrderRules = OrderRules(),
 ) -> StreamingQuery:
     """Start the order stream. After a crash it resumes, and table sinks get each record once."""
 
     def write(checked: DataFrame, label: str) -> None:
-        deliver(checked, sinks, appending(label))
+        deliver(checked, sinks, appending(label), cached, rules.stock_per_item)
 
-    return start_batches(check_messages(messages), write, settings)
+    return start_batches(check_messages(messages, rules.anchored_addresses), write, settings)
+
+
+def start_feeds(
+    spark: SparkSession,
+    feeds: Mapping[str, MessageSource],
+    sinks: OrderSinks,
+    settings: StreamSettings,
+    rules: OrderRules = OrderRules(),
+) -> list[StreamingQuery]:
+    """Start an order stream per feed, into the same sinks. Each saves progress under its name."""
+    streams = {name: feed.read_stream(spark) for name, feed in feeds.items()}
+    own = {name: replace(settings, checkpoint=f"{settings.checkpoint}/{name}") for name in feeds}
+    return [start_fanout(streams[name], sinks, own[name], rules) for name in feeds]
 
 
 def start_stock_updates(
@@ -45,24 +79,66 @@ def start_capture(messages: DataFrame, store: Sink, settings: StreamSettings) ->
 
 def streaming_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the order stream over the stored messages, and return every record in its sinks."""
-    messages = replay_dataset(spark, data_dir, "order_messages", batches=1)
+    messages = stream_dataset(spark, data_dir, "order_messages")
     sinks = OrderSinks.under(spark, work_folder(spark, "fanout"))
     start_fanout(messages, sinks, StreamSettings.for_one_run(spark)).awaitTermination()
     return sink_records(sinks)
 
 
+def streaming_fanout_spec(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the order stream with anchored addresses, stock updates per item, and USA read as USD."""
+    root, routes = work_folder(spark, "fanout"), {**PAYMENT_ROUTES, "USA": PAYMENT_ROUTES["USD"]}
+    sinks = OrderSinks.under(spark, root, PaymentTables.under(spark, root, routes))
+    messages = replay_dataset(spark, data_dir, "order_messages")
+    rules = OrderRules(anchored_addresses=True, stock_per_item=True)
+    start_fanout(messages, sinks, StreamSettings.for_one_run(spark), rules).awaitTermination()
+    ids = {"order_id": F.col("order_id"), "item_id": F.get("item_id", 0)}
+    records = sink_records(sinks).withColumnRenamed("item_list", "item_id")
+    return records.withColumns({name: text.cast("bigint") for name, text in ids.items()})
+
+
+def multi_feed_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the order stream from a JSON subscription and an undated topic into one set of sinks.
+
+    Folders stand in for both: the stored messages in the envelope of a managed subscription, and
+    the order history, freshly published.
+    """
+    root = work_folder(spark, "feeds")
+    subscription, topic = {"path": f"{root}/subscription"}, {"path": f"{root}/topic"}
+    to_topic = ConnectorSink(spark, "text", OUTGOING_MESSAGE, topic)
+    publish_orders(**read_shop(spark, data_dir), destination=to_topic)
+    read_dataset(spark, data_dir, "order_messages").select(
+        F.col("message_id").alias("messageId"),
+        F.col("publish_time").cast("string").alias("publishTime"),
+        F.base64("value").alias("data"),
+    ).write.json(**subscription)
+
+    columns = {"message_id": "messageId", "publish_time": "publishTime", "value": "unbase64(data)"}
+    envelope = "messageId bigint, publishTime string, data string"
+    feeds = {
+        "subscription": MessageSource("json", subscription, columns, envelope),
+        "topic": MessageSource("text", topic, load_day=date(2024, 7, 15)),
+    }
+    sinks = OrderSinks.under(spark, f"{root}/sinks")
+    streams = start_feeds(spark, feeds, sinks, StreamSettings(f"{root}/progress"))
+    run_together(spark, [stream.awaitTermination for stream in streams])
+    shown = "sink", "order_id", "item_list", "cost_total", "reject_reason"
+    of_rejects = "message_id", "publish_time"
+    return sink_records(sinks, *of_rejects).select(*shown, *of_rejects)
+
+
 def stock_update_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stored messages into stock updates, and read the published lines back."""
-    messages = replay_dataset(spark, data_dir, "order_messages", batches=1)
+    messages = stream_dataset(spark, data_dir, "order_messages")
     destination = message_folder(spark, work_folder(spark, "stock-updates"))
     start_stock_updates(messages, destination, StreamSettings.for_one_run(spark)).awaitTermination()
     return parse_stock_updates(destination.read())
 
 
 def order_stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the stored messages as a stream into a raw table, and return that table."""
-    messages = replay_dataset(spark, data_dir, "order_messages", batches=1)
-    store = Table(spark, work_folder(spark, "raw-feed"), MESSAGE)
+    """Read the stored messages as a stream into a raw table, keys included, and return it."""
+    messages = stream_dataset(spark, data_dir, "order_messages")
+    store = Table(spark, work_folder(spark, "raw-feed"), SCHEMAS["order_messages"])
     start_capture(messages, store, StreamSettings.for_one_run(spark)).awaitTermination()
     return store.read()
 

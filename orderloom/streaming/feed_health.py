@@ -65,7 +65,7 @@ def start_reject_watch(
 
 def stream_reject_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stored messages into a table of reject rates, flagging the broken hours."""
-    windows = Table(spark, work_folder(spark, "reject-rates"), REJECT_WINDOW)
+    windows = Table(spark, work_folder(spark, "reject-rates"), REJECT_WINDOW, sole_writer=True)
     messages = replay_dataset(spark, data_dir, "order_messages")
     start_reject_watch(messages, windows, StreamSettings.for_one_run(spark)).awaitTermination()
     return windows.read()

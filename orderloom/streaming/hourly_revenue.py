@@ -5,11 +5,11 @@ One job corrects an hour whenever a late order comes. The other closes hours for
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderloom.functions.money import money_or_zero, sum_money
+from orderloom.functions.money import MONEY, reported, sum_subtotals, to_money
 from orderloom.functions.times import epoch_seconds, hour_start, month_start, parse_customer_time
 from orderloom.operators.enrich import accepted, check_messages
 from orderloom.operators.joins import stack
@@ -20,9 +20,9 @@ from orderloom.sources.table import PARTITION, Table
 from orderloom.streaming.merging import Entry, start_deduplicated, upsert
 from orderloom.streaming.runner import StreamSettings
 
-HOURLY_REVENUE = """
+HOURLY_REVENUE = f"""
     order_currency string, hour_start timestamp_ntz,
-    orders bigint, revenue decimal(18,2), late_orders bigint, retimed_orders bigint"""
+    orders bigint, revenue {MONEY}, late_orders bigint, retimed_orders bigint"""
 TIMED_ORDER = """
     message_id bigint, publish_time timestamp_ntz, order_id string, order_currency string,
     cost_total double, hour_start timestamp_ntz, retimed boolean"""
@@ -108,27 +108,36 @@ def closing_report(hours: Table, diverted: Table) -> DataFrame:
         .select(*_HOUR, "orders", "revenue")
         .toDF(*_HOUR, "diverted_orders", "diverted_revenue")
     )
+
+    def revenue(prefix: str) -> Column:
+        known = F.nvl2(f"{prefix}orders", f"{prefix}revenue", F.lit(0))
+        return reported(known).alias(f"{prefix}revenue")
+
     return booked.join(missed, _HOUR, "full").select(
         *_HOUR,
         (~F.col(PARTITION).eqNullSafe(_OPEN)).alias("closed"),
         F.zeroifnull("orders").alias("orders"),
-        money_or_zero("revenue").alias("revenue"),
+        revenue(""),
         F.zeroifnull("diverted_orders").alias("diverted_orders"),
-        money_or_zero("diverted_revenue").alias("diverted_revenue"),
+        revenue("diverted_"),
     )
 
 
 def stream_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stored messages into a table of revenue per hour, and read it back."""
-    hours = Table(spark, work_folder(spark, "hourly-revenue"), HOURLY_REVENUE)
+    hours = Table(spark, work_folder(spark, "hourly-revenue"), HOURLY_REVENUE, sole_writer=True)
     messages = replay_dataset(spark, data_dir, "order_messages")
     start_hourly_revenue(messages, hours, StreamSettings.for_one_run(spark)).awaitTermination()
-    return hours.read()
+    return hours.read().withColumn("revenue", reported("revenue"))
 
 
 def stream_late_order_diversion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the stored messages, closing each hour an hour after its end; report both tables."""
-    hours = Table(spark, work_folder(spark, "closed-hours"), HOURLY_REVENUE)
+    """Stream the stored messages, closing each hour an hour after its end; report both tables.
+
+    Hours close between batches, so the result depends on the order of the messages, though not on
+    how they are spread over files.
+    """
+    hours = Table(spark, work_folder(spark, "closed-hours"), HOURLY_REVENUE, sole_writer=True)
     diverted = Table(spark, work_folder(spark, "late-orders"), TIMED_ORDER)
     messages = replay_dataset(spark, data_dir, "order_messages")
     settings = StreamSettings.for_one_run(spark)
@@ -142,7 +151,7 @@ def _as_hours(orders: DataFrame) -> DataFrame:
     return orders.select(
         *_HOUR,
         F.lit(1).alias("orders"),
-        money_or_zero("cost_total").alias("revenue"),
+        to_money("cost_total").alias("revenue"),
         late.cast("int").alias("late_orders"),
         F.col("retimed").cast("int").alias("retimed_orders"),
     )
@@ -150,7 +159,7 @@ def _as_hours(orders: DataFrame) -> DataFrame:
 
 def _total_hours(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*_HOUR).agg(
-        sum_money("revenue").alias("revenue"),
+        sum_subtotals("revenue").alias("revenue"),
         *(F.sum(name).alias(name) for name in ("orders", "late_orders", "retimed_orders")),
     )
 

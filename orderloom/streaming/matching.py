@@ -1,23 +1,24 @@
 """Pairing stock updates with payments as both streams run.
 
 This is a full outer join in which no row is too late. A pair is final once found, and is appended.
-A row without a partner is stored by week, and withdrawn when its partner arrives.
+A row without a partner is stored by its hour, and withdrawn when its partner arrives.
 """
 
-from datetime import date, timedelta
+import math
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderloom.functions.times import time_slot, week_start
+from orderloom.functions.times import time_slot
 from orderloom.operators.joins import lookup, stack
 from orderloom.operators.stock import listed_orders
-from orderloom.session import cached, run_together, work_folder
+from orderloom.session import cached, materialize, run_together, work_folder
 from orderloom.sources.replay import replay_dataset
 from orderloom.sources.table import Table
-from orderloom.streaming.merging import Ledger, message_ledger
+from orderloom.streaming.merging import HOUR, Ledger, message_ledger
 from orderloom.streaming.runner import StreamSettings, start_batches
 
 MATCH = """
@@ -36,7 +37,8 @@ def start_matching(
     updates = listed_orders(stock_messages)
     payments = payments.select("order_id", "currency", "cost_total", "written_at")
     seen_updates = message_ledger(updates, settings)
-    seen_payments = Ledger(settings.state_table("payments", payments), "written_at")
+    seen_payments = Ledger(settings.state_table("payments", payments), "written_at", ["written_at"])
+    singles = Ledger(matches, F.coalesce("publish_time", "written_at"))
 
     def match(batch: DataFrame, label: str) -> None:
         with cached(batch):
@@ -45,31 +47,29 @@ def start_matching(
                 partial(seen_payments.add, batch.dropna(subset="written_at"), label),
             ]
             updated, paid = run_together(batch.sparkSession, writes)
-        near_updates = _days_around(updated.days, tolerance)
-        near_payments = _days_around(paid.days, tolerance)
+        near_updates = _hours_around(updated.hours, tolerance)
+        near_payments = _hours_around(paid.hours, tolerance)
 
-        earlier = seen_updates.covering(near_payments).join(updated.rows, "message_id", "left_anti")
+        earlier = seen_updates.during(near_payments).join(updated.rows, "message_id", "left_anti")
         pairs = [
-            _pair(updated.rows, seen_payments.covering(near_updates), tolerance),
+            _pair(updated.rows, seen_payments.during(near_updates), tolerance),
             _pair(earlier, paid.rows, tolerance),
         ]
         matches.append(stack(pairs), f"{label}.pairs", "matched")
 
         found = matches.read(label=f"{label}.pairs")
-        mondays = {day - timedelta(days=day.weekday()) for day in near_updates | near_payments}
-        matches.rewrite(
-            lambda waiting: _still_single(stack([waiting, updated.rows, paid.rows]), found),
-            {monday.isoformat() for monday in mondays},
-            label,
-            week_start(F.coalesce("publish_time", "written_at")),
-        )
+        unpaired = partial(_by_pairing, pairs=found, how="left_anti")
+        status = F.when(F.isnull("written_at"), "no_payment").otherwise("no_stock_update")
+        waiting = unpaired(stack([updated.rows, paid.rows])).withColumn("status", status)
+        partnered = _by_pairing(singles.during(near_updates | near_payments), found, "left_semi")
+        singles.revise(partnered, unpaired, materialize(waiting), label)
 
     return start_batches(stack([updates, payments]), match, settings)
 
 
 def stream_payment_stock_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream stock updates and payments side by side; return pairs and rows without a partner."""
-    matches = Table(spark, work_folder(spark, "matches"), MATCH)
+    matches = Table(spark, work_folder(spark, "matches"), MATCH, sole_writer=True)
     start_matching(
         replay_dataset(spark, data_dir, "stock_messages"),
         replay_dataset(spark, data_dir, "payment_history"),
@@ -79,9 +79,9 @@ def stream_payment_stock_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return matches.read()
 
 
-def _days_around(days: list[date], tolerance: timedelta) -> set[date]:
-    reach = tolerance.days + 1
-    return {day + timedelta(days=offset) for day in days for offset in range(-reach, reach + 1)}
+def _hours_around(hours: list[int], tolerance: timedelta) -> set[int]:
+    reach = math.ceil(tolerance / HOUR)
+    return {hour + offset for hour in hours for offset in range(-reach, reach + 1)}
 
 
 def _pair(updates: DataFrame, payments: DataFrame, tolerance: timedelta) -> DataFrame:
@@ -97,8 +97,7 @@ def _pair(updates: DataFrame, payments: DataFrame, tolerance: timedelta) -> Data
     )
 
 
-def _still_single(rows: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The one-sided rows in none of ``pairs``. Order id and time decide whether a row pairs."""
+def _by_pairing(rows: DataFrame, pairs: DataFrame, how: str) -> DataFrame:
+    """The one-sided rows in any (semi) or none (anti) of ``pairs``. Order id and time decide."""
     sides = stack(pairs.select("order_id", time) for time in ("publish_time", "written_at"))
-    status = F.when(F.isnull("written_at"), "no_payment").otherwise("no_stock_update")
-    return lookup(rows, sides.distinct(), sides.columns, "left_anti").withColumn("status", status)
+    return lookup(rows, sides.distinct(), sides.columns, how)

@@ -1,80 +1,157 @@
 """Merging micro-batches into tables, for streams in which no row is ever too late.
 
 Without a watermark, Spark's state store could never forget a key. These jobs keep their state in
-partitioned tables instead, and a batch reads and rewrites only the partitions that it touches.
+tables instead, laid out so that what a batch reads and writes follows the batch, not the history.
 """
 
-from collections.abc import Callable, Collection
+import uuid
+from bisect import bisect
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import datetime, timedelta
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from orderloom.functions.times import time_slot
 from orderloom.operators.joins import stack
 from orderloom.session import cached
-from orderloom.sources.table import Table, partition_values
+from orderloom.sources.table import PARTITION, Table, partition_sizes, partition_values
 from orderloom.streaming.runner import StreamSettings, start_batches
 
+HOUR = timedelta(hours=1)
+
+_SPAN_PREFIX = "hours_"
+# An hour with this share of its batch, or this many rows, is stored apart from all others.
+_SHARE_OF_A_FULL_HOUR = 1 / 8
+_ROWS_OF_A_FULL_HOUR = 50_000
+_KEY_BUCKETS = 1024
+_DELTAS_PER_MERGE = 8
+
 
 @dataclass(frozen=True)
 class Entry:
-    """The ``rows`` that one batch added to a ledger, and the sorted ``days`` that it touched."""
+    """The ``rows`` that one batch added to a ledger, and the sorted ``hours`` that it touched."""
 
     rows: DataFrame
-    days: list[date]
+    hours: list[int]
     label: str
 
 
 @dataclass(frozen=True)
 class Ledger:
-    """An append-only table of timed rows, in which each write is named for the days it spans."""
+    """Timed rows in a table, each write's under their own hours, counted since 1970.
+
+    Sparse hours, such as those of a batch's late rows, share a partition that is named for their
+    span, so that they do not make a file each. Partitions of other writers are left alone.
+    """
 
     table: Table
-    time_column: str = "publish_time"
+    time: Column | str = "publish_time"
+    order: Sequence[str] = ()
 
     def add(self, rows: DataFrame, label: str) -> Entry:
         """Append all ``rows``. A replay of ``label`` adds nothing, and returns the same entry."""
-        return self._append(rows, self._days_of(rows), label)
+        return self._append(rows, partition_sizes(rows, self._hour()), label)
 
     def add_unseen(self, messages: DataFrame, label: str) -> Entry:
         """Append one row for each ``message_id`` that the ledger does not hold yet.
 
-        A redelivery keeps its time, so only the writes that span this batch's days are searched.
+        A redelivery keeps its time, so only this batch's hours are searched.
         """
-        days = self._days_of(messages)
+        sizes = partition_sizes(messages, self._hour())
         # Asking which stored ids are in the batch lets Spark broadcast a small batch, whereas an
         # anti-join with all stored ids would shuffle those.
-        known = self.covering(days).select("message_id")
+        known = self.during(sizes).select("message_id")
         repeated = known.join(messages.select("message_id").distinct(), "message_id", "left_semi")
         unseen = messages.dropDuplicates(["message_id"]).join(repeated, "message_id", "left_anti")
-        return self._append(unseen, days, label)
+        return self._append(unseen, sizes, label)
+
+    def during(self, hours: Collection[int]) -> DataFrame:
+        """The rows of ``hours``, and maybe a few of the hours between, with their ``PARTITION``."""
+        hours = sorted(hours)
+        rows = self._read(lambda first, last: bisect(hours, first - 1) < bisect(hours, last))
+        if hours and isinstance(self.time, str) and self.time in self.table.columns:
+            return rows.where(F.col(self.time).between(_start(hours[0]), _start(hours[-1] + 1)))
+        return rows
+
+    def since(self, hour: int) -> DataFrame:
+        """The rows from ``hour`` on, and maybe a few earlier ones, with their ``PARTITION``."""
+        return self._read(lambda _, last: last >= hour)
+
+    def revise(
+        self,
+        outdated: DataFrame,
+        others: Callable[[DataFrame], DataFrame],
+        added: DataFrame,
+        label: str,
+    ) -> None:
+        """Withdraw ``outdated`` rows and put ``added`` ones in, all at once.
+
+        Only the partitions that hold an outdated row are rewritten, as ``others(their rows)``.
+        ``added`` is read twice, so it should come from storage.
+        """
+        placed = added.withColumn(PARTITION, self._place(partition_sizes(added, self._hour())))
+        own = F.col(PARTITION)
+        affected = partition_values(outdated, own)
+        self.table.rewrite(
+            lambda rows: stack([others(rows), placed]), affected, label, own, self.order
+        )
+
+    def _hour(self) -> Column:
+        return time_slot(F.col(self.time) if isinstance(self.time, str) else self.time, HOUR)
+
+    def _append(self, rows: DataFrame, sizes: dict[int, int], label: str) -> Entry:
+        if sizes:
+            self.table.append(rows, label, self._place(sizes), self.order)
+        return Entry(self.table.read(label=label), list(sizes), label)
+
+    def _place(self, sizes: dict[int, int]) -> Column:
+        """The new partition of each row of a write that has so many rows per hour."""
+        spans, write = _spans(sizes), uuid.uuid4().hex[:12]
+        names = F.lit([f"{_SPAN_PREFIX}{first}_{last}_{write}" for first, last in spans])
+        lasts = F.lit([last for _, last in spans]).cast("array<bigint>")
+        earlier = F.transform(F.array(self._hour()), lambda at: F.filter(lasts, lambda x: x < at))
+        return F.get(names.cast("array<string>"), F.size(earlier[0]))
+
+    def _read(self, wanted: Callable[[int, int], bool]) -> DataFrame:
+        own = (name for name in self.table.partitions() if name.startswith(_SPAN_PREFIX))
+        names = [name for name in own if wanted(*map(int, name.split("_")[1:3]))]
+        return self.table.read(names, with_partition=True)
 
-    def covering(self, days: Collection[date]) -> DataFrame:
-        """All rows of the writes that span any of ``days``."""
-        return self._read(lambda first, last: any(first <= day <= last for day in days))
 
-    def since(self, day: date) -> DataFrame:
-        """All rows of the writes that reach ``day`` or later."""
-        return self._read(lambda _, last: last >= day)
+@dataclass(frozen=True)
+class Totals:
+    """One current row per key, stored as the changes of each batch and combined when read.
 
-    def _days_of(self, rows: DataFrame) -> list[date]:
-        return partition_values(rows, F.to_date(self.time_column))
+    ``combine`` reduces rows to one per key, in any grouping and order. Whenever eight writes of
+    one generation have gathered they are combined into one of the next. So a row is rewritten, and
+    a reader meets, only logarithmically many.
+    """
 
-    def _append(self, rows: DataFrame, days: list[date], label: str) -> Entry:
-        if days:
-            self.table.append(rows, label, f"{days[0]}_{days[-1]}")
-        return Entry(self.table.read(label=label), days, label)
+    table: Table
+    combine: Callable[[DataFrame], DataFrame]
+    order: Sequence[str] = ()
 
-    def _read(self, wanted: Callable[[date, date], bool]) -> DataFrame:
-        spans = self.table.partitions()
-        return self.table.read([s for s in spans if wanted(*map(date.fromisoformat, s.split("_")))])
+    def add(self, changes: DataFrame, label: str) -> None:
+        """Apply a batch's ``changes``, once per ``label``."""
+        self.table.append(self.combine(changes), label, F.lit(f"0-{label}"), self.order)
+        for generation in count():
+            writes = [name for name in self.table.partitions() if name.startswith(f"{generation}-")]
+            if len(writes) < _DELTAS_PER_MERGE:
+                return
+            merged = F.lit(f"{generation + 1}-{label}")
+            self.table.rewrite(self.combine, writes, partition=merged, order=self.order)
+
+    def read(self) -> DataFrame:
+        return self.combine(self.table.read())
 
 
 def message_ledger(messages: DataFrame, settings: StreamSettings) -> Ledger:
     """The ledger in which a stream remembers the ``messages`` it has seen."""
-    return Ledger(settings.state_table("messages", messages))
+    return Ledger(settings.state_table("messages", messages), order=["publish_time"])
 
 
 def start_deduplicated(
@@ -86,7 +163,7 @@ def start_deduplicated(
     def admit(batch: DataFrame, label: str) -> None:
         with cached(batch):
             new = ledger.add_unseen(batch, label)
-        if new.days:
+        if new.hours:
             handle(new)
 
     return start_batches(messages, admit, settings)
@@ -101,15 +178,37 @@ def upsert(
 ) -> None:
     """Rewrite the partitions that ``changes`` fall in as ``combine(stored rows and changes)``.
 
-    ``changes`` are read twice, so they should come from storage or a cache.
+    This suits partitions of bounded size, such as the hours of a month. ``changes`` are read twice,
+    so they should come from storage or a cache.
     """
     touched = partition_values(changes, partition.cast("string"))
     table.rewrite(lambda stored: combine(stack([stored, changes])), touched, label, partition)
 
 
-def hash_buckets(table: Table, key: str, buckets: int) -> Column:
-    """Partition ``table`` by a hash of ``key``. The number of buckets is fixed once it has rows."""
-    suffix = f"-of-{buckets}"
-    if not all(name.endswith(suffix) for name in table.partitions()):
-        raise ValueError(f"{table.path} was not written with {buckets} buckets")
-    return F.concat(F.pmod(F.xxhash64(key), F.lit(buckets)).cast("string"), F.lit(suffix))
+def key_bucket(key: str) -> Column:
+    """A number to store and sort by, so that a scan can skip to the keys of a small batch."""
+    return F.pmod(F.hash(key), F.lit(_KEY_BUCKETS)).alias("bucket")
+
+
+def in_buckets_of(rows: DataFrame) -> Column:
+    """A filter for scans, which passes every row with a ``bucket`` that ``rows`` have."""
+    buckets = partition_values(rows, F.col("bucket"))
+    return F.expr(f"bucket IN ({', '.join(map(str, buckets)) or 'NULL'})")
+
+
+def _spans(sizes: dict[int, int]) -> list[list[int]]:
+    """The first and last hour of each partition: neighbours share one while it stays small."""
+    full = min(sum(sizes.values()) * _SHARE_OF_A_FULL_HOUR, _ROWS_OF_A_FULL_HOUR)
+    spans, room = [], 0
+    for hour, rows in sizes.items():
+        if rows < min(full, room):
+            spans[-1][1] = hour
+        else:
+            spans.append([hour, hour])
+            room = _ROWS_OF_A_FULL_HOUR if rows < full else 0
+        room -= rows
+    return spans
+
+
+def _start(hour: int) -> Column:
+    return F.lit((datetime(1970, 1, 1) + hour * HOUR).isoformat()).cast("timestamp_ntz")

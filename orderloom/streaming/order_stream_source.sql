@@ -1 +1 @@
-SELECT message_id, publish_time, value FROM order_messages
+SELECT message_id, publish_time, shopper_id, value FROM order_messages

@@ -1,19 +1,21 @@
 """Payment tables keyed by message, so that a redelivered message is never charged twice."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.operators.delivery import deliver_payments
 from orderloom.operators.enrich import accepted, check_messages
 from orderloom.operators.outputs import flatten_address, to_stored_payments
-from orderloom.schemas import PAYMENT
+from orderloom.schemas import DATED_PAYMENT
 from orderloom.session import work_folder
 from orderloom.sources.replay import replay_dataset
 from orderloom.sources.sinks import PaymentTables
+from orderloom.sources.table import Table
 from orderloom.streaming.merging import Ledger
 from orderloom.streaming.runner import StreamSettings, start_batches
 
-KEYED_PAYMENT = f"message_id bigint, {PAYMENT}"
+KEYED_PAYMENT = f"message_id bigint, {DATED_PAYMENT}"
 
 
 def start_payment_merge(
@@ -21,14 +23,18 @@ def start_payment_merge(
 ) -> StreamingQuery:
     """Insert each accepted message once into ``KEYED_PAYMENT`` tables, however late it repeats.
 
-    The tables themselves remember what is stored, so this holds even with a new checkpoint.
+    The tables themselves remember what is stored, so this holds even with a new checkpoint. They
+    may hold other rows too. A payment's ``written_at`` is the time its message was published.
     """
 
     def merge(payments: DataFrame, label: str) -> None:
-        deliver_payments(payments, tables, lambda into, rows: Ledger(into).add_unseen(rows, label))
+        def insert(table: Table, rows: DataFrame) -> None:
+            Ledger(table, "written_at", ["written_at"]).add_unseen(rows, label)
 
-    orders = accepted(check_messages(messages))
-    payments = to_stored_payments(orders, "message_id", "publish_time", "order_currency")
+        deliver_payments(payments, tables, insert)
+
+    orders = accepted(check_messages(messages)).withColumn("written_at", F.col("publish_time"))
+    payments = to_stored_payments(orders, "message_id", "written_at", "order_currency")
     return start_batches(payments, merge, settings)
 
 
@@ -38,4 +44,4 @@ def stream_payment_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = replay_dataset(spark, data_dir, "order_messages")
     start_payment_merge(messages, tables, StreamSettings.for_one_run(spark)).awaitTermination()
     stored = flatten_address(tables.read())
-    return stored.select("message_id", *stored.drop("message_id").columns)
+    return stored.select("message_id", *stored.drop("message_id", "written_at").columns)

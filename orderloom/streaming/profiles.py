@@ -6,11 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.functions.addresses import one_line
 from orderloom.operators.enrich import accepted, check_messages
+from orderloom.operators.joins import lookup
 from orderloom.session import work_folder
 from orderloom.sources.datasets import read_dataset
 from orderloom.sources.replay import replay_dataset
 from orderloom.sources.table import Table
-from orderloom.streaming.merging import Entry, hash_buckets, start_deduplicated, upsert
+from orderloom.streaming.merging import Entry, Totals, start_deduplicated
 from orderloom.streaming.runner import StreamSettings
 
 PROFILE = """
@@ -22,41 +23,41 @@ _DETAILS = ("customer_name", "order_address", "customer_ip")
 
 
 def start_profiles(
-    messages: DataFrame,
-    shoppers: DataFrame,
-    profiles: Table,
-    settings: StreamSettings,
-    buckets: int = 8,
+    messages: DataFrame, shoppers: DataFrame, profiles: Table, settings: StreamSettings
 ) -> StreamingQuery:
-    """Keep one ``PROFILE`` row per shopper, noting whether their latest address is the one on file.
+    """Keep each shopper's ``PROFILE`` up to date; ``current_profiles`` reads the table.
 
     Latest goes by publish time and message id, so a late message never overwrites a newer one.
+    A batch writes rows for its own shoppers only, and compares only their addresses.
     """
-    bucket = hash_buckets(profiles, "shopper_id", buckets)
+    totals = Totals(profiles, _merge_profiles)
     on_file = shoppers.select("shopper_id", one_line(F.col("postal_address")).alias("on_file"))
 
-    def combine(rows: DataFrame) -> DataFrame:
-        merged = _merge_profiles(rows).join(on_file, "shopper_id", "left")
-        return merged.withColumn("address_on_file", F.col("order_address") == F.col("on_file"))
-
     def update(new: Entry) -> None:
-        upsert(profiles, _as_profiles(new.rows), combine, bucket, new.label)
+        changed = new.rows.select("shopper_id").distinct()
+        accounts = on_file.join(changed, "shopper_id", "left_semi")
+        totals.add(_as_profiles(lookup(new.rows, accounts, ["shopper_id"])), new.label)
 
     orders = accepted(check_messages(messages.dropna(subset="shopper_id")))
     details = orders.select("message_id", "publish_time", "shopper_id", *_DETAILS)
     return start_deduplicated(details, update, settings)
 
 
+def current_profiles(profiles: Table) -> DataFrame:
+    """One row per shopper, noting whether their latest address is the one on file."""
+    return Totals(profiles, _merge_profiles).read().drop("last_message_id")
+
+
 def stream_shopper_profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stored messages into a table of shopper profiles, and read it back."""
-    profiles = Table(spark, work_folder(spark, "profiles"), PROFILE)
+    profiles = Table(spark, work_folder(spark, "profiles"), PROFILE, sole_writer=True)
     start_profiles(
         replay_dataset(spark, data_dir, "order_messages"),
         read_dataset(spark, data_dir, "shoppers"),
         profiles,
         StreamSettings.for_one_run(spark),
     ).awaitTermination()
-    return profiles.read().drop("last_message_id")
+    return current_profiles(profiles)
 
 
 def _as_profiles(orders: DataFrame) -> DataFrame:
@@ -68,11 +69,12 @@ def _as_profiles(orders: DataFrame) -> DataFrame:
         F.col("publish_time").alias("last_order_at"),
         F.col("message_id").alias("last_message_id"),
         *_DETAILS,
+        (F.col("order_address") == F.col("on_file")).alias("address_on_file"),
     )
 
 
 def _merge_profiles(profiles: DataFrame) -> DataFrame:
-    latest = F.max(F.struct("last_order_at", "last_message_id", *_DETAILS))
+    latest = F.max(F.struct("last_order_at", "last_message_id", *_DETAILS, "address_on_file"))
     merged = profiles.groupBy("shopper_id").agg(
         F.sum("orders").alias("orders"),
         F.min("first_order_at").alias("first_order_at"),

@@ -8,15 +8,18 @@ A configuration is a mapping, usually read from JSON::
       "payment_tables": {"usd_order_payment_history": {"table": "shop.usd_payments"}, ...},
       "rejects": {"folder": "hdfs:///shop/rejects"},
       "routes": {"USD": "usd_order_payment_history", ...},
+      "rules": {"anchored_addresses": true, "stock_per_item": true},
       "checkpoint": "hdfs:///shop/progress",
       "interval": "10 seconds"
     }
 
 Any sink may be a ``folder``, a catalog ``table``, or a connector ``format`` with ``options``.
-``routes`` and ``interval`` are optional.
+``routes``, ``rules`` and ``interval`` are optional. The source may also have the ``columns``,
+``schema`` and ``load_day`` of a ``MessageSource``.
 """
 
 from collections.abc import Mapping
+from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +32,7 @@ from orderloom.sources.connectors import CatalogSink, ConnectorSink, MessageSour
 from orderloom.sources.replay import stream_path
 from orderloom.sources.sinks import UNROUTED, OrderSinks, PaymentTables, Sink
 from orderloom.sources.table import Table
-from orderloom.streaming.fanout import start_fanout
+from orderloom.streaming.fanout import OrderRules, start_fanout
 from orderloom.streaming.runner import StreamSettings
 
 
@@ -58,9 +61,13 @@ def configured_sinks(spark: SparkSession, config: Mapping[str, Any]) -> OrderSin
 
 def start_relay(spark: SparkSession, config: Mapping[str, Any]) -> StreamingQuery:
     """Start the order stream between the configured endpoints. It does not end by itself."""
-    source = MessageSource(config["source"]["format"], config["source"].get("options", {}))
+    feed = dict(config["source"])
+    if "load_day" in feed:
+        feed["load_day"] = date.fromisoformat(feed["load_day"])
+    messages = MessageSource(feed.pop("format"), **feed).read_stream(spark)
+    rules = OrderRules(**config.get("rules", {}))
     settings = StreamSettings(config["checkpoint"], config.get("interval", "10 seconds"))
-    return start_fanout(source.read_stream(spark), configured_sinks(spark, config), settings)
+    return start_fanout(messages, configured_sinks(spark, config), settings, rules)
 
 
 def broker_order_relay(spark: SparkSession, data_dir: str) -> DataFrame:

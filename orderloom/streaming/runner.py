@@ -29,7 +29,8 @@ class StreamSettings:
     def state_table(self, name: str, like: DataFrame) -> Table:
         """A table of the stream's own, kept with its progress, with the columns of ``like``."""
         schema = ", ".join(f"{column} {data_type}" for column, data_type in like.dtypes)
-        return Table(like.sparkSession, f"{self.checkpoint}/tables/{name}", schema)
+        path = f"{self.checkpoint}/tables/{name}"
+        return Table(like.sparkSession, path, schema, sole_writer=True)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         writer = stream.writeStream.option("checkpointLocation", self.checkpoint)

@@ -1,10 +1,11 @@
 """Raising an alert when stock updates have used up what an item's last stocktake found."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderloom.operators.joins import lookup
+from orderloom.functions.times import time_slot
+from orderloom.operators.joins import lookup, stack
 from orderloom.operators.sequences import Sequences
 from orderloom.operators.stock import each_unit, last_counts, listed_items
 from orderloom.session import materialize, work_folder
@@ -12,46 +13,49 @@ from orderloom.sources.datasets import read_dataset
 from orderloom.sources.replay import replay_dataset
 from orderloom.sources.table import Table
 from orderloom.streaming.merging import (
+    HOUR,
     Entry,
-    hash_buckets,
-    message_ledger,
+    Ledger,
+    Totals,
+    in_buckets_of,
+    key_bucket,
     start_deduplicated,
-    upsert,
 )
 from orderloom.streaming.runner import StreamSettings
 
-# ``sold_since`` counts all units since the stocktake; ``alert`` is null while stock lasts.
+# ``sold_since`` counts units since the stocktake; ``alert`` is null while stock lasts.
 SELLOUT = """
-    item_id string, counted bigint, sold_since bigint,
+    bucket int, item_id string, counted bigint, sold_since bigint,
     alert struct<place: struct<sold_at: timestamp_ntz, message_id: bigint>, sold: bigint>"""
 
+_ITEM = ["bucket", "item_id", "counted"]
+
 
 def start_sellout_alerts(
-    stock_messages: DataFrame,
-    movements: DataFrame,
-    sellouts: Table,
-    settings: StreamSettings,
-    buckets: int = 8,
+    stock_messages: DataFrame, movements: DataFrame, sellouts: Table, settings: StreamSettings
 ) -> StreamingQuery:
-    """Keep one ``SELLOUT`` row per counted item that sells, with at most one current alert.
+    """Keep at most one current alert per counted item in a ``SELLOUT`` table.
 
-    The stocktakes are those that ``movements`` holds at the first start. A late message can make an
-    alert earlier, but not earlier than itself, so a batch rereads sales from its first day only.
+    The stocktakes are those that ``movements`` holds at the first start. All state is clustered by
+    item, and a batch looks up its own items only. Past sales are read again just for an item whose
+    alert is raised or moved, and no further back than the batch's first sale of such an item.
     """
     messages = listed_items(stock_messages)
-    ledger = message_ledger(messages, settings)
-    bucket = hash_buckets(sellouts, "item_id", buckets)
-    stocktakes = settings.state_table("stocktakes", last_counts(movements))
-    stocktakes.append(last_counts(movements), label="first-start")
+    counts = last_counts(movements).select("*", key_bucket("item_id"))
+    stocktakes = settings.state_table("stocktakes", counts)
+    stocktakes.append(counts, "first-start", order=["bucket"])
+    like_sales = _counted_sales(_units(messages), counts)
+    sales = Ledger(settings.state_table("sales", like_sales), "sold_at", ["bucket"])
+    totals = Totals(sellouts, _merge_items, ["bucket"])
 
     def update(new: Entry) -> None:
-        sales = (
-            lookup(_placed_units(new.rows), stocktakes.read(), ["item_id"], "inner")
-            .where(F.col("sold_at") > F.col("counted_at"))
-            .withColumns({"sold_since": F.lit(1), "first_new": F.col("place")})
-        )
-        recent = _placed_units(ledger.since(new.days[0]))
-        upsert(sellouts, sales, lambda rows: _revise_alerts(rows, recent), bucket, new.label)
+        units = _units(new.rows)
+        of_these_items = in_buckets_of(units)
+        sold = sales.add(_counted_sales(units, stocktakes.read().where(of_these_items)), new.label)
+        added = sold.rows.select(*_ITEM, F.lit(1).alias("sold_since"), _place().alias("first_new"))
+        if not sellouts.has(new.label):
+            due = materialize(_due(stack([sellouts.read().where(of_these_items), added])))
+            totals.add(stack([added, _revised_alerts(due, sales)]), new.label)
 
     return start_deduplicated(messages, update, settings)
 
@@ -59,21 +63,15 @@ def start_sellout_alerts(
 def current_alerts(sellouts: Table) -> DataFrame:
     """For each sold-out item, the message that used up its count and the units sold by then."""
     return (
-        sellouts.read()
-        .where(F.isnotnull("alert"))
-        .select(
-            "item_id",
-            "counted",
-            "alert.place.message_id",
-            F.col("alert.place.sold_at").alias("sold_out_at"),
-            "alert.sold",
-        )
+        _merge_items(sellouts.read().where(F.isnotnull("alert")))
+        .select("item_id", "counted", "alert.place.message_id", "alert.place.sold_at", "alert.sold")
+        .withColumnRenamed("sold_at", "sold_out_at")
     )
 
 
 def stream_sellout_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stored stock updates against the last stocktakes, and return the alerts."""
-    sellouts = Table(spark, work_folder(spark, "sellouts"), SELLOUT)
+    sellouts = Table(spark, work_folder(spark, "sellouts"), SELLOUT, sole_writer=True)
     start_sellout_alerts(
         replay_dataset(spark, data_dir, "stock_messages"),
         read_dataset(spark, data_dir, "stock_movements"),
@@ -83,40 +81,53 @@ def stream_sellout_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_alerts(sellouts)
 
 
-def _placed_units(messages: DataFrame) -> DataFrame:
-    return each_unit(messages).withColumn("place", F.struct("sold_at", "message_id"))
+def _place() -> Column:
+    return F.struct("sold_at", "message_id")
+
+
+def _units(messages: DataFrame) -> DataFrame:
+    return each_unit(messages).select("*", key_bucket("item_id"))
+
 
+def _counted_sales(units: DataFrame, stocktakes: DataFrame) -> DataFrame:
+    counted = lookup(units, stocktakes, ["bucket", "item_id"], "inner")
+    return counted.where(F.col("sold_at") > F.col("counted_at")).drop("counted_at")
 
-def _merge_items(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("item_id", "counted").agg(
-        F.sum("sold_since").alias("sold_since"),
-        F.min("first_new").alias("first_new"),
-        F.min("alert").alias("alert"),
+
+def _merge_items(rows: DataFrame, *also: Column) -> DataFrame:
+    """A late sale moves an alert forward, or else adds to the units sold by then."""
+    newness = F.when(F.isnotnull("alert"), F.struct("alert.place", -F.col("alert.sold")))
+    return rows.groupBy(*_ITEM).agg(
+        F.sum("sold_since").alias("sold_since"), F.min_by("alert", newness).alias("alert"), *also
     )
 
 
-def _revise_alerts(rows: DataFrame, recent_units: DataFrame) -> DataFrame:
-    """Add new sales to the stored rows, and find the alerts that they raise or move."""
-    items = materialize(_merge_items(rows))
+def _due(rows: DataFrame) -> DataFrame:
+    """Of stored rows and new sales, the items whose alert the new sales raise or change."""
     ahead_of_alert = F.isnull("alert") | (F.col("first_new") < F.col("alert.place"))
-    due = items.where(
+    return _merge_items(rows, F.min("first_new").alias("first_new")).where(
         (F.col("sold_since") >= F.col("counted")) & F.isnotnull("first_new") & ahead_of_alert
     )
+
+
+def _revised_alerts(due: DataFrame, sales: Ledger) -> DataFrame:
+    first_hour = due.agg(F.min(time_slot(F.col("first_new.sold_at"), HOUR))).first()[0]
+    if first_hour is None:
+        return due.select(*_ITEM, "alert")
+    recent = sales.since(first_hour).where(in_buckets_of(due)).withColumn("place", _place())
     messages = Sequences.of(
-        lookup(recent_units, due, ["item_id"], "inner")
+        lookup(recent, due, _ITEM, "inner")
         .where(F.col("place") >= F.col("first_new"))
-        .groupBy("item_id", "place", "counted", "sold_since")
+        .groupBy(*_ITEM, "place", "sold_since")
         .agg(F.count("*").alias("units")),
         ["item_id"],
         ["place"],
     )
     reread = messages.rows.groupBy("item_id").agg(F.sum("units").alias("reread"))
-    revised = (
+    return (
         lookup(messages.running_sum(so_far=F.col("units")).rows, reread, ["item_id"])
         .withColumn("sold", F.col("sold_since") - F.col("reread") + F.col("so_far"))
         .where(F.col("sold") >= F.col("counted"))
-        .groupBy("item_id")
-        .agg(F.min(F.struct("place", "sold")).alias("revised"))
+        .groupBy(*_ITEM)
+        .agg(F.min(F.struct("place", "sold")).alias("alert"))
     )
-    current = F.coalesce("revised", "alert")
-    return items.join(revised, "item_id", "left").withColumn("alert", current)

@@ -4,7 +4,9 @@ A busy shopper's session may never end, so sessions are not built in one task pe
 are first reduced to time slots as long as the gap, within which no session can break.
 """
 
+import math
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,17 +15,24 @@ from pyspark.sql.streaming import StreamingQuery
 from orderloom.functions.times import time_slot
 from orderloom.operators.enrich import accepted, check_messages
 from orderloom.operators.joins import lookup, stack
-from orderloom.session import work_folder
+from orderloom.session import materialize, work_folder
 from orderloom.sources.replay import replay_dataset
-from orderloom.sources.table import Table, partition_values
-from orderloom.streaming.merging import Entry, start_deduplicated
+from orderloom.sources.table import Table
+from orderloom.streaming.merging import (
+    HOUR,
+    Entry,
+    Ledger,
+    in_buckets_of,
+    key_bucket,
+    start_deduplicated,
+)
 from orderloom.streaming.runner import StreamSettings
 
 SESSION = """
     shopper_id bigint, session_start timestamp_ntz, session_end timestamp_ntz,
-    orders bigint, units bigint, addresses bigint"""
+    orders bigint, units bigint, addresses bigint, bucket int"""
 
-_SESSION_KEY = ("shopper_id", "session_start", "session_end")
+_SESSION_KEY = ("shopper_id", "session_start", "session_end", "bucket")
 
 
 def start_sessions(
@@ -34,8 +43,8 @@ def start_sessions(
 ) -> StreamingQuery:
     """Keep one ``SESSION`` row per run of a shopper's orders at most ``gap`` apart.
 
-    Sessions are stored by the day on which they end. A batch reworks only the days whose
-    sessions it can change, and a late order may join two stored sessions into one.
+    Sessions are stored by the hour in which they end. A batch reworks only those near its own
+    orders, and rewrites only their partitions. A late order may join two sessions into one.
     """
     orders = accepted(check_messages(messages.dropna(subset="shopper_id"))).select(
         "message_id",
@@ -46,39 +55,43 @@ def start_sessions(
     )
     # A shipment is the part of a session that goes to one address.
     shipments = settings.state_table("shipments", _as_shipments(orders))
-    last_day = F.to_date("session_end")
+    by_address, whole = (Ledger(each, "session_end", ["bucket"]) for each in (shipments, sessions))
 
     def extend(new: Entry) -> None:
-        def add_orders(stored: DataFrame) -> DataFrame:
-            return _join_up(stack([stored, _as_shipments(new.rows)]), gap)
-
-        days = _days_to_rework(sessions, new, gap)
-        shipments.rewrite(add_orders, days, new.label, last_day)
-        sessions.rewrite(lambda _: _total_sessions(shipments.read(days)), days, new.label, last_day)
+        arrived = _as_shipments(new.rows)
+        of_these_shoppers, first_hour = in_buckets_of(arrived), new.hours[0] - math.ceil(gap / HOUR)
+        reach = arrived.groupBy("shopper_id").agg(
+            (F.min("session_start") - F.lit(gap)).alias("earliest"),
+            (F.max("session_end") + F.lit(gap)).alias("latest"),
+        )
+        touched = partial(_by_reach, reach=materialize(reach), within=True)
+        untouched = partial(touched, within=False)
+
+        def outdated(ledger: Ledger) -> DataFrame:
+            return touched(ledger.since(first_hour).where(of_these_shoppers))
+
+        old = materialize(outdated(by_address))
+        joined = materialize(_join_up(stack([old, arrived]), gap))
+        by_address.revise(old, untouched, joined, new.label)
+        renewed = materialize(_total_sessions(touched(shipments.read(label=new.label))))
+        whole.revise(outdated(whole), untouched, renewed, new.label)
 
     return start_deduplicated(orders, extend, settings)
 
 
 def stream_shopper_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stored messages into a table of half-hour shopping sessions, and read it back."""
-    sessions = Table(spark, work_folder(spark, "sessions"), SESSION)
+    sessions = Table(spark, work_folder(spark, "sessions"), SESSION, sole_writer=True)
     messages = replay_dataset(spark, data_dir, "order_messages")
     start_sessions(messages, sessions, StreamSettings.for_one_run(spark)).awaitTermination()
-    return sessions.read()
+    return sessions.read().drop("bucket")
 
 
-def _days_to_rework(sessions: Table, new: Entry, gap: timedelta) -> set[str]:
-    """The days of the new orders, and those on which a session near one of them ends."""
-    reach = new.rows.groupBy("shopper_id").agg(
-        (F.min("publish_time") - F.lit(gap)).alias("earliest"),
-        (F.max("publish_time") + F.lit(gap)).alias("latest"),
-    )
-    first_day = (new.days[0] - timedelta(days=gap.days + 1)).isoformat()
-    recent = sessions.read([day for day in sessions.partitions() if day >= first_day])
-    near = recent.join(reach, "shopper_id").where(
-        (F.col("session_end") >= F.col("earliest")) & (F.col("session_start") <= F.col("latest"))
-    )
-    return {day.isoformat() for day in new.days + partition_values(near, F.to_date("session_end"))}
+def _by_reach(rows: DataFrame, reach: DataFrame, within: bool) -> DataFrame:
+    """The rows whose session is, or is not, within the ``reach`` of its shopper's new orders."""
+    near = (F.col("session_end") >= F.col("earliest")) & (F.col("session_start") <= F.col("latest"))
+    judged = lookup(rows, reach, ["shopper_id"])
+    return judged.where(F.coalesce(near, F.lit(False)) == within).select(*rows.columns)
 
 
 def _as_shipments(orders: DataFrame) -> DataFrame:
@@ -89,6 +102,7 @@ def _as_shipments(orders: DataFrame) -> DataFrame:
         "order_address",
         F.lit(1).cast("bigint").alias("orders"),
         "units",
+        key_bucket("shopper_id"),
     )
 
 

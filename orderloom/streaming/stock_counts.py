@@ -9,52 +9,53 @@ from orderloom.operators.stock import each_unit, listed_items, stock_changes
 from orderloom.session import cached, work_folder
 from orderloom.sources.replay import replay_dataset
 from orderloom.sources.table import Table
-from orderloom.streaming.merging import hash_buckets, message_ledger, upsert
+from orderloom.streaming.merging import Totals, message_ledger
 from orderloom.streaming.runner import StreamSettings, start_batches
 
-STOCK_CHANGE = """
-    item_id string, sold bigint, delivered bigint, net_change bigint,
-    last_change_at timestamp_ntz"""
+STOCK_CHANGE = "item_id string, sold bigint, delivered bigint, last_change_at timestamp_ntz"
 
 
 def start_stock_counts(
-    stock_messages: DataFrame,
-    movements: DataFrame,
-    changes: Table,
-    settings: StreamSettings,
-    buckets: int = 8,
+    stock_messages: DataFrame, movements: DataFrame, changes: Table, settings: StreamSettings
 ) -> StreamingQuery:
-    """Keep one ``STOCK_CHANGE`` row per item. A redelivered message takes stock once."""
+    """Keep each item's ``STOCK_CHANGE`` up to date; ``current_stock_changes`` reads the table.
+
+    A batch writes rows for its own items only. A redelivered message takes stock once.
+    """
     sales = listed_items(stock_messages)
-    ledger = message_ledger(sales, settings)
-    bucket = hash_buckets(changes, "item_id", buckets)
+    ledger, totals = message_ledger(sales, settings), Totals(changes, _total_changes)
 
     def book(batch: DataFrame, label: str) -> None:
         with cached(batch):
             new = ledger.add_unseen(batch.dropna(subset="message_id"), label)
             moved = stock_changes(batch, each_unit(new.rows))
-            moved = moved.withColumnRenamed("at", "last_change_at")
-            upsert(changes, moved, _total_changes, bucket, label)
+            totals.add(moved.withColumnRenamed("at", "last_change_at"), label)
 
     return start_batches(stack([sales, movements]), book, settings)
 
 
+def current_stock_changes(changes: Table) -> DataFrame:
+    """One row per item, with its ``net_change``."""
+    net_change = (F.col("delivered") - F.col("sold")).alias("net_change")
+    current = Totals(changes, _total_changes).read()
+    return current.select("item_id", "sold", "delivered", net_change, "last_change_at")
+
+
 def stream_stock_count_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream stock updates and the delivery log into a table per item, and read it back."""
-    changes = Table(spark, work_folder(spark, "stock-changes"), STOCK_CHANGE)
+    changes = Table(spark, work_folder(spark, "stock-changes"), STOCK_CHANGE, sole_writer=True)
     start_stock_counts(
         replay_dataset(spark, data_dir, "stock_messages"),
         replay_dataset(spark, data_dir, "stock_movements"),
         changes,
         StreamSettings.for_one_run(spark),
     ).awaitTermination()
-    return changes.read()
+    return current_stock_changes(changes)
 
 
 def _total_changes(changes: DataFrame) -> DataFrame:
     return changes.groupBy("item_id").agg(
         F.sum("sold").alias("sold"),
         F.sum("delivered").alias("delivered"),
-        (F.sum("delivered") - F.sum("sold")).alias("net_change"),
         F.max("last_change_at").alias("last_change_at"),
     )

@@ -50,7 +50,7 @@ def test_reloading_a_day_replaces_only_that_day(spark, root):
     history = dataset(spark, "payment_history", [payment(written_at=at(days=1))])
     import_history(history, history_tables(spark, root))
     first = [message(1), message(2, at(days=1)), message(3, at(days=1), cost_tax=None)]
-    backfill(dataset(spark, "order_messages", first), OrderSinks.under(spark, root))
+    backfill(dataset(spark, "order_messages", first), OrderSinks.under(spark, root), step_rows=1)
 
     mended = [message(n, at(days=d), order_currency="EUR") for n, d in enumerate((0, 1, 1, 2))]
     day = date(2024, 7, 2)

@@ -8,8 +8,11 @@ from orderloom.cli import ERASURE_INCOMPLETE, main
 from orderloom.operators.delivery import sink_totals
 from orderloom.plans.orders.publishing import assemble_orders
 from orderloom.sources.datasets import dataset_path, read_dataset
-from orderloom.sources.sinks import OrderSinks
-from tests.samples import tuples
+from orderloom.sources.replay import stream_dataset
+from orderloom.sources.sinks import OrderSinks, PaymentTables
+from orderloom.streaming.payments import KEYED_PAYMENT, start_payment_merge
+from orderloom.streaming.runner import StreamSettings
+from tests.samples import at, dataset, message, payment, tuples
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -53,3 +56,41 @@ def test_erasing_backfilled_payments_says_what_is_left_to_remove(spark, odd_data
     left_over = capsys.readouterr().out
     main(["superseded", *sinks])
     assert left_over and capsys.readouterr().out == left_over
+
+
+def test_publish_through_a_connector_then_backfill_twice(spark, small_data, tmp_path, capsys):
+    topic, sinks = str(tmp_path / "topic"), tmp_path / "sinks"
+    main(["publish", "--data", small_data, "--format", "text", "--option", f"path={topic}"])
+    source = ["--messages", topic, "--format", "text", "--load-day", "2024-07-15"]
+    for _ in range(2):
+        main(["backfill", *source, "--sinks", str(sinks)])
+        loaded, *replaced = capsys.readouterr().out.splitlines()
+    assert loaded == "Loaded 1 day(s)" and any("stock_updates" in folder for folder in replaced)
+
+    live = max((sinks / "stock_updates" / "_live").glob("*.list")).read_text().splitlines()
+    rejects = OrderSinks.under(spark, str(sinks)).rejects.read().count()
+    assert spark.read.text(live).count() + rejects == assemble_orders(spark, small_data).count()
+
+
+def test_the_jobs_on_the_payment_tables_are_safe_together(spark, tmp_path):
+    data, root = str(tmp_path / "data"), str(tmp_path / "sinks")
+    datasets = {
+        "payment_history": [payment(), payment()],
+        "order_messages": [message(1), message(2, customer_name="Omar Lind")],
+        "shoppers": [{"shopper_id": 1, "customer_name": "Ines Varro", "erase_requested_at": at()}],
+    }
+    for name, rows in datasets.items():
+        dataset(spark, name, rows).write.parquet(dataset_path(data, name))
+
+    def merge():
+        tables = PaymentTables.under(spark, root, schema=KEYED_PAYMENT)
+        messages = stream_dataset(spark, data, "order_messages")
+        start_payment_merge(messages, tables, StreamSettings.for_one_run(spark)).awaitTermination()
+        return tuples(tables.read(), "message_id", "customer_first_name")
+
+    main(["import-history", "--data", data, "--sinks", root])
+    assert merge() == [(1, "Ines"), (2, "Omar"), (None, "Ines"), (None, "Ines")]
+    main(["compact", "--sinks", root])
+    main(["erase", "--data", data, "--sinks", root])
+    main(["compact", "--sinks", root])
+    assert merge() == [(1, None), (2, "Omar"), (None, None)]

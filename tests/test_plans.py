@@ -32,8 +32,9 @@ def plan(rows, mode="simple") -> str:
     return printed.getvalue()
 
 
-def test_a_payment_takes_one_parse_and_no_shuffle_or_python(spark, small_data):
-    orders = accepted(check_messages(read_dataset(spark, small_data, "order_messages")))
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.01", "sf0.1"])
+def test_a_payment_takes_one_parse_and_no_shuffle_or_python(spark, data_root, size):
+    orders = accepted(check_messages(read_dataset(spark, data_root / size, "order_messages")))
     steps = plan(to_stored_payments(in_currencies(orders)))
     assert steps.count("from_json(") == 1
     assert "Exchange" not in steps

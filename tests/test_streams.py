@@ -1,27 +1,38 @@
 """Streams fed batch by batch, with late rows, redeliveries, stops and crashes."""
 
-from datetime import datetime, timezone
+import base64
+import json
+from datetime import date, datetime, timezone
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from orderloom.operators.delivery import sink_totals
 from orderloom.schemas import PAYMENT_ROUTES
 from orderloom.session import configured
-from orderloom.sources.connectors import MessageSource, messages_from_kafka
-from orderloom.sources.datasets import SCHEMAS, read_dataset
+from orderloom.sources.connectors import FILE_BATCH_LIMIT, MessageSource, messages_from_kafka
+from orderloom.sources.datasets import SCHEMAS, dataset_path, read_dataset
 from orderloom.sources.replay import replay_dataset
 from orderloom.sources.sinks import OrderSinks, PaymentTables
 from orderloom.sources.table import Table
 from orderloom.sql import statement
-from orderloom.streaming import hourly_revenue, matching, payments, profiles, sellouts, sessions
-from orderloom.streaming.fanout import start_fanout
+from orderloom.streaming import (
+    fanout,
+    hourly_revenue,
+    matching,
+    payments,
+    profiles,
+    sellouts,
+    sessions,
+)
+from orderloom.streaming.fanout import OrderRules, start_fanout, start_feeds
 from orderloom.streaming.feed_health import REJECT_WINDOW, start_reject_watch
 from orderloom.streaming.relay import configured_sinks, start_relay
 from orderloom.streaming.runner import StreamSettings, start_batches
-from orderloom.streaming.stock_counts import STOCK_CHANGE, start_stock_counts
-from tests.comparison import run_sql
+from orderloom.streaming.stock_counts import STOCK_CHANGE, current_stock_changes, start_stock_counts
+from tests.comparison import assert_same_rows, run_sql
 from tests.samples import at, dataset, message, movement, payload, payment, stock_message, tuples
 
 
@@ -43,16 +54,16 @@ class Rig:
     def table(self, schema, name="result"):
         return Table(self.spark, str(self.folder / name), schema)
 
-    def run_with_crash(self, start, table):
-        """Crash once ``table`` is rewritten but before progress is saved, then run again."""
-        rewrite = table.rewrite
+    def run_with_crash(self, start, table, method="rewrite"):
+        """Crash once ``table`` is written but before progress is saved, then run again."""
+        write = getattr(table, method)
 
-        def rewrite_and_crash(*args, **kwargs):
-            rewrite(*args, **kwargs)
+        def write_and_crash(*args, **kwargs):
+            write(*args, **kwargs)
             raise OSError("staged crash")
 
         with self._monkeypatch.context() as patch:
-            patch.setattr(table, "rewrite", rewrite_and_crash)
+            patch.setattr(table, method, write_and_crash)
             with pytest.raises(StreamingQueryException, match="staged crash"):
                 start().awaitTermination()
         start().awaitTermination()
@@ -75,6 +86,87 @@ def test_a_replay_delivers_every_row_in_several_batches(spark, small_data, rig,
     assert sorted(sum(batches, []), key=repr) == tuples(stored)
 
 
+def test_late_orders_are_the_same_from_one_file_as_from_five(spark, medium_data, tmp_path):
+    messages = pq.read_table(dataset_path(medium_data, "order_messages"))
+    (folder := tmp_path / "order_messages.parquet").mkdir()
+    cuts = [0, 10, 900, 2000, 2001, len(messages)]
+    for number in reversed(range(5)):
+        pq.write_table(messages[cuts[number] : cuts[number + 1]], folder / f"{number}.parquet")
+    from_five = tuples(hourly_revenue.stream_late_order_diversion(spark, str(tmp_path)))
+    assert from_five == tuples(hourly_revenue.stream_late_order_diversion(spark, medium_data))
+
+
+def test_a_backlog_is_read_whole_in_batches_of_the_default_size(spark, rig, monkeypatch):
+    monkeypatch.setitem(FILE_BATCH_LIMIT, "maxBytesPerTrigger", "1")
+    for number in range(3):
+        rig.send("order_messages", message(number))
+    source, sizes = MessageSource("parquet", {"path": str(rig.folder / "order_messages")}), []
+    stream = source.read_stream(spark)
+    start_batches(stream, lambda rows, _: sizes.append(rows.count()), rig.settings).awaitTermination()
+    assert sizes == [1, 1, 1]
+
+
+def test_the_stream_can_keep_units_in_streets_and_send_stock_per_item(spark, rig):
+    sinks = OrderSinks.under(spark, str(rig.folder))
+    with_unit = message(1, order_address="1 Oak, Apt 4, Bend, OR 97701-1234")
+    rig.send("order_messages", with_unit, message(2, order_address=""))
+    rules = OrderRules(anchored_addresses=True, stock_per_item=True)
+    start_fanout(rig.stream("order_messages"), sinks, rig.settings, rules).awaitTermination()
+    assert tuples(sinks.payments.read(), "order_address.*") == [(1, "Oak, Apt 4", "Bend", "OR", 97701)]
+    assert [json.loads(line) for (line,) in tuples(sinks.stock_updates.read())] == [
+        {"order_id": 420, "item_list": [1]},
+        {"order_id": 420, "item_list": [2]},
+    ]
+    assert tuples(sinks.rejects.read(), "message_id", "reject_reason") == [(2, "bad_address")]
+
+
+def test_all_stream_options_together(spark, tmp_path):
+    rows = [message(1, order_currency="USA"), message(2, order_items=[], order_currency="JPY")]
+    stored = dataset(spark, "order_messages", [*rows, message(3, order_address=None)])
+    stored.write.parquet(dataset_path(tmp_path, "order_messages"))
+    records = fanout.streaming_fanout_spec(spark, str(tmp_path))
+    assert tuples(records, *records.columns[:3], *records.columns[-2:]) == [
+        ("rejects", None, None, None, "bad_address"),
+        ("stock_updates", 420, 1, None, None),
+        ("stock_updates", 420, 2, None, None),
+        (PAYMENT_ROUTES["USD"], 420, None, 27.5, None),
+    ]
+
+
+def test_feeds_of_any_format_share_the_sinks_and_each_saves_its_progress(spark, rig):
+    record = {"id": 7, "sent": "2024-07-01T09:00:00.000001+09:00", "data": base64.b64encode(b"\xff")}
+    for name, line in {"json": json.dumps(record, default=bytes.decode), "text": "{"}.items():
+        (rig.folder / name).mkdir()
+        (rig.folder / name / "feed").write_text(line)
+    columns = {"message_id": "id", "publish_time": "sent", "value": "unbase64(data)"}
+    schema = "id int, sent timestamp, data string"
+    feeds = {
+        "pushed": MessageSource("json", {"path": str(rig.folder / "json")}, columns, schema),
+        "plain": MessageSource("text", {"path": str(rig.folder / "text")}, load_day=date(2024, 7, 2)),
+    }
+    sinks = OrderSinks.under(spark, str(rig.folder))
+    for _ in range(2):
+        for stream in start_feeds(spark, feeds, sinks, rig.settings):
+            stream.awaitTermination()
+    assert tuples(sinks.rejects.read()) == [
+        (7, at(microseconds=1), b"\xff", "bad_json"),
+        (None, at(days=1), b"{", "bad_json"),
+    ]
+
+
+def test_two_feeds_leave_what_each_would_alone(spark, odd_data):
+    records = fanout.multi_feed_fanout(spark, odd_data)
+    each_alone = " UNION ALL ".join(
+        f"SELECT sink, records FROM ({statement(name)})"
+        for name in ("streaming_fanout_restart", "checkout_replay")
+    )
+    added = run_sql(f"SELECT sink, sum(records) FROM ({each_alone}) GROUP BY sink", odd_data)
+    assert dict(tuples(records.groupBy("sink").count())) == dict(zip(*added.to_pydict().values()))
+    rejects = run_sql(statement("rejected_orders"), odd_data).drop_columns("value")
+    with_ids = records.dropna(subset="message_id").select(*rejects.column_names)
+    assert_same_rows(with_ids.toArrow().to_pylist(), rejects.to_pylist())
+
+
 def test_hot_keys_can_be_split_within_a_micro_batch(rig):
     adaptive = []
 
@@ -233,7 +325,7 @@ def test_a_late_order_joins_two_sessions_across_midnight(rig):
     assert table.read().count() == 2
     rig.send("order_messages", message(3, at(), 7, order_address=""), message(2, at(minutes=30), 7))
     rig.run_with_crash(start, table)
-    assert tuples(table.read()) == [(7, at(minutes=-30), at(minutes=30), 3, 6, 2)]
+    assert tuples(table.read().drop("bucket")) == [(7, at(minutes=-30), at(minutes=30), 3, 6, 2)]
 
 
 def test_an_older_message_never_overwrites_a_profile(spark, rig):
@@ -241,18 +333,17 @@ def test_an_older_message_never_overwrites_a_profile(spark, rig):
     account = {"shopper_id": 7, "postal_address": "12 Oak St Suite 5\nSalem, OR 07301"}
     shoppers = dataset(spark, "shoppers", [account])
 
-    def start(buckets=8):
+    def start():
         stream = rig.stream("order_messages")
-        return profiles.start_profiles(stream, shoppers, table, rig.settings, buckets)
+        return profiles.start_profiles(stream, shoppers, table, rig.settings)
 
     rig.send("order_messages", message(1, at(days=1), 7, customer_ip=None))
     start().awaitTermination()
     rig.send("order_messages", message(2, at(), 7, order_address=""))
-    rig.run_with_crash(start, table)
-    kept = tuples(table.read(), "orders", "first_order_at", "customer_ip", "address_on_file")
+    rig.run_with_crash(start, table, "append")
+    current = profiles.current_profiles(table)
+    kept = tuples(current, "orders", "first_order_at", "customer_ip", "address_on_file")
     assert kept == [(2, at(), None, True)]
-    with pytest.raises(ValueError, match="buckets"):
-        start(buckets=9)
 
 
 def test_stock_counts_take_each_change_once(rig):
@@ -266,8 +357,9 @@ def test_stock_counts_take_each_change_once(rig):
     start().awaitTermination()
     rig.send("stock_messages", stock_message(1, at(), ["a", "a"]), stock_message(2, at(), ["b"]))
     rig.send("stock_movements", movement(1, "a", at(days=1), "delivery", 5))
-    rig.run_with_crash(start, table)
-    assert tuples(table.read()) == [("a", 2, 5, 3, at(days=1)), ("b", 1, 0, -1, at())]
+    rig.run_with_crash(start, table, "append")
+    current = current_stock_changes(table)
+    assert tuples(current) == [("a", 2, 5, 3, at(days=1)), ("b", 1, 0, -1, at())]
 
 
 def test_a_late_sale_makes_an_alert_earlier(spark, rig):
@@ -283,7 +375,7 @@ def test_a_late_sale_makes_an_alert_earlier(spark, rig):
         start().awaitTermination()
     assert tuples(sellouts.current_alerts(table)) == [("a", 4, 7, at(days=7), 4)]
     rig.send("stock_messages", stock_message(9, at(days=3), ["a", "a"]))
-    rig.run_with_crash(start, table)
+    rig.run_with_crash(start, table, "append")
     assert tuples(sellouts.current_alerts(table)) == [("a", 4, 5, at(days=5), 4)]
 
 

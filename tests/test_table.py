@@ -1,11 +1,13 @@
 """Tables: writes are all-or-nothing and repeatable, and only a run's own folders are removed."""
 
+from pathlib import Path
 from urllib.parse import unquote
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from orderloom.sources.filesystem import FileSystem
 from orderloom.sources.sinks import message_folder
 from orderloom.sources.table import Table
 
@@ -117,3 +119,36 @@ def test_a_message_folder_holds_lines_and_may_be_empty(spark, tmp_path):
     folder.append(lines)
     stored = "".join(file.read_text() for file in tmp_path.rglob("*.txt"))
     assert sorted(stored.splitlines()) == ["0", "1"]
+
+
+def test_an_append_never_lists_the_earlier_commits(spark, table, monkeypatch):
+    table.append(spark.range(1), "first")
+    listed, names = [], FileSystem.names
+    monkeypatch.setattr(FileSystem, "names", lambda *args: listed.append(args[1]) or names(*args))
+    monkeypatch.delattr(FileSystem, "names_within")
+    for label in ("first", "second"):
+        reopened(table).append(spark.range(1), label)
+    assert listed and all("_staging-" in folder for folder in listed)
+
+
+def test_a_rewrite_may_not_drop_a_stored_column(spark, table):
+    Table(spark, table.path, "id bigint, note string").append(spark.sql("SELECT 1 id, 'x' note"))
+    with pytest.raises(ValueError, match="drop the stored columns"):
+        table.rewrite(lambda rows: rows)
+    table.with_stored_columns().rewrite(lambda rows: rows)
+    assert table.with_stored_columns().read().collect() == [(1, "x")]
+
+
+def test_outside_readers_can_go_by_the_list_of_live_folders(spark, table):
+    table.append(spark.range(2))
+    reopened(table).rewrite(lambda rows: rows)
+    live = Path(table.publish_folder_list()).read_text().splitlines()
+    assert ids(spark.read.parquet(*live)) == [0, 1]
+
+
+def test_one_write_fills_several_tables_once_each(spark, tmp_path):
+    tables = [Table(spark, str(tmp_path / name), "id bigint") for name in "abc"]
+    tables[1].append(spark.range(7, 8), "load")
+    Table.append_each(tables, spark.range(4), parity(), "load")
+    assert [ids(spark.read.parquet(each.path)) for each in tables] == [[0, 2], [7], []]
+    assert tables[0].unpublished() == []
