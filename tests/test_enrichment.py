@@ -207,7 +207,9 @@ def test_nothing_but_white_space_may_follow_the_object(spark):
         except ValueError:
             return "bad_json"
 
-    assert [row.reject_reason for row in checked(spark, values).collect()] == list(map(fault, values))
+    assert [
+        row.reject_reason for row in checked(spark, values).collect()
+    ] == list(map(fault, values))
 
 
 def test_stock_updates_with_a_forged_tail_are_skipped(spark):

@@ -59,7 +59,20 @@ def test_orders_need_a_known_shopper_but_no_cart(check):
     placed = at(days=4, hours=14, minutes=7, seconds=9.9)
     check(
         "assemble_orders",
-        [(1, "Cher", "05/Jul/2024:14:07:09", None, "007", "usd", "1 Oak\r, Bend, ", [], None, None)],
+        [
+            (
+                1,
+                "Cher",
+                "05/Jul/2024:14:07:09",
+                None,
+                "007",
+                "usd",
+                "1 Oak\r, Bend, ",
+                [],
+                None,
+                None,
+            )
+        ],
         checkouts=[(1, 5, "007", placed, "usd"), (2, None), (3, 6)],
         shoppers=[(5, "Cher", "1 Oak\r\nBend\n")],
         cart_lines=[(2, 1, "a", 1.0)],
@@ -69,7 +82,9 @@ def test_orders_need_a_known_shopper_but_no_cart(check):
 
 def test_a_price_period_spans_days_without_sales_and_ties_go_low(check):
     prices = [(0, 5.0), (0, 4.001), (3, 4.0), (3, -1.0), (4, 6.0), (5, 4.0), (6, 2e16), (7, 3e16)]
-    orders = [archived(n, at(days=d), order_items=cart("a", price=p)) for n, (d, p) in enumerate(prices)]
+    orders = [
+        archived(n, at(days=d), order_items=cart("a", price=p)) for n, (d, p) in enumerate(prices)
+    ]
     periods = [
         (day(1), day(4), usd(4), 3, None),
         (day(5), day(5), usd(6), 1, usd(4)),
@@ -81,7 +96,9 @@ def test_a_price_period_spans_days_without_sales_and_ties_go_low(check):
 
 
 def test_cohorts_go_by_calendar_month_and_ignore_case(check):
-    visits = [(30, "Ann Lee"), (31, " ANN  LEE"), (32, "ann lee"), (0, "Bo Ek"), (31, "Cy"), (0, " ")]
+    visits = [
+        (30, "Ann Lee"), (31, " ANN  LEE"), (32, "ann lee"), (0, "Bo Ek"), (31, "Cy"), (0, " ")
+    ]
     orders = [archived(n, at(days=d), customer_name=name) for n, (d, name) in enumerate(visits)]
     expected = [(JULY, 0, 2, 2, 2, 1.0), (JULY, 1, 1, 2, 2, 0.5), (AUGUST, 0, 1, 1, 1, 1.0)]
     check("customer_cohort_retention", expected, order_archive=orders)
@@ -144,7 +161,9 @@ def test_a_zip_prefix_takes_five_customers(check):
     check(
         "payment_history_masked_export",
         [row(name, "073" if zip_code == 7301 else None) for name, zip_code in homes],
-        payment_history=[payment(customer_first_name=n, order_address=address(z)) for n, z in homes],
+        payment_history=[
+            payment(customer_first_name=n, order_address=address(z)) for n, z in homes
+        ],
     )
 
 
@@ -152,8 +171,12 @@ def test_the_audit_draws_the_25_least_hashes(check):
     drawn = sorted(range(30), key=lambda n: hashlib.sha256(b"audit:%d" % n).hexdigest())[:25]
     check(
         "payment_audit_sample",
-        [(n, "USD", JULY, "00420", 27.5, 1.2) for n in drawn] + [(30, "USD", AUGUST, "00420", 27.5, 1.0)],
-        order_archive=[*map(archived, range(30)), archived(30, at(days=31)), archived(31, cost_tax=None)],
+        [
+            (n, "USD", JULY, "00420", 27.5, 1.2) for n in drawn
+        ] + [(30, "USD", AUGUST, "00420", 27.5, 1.0)],
+        order_archive=[
+            *map(archived, range(30)), archived(30, at(days=31)), archived(31, cost_tax=None)
+        ],
     )
 
 
@@ -197,14 +220,18 @@ def test_regions_count_a_customer_once_per_level(check):
             ("state", "USD", None, None, 1, 0, None),
             ("currency", "USD", None, None, 3, 1, None),
         ],
-        payment_history=[*paid, payment(order_address=None, customer_last_name=None, cost_total=1e99)],
+        payment_history=[
+            *paid, payment(order_address=None, customer_last_name=None, cost_total=1e99)
+        ],
     )
 
 
 def test_top_customers_are_ranked_before_their_spend_is_narrowed(check):
     paid = [("A", "Z", 1.0), ("B", "Y", 1.0), ("C", "X", 6e15), ("C", "X", 6e15), ("D", "W", 1e99)]
     paid += [("E", "V", -1e99), ("F", "U", 0.5), (None, "T", 9.0)]
-    ranked = [("D", "W", 1, None), ("C", "X", 2, None), ("B", "Y", 1, usd(1)), ("A", "Z", 1, usd(1))]
+    ranked = [
+        ("D", "W", 1, None), ("C", "X", 2, None), ("B", "Y", 1, usd(1)), ("A", "Z", 1, usd(1))
+    ]
     ranked += [("F", "U", 1, usd(0.5))]
     check(
         "top_customers_by_state",
@@ -218,8 +245,12 @@ def test_top_customers_are_ranked_before_their_spend_is_narrowed(check):
 
 def test_a_reordered_cart_is_a_collision(check):
     orders = [archived(1), archived(2, at(days=1)), archived(3, order_id="420")]
-    orders += [archived(4, order_id=""), archived(5, order_id="", order_items=cart("00002", "00001"))]
-    expected = [("00420", 2, 1, 1, "repeat", at(), at(days=1)), ("", 2, 2, 1, "collision", at(), at())]
+    orders += [
+        archived(4, order_id=""), archived(5, order_id="", order_items=cart("00002", "00001"))
+    ]
+    expected = [
+        ("00420", 2, 1, 1, "repeat", at(), at(days=1)), ("", 2, 2, 1, "collision", at(), at())
+    ]
     check("order_id_collisions", expected, order_archive=orders)
 
 
@@ -315,7 +346,9 @@ def test_a_resent_update_has_a_new_id_and_the_same_items(check):
 def test_a_lot_is_split_between_months(check):
     lots = [(3, 2.0), (-5, 9.0), (1, None), (1, 0.504)]
     moves = [movement(n, "a", at(days=99), "delivery", *lot) for n, lot in enumerate(lots)]
-    moves += [movement(8, "b", at(), "delivery", 1, 1e16), movement(9, "b", at(), "delivery", 9, 1.0)]
+    moves += [
+        movement(8, "b", at(), "delivery", 1, 1e16), movement(9, "b", at(), "delivery", 9, 1.0)
+    ]
     check(
         "fifo_cost_of_goods",
         [
@@ -341,7 +374,9 @@ def test_weeks_start_on_monday_and_remember_items_outside_the_top(check):
             (day(15), "unknown", 1, "g", 1, 1.0, 0),
             (day(15), "toys", 1, "t", 1, 1.0, 0),
         ],
-        stock_messages=sales((at(days=6.9), [*"abcdefgg"]), (at(days=7), ["f"]), (at(days=14), [*"gt"])),
+        stock_messages=sales(
+            (at(days=6.9), [*"abcdefgg"]), (at(days=7), ["f"]), (at(days=14), [*"gt"])
+        ),
         products=[("t", "Top", "toys"), ("a", "Awl", None)],
     )
 
@@ -383,7 +418,9 @@ def test_cents_left_over_go_to_the_largest_remainders(check):
         return message(number, order_items=items, cost_shipping=charges, cost_tax=0.0)
 
     messages = [priced(1, [1.0] * 3, 1.0), priced(2, [1.0, -2.0], -0.1), priced(3, [0.0] * 2, 0.03)]
-    shares = [(1, 0, 1, 0.34), (1, 1, 1, 0.33), (1, 2, 1, 0.33), (2, 0, 1, -0.03), (2, 1, -2, -0.07)]
+    shares = [
+        (1, 0, 1, 0.34), (1, 1, 1, 0.33), (1, 2, 1, 0.33), (2, 0, 1, -0.03), (2, 1, -2, -0.07)
+    ]
     shares += [(3, 0, 0, 0.02), (3, 1, 0, 0.01)]
     lines = [
         (number, place, JULY, "USD", "a", "tools", usd(price), usd(share), usd(price) + usd(share))

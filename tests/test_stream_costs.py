@@ -66,7 +66,9 @@ def send(rig, events):
     """For each number and hour: an order by a shopper of its own, its stock update and payment."""
     times = {number: at(days=20, hours=hour) for number, hour in events}
     rig.send("order_messages", *(message(n, time, n) for n, time in times.items()))
-    rig.send("stock_messages", *(stock_message(n, t, ["hot", f"i{n}"], n) for n, t in times.items()))
+    rig.send(
+        "stock_messages", *(stock_message(n, t, ["hot", f"i{n}"], n) for n, t in times.items())
+    )
     rig.send("payment_history", *(payment(order_id=2 * n, written_at=t) for n, t in times.items()))
 
 
@@ -125,7 +127,9 @@ def test_a_late_row_does_not_widen_the_write_that_it_came_with(spark, tmp_path):
     ledger = Ledger(Table(spark, str(tmp_path), "message_id bigint, publish_time timestamp_ntz"))
     rows = [message(0, at(days=-3)), *(message(number) for number in range(1, 20))]
     late, current = ledger.add(dataset(spark, "order_messages", rows), "first").hours
-    assert [len(ledger.during([hour]).inputFiles()) for hour in (late, late + 1, current)] == [1, 0, 1]
+    assert [
+        len(ledger.during([hour]).inputFiles()) for hour in (late, late + 1, current)
+    ] == [1, 0, 1]
 
 
 def test_totals_gather_their_changes_into_few_files(spark, tmp_path):

@@ -102,7 +102,9 @@ def test_a_backlog_is_read_whole_in_batches_of_the_default_size(spark, rig, monk
         rig.send("order_messages", message(number))
     source, sizes = MessageSource("parquet", {"path": str(rig.folder / "order_messages")}), []
     stream = source.read_stream(spark)
-    start_batches(stream, lambda rows, _: sizes.append(rows.count()), rig.settings).awaitTermination()
+    start_batches(
+        stream, lambda rows, _: sizes.append(rows.count()), rig.settings
+    ).awaitTermination()
     assert sizes == [1, 1, 1]
 
 
@@ -112,7 +114,9 @@ def test_the_stream_can_keep_units_in_streets_and_send_stock_per_item(spark, rig
     rig.send("order_messages", with_unit, message(2, order_address=""))
     rules = OrderRules(anchored_addresses=True, stock_per_item=True)
     start_fanout(rig.stream("order_messages"), sinks, rig.settings, rules).awaitTermination()
-    assert tuples(sinks.payments.read(), "order_address.*") == [(1, "Oak, Apt 4", "Bend", "OR", 97701)]
+    assert tuples(
+        sinks.payments.read(), "order_address.*"
+    ) == [(1, "Oak, Apt 4", "Bend", "OR", 97701)]
     assert [json.loads(line) for (line,) in tuples(sinks.stock_updates.read())] == [
         {"order_id": 420, "item_list": [1]},
         {"order_id": 420, "item_list": [2]},
@@ -134,7 +138,9 @@ def test_all_stream_options_together(spark, tmp_path):
 
 
 def test_feeds_of_any_format_share_the_sinks_and_each_saves_its_progress(spark, rig):
-    record = {"id": 7, "sent": "2024-07-01T09:00:00.000001+09:00", "data": base64.b64encode(b"\xff")}
+    record = {
+        "id": 7, "sent": "2024-07-01T09:00:00.000001+09:00", "data": base64.b64encode(b"\xff")
+    }
     for name, line in {"json": json.dumps(record, default=bytes.decode), "text": "{"}.items():
         (rig.folder / name).mkdir()
         (rig.folder / name / "feed").write_text(line)
@@ -142,7 +148,9 @@ def test_feeds_of_any_format_share_the_sinks_and_each_saves_its_progress(spark,
     schema = "id int, sent timestamp, data string"
     feeds = {
         "pushed": MessageSource("json", {"path": str(rig.folder / "json")}, columns, schema),
-        "plain": MessageSource("text", {"path": str(rig.folder / "text")}, load_day=date(2024, 7, 2)),
+        "plain": MessageSource(
+            "text", {"path": str(rig.folder / "text")}, load_day=date(2024, 7, 2)
+        ),
     }
     sinks = OrderSinks.under(spark, str(rig.folder))
     for _ in range(2):
