@@ -4,15 +4,17 @@
    leading bytes. Suffixes whose lead is certainly unique in the corpus are not shuffled.
 2. Sampled splitters range-partition the others by their lead into buckets of even size.
 3. Each bucket sorts its suffixes by multikey quicksort and compares neighbours byte by byte.
-4. The suffixes at the two ends of each bucket are compared across the boundaries. Where more of
-   them share a lead than a bucket holds, their windows start again at 1 with a longer lead.
+4. The suffixes at the two ends of each bucket are compared across the boundaries.
+5. Where a crowd of them share a lead, as at the edge of a very common passage, no task gathers
+   them. Their windows go through the steps again, each as a suffix that is all lead.
 
 Hashes only decide what is compared; every removed byte was seen twice.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +31,9 @@ from orderloom.session import materialize
 
 _FILTER_WORDS_AT_MOST = 1 << 23
 _LEADS_PER_FILTER_WORD = 2
-_SLACK_DIVISOR = 6
+_WINDOW_TO_LEAD = 6
+_CROWD = 256
+_SUFFIXES_PER_BATCH = 20_000
 
 
 def split_at_repeats(
@@ -81,50 +85,43 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 400) -> DataFrame:
 
 
 def _repeated_spans(pieces: DataFrame, window: int, bucket_rows: int) -> DataFrame:
-    """Byte ranges per ``key`` that together cover exactly the repeated windows of ``pieces``.
+    """Byte ranges per ``key`` that together cover exactly the repeated windows of ``pieces``."""
+    found, crowded = _compare(pieces, window, window // _WINDOW_TO_LEAD + 1, bucket_rows)
+    if not crowded.isEmpty():
+        pieces = crowded.select("key", "start", F.concat("before", "after").alias("text"))
+        # Suffixes that share a lead as long as the window are repeats, however many they are.
+        found = stack([found, *_compare(pieces, window, window, bucket_rows)])
+    return found.select("key", "start", "end")
+
+
+def _compare(
+    pieces: DataFrame, window: int, lead: int, bucket_rows: int
+) -> tuple[DataFrame, DataFrame]:
+    """Steps 1 to 4: the repeated spans found, and the crowds of suffixes still to be compared.
 
-    Rows in flight are settled spans or, if ``after`` is set, suffixes still to be compared.
+    A row in flight is a settled span or, if ``after`` is set, a suffix with the bytes before it.
     """
     key_type = pieces.schema["key"].dataType.simpleString()
     schema = f"key {key_type}, start long, end long, before binary, after binary"
-    settled = F.isnull("after")
-    cores = pieces.sparkSession.sparkContext.defaultParallelism
-    found = []
-    for lead in _lead_lengths(window):
-        select = partial(_candidates, window, lead, _shared_lead_filter(pieces, window, lead))
-        selected = materialize(pieces.mapInArrow(select, schema))
-        suffixes = selected.where(~settled)
-        leading = F.substring("after", 1, lead)
-        buckets = suffixes.repartitionByRange(
-            max(math.ceil(suffixes.count() / bucket_rows), cores),
-            leading,
-            F.xxhash64("before", "after"),
-            F.xxhash64("key", "start"),
-        )
-        compared = materialize(buckets.mapInArrow(partial(_sort_bucket, window, lead), schema))
-        at_ends = compared.where(~settled).withColumn("lead", leading)
-        at_ends = lookup(at_ends, at_ends.groupBy("lead").count(), ["lead"])
-        at_ends = materialize(at_ends.where(F.col("count") > 1))
-        crowded = at_ends.where(F.col("count") > bucket_rows)
-        across = at_ends.where(F.col("count") <= bucket_rows).groupBy("lead")
-        across = across.applyInArrow(lambda group: _repeats_among(group, window), schema)
-        found += [selected.where(settled), compared.where(settled), across]
-        if crowded.isEmpty():
-            break
-        pieces = crowded.select("key", "start", F.concat("before", "after").alias("text"))
-    else:
-        # The lead has become the whole window, so sharing it is repeating.
-        found.append(crowded)
-    return stack(found).select("key", "start", "end")
-
-
-def _lead_lengths(window: int) -> Iterator[int]:
-    """Ever longer leads, up to the whole window. The shorter a lead, the fewer the suffixes."""
-    slack = window - max(window // _SLACK_DIVISOR, 1)
-    while slack:
-        yield window - slack
-        slack //= _SLACK_DIVISOR
-    yield window
+    settled, leading = F.isnull("after"), F.substring("after", 1, lead)
+    select = partial(_candidates, window, lead, _shared_lead_filter(pieces, window, lead))
+    selected = materialize(pieces.mapInArrow(select, schema))
+    suffixes, cores = selected.where(~settled), pieces.sparkSession.sparkContext.defaultParallelism
+    buckets = suffixes.repartitionByRange(
+        max(math.ceil(suffixes.count() / bucket_rows), cores),
+        leading,
+        F.xxhash64("before", "after"),
+        F.xxhash64("key", "start"),
+    )
+    compared = materialize(buckets.mapInArrow(partial(_sort_bucket, window, lead), schema))
+    at_ends = compared.where(~settled).withColumn("lead", leading)
+    at_ends = lookup(at_ends, at_ends.groupBy("lead").count(), ["lead"])
+    at_ends = materialize(at_ends.where(F.col("count") > 1))
+    is_crowd = F.col("count") > min(_CROWD, bucket_rows)
+    few = at_ends.where(~is_crowd).groupBy("lead")
+    across = few.applyInArrow(lambda group: _repeats_among(group, window), schema)
+    found = stack([selected.where(settled), compared.where(settled), across])
+    return found, at_ends.where(is_crowd)
 
 
 def _shared_lead_filter(pieces: DataFrame, window: int, lead: int) -> Broadcast:
@@ -166,32 +163,43 @@ def _count_leads(window: int, lead: int, batches: Batches) -> Batches:
 
 
 def _candidates(window: int, lead: int, lead_filter: Broadcast, batches: Batches) -> Batches:
-    """The suffixes that pass the filter. Twins within a slice settle at once, and one goes on."""
     for batch in in_slices(batches):
-        waiting, settled, alone = [], [], {}
-        texts, offsets = batch["text"].to_pylist(), batch["start"].to_pylist()
-        for row, (text, offset) in enumerate(zip(texts, offsets)):
-            for suffixes in chosen_suffixes(text, window, lead):
-                passing = _passes(lead_filter.value, _lead_hashes(text, suffixes, lead))
-                for start, anchor, end in suffixes[passing].tolist():
-                    context = text[start:anchor], text[anchor:end]
-                    span = row, offset + start, offset + end
-                    if context not in alone:
-                        alone[context] = span
-                        waiting.append((*span, *context))
-                        continue
-                    if alone[context]:
-                        _settle(settled, *alone[context])
-                        alone[context] = None
-                    _settle(settled, *span)
-        if waiting:
-            rows, starts, ends, before, after = zip(*waiting, *settled)
+        passing = _passing_suffixes(batch, window, lead, lead_filter.value)
+        while some := _without_twins(islice(passing, _SUFFIXES_PER_BATCH)):
+            rows, starts, ends, before, after = zip(*some)
             keys = batch["key"].take(pa.array(rows))
             yield pa.record_batch(
                 {"key": keys, "start": starts, "end": ends, "before": before, "after": after}
             )
 
 
+def _passing_suffixes(
+    batch: pa.RecordBatch, window: int, lead: int, lead_filter: np.ndarray
+) -> Iterator[tuple[tuple, tuple]]:
+    """The span (row, start, end) and the context (before, after) of each that passes the filter."""
+    texts, offsets = batch["text"].to_pylist(), batch["start"].to_pylist()
+    for row, (text, offset) in enumerate(zip(texts, offsets)):
+        for suffixes in chosen_suffixes(text, window, lead):
+            passing = _passes(lead_filter, _lead_hashes(text, suffixes, lead))
+            for start, anchor, end in suffixes[passing].tolist():
+                yield (row, offset + start, offset + end), (text[start:anchor], text[anchor:end])
+
+
+def _without_twins(suffixes: Iterable[tuple[tuple, tuple]]) -> list:
+    """Settle suffixes with equal contexts before the shuffle; only the first of them goes on."""
+    waiting, settled, alone = [], [], {}
+    for span, context in suffixes:
+        if context not in alone:
+            alone[context] = span
+            waiting.append((*span, *context))
+            continue
+        if alone[context]:
+            _settle(settled, *alone[context])
+            alone[context] = None
+        _settle(settled, *span)
+    return waiting + settled
+
+
 def _settle(spans: list[list], row: int, start: int, end: int) -> None:
     """Add a span, as an extension of the one before if they overlap."""
     if spans and spans[-1][0] == row and spans[-1][1] <= start <= spans[-1][2]:
