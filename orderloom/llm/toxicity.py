@@ -150,9 +150,12 @@ def _cues_in(vocabulary: dict[str, int], word: bytes) -> bytes:
 
 
 def _vector(cues: WordCache, idf: np.ndarray, text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """A text's cue terms and their TF-IDF weights, in a unit vector to which each word adds 1."""
+    """A text's cue terms and their TF-IDF weights, in a unit vector to which each word adds 1.
+
+    With the root of the counts, the weights follow the density of cues, whatever the length.
+    """
     terms, counts = np.unique(np.frombuffer(cues.convert_text(text), "<i4"), return_counts=True)
-    weights = (1 + np.log(counts)) * idf[terms]
+    weights = np.sqrt(counts) * idf[terms]
     return terms, weights / np.sqrt(weights @ weights + len(text) / _BYTES_PER_WORD)
 
 
