@@ -11,7 +11,7 @@ import ahocorasick
 
 # Symbols that end a word are spelled with private-use characters from here on.
 _FIRST_WORD_END = 0x100000
-_REMEMBERED_PAIRS = 500_000
+_REMEMBERED_PAIRS = 200_000
 
 
 class BacktrackingEncoder:

@@ -1,8 +1,8 @@
 """Byte-pair encoding and decoding of documents, in narrow stages without any shuffle.
 
 Token ids travel as ``ids``: little-endian unsigned 32-bit integers in one binary value, which
-``numpy.frombuffer(ids, "<u4")`` reads without a copy. The ``tokenizers`` library only normalizes
-text and cuts it into words, so that its Unicode tables apply; merging and decoding are done here.
+``numpy.frombuffer(ids, "<u4")`` reads without a copy. Merging and decoding are done here. The
+``tokenizers`` library only cuts text beyond Latin into words, so that its Unicode tables apply.
 """
 
 import json
@@ -20,27 +20,35 @@ from tokenizers import Tokenizer
 from orderloom.llm.backtracking import BacktrackingEncoder
 from orderloom.llm.columns import text_bytes
 from orderloom.llm.tasks import Batches, WordCache, in_slices, share
-from orderloom.llm.tokenizer_files import byte_symbols, encodes_word_by_word, steps
+from orderloom.llm.tokenizer_files import LatinSplitter, byte_symbols, encodes_word_by_word, steps
 
 _UNSUPPORTED_MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 
 
-def encode_documents(documents: DataFrame, tokenizer_file: str | Path) -> DataFrame:
+def encode_documents(
+    documents: DataFrame, tokenizer_file: str | Path, round_trip: bool = False
+) -> DataFrame:
     """Encode each whole ``text`` with a byte-level BPE: ``doc_id``, ``ids`` and ``n_tokens``.
 
-    No special token is added, and the file's truncation and padding are not applied. Null and empty
+    No special token is added, and the file's truncation and padding are not applied. With
+    ``round_trip``, the same worker also adds the ``text`` of ``decode_documents``. Null and empty
     texts have no ids, and invalid UTF-8 counts as U+FFFD. Every row gives one row, whatever its id.
     """
-    encoder = share(documents.sparkSession, TextEncoder(Path(tokenizer_file).read_text("utf-8")))
+    definition = Path(tokenizer_file).read_text("utf-8")
+    codec = TextEncoder(definition), OffsetTable(definition) if round_trip else None
+    shared = share(documents.sparkSession, codec)
 
     def encode(batches: Batches) -> Batches:
+        encoder, table = shared.value
         for batch in in_slices(batches):
-            ids = [encoder.value.encode(text) for text in batch["text"].to_pylist()]
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": pa.array(ids, pa.binary())})
+            ids = [encoder.encode(text) for text in batch["text"].to_pylist()]
+            encoded = pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
+            yield encoded.append_column("text", table.decode(ids)) if table else encoded
 
     texts = documents.select("doc_id", text_bytes())
-    encoded = texts.mapInArrow(encode, texts.withColumnRenamed("text", "ids").schema)
+    schema = texts.withColumnRenamed("text", "ids").schema
+    encoded = texts.mapInArrow(encode, schema.add("text", "string") if round_trip else schema)
     return encoded.withColumn("n_tokens", (F.length("ids") / 4).cast("long"))
 
 
@@ -79,6 +87,7 @@ class TextEncoder:
         self._merger = BacktrackingEncoder(model["vocab"], merges, word_end)
         tokenizer = Tokenizer.from_str(tokenizer_json)
         self._normalizer, self._pre_tokenizer = tokenizer.normalizer, tokenizer.pre_tokenizer
+        self._latin = LatinSplitter(definition)
         self._special_ids = {token["content"]: token["id"] for token in added}
         longest_first = sorted(self._special_ids, key=len, reverse=True)
         self._specials = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
@@ -92,12 +101,15 @@ class TextEncoder:
         for part in self._specials.split(text.decode(errors="replace")):
             if part in self._special_ids:
                 ids.append(self._special_ids[part])
-            elif part:
-                normal = self._normalizer.normalize_str(part) if self._normalizer else part
-                for word, _ in self._pre_tokenizer.pre_tokenize_str(normal):
+            else:
+                for word in self._latin.split(part) or self._words(part):
                     ids += self._merger.encode(word)
         return struct.pack(f"<{len(ids)}I", *ids)
 
+    def _words(self, text: str) -> list[str]:
+        normal = self._normalizer.normalize_str(text) if self._normalizer else text
+        return [word for word, _ in self._pre_tokenizer.pre_tokenize_str(normal)] if text else []
+
 
 class OffsetTable:
     """The bytes of all tokens in one buffer, and where those of each id begin."""

@@ -7,7 +7,7 @@ The folder holds ``documents``, ``labels``, ``benchmark``, ``pages``, ``embeddin
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.llm.bpe import decode_documents, encode_documents
+from orderloom.llm.bpe import encode_documents
 from orderloom.llm.chat import format_conversations, masked_text, parse_turns
 from orderloom.llm.decontamination import measure_contamination
 from orderloom.llm.language import identify_languages, train_language_model
@@ -101,8 +101,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_with_digests(documents: DataFrame) -> DataFrame:
     """The packed ``ids`` of each document, with digests of them and of their decoding."""
-    tokenizer = tokenizer_path(TOKENIZER)
-    return decode_documents(encode_documents(documents, tokenizer), tokenizer).select(
+    return encode_documents(documents, tokenizer_path(TOKENIZER), round_trip=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("ids", 256).alias("ids_sha256"),

@@ -77,7 +77,7 @@ def fingerprint(text: Column, shingle_words: int = 3) -> Column:
 
     @F.arrow_udf("long")
     def simhash(texts: pa.Array) -> pa.Array:
-        packed = b"".join(_simhash(each, shingle_words) for each in texts.to_pylist())
+        packed = b"".join(_simhash(each.as_py(), shingle_words) for each in texts)
         return pa.array(np.frombuffer(packed, "<i8"))
 
     return simhash(text)

@@ -53,7 +53,7 @@ def word_runs(text: bytes) -> Iterator[list[bytes]]:
 class WordCache(dict):
     """Remembers what ``convert`` makes of short words, for at most ``capacity`` of them."""
 
-    def __init__(self, convert: Callable[[Any], bytes], capacity: int = 1_000_000):
+    def __init__(self, convert: Callable[[Any], bytes], capacity: int = 300_000):
         super().__init__()
         self._convert, self._capacity = convert, capacity
 

@@ -30,6 +30,7 @@ from orderloom.sources.filesystem import FileSystem
 
 _MANIFEST = "file string, first_id long, last_id long, n_documents long, n_tokens long"
 _ID_BYTES = 4
+_CACHED_WORDS = 1_000_000
 _BYTES_PER_BATCH = 4 << 20
 
 
@@ -84,7 +85,8 @@ class _LibraryEncoder:
         self._end = pack("<I", end_id)
         definition = json.loads(tokenizer_json)
         self._latin, self._model = LatinSplitter(definition), self._tokenizer.model
-        self._cache = WordCache(self._encode) if encodes_word_by_word(definition) else None
+        by_word = encodes_word_by_word(definition)
+        self._cache = WordCache(self._encode, _CACHED_WORDS) if by_word else None
 
     def encode(self, text: bytes) -> bytes:
         ids = self._encode(text) if self._cache is None else self._cache.convert_text(text)
