@@ -34,27 +34,23 @@ def format_conversations(
     A null text or role is empty. A null turn comes last, ties follow role and then text, and
     repeated rows all stay. Rows with a null ``conv_id`` form one conversation.
     """
-    role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    turns, group = turns.select("conv_id", "turn", role, text), ["conv_id"]
+    role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
+    rendered = render_turn(role, text).alias("rendered")
+    turns, group = turns.select("conv_id", "turn", role.alias("role"), rendered), ["conv_id"]
     if turns_per_part:
         turns = turns.withColumn("part", F.floor(F.col("turn") / turns_per_part))
         group.append("part")
-    order = F.asc_nulls_last("turn"), "role", "text"
-    in_order = Window.partitionBy(*group).orderBy(*order)
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    placed = (
-        turns.repartition(*group)
-        .withColumn("rendered", render_turn(F.col("role"), F.col("text")))
-        .withColumn("turn_end", F.sum(F.octet_length("rendered")).over(so_far).cast("int"))
-    )
+    order = F.asc_nulls_last("turn"), "role", F.substring_index("rendered", TURN_END, 1)
+    so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    placed = turns.withColumn("turn_end", F.sum(F.octet_length("rendered")).over(so_far))
     header = F.octet_length(F.substring_index("rendered", "\n", 1)) + 1
     said = F.struct(
         (F.col("turn_end") - F.octet_length("rendered") + header).alias("start"),
         (F.col("turn_end") - len(f"{TURN_END}\n")).alias("end"),
     )
-    rendered = F.sort_array(F.collect_list(F.struct("turn_end", "rendered")))["rendered"]
+    in_order = F.sort_array(F.collect_list(F.struct("turn_end", "rendered")))["rendered"]
     return placed.groupBy(*group).agg(
-        F.array_join(rendered, "").alias("formatted"),
+        F.array_join(in_order, "").alias("formatted"),
         F.sort_array(F.collect_list(F.when(F.col("role") == loss_role, said))).alias("loss_mask"),
     )
 
