@@ -43,7 +43,7 @@ def hop_distances(adjacency: DataFrame, sources: DataFrame) -> DataFrame:
     dense graph is never squared.
     """
     links = adjacency.select("node", F.explode("neighbours").alias("other"))
-    paths = _proper_links(links).withColumn("length", F.lit(1))
+    paths = _proper_links(links.withColumn("length", F.lit(1)))
     budget = max(paths.count(), _ALWAYS_AFFORDABLE_ROWS)
     start = sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source"))
     layers = [materialize(start.distinct())]
