@@ -20,6 +20,7 @@ from orderloom.session import materialize, run_together, work_folder
 from orderloom.sources.datasets import read_dataset
 from orderloom.sources.sinks import PaymentTables
 from orderloom.sources.table import DEFAULT_PARTITION, PARTITION, Table, partition_values
+from orderloom.streaming.merging import Ledger
 
 _PERSONAL_FIELDS = ("order_address", *NAME_FIELDS, "customer_ip")
 _NAME_KEYS = {f"lower_{name}": name for name in NAME_FIELDS}
@@ -95,10 +96,11 @@ def _remove_copies(table: Table) -> None:
 
 
 def _merge_small_files(table: Table) -> None:
-    """Move what the stream has appended to a new partition, which later runs need not touch."""
+    """Move what the streams have appended to new partitions, which later runs need not touch."""
     if DEFAULT_PARTITION in table.partitions():
         merged = F.lit(f"merged-{uuid.uuid4().hex}")
         table.rewrite(lambda rows: rows, [DEFAULT_PARTITION], partition=merged)
+    Ledger(table, "written_at", ["written_at"]).merge_small_files()
 
 
 def _requests(shoppers: DataFrame) -> DataFrame:

@@ -100,6 +100,18 @@ class Ledger:
             lambda rows: stack([others(rows), placed]), affected, label, own, self.order
         )
 
+    def merge_small_files(self) -> None:
+        """Gather what different writes stored under the same hours in one partition."""
+        writes: dict[str, list[str]] = {}
+        for name in self._partitions():
+            writes.setdefault(name.rsplit("_", 1)[0], []).append(name)
+        if scattered := [name for names in writes.values() if len(names) > 1 for name in names]:
+            merged = F.concat(F.substring_index(PARTITION, "_", 3), F.lit(f"_{uuid.uuid4().hex}"))
+            self.table.rewrite(lambda rows: rows, scattered, partition=merged, order=self.order)
+
+    def _partitions(self) -> list[str]:
+        return [name for name in self.table.partitions() if name.startswith(_SPAN_PREFIX)]
+
     def _hour(self) -> Column:
         return time_slot(F.col(self.time) if isinstance(self.time, str) else self.time, HOUR)
 
@@ -117,8 +129,7 @@ class Ledger:
         return F.get(names.cast("array<string>"), F.size(earlier[0]))
 
     def _read(self, wanted: Callable[[int, int], bool]) -> DataFrame:
-        own = (name for name in self.table.partitions() if name.startswith(_SPAN_PREFIX))
-        names = [name for name in own if wanted(*map(int, name.split("_")[1:3]))]
+        names = [name for name in self._partitions() if wanted(*map(int, name.split("_")[1:3]))]
         return self.table.read(names, with_partition=True)
 
 

@@ -132,6 +132,15 @@ def test_a_late_row_does_not_widen_the_write_that_it_came_with(spark, tmp_path):
     ] == [1, 0, 1]
 
 
+def test_merged_ledger_files_are_still_found_by_their_hour(spark, tmp_path):
+    ledger = Ledger(Table(spark, str(tmp_path), "message_id bigint, publish_time timestamp_ntz"))
+    for label, number in enumerate([1, 2, 1]):
+        ledger.add_unseen(dataset(spark, "order_messages", [message(number)]), str(label))
+        ledger.merge_small_files()
+    assert tuples(ledger.table.read(), "message_id") == [(1,), (2,)]
+    assert len(ledger.table.folders()) == 1
+
+
 def test_totals_gather_their_changes_into_few_files(spark, tmp_path):
     table = Table(spark, str(tmp_path), "id bigint, n bigint", sole_writer=True)
     totals = Totals(table, lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")))
