@@ -1,3 +1,3 @@
 """Order processing and order analytics on PySpark, as a stream or in batch."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
