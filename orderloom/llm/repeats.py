@@ -29,7 +29,8 @@ from orderloom.llm.tasks import Batches, in_slices, share
 from orderloom.operators.joins import lookup, stack
 from orderloom.session import materialize
 
-_FILTER_WORDS_AT_MOST = 1 << 23
+# With two leads per 64-bit word, a Bloom filter for this many takes 64 MB.
+_LEADS_PER_FILTER = 1 << 24
 _LEADS_PER_FILTER_WORD = 2
 _WINDOW_TO_LEAD = 6
 _CROWD = 256
@@ -104,7 +105,8 @@ def _compare(
     key_type = pieces.schema["key"].dataType.simpleString()
     schema = f"key {key_type}, start long, end long, before binary, after binary"
     settled, leading = F.isnull("after"), F.substring("after", 1, lead)
-    select = partial(_candidates, window, lead, _shared_lead_filter(pieces, window, lead))
+    pieces, lead_filter = _with_shared_leads(pieces, window, lead)
+    select = partial(_candidates, window, lead, lead_filter)
     selected = materialize(pieces.mapInArrow(select, schema))
     suffixes, cores = selected.where(~settled), pieces.sparkSession.sparkContext.defaultParallelism
     buckets = suffixes.repartitionByRange(
@@ -124,20 +126,32 @@ def _compare(
     return found, at_ends.where(is_crowd)
 
 
-def _shared_lead_filter(pieces: DataFrame, window: int, lead: int) -> Broadcast:
-    """A Bloom filter of at most 64 MB for the leads that occur twice. A full one lets all pass."""
-    counts = pieces.select("text").mapInArrow(
-        partial(_count_leads, window, lead), "hash long, count long"
-    )
-    totals = counts.groupBy("hash").agg(F.sum("count").alias("count"))
-    shared = materialize(totals.where(F.col("count") > 1).select("hash"))
-    size = min(shared.count() // _LEADS_PER_FILTER_WORD + 1, _FILTER_WORDS_AT_MOST)
+def _with_shared_leads(
+    pieces: DataFrame, window: int, lead: int
+) -> tuple[DataFrame, Broadcast | None]:
+    """Tell the pieces which leads occur twice.
+
+    If these fit a Bloom filter, that is broadcast. Otherwise each piece is joined to the hashes of
+    its own ``shared`` leads, which costs one more shuffle of the texts.
+    """
+    schema = pieces.drop("text").schema.add("hash", "long")
+    leads = pieces.mapInArrow(partial(_hash_leads, window, lead), schema)
+    shared = materialize(leads.groupBy("hash").count().where(F.col("count") > 1).select("hash"))
+    if (count := shared.count()) <= _LEADS_PER_FILTER:
+        return pieces, share(pieces.sparkSession, _bloom_filter(shared, count))
+    own = lookup(leads, shared, ["hash"], "left_semi").groupBy("key", "start")
+    own = own.agg(F.collect_set("hash").alias("shared"))
+    return lookup(pieces, own, ["key", "start"], "inner"), None
+
+
+def _bloom_filter(hashes: DataFrame, count: int) -> np.ndarray:
+    size = count // _LEADS_PER_FILTER_WORD + 1
     two_bits = F.expr("shiftleft(1L, int(hash & 63)) | shiftleft(1L, int((hash >> 6) & 63))")
     place = (F.shiftrightunsigned("hash", 12) % size).alias("place")
-    filled = shared.groupBy(place).agg(F.bit_or(two_bits).alias("bits")).toArrow()
+    filled = hashes.groupBy(place).agg(F.bit_or(two_bits).alias("bits")).toArrow()
     words = np.zeros(size, np.int64)
     words[filled["place"].to_numpy()] = filled["bits"].to_numpy()
-    return share(pieces.sparkSession, words.view(np.uint64))
+    return words.view(np.uint64)
 
 
 def _passes(words: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -150,21 +164,21 @@ def _lead_hashes(text: bytes, suffixes: np.ndarray, lead: int) -> np.ndarray:
     return np.array([xxh3_64_intdigest(text[at : at + lead]) for at in anchors], np.uint64)
 
 
-def _count_leads(window: int, lead: int, batches: Batches) -> Batches:
+def _hash_leads(window: int, lead: int, batches: Batches) -> Batches:
     for batch in in_slices(batches):
-        hashes = [
-            _lead_hashes(text, suffixes, lead)
-            for text in batch["text"].to_pylist()
-            for suffixes in chosen_suffixes(text, window, lead)
-        ]
-        if hashes:
-            distinct, counts = np.unique(np.concatenate(hashes), return_counts=True)
-            yield pa.record_batch({"hash": distinct.view(np.int64), "count": counts})
+        rows, hashes = [], []
+        for row, text in enumerate(batch["text"].to_pylist()):
+            for suffixes in chosen_suffixes(text, window, lead):
+                rows.append(np.full(len(suffixes), row))
+                hashes.append(_lead_hashes(text, suffixes, lead).view(np.int64))
+        if rows:
+            pieces = batch.drop_columns("text").take(np.concatenate(rows))
+            yield pieces.append_column("hash", pa.array(np.concatenate(hashes)))
 
 
-def _candidates(window: int, lead: int, lead_filter: Broadcast, batches: Batches) -> Batches:
+def _candidates(window: int, lead: int, lead_filter: Broadcast | None, batches: Batches) -> Batches:
     for batch in in_slices(batches):
-        passing = _passing_suffixes(batch, window, lead, lead_filter.value)
+        passing = _passing_suffixes(batch, window, lead, lead_filter)
         while some := _without_twins(islice(passing, _SUFFIXES_PER_BATCH)):
             rows, starts, ends, before, after = zip(*some)
             keys = batch["key"].take(pa.array(rows))
@@ -174,13 +188,17 @@ def _candidates(window: int, lead: int, lead_filter: Broadcast, batches: Batches
 
 
 def _passing_suffixes(
-    batch: pa.RecordBatch, window: int, lead: int, lead_filter: np.ndarray
+    batch: pa.RecordBatch, window: int, lead: int, lead_filter: Broadcast | None
 ) -> Iterator[tuple[tuple, tuple]]:
-    """The span (row, start, end) and the context (before, after) of each that passes the filter."""
+    """The span (row, start, end) and the context (before, after) of each that may repeat."""
     texts, offsets = batch["text"].to_pylist(), batch["start"].to_pylist()
     for row, (text, offset) in enumerate(zip(texts, offsets)):
         for suffixes in chosen_suffixes(text, window, lead):
-            passing = _passes(lead_filter, _lead_hashes(text, suffixes, lead))
+            hashes = _lead_hashes(text, suffixes, lead)
+            if lead_filter:
+                passing = _passes(lead_filter.value, hashes)
+            else:
+                passing = np.isin(hashes.view(np.int64), batch["shared"][row].values.to_numpy())
             for start, anchor, end in suffixes[passing].tolist():
                 yield (row, offset + start, offset + end), (text[start:anchor], text[anchor:end])
 

@@ -2,6 +2,7 @@ import random
 import re
 from collections import Counter
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -77,7 +78,9 @@ def test_odd_rows_and_passages_at_the_threshold(spark):
     assert_splits_like_brute_force(spark, rows + ODD_DOCUMENTS, 400)
 
 
-def test_a_passage_in_more_documents_than_a_bucket_holds(spark):
+@pytest.mark.parametrize("leads_per_filter", [0, 10_000], ids=["joined", "broadcast"])
+def test_a_passage_in_more_documents_than_a_bucket_holds(spark, monkeypatch, leads_per_filter):
+    monkeypatch.setattr("orderloom.llm.repeats._LEADS_PER_FILTER", leads_per_filter)
     draw, passage = random.Random(0), prose(1, 6)
 
     def edge():
