@@ -11,6 +11,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from orderloom.jobs import find_jobs
+from orderloom.operators.delivery import OrderRules
 from orderloom.plans.orders.backfill import backfill
 from orderloom.plans.orders.publishing import publish_orders, read_shop
 from orderloom.plans.orders.redrive import redrive
@@ -22,7 +23,7 @@ from orderloom.sources.connectors import ConnectorSink, MessageSource
 from orderloom.sources.datasets import read_dataset
 from orderloom.sources.sinks import OrderSinks, PaymentTables, message_folder
 from orderloom.sources.table import Table
-from orderloom.streaming.fanout import OrderRules, start_fanout
+from orderloom.streaming.fanout import start_fanout
 from orderloom.streaming.relay import start_relay
 from orderloom.streaming.runner import StreamSettings
 
@@ -55,8 +56,7 @@ def _stream(args: argparse.Namespace) -> None:
     spark = build_session()
     messages, sinks = _source(args).read_stream(spark), _sinks(spark, args)
     settings = StreamSettings(args.checkpoint, args.interval)
-    rules = OrderRules(args.anchored_addresses, args.stock_per_item)
-    start_fanout(messages, sinks, settings, rules).awaitTermination()
+    start_fanout(messages, sinks, settings, _rules(args)).awaitTermination()
 
 
 def _relay(args: argparse.Namespace) -> None:
@@ -67,7 +67,8 @@ def _relay(args: argparse.Namespace) -> None:
 def _backfill(args: argparse.Namespace) -> None:
     """Load stored messages into the sinks, replacing any earlier backfill of the same days."""
     spark = build_session()
-    days = backfill(_source(args).read(spark), _sinks(spark, args), args.first_day, args.last_day)
+    messages, sinks = _source(args).read(spark), _sinks(spark, args)
+    days = backfill(messages, sinks, args.first_day, args.last_day, _rules(args))
     print(f"Loaded {len(days)} day(s)")
     _report_replaced(spark, args)
 
@@ -85,7 +86,8 @@ def _publish(args: argparse.Namespace) -> None:
 def _redrive(args: argparse.Namespace) -> None:
     """Deliver the quarantined orders that pass under relaxed rules."""
     spark = build_session()
-    redrive(_sinks(spark, args)).groupBy("first_reason", "outcome").count().show()
+    outcomes = redrive(_sinks(spark, args), args.stock_per_item)
+    outcomes.groupBy("first_reason", "outcome").count().show()
     _report_replaced(spark, args)
 
 
@@ -151,6 +153,10 @@ def _source(args: argparse.Namespace) -> MessageSource:
     return MessageSource(args.format, options, dict(args.column), args.schema, args.load_day)
 
 
+def _rules(args: argparse.Namespace) -> OrderRules:
+    return OrderRules(args.anchored_addresses, args.stock_per_item)
+
+
 def _routes(args: argparse.Namespace) -> dict[str, str]:
     return {**PAYMENT_ROUTES, **dict(args.route)}
 
@@ -181,6 +187,7 @@ def _parser() -> argparse.ArgumentParser:
     sinks.add_argument("--sinks", required=True, help="folder that holds all sinks")
     sinks.add_argument("--route", metavar="CURRENCY=TABLE", help="a further route", **repeated)
     sinks.add_argument("--keep-unrouted", action="store_true", help="store other currencies too")
+    sinks.add_argument("--stock-per-item", action="store_true", help="one stock update per item")
 
     source = argparse.ArgumentParser(add_help=False)
     source.add_argument("--messages", help="folder of message files, for a file format")
@@ -189,6 +196,7 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--column", metavar="NAME=SQL", help="a column mapping", **repeated)
     source.add_argument("--load-day", type=date.fromisoformat, help="the day of undated messages")
     source.add_argument("--option", metavar="NAME=VALUE", help="a reader option", **repeated)
+    source.add_argument("--anchored-addresses", action="store_true", help="keep units in streets")
 
     parser = argparse.ArgumentParser(prog="orderloom", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -206,8 +214,6 @@ def _parser() -> argparse.ArgumentParser:
     stream = add("stream", _stream, source, sinks)
     stream.add_argument("--checkpoint", required=True, help="folder for the stream's progress")
     stream.add_argument("--interval", help="such as '30 seconds'; without it, stop when caught up")
-    stream.add_argument("--anchored-addresses", action="store_true", help="keep units in streets")
-    stream.add_argument("--stock-per-item", action="store_true", help="one stock update per item")
     add("relay", _relay).add_argument("config", type=Path)
     days = add("backfill", _backfill, source, sinks)
     days.add_argument("--first-day", type=date.fromisoformat)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from contextlib import AbstractContextManager
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -23,6 +24,18 @@ from orderloom.sources.sinks import REJECTS, STOCK_UPDATES, OrderSinks, PaymentT
 Write = Callable[[Sink, DataFrame], None]
 
 
+@dataclass(frozen=True)
+class OrderRules:
+    """The choices in processing an order. The defaults are those that stored data was made with.
+
+    ``anchored_addresses`` keeps a unit in the street and reads state and ZIP from the end.
+    ``stock_per_item`` sends a message with numeric ids per cart entry, and not one per order.
+    """
+
+    anchored_addresses: bool = False
+    stock_per_item: bool = False
+
+
 def appending(label: str | None = None) -> Write:
     """The write that appends, once per ``label`` if there is one."""
     return lambda sink, rows: sink.append(rows, label)
@@ -32,8 +45,8 @@ def deliver(
     checked: DataFrame,
     sinks: OrderSinks,
     write: Write,
+    rules: OrderRules = OrderRules(),
     hold: Callable[[DataFrame], AbstractContextManager[DataFrame]] = stored,
-    stock_per_item: bool = False,
 ) -> None:
     """Send rejects to the quarantine, and other orders to the stock sink and their payment table.
 
@@ -56,7 +69,7 @@ def deliver(
     )
     with hold(records) as held:
         sales = accepted(held).select("publish_time", "sale.*")
-        if stock_per_item:
+        if rules.stock_per_item:
             updates = to_item_updates(sales, "publish_time").withColumnRenamed("message", "value")
         else:
             updates = to_stock_updates(sales, "publish_time")
@@ -98,7 +111,7 @@ def sink_totals(sinks: OrderSinks, *also_by: str) -> DataFrame:
 
 
 def _write_all(outputs: list[tuple[Sink, DataFrame]], write: Write) -> None:
-    """The first write fills the cache; the others then share it side by side."""
+    """The first write fills the cache, if there is one; the others then run side by side."""
     (sink, rows), *others = outputs
     write(sink, rows)
     run_together(rows.sparkSession, [partial(write, *output) for output in others])

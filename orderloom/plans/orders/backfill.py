@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.money import reported, sum_money
 from orderloom.functions.times import midnight
-from orderloom.operators.delivery import Write, deliver
+from orderloom.operators.delivery import OrderRules, Write, deliver
 from orderloom.operators.enrich import check_messages
 from orderloom.operators.joins import stack
 from orderloom.plans.payments.history import import_history
@@ -26,6 +26,7 @@ def backfill(
     sinks: OrderSinks,
     first_day: date | None = None,
     last_day: date | None = None,
+    rules: OrderRules = OrderRules(),
     step_rows: int = 500_000_000,
 ) -> list[date]:
     """Write what the order stream would write for the days given (default: all); return the days.
@@ -39,7 +40,8 @@ def backfill(
     for day, earlier_rows in zip(sizes, accumulate(sizes.values(), initial=0)):
         steps.setdefault(earlier_rows // step_rows, []).append(day)
     for days in steps.values():
-        deliver(check_messages(_published(messages, days[0], days[-1])), sinks, _replacing(days))
+        checked = check_messages(_published(messages, days[0], days[-1]), rules.anchored_addresses)
+        deliver(checked, sinks, _replacing(days), rules)
     return list(sizes)
 
 

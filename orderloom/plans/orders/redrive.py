@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.addresses import anchored_cut, anchored_parts
 from orderloom.operators import enrich
-from orderloom.operators.delivery import appending, deliver
+from orderloom.operators.delivery import OrderRules, appending, deliver
 from orderloom.plans.orders.loading import quarantine_rejects
 from orderloom.schemas import ORDER_WITHOUT_CHARGES
 from orderloom.session import materialize, work_folder
@@ -40,20 +40,20 @@ def check_leniently(messages: DataFrame) -> DataFrame:
     )
 
 
-def redrive(sinks: OrderSinks) -> DataFrame:
+def redrive(sinks: OrderSinks, stock_per_item: bool = False) -> DataFrame:
     """Deliver the quarantined messages that now pass, once each; return every message's outcome.
 
     Recovered messages are first moved to a partition of their own, whose name labels their
     delivery. A run that stops halfway is thus finished by the next, and nothing goes out twice.
     """
-    quarantine = sinks.rejects
+    quarantine, rules = sinks.rejects, OrderRules(stock_per_item=stock_per_item)
     outcomes = materialize(_outcomes(quarantine.read()))
     if not outcomes.where(F.col("outcome") == "recovered").isEmpty():
         _claim_recovered(quarantine)
     for claim in quarantine.partitions():
         if claim.startswith(_CLAIM_PREFIX):
             recovered = materialize(_once_each(quarantine.read([claim])))
-            deliver(check_leniently(recovered), sinks, appending(claim))
+            deliver(check_leniently(recovered), sinks, appending(claim), rules)
             quarantine.rewrite(lambda rows: rows.limit(0), [claim], partition=F.col(PARTITION))
     return outcomes
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.joins import stack
 from orderloom.schemas import OUTGOING_MESSAGE, PAYMENT, PAYMENT_ROUTES, REJECT
-from orderloom.sources.table import DEFAULT_PARTITION, Table
+from orderloom.sources.table import DEFAULT_PARTITION, Run, Table
 
 STOCK_UPDATES = "stock_updates"
 REJECTS = "rejects"
@@ -52,13 +52,13 @@ class PaymentTables:
         routes: Mapping[str, str] = PAYMENT_ROUTES,
         schema: str = PAYMENT,
         keep_unrouted: bool = False,
-        made: set[str] | None = None,
+        run: Run | None = None,
     ) -> "PaymentTables":
         """Lay the tables out as ``<root>/<table name>``, all with one schema."""
         kinds = dict.fromkeys(routes.values(), schema)
         if keep_unrouted:
             kinds[UNROUTED] = f"{schema}, order_currency string"
-        tables = {name: Table(spark, f"{root}/{name}", kinds[name], made=made) for name in kinds}
+        tables = {name: Table(spark, f"{root}/{name}", kinds[name], run=run) for name in kinds}
         return cls(tables, routes)
 
     def append(

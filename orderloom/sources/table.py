@@ -32,11 +32,18 @@ _TARGET = "target"
 _NAME = re.compile(r"[A-Za-z0-9_.-]+")
 
 
+class Run:
+    """Lets the tables that one run opens know which folders it has made. Only they add to it."""
+
+    def __init__(self):
+        self._made: set[str] = set()
+
+
 class Table:
     """A folder of Parquet or text files with a declared schema.
 
-    A replaced folder is removed only if this run made it. ``made`` records those; the jobs of one
-    run may share it. A ``sole_writer`` lists the folder once, and then knows what is in it.
+    A replaced folder is removed only if this object, or another of the same ``run``, made it.
+    A ``sole_writer`` lists the folder once, and from then on knows what is in it.
     """
 
     def __init__(
@@ -46,7 +53,7 @@ class Table:
         schema: str,
         file_format: str = "parquet",
         *,
-        made: set[str] | None = None,
+        run: Run | None = None,
         sole_writer: bool = False,
     ):
         self.spark = spark
@@ -56,7 +63,7 @@ class Table:
         self._row_type = StructType.fromDDL(schema)
         self.columns = self._row_type.fieldNames()
         self._files = FileSystem(spark, self.path)
-        self._made = set() if made is None else made
+        self._run = run or Run()
         self._sole_writer = sole_writer
         self._own_commits: set[str] = set()
         self._listed_commits: set[str] | None = None
@@ -92,7 +99,7 @@ class Table:
     def with_stored_columns(self) -> "Table":
         """This table, with any further columns that its files hold added to its schema."""
         schema = StructType([*self._row_type, *self._undeclared(self.folders())]).toDDL()
-        return Table(self.spark, self.path, schema, self.file_format, made=self._made)
+        return Table(self.spark, self.path, schema, self.file_format, run=self._run)
 
     def append(
         self,
@@ -139,9 +146,9 @@ class Table:
             relative = (each.removeprefix(f"{self.path}/") for each in old)
             self._files.write_lines(f"{staging}/{_REPLACES}", relative)
             self._publish(staging, label)
-        for folder in self._made.intersection(old):
+        for folder in self._run._made.intersection(old):
             self._files.remove(folder)
-            self._made.discard(folder)
+            self._run._made.discard(folder)
 
     def superseded(self) -> list[str]:
         """List the replaced folders of other runs, which are left for their owner to remove."""
@@ -270,7 +277,7 @@ class Table:
         commit, names = self._commit(label or uuid.uuid4().hex), self._files.names(staging)
         folders = [f"{commit}/{PARTITION}={name}" for name in _partitions_among(names)]
         self._files.rename(staging, commit)
-        self._made.update(folders)
+        self._run._made.update(folders)
         self._own_commits.add(commit)
         if self._listed_commits is not None:
             self._take_in(commit, names)

@@ -4,14 +4,14 @@ It keeps no state and has no shuffle. Every delivery counts, and none is too lat
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderloom.operators.delivery import appending, deliver, sink_records, sink_totals
+from orderloom.operators.delivery import OrderRules, appending, deliver, sink_records, sink_totals
 from orderloom.operators.enrich import accepted, check_messages
 from orderloom.operators.outputs import parse_stock_updates, to_stock_updates
 from orderloom.plans.orders.publishing import publish_orders, read_shop
@@ -25,18 +25,6 @@ from orderloom.sources.table import Table
 from orderloom.streaming.runner import StreamSettings, start_batches
 
 
-@dataclass(frozen=True)
-class OrderRules:
-    """The choices in processing an order. The defaults are those that stored data was made with.
-
-    ``anchored_addresses`` keeps a unit in the street and reads state and ZIP from the end.
-    ``stock_per_item`` sends a message with numeric ids per cart entry, and not one per order.
-    """
-
-    anchored_addresses: bool = False
-    stock_per_item: bool = False
-
-
 def start_fanout(
     messages: DataFrame,
     sinks: OrderSinks,
@@ -46,7 +34,7 @@ def start_fanout(
     """Start the order stream. After a crash it resumes, and table sinks get each record once."""
 
     def write(checked: DataFrame, label: str) -> None:
-        deliver(checked, sinks, appending(label), cached, rules.stock_per_item)
+        deliver(checked, sinks, appending(label), rules, cached)
 
     return start_batches(check_messages(messages, rules.anchored_addresses), write, settings)
 

@@ -9,6 +9,7 @@ from orderloom.session import work_folder
 from orderloom.sources.datasets import read_dataset
 from orderloom.sources.replay import replay_dataset, stream_dataset
 from orderloom.sources.sinks import PaymentTables
+from orderloom.sources.table import Run
 from orderloom.streaming.payments import KEYED_PAYMENT, start_payment_merge
 from orderloom.streaming.runner import StreamSettings
 
@@ -19,10 +20,10 @@ def payment_table_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     Each step opens the tables afresh and declares only the columns that it knows. All they share
     is the record of which folders this run made, and so may remove.
     """
-    root, made = work_folder(spark, "payments"), set()
+    root, run = work_folder(spark, "payments"), Run()
 
     def opened(schema: str) -> PaymentTables:
-        return PaymentTables.under(spark, root, schema=schema, made=made)
+        return PaymentTables.under(spark, root, schema=schema, run=run)
 
     def merge(messages: DataFrame) -> None:
         settings = StreamSettings.for_one_run(spark)

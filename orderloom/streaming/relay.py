@@ -25,14 +25,14 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from orderloom.operators.delivery import sink_totals
+from orderloom.operators.delivery import OrderRules, sink_totals
 from orderloom.schemas import OUTGOING_MESSAGE, PAYMENT, PAYMENT_ROUTES, REJECT
 from orderloom.session import work_folder
 from orderloom.sources.connectors import CatalogSink, ConnectorSink, MessageSource
 from orderloom.sources.replay import stream_path
 from orderloom.sources.sinks import UNROUTED, OrderSinks, PaymentTables, Sink
 from orderloom.sources.table import Table
-from orderloom.streaming.fanout import OrderRules, start_fanout
+from orderloom.streaming.fanout import start_fanout
 from orderloom.streaming.runner import StreamSettings
 
 

@@ -6,7 +6,7 @@ from datetime import date
 
 import pytest
 
-from orderloom.operators.delivery import sink_totals
+from orderloom.operators.delivery import OrderRules, sink_totals
 from orderloom.plans.customers.address_history import ADDRESS_VERSION, merge_orders
 from orderloom.plans.orders.backfill import backfill, daily_contents
 from orderloom.plans.orders.loading import load_payments, quarantine_rejects, rejected_orders
@@ -64,6 +64,14 @@ def test_reloading_a_day_replaces_only_that_day(spark, root):
     }
 
 
+def test_a_backfill_follows_the_rules_of_its_stream(spark, root):
+    messages = dataset(spark, "order_messages", [message(1), message(2, order_address="")])
+    sinks = OrderSinks.under(spark, root)
+    backfill(messages, sinks, rules=OrderRules(anchored_addresses=True, stock_per_item=True))
+    totals = tuples(sink_totals(sinks), "sink", "records")
+    assert totals == [("rejects", 1), ("stock_updates", 2), (USD, 1)]
+
+
 @pytest.fixture
 def quarantined(spark, root):
     messages = [

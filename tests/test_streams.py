@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from orderloom.operators.delivery import sink_totals
+from orderloom.operators.delivery import OrderRules, sink_totals
 from orderloom.schemas import PAYMENT_ROUTES
 from orderloom.session import configured
 from orderloom.sources.connectors import FILE_BATCH_LIMIT, MessageSource, messages_from_kafka
@@ -27,7 +27,7 @@ from orderloom.streaming import (
     sellouts,
     sessions,
 )
-from orderloom.streaming.fanout import OrderRules, start_fanout, start_feeds
+from orderloom.streaming.fanout import start_fanout, start_feeds
 from orderloom.streaming.feed_health import REJECT_WINDOW, start_reject_watch
 from orderloom.streaming.relay import configured_sinks, start_relay
 from orderloom.streaming.runner import StreamSettings, start_batches
