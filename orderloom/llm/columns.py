@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 def document_key() -> Column:
     """What joins a finding back to its document, even if ``doc_id`` is null or used twice."""
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key")
+    # Nullable like a key read from Parquet, or joining the two would cast, and shuffle again.
+    text_hash = F.when(F.isnotnull("text"), F.xxhash64("text"))
+    return F.struct("doc_id", text_hash.alias("text_hash")).alias("key")
 
 
 def keyed(documents: DataFrame) -> DataFrame:
