@@ -38,6 +38,8 @@ def in_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Batche
         firsts = run_starts((np.cumsum(sizes) - sizes) // _SLICE_BYTES).tolist()
         for first, end in zip(firsts, [*firsts[1:], len(batch)]):
             yield batch.slice(first, end - first)
+        # A worker outlives its task, and would otherwise carry Arrow's freed pages into the next.
+        pa.default_memory_pool().release_unused()
 
 
 def word_runs(text: bytes) -> Iterator[list[bytes]]:
