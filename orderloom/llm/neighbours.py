@@ -19,7 +19,7 @@ from orderloom.session import materialize
 
 _NODES = """
     dimensions int, shard long, node long,
-    vec_ids array<long>, vector array<double>, layers long, neighbours array<int>"""
+    vec_ids array<long>, vector {vector_type}, layers long, neighbours array<int>"""
 
 
 def build_index(
@@ -34,7 +34,8 @@ def build_index(
     if links < 2:
         raise ValueError("links must be at least 2")
     shards = _dealt(embeddings, "shard", shard_rows).groupBy("dimensions", "shard")
-    return shards.applyInArrow(lambda rows: _build_shard(rows, links, beam), _NODES)
+    nodes = _NODES.format(vector_type=dict(embeddings.dtypes)["embedding"])
+    return shards.applyInArrow(lambda rows: _build_shard(rows, links, beam), nodes)
 
 
 def search_index(
@@ -70,7 +71,7 @@ def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, count: int = 1
 
 def _dealt(embeddings: DataFrame, name: str, rows_each: int) -> DataFrame:
     """The distinct usable rows, dealt into groups of about ``rows_each`` per vector length."""
-    vector = F.col("embedding").cast("array<double>")
+    vector = F.col("embedding")
     finite = F.forall(vector, lambda value: F.abs(value) < float("inf"))
     usable = embeddings.where(F.isnotnull("vec_id") & finite & F.exists(vector, lambda x: x != 0))
     rows = usable.select(
@@ -82,12 +83,14 @@ def _dealt(embeddings: DataFrame, name: str, rows_each: int) -> DataFrame:
 
 
 def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
+    return pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(len(vectors), -1)
 
 
 def _build_shard(rows: pa.Table, links: int, beam: int) -> pa.Table:
     rows = rows.sort_by("vec_id")
-    distinct, copy_of = np.unique(_matrix(rows["vector"]), axis=0, return_inverse=True)
+    distinct, first_row, copy_of = np.unique(
+        _matrix(rows["vector"]), axis=0, return_index=True, return_inverse=True
+    )
     shuffled = np.random.default_rng(0).permutation(len(distinct))
     graph = Graph.build(distinct[shuffled], links, beam)
     ids = rows["vec_id"].to_numpy()[np.argsort(copy_of, kind="stable")]
@@ -100,7 +103,7 @@ def _build_shard(rows: pa.Table, links: int, beam: int) -> pa.Table:
             "shard": rows["shard"][: len(nodes)],
             "node": nodes,
             "vec_ids": [ids[place] for place in shuffled],
-            "vector": list(graph.vectors),
+            "vector": rows["vector"].take(first_row[shuffled]),
             "layers": [len(layers) for layers in linked],
             "neighbours": [np.concatenate(layers) for layers in linked],
         }
