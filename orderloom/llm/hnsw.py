@@ -3,6 +3,10 @@
 Nodes are numbered from the highest level down, so every layer is a prefix of the nodes and node 0
 is the entry point. A layer is one flat array with a fixed number of neighbours per node, in which
 -1 marks a free place. Many searches advance in step, so that NumPy does the work.
+
+A candidate is one integer: the bits of its squared distance in single precision, which order like
+the distance itself, then its node, then whether it is still to be expanded. So one plain sort of a
+row of integers keeps a beam in order.
 """
 
 import numpy as np
@@ -11,14 +15,24 @@ from orderloom.llm.tasks import run_starts
 
 _SEARCHES_AT_ONCE = 256
 _EXPANSIONS_PER_STEP = 4
-_VALUES_AT_ONCE = 1 << 17
+_VALUES_AT_ONCE = 1 << 15
+# Scaled components stay below this, so that no squared distance overflows.
+_LARGEST_COMPONENT = 2.0**50
+_OPEN = 1
+_NO_CANDIDATE = 0x7FFFFFFF << 32
 
 
 class Graph:
-    """``vectors`` has a row per node; ``layers`` starts with the one that holds them all."""
+    """``vectors`` has a row per node; ``layers`` starts with the one that holds them all.
+
+    The graph is walked in the vectors' own precision. They are scaled by a power of two, which
+    rounds nothing, so that the squares of very large or very small components stay in range.
+    """
 
     def __init__(self, vectors: np.ndarray, layers: list[np.ndarray]):
         self.vectors, self.layers = vectors, layers
+        self._exponent = int(np.median(np.frexp(np.abs(vectors).max(axis=1))[1]))
+        self._points = self._scaled(vectors)
 
     @classmethod
     def build(cls, vectors: np.ndarray, links: int, beam: int) -> "Graph":
@@ -36,16 +50,21 @@ class Graph:
         """The ``beam`` nearest nodes found for each query, nearest first and padded with -1."""
         found = []
         for first in range(0, len(queries), _SEARCHES_AT_ONCE):
-            some = queries[first : first + _SEARCHES_AT_ONCE]
+            some = self._scaled(queries[first : first + _SEARCHES_AT_ONCE])
             nearest = np.zeros((len(some), 1), np.int32)
             for layer in self.layers[:0:-1]:
                 nearest = self._search_layer(layer, some, nearest, 1)
             found.append(self._search_layer(self.layers[0], some, nearest, beam))
         return np.concatenate(found)
 
+    def _scaled(self, vectors: np.ndarray) -> np.ndarray:
+        with np.errstate(over="ignore"):
+            scaled = np.ldexp(vectors, -self._exponent)
+        return scaled.clip(-_LARGEST_COMPONENT, _LARGEST_COMPONENT).astype(self.vectors.dtype)
+
     def _insert(self, wave: np.ndarray, links: int, beam: int) -> None:
         """Link new nodes to what a search finds for them, and to each other."""
-        points, nearest = self.vectors[wave], np.zeros((len(wave), 1), np.int32)
+        points, nearest = self._points[wave], np.zeros((len(wave), 1), np.int32)
         for layer in reversed(self.layers):
             new = wave[wave < len(layer)]
             nearest = self._search_layer(layer, points, nearest, beam if len(new) else 1)
@@ -76,59 +95,73 @@ class Graph:
         self, nodes: np.ndarray, candidates: np.ndarray, count: int, beam: int
     ) -> np.ndarray:
         """Prefer candidates that are nearer to the node than to any chosen before; then fill up."""
-        chosen = np.full((len(nodes), count), -1)
-        for first in range(0, len(nodes), _SEARCHES_AT_ONCE):
-            rows = slice(first, first + _SEARCHES_AT_ONCE)
-            distances = self._distances(self.vectors[nodes[rows]], candidates[rows])
-            distances, near = _nearest_first(max(beam, count), distances, candidates[rows])
-            offsets = self.vectors[near] - self.vectors[nodes[rows], None]
-            shadows = 2 * (offsets @ offsets.transpose(0, 2, 1)) > distances[:, :, None]
-            spare = near < 0
-            for place in range(near.shape[1] - 1):
-                spare[:, place + 1 :] |= shadows[:, place, place + 1 :] & ~spare[:, place, None]
-            _, best = _nearest_first(count, spare, near)
-            chosen[rows, : best.shape[1]] = best
-        return chosen
+        width = max(min(beam, candidates.shape[1]), count)
+        near = _nodes_of(_best(width, self._candidates(self._points[nodes], candidates)))
+        shadows = self._shadows(nodes, near)
+        spare = np.ascontiguousarray(near.T < 0)
+        for place in range(width - 1):
+            spare[place + 1 :] |= shadows[place, place + 1 :] & ~spare[place]
+        return np.take_along_axis(near, np.argsort(spare.T, kind="stable")[:, :count], axis=1)
+
+    def _shadows(self, nodes: np.ndarray, near: np.ndarray) -> np.ndarray:
+        """At ``[i, j, n]``: whether node ``n``'s ``j``-th candidate is nearer to its ``i``-th."""
+        shadows = np.empty((len(nodes), near.shape[1], near.shape[1]), bool)
+        step = _VALUES_AT_ONCE // (near.shape[1] * self._points.shape[1]) + 1
+        for first in range(0, len(nodes), step):
+            rows = slice(first, first + step)
+            offsets = self._points.take(near[rows], axis=0)
+            offsets -= self._points[nodes[rows], None]
+            products = offsets @ offsets.transpose(0, 2, 1).copy()
+            shadows[rows] = products > products.diagonal(axis1=1, axis2=2)[:, :, None] / 2
+        return shadows.transpose(1, 2, 0)
 
     def _search_layer(
         self, layer: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int
     ) -> np.ndarray:
         """Expand the nearest unexpanded nodes of each beam until it has none."""
-        nodes = np.hstack((entries, np.full((len(queries), beam), -1, np.int32)))
-        distances, nodes = _nearest_first(beam, self._distances(queries, nodes), nodes)
-        is_open = nodes >= 0
-        seen = np.zeros((len(queries), len(layer) + 1), bool)
-        np.put_along_axis(seen, nodes, True, axis=1)
-        while len(active := np.flatnonzero(is_open.any(axis=1))):
-            rows = active[:, None]
-            places = np.argsort(~is_open[active], kind="stable")[:, :_EXPANSIONS_PER_STEP]
-            reached = np.where(is_open[rows, places, None], layer[nodes[rows, places]], -1)
-            is_open[rows, places] = False
-            for neighbours in reached.transpose(1, 0, 2):
-                neighbours[seen[rows, neighbours]] = -1
-                seen[rows, neighbours] = True
-            reached = reached.reshape(len(active), -1)
-            distances[active], nodes[active], is_open[active] = _nearest_first(
-                beam,
-                np.hstack((distances[active], self._distances(queries[active], reached))),
-                np.hstack((nodes[active], reached)),
-                np.hstack((is_open[active], reached >= 0)),
-            )
-        return nodes
-
-    def _distances(self, points: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        """Squared distances from each point to its row of nodes; infinite for -1."""
-        squares = np.full(nodes.shape, np.inf)
+        beams = _best(beam, self._candidates(queries, entries))
+        # A row of marks per query, whose first one stands for node -1.
+        seen = np.zeros(len(queries) * (len(layer) + 1), bool)
+        marks_of = np.arange(len(queries))[:, None] * (len(layer) + 1) + 1
+        seen[marks_of + entries] = True
+        while len(active := np.flatnonzero((beams & _OPEN).any(axis=1))):
+            rows, marks = active[:, None], marks_of[active]
+            places = np.argsort((beams[active] & _OPEN) == 0, kind="stable")
+            due = beams[rows, places[:, :_EXPANSIONS_PER_STEP]]
+            beams[rows, places[:, :_EXPANSIONS_PER_STEP]] = due & ~_OPEN
+            reached = layer.take(_nodes_of(due).T, axis=0)
+            reached[(due.T & _OPEN) == 0] = -1
+            for neighbours in reached:
+                marked = marks + neighbours
+                neighbours |= -seen.take(marked).view(np.int8)
+                seen[marked] = True
+            fresh = self._candidates(queries[active], np.hstack(reached))
+            beams[active] = _best(beam, np.hstack((beams[active], fresh)))
+        return _nodes_of(beams)
+
+    def _candidates(self, points: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """Each point's row of nodes as open candidates; -1 becomes one that sorts last."""
         places = np.flatnonzero(nodes >= 0)
-        rows, targets = places // nodes.shape[1], nodes.ravel()[places]
+        rows, targets = places // nodes.shape[1], nodes.take(places).astype(np.int64)
+        squares = np.empty(len(places), np.float32)
         step = _VALUES_AT_ONCE // points.shape[1] + 1
         for first in range(0, len(places), step):
             some = slice(first, first + step)
-            offsets = self.vectors.take(targets[some], axis=0) - points.take(rows[some], axis=0)
-            squares.flat[places[some]] = np.einsum("ij,ij->i", offsets, offsets)
-        return squares
+            offsets = self._points.take(targets[some], axis=0)
+            offsets -= points.take(rows[some], axis=0)
+            squares[some] = np.einsum("ij,ij->i", offsets, offsets)
+        candidates = np.full(nodes.size, _NO_CANDIDATE)
+        distance_bits = squares.view(np.int32).astype(np.int64)
+        candidates[places] = distance_bits << 32 | (targets + 1) << 1 | _OPEN
+        return candidates.reshape(nodes.shape)
+
+
+def _best(count: int, candidates: np.ndarray) -> np.ndarray:
+    """The ``count`` nearest of each row, in order and padded."""
+    if (missing := count - candidates.shape[1]) > 0:
+        candidates = np.pad(candidates, ((0, 0), (0, missing)), constant_values=_NO_CANDIDATE)
+    return np.sort(candidates)[:, :count]
 
 
-def _nearest_first(count: int, keys: np.ndarray, *others: np.ndarray) -> list[np.ndarray]:
-    order = np.argsort(keys, kind="stable")[:, :count]
-    return [np.take_along_axis(each, order, axis=1) for each in (keys, *others)]
+def _nodes_of(candidates: np.ndarray) -> np.ndarray:
+    return (candidates.astype(np.int32) >> 1) - 1

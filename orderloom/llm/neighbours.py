@@ -83,7 +83,9 @@ def _dealt(embeddings: DataFrame, name: str, rows_each: int) -> DataFrame:
 
 
 def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(len(vectors), -1)
+    values = pc.list_flatten(vectors).to_numpy()
+    precision = np.float32 if values.dtype == np.float32 else np.float64
+    return values.astype(precision).reshape(len(vectors), -1)
 
 
 def _build_shard(rows: pa.Table, links: int, beam: int) -> pa.Table:
@@ -125,7 +127,8 @@ def _search_shard(nodes: pa.Table, queries: pa.Table, count: int, beam: int) ->
     beams, results = graph.search(points, max(beam, count + 1)), []
     for query_id, point, found in zip(queries["vec_id"].to_pylist(), points, beams):
         found = found[found >= 0]
-        scores = np.sqrt(np.cumsum((graph.vectors[found] - point) ** 2, axis=1)[:, -1])
+        offsets = graph.vectors[found].astype(np.float64) - point
+        scores = np.sqrt(np.cumsum(offsets**2, axis=1)[:, -1])
         scored = [(score, each) for score, node in zip(scores, found) for each in ids_at[node]]
         nearest = {}
         for score, vec_id in sorted(scored):

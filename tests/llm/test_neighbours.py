@@ -3,6 +3,7 @@ import math
 import numpy as np
 import pytest
 
+from orderloom.llm.hnsw import Graph
 from orderloom.llm.neighbours import build_index, nearest_neighbours, search_index
 from orderloom.session import materialize
 
@@ -49,3 +50,22 @@ def test_odd_rows(spark):
 def test_empty_tables(spark):
     none, one = embeddings(spark, []), embeddings(spark, [(1, [1.0])])
     assert nearest_neighbours(none, one).collect() == nearest_neighbours(one, none).collect() == []
+
+
+@pytest.mark.parametrize(
+    ("precision", "offset", "scale"),
+    [("f", 0, 1e30), ("f", 0, 1e-30), ("d", 0, 1e120), ("d", 1e9, 1)],
+)
+def test_the_graph_is_walked_alike_at_any_magnitude(precision, offset, scale):
+    plain = np.random.default_rng(1).normal(size=(600, 8))
+    vectors = (offset + scale * plain).astype(precision)
+    found = Graph.build(vectors[50:], links=8, beam=32).search(vectors[:50], beam=32)[:, :5]
+    exact = np.linalg.norm(plain[:50, None] - plain[50:], axis=2).argsort()[:, :5]
+    assert (found == exact).mean() >= 0.97
+
+
+def test_one_huge_vector_does_not_blur_the_others():
+    vectors = np.random.default_rng(2).normal(size=(400, 8)).astype("f")
+    vectors[200] *= 1e37
+    found = Graph.build(vectors, links=8, beam=32).search(vectors[:100], beam=32)
+    assert found[:, 0].tolist() == list(range(100))
