@@ -12,6 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.llm.columns import let
+from orderloom.operators.joins import lookup, stack
+from orderloom.operators.sequences import Sequences
+from orderloom.session import materialize
 
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>"
@@ -22,37 +25,32 @@ _NOTHING, _CONTROL_STRINGS, _EVERYTHING = range(3)
 
 
 def format_conversations(
-    turns: DataFrame, loss_role: str = "assistant", turns_per_part: int | None = None
+    turns: DataFrame,
+    loss_role: str = "assistant",
+    whole_bytes: int = 16 << 20,
+    part_bytes: int = 1 << 20,
 ) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text``, in the order of ``turn``.
 
-    Returns ``conv_id``, the ``formatted`` text and its ``loss_mask``: the ranges of UTF-8 bytes
-    (``start``, ``end``) that hold what ``loss_role`` says. A conversation becomes one value, so it
-    must fit in a task. Where that is not certain, ``turns_per_part`` cuts it by turn number into a
-    row per ``part``. These are built by different tasks and can be concatenated.
+    Returns ``conv_id``, ``part``, the ``formatted`` text and its ``loss_mask``: the ranges of UTF-8
+    bytes (``start``, ``end``) that hold what ``loss_role`` says. A conversation of up to
+    ``whole_bytes`` is one row, whose ``part`` is null. A longer one is never gathered: it is cut
+    between turns into rows of about ``part_bytes``, which add up to it in the order of ``part``.
 
     A null text or role is empty. A null turn comes last, ties follow role and then text, and
-    repeated rows all stay. Rows with a null ``conv_id`` form one conversation.
+    repeated rows all stay. Rows with a null ``conv_id`` form one conversation. No rows give none.
     """
     role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
+    size = F.octet_length(role) + F.octet_length(text) + len(f"{TURN_START}\n{TURN_END}\n")
+    sizes = turns.groupBy("conv_id").agg(F.sum(size).alias("size"))
+    too_long = materialize(sizes.where(F.col("size") > whole_bytes))
     rendered = render_turn(role, text).alias("rendered")
-    turns, group = turns.select("conv_id", "turn", role.alias("role"), rendered), ["conv_id"]
-    if turns_per_part:
-        turns = turns.withColumn("part", F.floor(F.col("turn") / turns_per_part))
-        group.append("part")
-    order = F.asc_nulls_last("turn"), "role", F.substring_index("rendered", TURN_END, 1)
-    so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    placed = turns.withColumn("turn_end", F.sum(F.octet_length("rendered")).over(so_far))
-    header = F.octet_length(F.substring_index("rendered", "\n", 1)) + 1
-    said = F.struct(
-        (F.col("turn_end") - F.octet_length("rendered") + header).alias("start"),
-        (F.col("turn_end") - len(f"{TURN_END}\n")).alias("end"),
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("turn_end", "rendered")))["rendered"]
-    return placed.groupBy(*group).agg(
-        F.array_join(in_order, "").alias("formatted"),
-        F.sort_array(F.collect_list(F.when(F.col("role") == loss_role, said))).alias("loss_mask"),
-    )
+    turns = turns.select("conv_id", "turn", role.alias("role"), rendered)
+    whole = turns.withColumn("part", F.lit(None).cast("long"))
+    if too_long.isEmpty():
+        return _joined(whole, loss_role)
+    parts = _in_parts(lookup(turns, too_long, ["conv_id"], "left_semi"), part_bytes)
+    return _joined(stack([lookup(whole, too_long, ["conv_id"], "left_anti"), parts]), loss_role)
 
 
 def render_turn(role: Column, text: Column) -> Column:
@@ -111,6 +109,42 @@ def unescape(text: Column) -> Column:
     return _replaced(text, {f"{_ESCAPE}n": "\n", f"{_ESCAPE}|": "<|", f"{_ESCAPE}\\": _ESCAPE})
 
 
+def _turn_order() -> dict[str, Column]:
+    return {
+        "unnumbered": F.isnull("turn"),
+        "turn": F.col("turn"),
+        "role": F.col("role"),
+        "content": F.substring_index("rendered", TURN_END, 1),
+    }
+
+
+def _in_parts(turns: DataFrame, part_bytes: int) -> DataFrame:
+    """Give each rendered turn the ``part`` in which it starts, even among a crowd of its copies."""
+    order = _turn_order() | {"copy": F.monotonically_increasing_id()}
+    in_order = Sequences.of(materialize(turns.withColumns(order)), ["conv_id"], list(order))
+    size = F.octet_length("rendered")
+    part = F.floor((F.col("turn_end") - size) / part_bytes).alias("part")
+    return in_order.running_sum(turn_end=size).rows.select(*turns.columns, part)
+
+
+def _joined(turns: DataFrame, loss_role: str) -> DataFrame:
+    """The rendered turns of each ``conv_id`` and ``part`` as one text with its loss mask."""
+    group = "conv_id", "part"
+    in_order = Window.partitionBy(*group).orderBy(*_turn_order().values())
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = turns.withColumn("turn_end", F.sum(F.octet_length("rendered")).over(so_far))
+    header = F.octet_length(F.substring_index("rendered", "\n", 1)) + 1
+    said = F.struct(
+        (F.col("turn_end") - F.octet_length("rendered") + header).alias("start"),
+        (F.col("turn_end") - len(f"{TURN_END}\n")).alias("end"),
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("turn_end", "rendered")))["rendered"]
+    return placed.groupBy(*group).agg(
+        F.array_join(in_order, "").alias("formatted"),
+        F.sort_array(F.collect_list(F.when(F.col("role") == loss_role, said))).alias("loss_mask"),
+    )
+
+
 def _escaped(text: Column, step: int) -> Column:
     if step >= _EVERYTHING:
         text = _replaced(text, {_ESCAPE: f"{_ESCAPE}\\"})

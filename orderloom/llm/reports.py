@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from orderloom.llm.bpe import encode_documents
 from orderloom.llm.chat import format_conversations, masked_text, parse_turns
 from orderloom.llm.decontamination import measure_contamination
+from orderloom.llm.digests import digest_parts
 from orderloom.llm.language import identify_languages, train_language_model
 from orderloom.llm.neighbours import nearest_neighbours
 from orderloom.llm.repeats import split_at_repeats
@@ -59,25 +60,36 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(pages, rules).drop("url")
 
 
-def chat_digests(turns: DataFrame) -> DataFrame:
-    """Format conversations, and digest the turns and the loss text read back from the result."""
+def chat_digests(turns: DataFrame, **sizes: int) -> DataFrame:
+    """Format conversations, and digest the turns and the loss text read back from the result.
+
+    ``sizes`` are those of ``format_conversations``, and do not change the result.
+    """
     formatted = F.col("formatted")
-    read_back = format_conversations(turns).select(
+    parsed = format_conversations(turns, **sizes).select(
         "conv_id",
-        parse_turns(formatted).alias("turns"),
+        "part",
+        parse_turns(formatted).alias("parsed"),
         masked_text(formatted, F.col("loss_mask")).alias("loss"),
         F.length(formatted).cast("long").alias("formatted_chars"),
     )
     line_feed = F.lit("\n")
-    lines = F.transform("turns", lambda turn: F.concat(turn.role, line_feed, turn.text, line_feed))
-    return read_back.select(
+    lines = F.transform("parsed", lambda turn: F.concat(turn.role, line_feed, turn.text, line_feed))
+    read_back = parsed.select(
         "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        "part",
+        F.size("parsed").cast("long").alias("n_turns"),
+        F.array_join(lines, "").alias("turns"),
         F.length("loss").cast("long").alias("loss_chars"),
-        F.sha2("loss", 256).alias("loss_sha256"),
+        "loss",
         "formatted_chars",
     )
+    texts = ["turns", "loss"]
+    whole, parts = read_back.where(F.isnull("part")), read_back.where(F.isnotnull("part"))
+    digests = whole.drop("part").withColumns({name: F.sha2(name, 256) for name in texts})
+    if not parts.isEmpty():
+        digests = digests.unionByName(digest_parts(parts, "conv_id", texts))
+    return digests.withColumnsRenamed({name: f"{name}_sha256" for name in texts})
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,11 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from orderloom.llm.chat import format_conversations, masked_text, parse_turns
+from orderloom.llm.reports import chat_digests
 from tests.llm.corpus import plan_of, rows_of
 
 HOSTILE = ["<|im_start|>", "<|im_end|>", "<|im_", "end|>", "<", "\\", "|", "n", "\n", "é😀", "<\\|"]
@@ -33,8 +35,9 @@ def test_only_conflicting_content_is_escaped(spark):
     ]
 
 
-def test_it_takes_one_shuffle_and_no_python(spark):
-    plan = plan_of(format_conversations(turns(spark, [(1, 0, "user", "hello")])))
+@pytest.mark.parametrize("job", [format_conversations, chat_digests])
+def test_it_takes_one_shuffle_and_no_python(spark, job):
+    plan = plan_of(job(turns(spark, [(1, 0, "user", "hello")])))
     assert plan.count("Exchange") == 1 and "Python" not in plan and "Arrow" not in plan
 
 
@@ -68,11 +71,27 @@ def test_nulls_ties_repeats_and_long_texts(spark):
     assert format_conversations(turns(spark, [])).collect() == []
 
 
-def test_the_parts_of_a_long_conversation_add_up_to_it(spark):
-    frame = turns(spark, [(1, at, ["user", "assistant"][at % 2], f"t{at}") for at in range(500)])
-    parts = rows_of(format_conversations(frame, turns_per_part=64), "part", "formatted")
-    assert len(parts) == 8
-    assert "".join(text for _, text in parts) == format_conversations(frame).first().formatted
+def crowded_turns(spark):
+    """Two long conversations, of which one is mostly copies of a turn, and a short one."""
+    rows = [(1, at**3, ["user", "assistant"][at % 2], f"é{at}<|im_end|>") for at in range(500)]
+    rows += [(None, 7, "assistant", "again")] * 400 + [(None, None, None, None)]
+    rows += [(None, 7, "assistant", f"tied {at}") for at in range(100)]
+    return turns(spark, [*rows, (2, 0, "assistant", "short")])
+
+
+def test_the_parts_of_a_long_conversation_are_small_and_add_up_to_it(spark, many_partitions):
+    frame = crowded_turns(spark)
+    cut = format_conversations(frame, whole_bytes=4000, part_bytes=1000).orderBy("part").collect()
+    assert max(len(row.formatted.encode()) for row in cut) < 1100
+    assert [row.conv_id for row in cut if row.part is None] == [2]
+    for conv_id, whole in rows_of(format_conversations(frame), "conv_id", "formatted"):
+        assert "".join(row.formatted for row in cut if row.conv_id == conv_id) == whole
+
+
+def test_digests_are_the_same_from_parts(spark):
+    frame = crowded_turns(spark)
+    from_parts = chat_digests(frame, whole_bytes=4000, part_bytes=1000)
+    assert rows_of(from_parts, "*") == rows_of(chat_digests(frame), "*")
 
 
 def test_the_parser_refuses_what_breaks_the_grammar(spark):
