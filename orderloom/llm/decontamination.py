@@ -2,6 +2,9 @@
 
 Documents have ``doc_id`` and ``text``; benchmark items have ``item_id`` and ``text``. A window is
 ``window_words`` consecutive words of an item, or all of a shorter item that has any.
+
+Given documents, a search indexes just the benchmark's words in them. To hold one corpus against
+many benchmarks, build and save a ``PositionalIndex`` of all its words, and pass that instead.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -14,7 +17,10 @@ from orderloom.session import materialize
 
 
 def find_benchmark_passages(
-    documents: DataFrame, benchmark: DataFrame, window_words: int = 13, slop: int = 0
+    documents: DataFrame | PositionalIndex,
+    benchmark: DataFrame,
+    window_words: int = 13,
+    slop: int = 0,
 ) -> DataFrame:
     """Every occurrence of a window: ``doc_id``, ``item_id``, ``start``, ``end`` and ``distance``.
 
@@ -27,7 +33,7 @@ def find_benchmark_passages(
 
 
 def measure_contamination(
-    documents: DataFrame,
+    documents: DataFrame | PositionalIndex,
     benchmark: DataFrame,
     window_words: int = 13,
     min_percent: int = 5,
@@ -79,7 +85,7 @@ def drop_contaminated(
 
 
 def _search(
-    documents: DataFrame, benchmark: DataFrame, window_words: int, slop: int
+    documents: DataFrame | PositionalIndex, benchmark: DataFrame, window_words: int, slop: int
 ) -> tuple[PositionalIndex, DataFrame, DataFrame]:
     """The index, the ``item_id`` of each distinct ``phrase``, and the phrases' matches."""
     if window_words < 1 or slop < 0:
@@ -93,6 +99,9 @@ def _search(
     windows = materialize(benchmark.select("item_id", cut).where(F.size("words") > 0).distinct())
     phrases = windows.select("words").distinct()
     phrases = materialize(phrases.withColumn("phrase", F.monotonically_increasing_id()))
-    index = PositionalIndex.build(documents, phrases.select(F.explode("words").alias("word")))
+    if isinstance(documents, PositionalIndex):
+        index = documents
+    else:
+        index = PositionalIndex.build(documents, phrases.select(F.explode("words").alias("word")))
     items = lookup(windows, phrases, ["words"]).select("phrase", "item_id")
     return index, items, index.search(phrases, slop)

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.llm.columns import document_key, lower_ascii
@@ -35,8 +35,10 @@ class PositionalIndex:
     postings: DataFrame
 
     @classmethod
-    def build(cls, documents: DataFrame, vocabulary: DataFrame) -> "PositionalIndex":
-        """Store every occurrence in ``documents`` of each ``word`` of ``vocabulary``."""
+    def build(cls, documents: DataFrame, vocabulary: DataFrame | None = None) -> "PositionalIndex":
+        """Store every occurrence of each ``word`` of ``vocabulary``; by default, of all words."""
+        if vocabulary is None:
+            vocabulary = documents.select(F.explode(words_of(F.col("text"))).alias("word"))
         words = vocabulary.select("word").distinct()
         end = documents.sparkSession.range(1).select(F.lit(""), F.lit(_END_OF_TEXT))
         terms = materialize(_numbered(words, "term").union(end))
@@ -51,6 +53,18 @@ class PositionalIndex:
         key_at_end = F.when(F.col("term") == _END_OF_TEXT, F.col("key")).alias("key")
         return cls(terms, materialize(known.select("term", "row", "position", key_at_end)))
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "PositionalIndex":
+        """Open the index that ``save`` left in ``folder``."""
+        return cls(spark.read.parquet(f"{folder}/terms"), spark.read.parquet(f"{folder}/postings"))
+
+    def save(self, folder: str) -> None:
+        """Keep the index in a new folder, sorted by term. A long list spreads over many files."""
+        self.terms.write.parquet(f"{folder}/terms")
+        order = "term", "row", "position"
+        in_order = self.postings.repartitionByRange(*order).sortWithinPartitions(*order)
+        in_order.write.parquet(f"{folder}/postings")
+
     @property
     def documents(self) -> DataFrame:
         """``row``, ``key`` and ``n_words`` of every indexed document."""
@@ -58,7 +72,7 @@ class PositionalIndex:
         return ends.select("row", "key", F.col("position").cast("long").alias("n_words"))
 
     def search(self, phrases: DataFrame, slop: int = 0) -> DataFrame:
-        """Find each ``phrase``, given as ``words`` that are all in the index's vocabulary.
+        """Find each ``phrase``, given as ``words``. One with a word that is not indexed is absent.
 
         The postings of a phrase's rarest word propose where it starts. They are intersected with
         those of its second rarest word, and the few that remain with all the others. Each word may

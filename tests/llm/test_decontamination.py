@@ -68,6 +68,15 @@ def test_frequent_words_with_a_benchmark_too_large_to_broadcast(spark, monkeypat
         assert rows_of(measured, *COLUMNS) == in_any_order(brute_force(rows, items, 5))
 
 
+def test_a_saved_index_of_all_words_serves_a_later_benchmark(spark, tmp_path):
+    rows = [(1, f"{prose(1, 30)}, Two words!"), *ODD_DOCUMENTS[:-1]]
+    phrase_index.PositionalIndex.build(documents(spark, rows)).save(str(tmp_path))
+    index = phrase_index.PositionalIndex.load(spark, str(tmp_path))
+    items = [(1, prose(1, 20)), (2, "two words"), (3, "two unheard words"), (4, prose(7, 14))]
+    measured = measure_contamination(index, benchmark(spark, items))
+    assert rows_of(measured, *COLUMNS) == in_any_order(brute_force(rows, items, 13))
+
+
 def test_proximity_finds_passages_with_words_put_in(spark):
     rows = [(1, "so a b c d"), (2, "a b well c d"), (3, "a b x y z c d"), (4, "a b d")]
     frames = documents(spark, rows), benchmark(spark, [(7, "a b c d")])
