@@ -1,10 +1,29 @@
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from orderloom.llm.reports import TOKENIZER
 from orderloom.llm.tokenizer_files import tokenizer_path
-from tests.llm.corpus import documents, in_any_order, prose, rows_of
+from tests.llm.corpus import ODD_DOCUMENTS, documents, in_any_order, kept_documents, prose, rows_of
+
+_REPEATED = [row for row in ODD_DOCUMENTS if row[0] == 9007]
+_UNREPEATED = [row for row in ODD_DOCUMENTS if row[0] != 9007]
+_WORDLESS_COPIES = [(9002, ""), (9003, " \t\n"), (None, None)]
+_DISTINCT = [row for row in _UNREPEATED if row not in _WORDLESS_COPIES] + _REPEATED[:1]
+
+
+@pytest.fixture(scope="module")
+def empty_tables(spark, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("empty-tables")
+    tables = {
+        "documents": documents(spark, []),
+        "labels": spark.createDataFrame([], "doc_id long, toxic int"),
+        "benchmark": spark.createDataFrame([], "item_id long, text string"),
+    }
+    for name, rows in tables.items():
+        rows.write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
 
 
 def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
@@ -31,3 +50,27 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     assert rows_of(
         corpus_pipeline.run(spark, str(tmp_path)), "doc_id", "ids"
     ) == in_any_order(expected)
+
+
+@pytest.mark.parametrize(
+    ("stage", "kept"),
+    [
+        (corpus_pipeline.without_toxic, ODD_DOCUMENTS),
+        (corpus_pipeline.without_near_duplicates, _DISTINCT),
+        (corpus_pipeline.without_repeats, _UNREPEATED),
+        (corpus_pipeline.without_benchmarks, ODD_DOCUMENTS),
+    ],
+)
+def test_each_filter_on_odd_rows_of_its_own(spark, empty_tables, stage, kept):
+    result = stage(spark, documents(spark, ODD_DOCUMENTS), empty_tables)
+    assert kept_documents(result.drop("n_chars")) == in_any_order(kept)
+
+
+def test_every_odd_row_is_encoded(spark, empty_tables):
+    encoded = corpus_pipeline.as_token_ids(spark, documents(spark, ODD_DOCUMENTS), empty_tables)
+    found = rows_of(encoded.selectExpr("doc_id", "n_tokens > 0 AS worded"), "doc_id", "worded")
+    assert found == in_any_order((at, bool(text and text.strip())) for at, text in ODD_DOCUMENTS)
+
+
+def test_empty_tables_give_no_rows(spark, empty_tables):
+    assert corpus_pipeline.run(spark, empty_tables).collect() == []
