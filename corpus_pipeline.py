@@ -1,7 +1,9 @@
 """From raw documents to token ids: the corpus operators of ``orderloom.llm`` in working order.
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of stored
-tables and ``docs`` is all that the stage before it kept.
+tables and ``docs`` is all that the stage before it kept. Every stage reads texts whole, however
+long, and gives no rows for no documents. All but the last carry extra columns through unchanged,
+whatever they are called.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,27 +18,46 @@ from orderloom.session import scratch_scope, work_folder
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that resemble those labelled toxic."""
+    """Drop the documents that resemble those labelled toxic.
+
+    Null and empty texts are judged like any without a telling word. Rows with equal texts stay or
+    go together, whatever their ids. Without labels, every document stays.
+    """
     return drop_toxic(docs, toxicity_model(docs, sf_dir), TOXIC_FROM)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near duplicates."""
+    """Keep the document with the least id of each group of near duplicates.
+
+    Null and wordless texts are one group. Of repeated rows one stays, a null id comes after all
+    others, and between equal ids a hash of the text decides.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages of 400 bytes that occur twice, and drop documents that had nothing else."""
+    """Cut out passages of 400 bytes that occur twice, and drop documents that had nothing else.
+
+    Null and empty texts stay as they are. Repeated rows are occurrences like any other, and ids
+    play no part. ``n_chars`` is set to the length of what is left.
+    """
     return remove_repeats(docs, min_bytes=400).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more repeats benchmark items."""
+    """Drop the documents of which a twentieth or more repeats benchmark items.
+
+    Null and empty texts stay. Rows with equal texts stay or go together, whatever their ids.
+    Without benchmark items, every document stays.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def as_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every document, with digests of its ids and of their decoding."""
+    """Encode every document, with digests of its ids and of their decoding.
+
+    Every row gives one row, whatever its id. Null and empty texts have no tokens.
+    """
     return encode_with_digests(docs)
 
 
