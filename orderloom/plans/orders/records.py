@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orderloom.operators import outputs
 from orderloom.operators.enrich import accepted, check_orders
 from orderloom.plans.orders.enrichment import enriched_orders
-from orderloom.session import work_folder
+from orderloom.session import materialize, work_folder
 from orderloom.sources.datasets import read_dataset
 from orderloom.sources.sinks import Sink, message_folder
 
@@ -19,9 +19,11 @@ def payable_orders(orders: DataFrame) -> DataFrame:
 def publish_item_updates(orders: DataFrame, destination: Sink) -> DataFrame:
     """Publish one stock update per cart entry of enriched orders.
 
-    Returns the updates as a plan, which is computed again only if the caller asks for its rows.
+    Returns the updates. Only the ids are kept for that, so that no payload is parsed twice.
     """
-    updates = outputs.to_item_updates(orders, "message_id")
+    item_ids = F.arrays_zip("order_items.id").alias("order_items")
+    sales = materialize(orders.select("message_id", "order_id", item_ids))
+    updates = outputs.to_item_updates(sales, "message_id")
     destination.append(updates.select(F.col("message").alias("value")))
     return updates
 
