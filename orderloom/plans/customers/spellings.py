@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import lookup
+from orderloom.operators.joins import lookup, shuffled
 from orderloom.operators.similarity import best_near_copies
 from orderloom.session import materialize
 from orderloom.sources.datasets import read_dataset
@@ -25,9 +25,10 @@ def find_preferred_spellings(archive: DataFrame, max_distance: int = 4) -> DataF
     )
     rank = F.struct((-F.col("orders")).alias("rarity"), address)
     plain_forms = spellings.groupBy("block", "text").agg(F.min(rank).alias("rank"))
+    best = shuffled(best_near_copies(plain_forms, max_distance))
     preferred = F.col("best_rank.order_address")
     return (
-        lookup(spellings, best_near_copies(plain_forms, max_distance), ["block", "text"], "inner")
+        lookup(spellings, best, ["block", "text"], "inner")
         .where(preferred != address)
         .select(address, "orders", preferred.alias("preferred_address"), "distance")
     )
