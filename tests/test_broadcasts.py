@@ -1,7 +1,10 @@
 """Rows that grow with the data are never broadcast, however well their files compress."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from orderloom.operators.graph import connected_components
+from orderloom.plans.customers.identity import resolve_identities
 from orderloom.plans.customers.spellings import find_preferred_spellings
 from orderloom.session import configured
 from tests.samples import archived, dataset, tuples
@@ -22,3 +25,19 @@ def test_spellings_in_a_crowded_block_need_no_broadcast(spark, failing_broadcast
     rows = [archived(n, order_address=text) for n, text in enumerate([*STREETS, MISSPELT])]
     variants = find_preferred_spellings(dataset(spark, "order_archive", rows))
     assert tuples(variants) == [(MISSPELT, 1, STREETS[-1], 1)]
+
+
+def test_identities_need_no_broadcast(spark, failing_broadcasts):
+    rows = [
+        archived(n, order_address=text, customer_name=text.split()[1], customer_ip=None)
+        for n, text in enumerate([*STREETS, MISSPELT])
+    ]
+    resolved = resolve_identities(dataset(spark, "order_archive", rows))
+    expected = {n: min(n, len(STREETS) - 1) for n in range(len(rows))}
+    assert dict(tuples(resolved, "archive_id", "customer_id")) == expected
+
+
+def test_the_components_of_many_links_need_no_broadcast(spark, failing_broadcasts):
+    edges = spark.range(0, 120_000, 2).select("id", F.col("id") + 1).toDF("node", "other")
+    sizes = connected_components(edges).groupBy("component").agg(F.count("*").alias("nodes"))
+    assert tuples(sizes.groupBy("nodes").count()) == [(2, 60_000)]
