@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.functions.times import time_slot
-from orderloom.operators.joins import lookup, stack
+from orderloom.operators.joins import lookup, shuffled, stack
 from orderloom.operators.stock import listed_orders
 from orderloom.session import cached, materialize, run_together, work_folder
 from orderloom.sources.replay import replay_dataset
@@ -50,15 +50,16 @@ def start_matching(
         near_updates = _hours_around(updated.hours, tolerance)
         near_payments = _hours_around(paid.hours, tolerance)
 
-        earlier = seen_updates.during(near_payments).join(updated.rows, "message_id", "left_anti")
+        new_updates = shuffled(updated.rows, updated.size)
+        earlier = seen_updates.during(near_payments).join(new_updates, "message_id", "left_anti")
         pairs = [
-            _pair(updated.rows, seen_payments.during(near_updates), tolerance),
-            _pair(earlier, paid.rows, tolerance),
+            _pair(new_updates, seen_payments.during(near_updates), tolerance),
+            _pair(earlier, shuffled(paid.rows, paid.size), tolerance),
         ]
         matches.append(stack(pairs), f"{label}.pairs", "matched")
 
-        found = matches.read(label=f"{label}.pairs")
-        unpaired = partial(_by_pairing, pairs=found, how="left_anti")
+        found = _sides(matches.read(label=f"{label}.pairs"))
+        unpaired = partial(_by_pairing, sides=found, how="left_anti")
         status = F.when(F.isnull("written_at"), "no_payment").otherwise("no_stock_update")
         waiting = unpaired(stack([updated.rows, paid.rows])).withColumn("status", status)
         partnered = _by_pairing(singles.during(near_updates | near_payments), found, "left_semi")
@@ -97,7 +98,12 @@ def _pair(updates: DataFrame, payments: DataFrame, tolerance: timedelta) -> Data
     )
 
 
-def _by_pairing(rows: DataFrame, pairs: DataFrame, how: str) -> DataFrame:
-    """The one-sided rows in any (semi) or none (anti) of ``pairs``. Order id and time decide."""
+def _sides(pairs: DataFrame) -> DataFrame:
+    """The order id and time of each update and each payment in the stored ``pairs``."""
     sides = stack(pairs.select("order_id", time) for time in ("publish_time", "written_at"))
-    return lookup(rows, sides.distinct(), sides.columns, how)
+    return shuffled(sides.distinct(), 2 * pairs.count())
+
+
+def _by_pairing(rows: DataFrame, sides: DataFrame, how: str) -> DataFrame:
+    """The one-sided rows that are among (semi) or not among (anti) the ``sides`` of pairs."""
+    return lookup(rows, sides, sides.columns, how)

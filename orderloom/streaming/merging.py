@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.functions.times import time_slot
-from orderloom.operators.joins import stack
+from orderloom.operators.joins import shuffled, stack
 from orderloom.session import cached
 from orderloom.sources.table import PARTITION, Table, partition_sizes, partition_values
 from orderloom.streaming.runner import StreamSettings, start_batches
@@ -33,11 +33,15 @@ _DELTAS_PER_MERGE = 8
 
 @dataclass(frozen=True)
 class Entry:
-    """The ``rows`` that one batch added to a ledger, and the sorted ``hours`` that it touched."""
+    """The ``rows`` that one batch added to a ledger, and the sorted ``hours`` that it touched.
+
+    ``size`` counts the rows of the batch, also those that the ledger already held.
+    """
 
     rows: DataFrame
     hours: list[int]
     label: str
+    size: int
 
 
 @dataclass(frozen=True)
@@ -63,9 +67,10 @@ class Ledger:
         """
         sizes = partition_sizes(messages, self._hour())
         # Asking which stored ids are in the batch lets Spark broadcast a small batch, whereas an
-        # anti-join with all stored ids would shuffle those.
-        known = self.during(sizes).select("message_id")
-        repeated = known.join(messages.select("message_id").distinct(), "message_id", "left_semi")
+        # anti-join with all stored ids would shuffle those. A large batch is shuffled itself.
+        known, size = self.during(sizes).select("message_id"), sum(sizes.values())
+        ids = shuffled(messages.select("message_id").distinct(), size)
+        repeated = shuffled(known.join(ids, "message_id", "left_semi"), size)
         unseen = messages.dropDuplicates(["message_id"]).join(repeated, "message_id", "left_anti")
         return self._append(unseen, sizes, label)
 
@@ -118,7 +123,7 @@ class Ledger:
     def _append(self, rows: DataFrame, sizes: dict[int, int], label: str) -> Entry:
         if sizes:
             self.table.append(rows, label, self._place(sizes), self.order)
-        return Entry(self.table.read(label=label), list(sizes), label)
+        return Entry(self.table.read(label=label), list(sizes), label, sum(sizes.values()))
 
     def _place(self, sizes: dict[int, int]) -> Column:
         """The new partition of each row of a write that has so many rows per hour."""

@@ -7,7 +7,10 @@ from orderloom.operators.graph import connected_components
 from orderloom.plans.customers.identity import resolve_identities
 from orderloom.plans.customers.spellings import find_preferred_spellings
 from orderloom.session import configured
-from tests.samples import archived, dataset, tuples
+from orderloom.sources.table import Table
+from orderloom.streaming.matching import MATCH, start_matching
+from orderloom.streaming.runner import StreamSettings
+from tests.samples import START, archived, dataset, tuples
 
 # Made-up addresses with one number, too many and too unlike for a block's leaders to settle.
 STREETS = [f"1 {first * 6}{last * 6} Road" for first in "abcdefg" for last in "hijklm"]
@@ -41,3 +44,36 @@ def test_the_components_of_many_links_need_no_broadcast(spark, failing_broadcast
     edges = spark.range(0, 120_000, 2).select("id", F.col("id") + 1).toDF("node", "other")
     sizes = connected_components(edges).groupBy("component").agg(F.count("*").alias("nodes"))
     assert tuples(sizes.groupBy("nodes").count()) == [(2, 60_000)]
+
+
+def test_large_batches_are_matched_without_a_broadcast(spark, failing_broadcasts, tmp_path):
+    def stream(name, id_ranges, **columns):
+        for ids in id_ranges:
+            rows = spark.range(*ids, numPartitions=1).withColumns(columns)
+            rows.write.parquet(str(tmp_path / name), mode="append")
+        reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", 1)
+        return reader.parquet(str(tmp_path / name))
+
+    number, time = F.col("id"), F.lit(START.isoformat()).cast("timestamp_ntz")
+    updates = stream(
+        "updates",
+        [(0, 110_000), (100_000, 210_000)],
+        message_id=number,
+        publish_time=time,
+        value=F.format_string('{"order_id": "%d"}', number),
+    )
+    payments = stream(
+        "payments",
+        [(50_000, 160_000), (160_000, 270_000)],
+        order_id=number,
+        currency=F.lit("USD"),
+        cost_total=F.lit(27.5),
+        written_at=time,
+    )
+    matches = Table(spark, str(tmp_path / "matches"), MATCH)
+    start_matching(updates, payments, matches, StreamSettings.for_one_run(spark)).awaitTermination()
+    assert tuples(matches.read().groupBy("status").count()) == [
+        ("matched", 160_000),
+        ("no_payment", 50_000),
+        ("no_stock_update", 60_000),
+    ]
