@@ -4,6 +4,9 @@ Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the f
 tables and ``docs`` is all that the stage before it kept. Every stage reads texts whole, however
 long, and gives no rows for no documents. All but the last carry extra columns through unchanged,
 whatever they are called.
+
+Executors and their Python workers keep the memory that one stage took for the next. So the stages
+that run Python set the session to small Arrow batches; see ``use_small_batches``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +16,7 @@ from orderloom.llm.decontamination import drop_contaminated
 from orderloom.llm.repeats import remove_repeats
 from orderloom.llm.reports import TOXIC_FROM, encode_with_digests, read_table, toxicity_model
 from orderloom.llm.simhash import drop_near_duplicates
+from orderloom.llm.tasks import use_small_batches
 from orderloom.llm.toxicity import drop_toxic
 from orderloom.session import scratch_scope, work_folder
 
@@ -23,6 +27,7 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     Null and empty texts are judged like any without a telling word. Rows with equal texts stay or
     go together, whatever their ids. Without labels, every document stays.
     """
+    use_small_batches(spark)
     return drop_toxic(docs, toxicity_model(docs, sf_dir), TOXIC_FROM)
 
 
@@ -32,6 +37,7 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     Null and wordless texts are one group. Of repeated rows one stays, a null id comes after all
     others, and between equal ids a hash of the text decides.
     """
+    use_small_batches(spark)
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
@@ -41,6 +47,7 @@ def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     Null and empty texts stay as they are. Repeated rows are occurrences like any other, and ids
     play no part. ``n_chars`` is set to the length of what is left.
     """
+    use_small_batches(spark)
     return remove_repeats(docs, min_bytes=400).withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -58,6 +65,7 @@ def as_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
     Every row gives one row, whatever its id. Null and empty texts have no tokens.
     """
+    use_small_batches(spark)
     return encode_with_digests(docs)
 
 

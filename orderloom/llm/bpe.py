@@ -24,6 +24,8 @@ from orderloom.llm.tokenizer_files import LatinSplitter, byte_symbols, encodes_w
 
 _UNSUPPORTED_MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
+# Decoding holds several arrays with an entry per token, together many times the size of the text.
+_SLICE_BYTES = 256 << 10
 
 
 def encode_documents(
@@ -41,7 +43,7 @@ def encode_documents(
 
     def encode(batches: Batches) -> Batches:
         encoder, table = shared.value
-        for batch in in_slices(batches):
+        for batch in in_slices(batches, "text", _SLICE_BYTES):
             ids = [encoder.encode(text) for text in batch["text"].to_pylist()]
             encoded = pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
             yield encoded.append_column("text", table.decode(ids)) if table else encoded
@@ -61,7 +63,7 @@ def decode_documents(encoded: DataFrame, tokenizer_file: str | Path) -> DataFram
     table = share(encoded.sparkSession, OffsetTable(Path(tokenizer_file).read_text("utf-8")))
 
     def decode(batches: Batches) -> Batches:
-        for batch in in_slices(batches, "ids"):
+        for batch in in_slices(batches, "ids", _SLICE_BYTES):
             ids = batch["ids"].fill_null(b"").to_pylist()
             yield batch.append_column("text", table.value.decode(ids))
 

@@ -3,8 +3,11 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from orderloom.llm import bpe
 from orderloom.llm.reports import TOKENIZER
+from orderloom.llm.tasks import in_slices
 from orderloom.llm.tokenizer_files import tokenizer_path
+from orderloom.session import configured
 from tests.llm.corpus import ODD_DOCUMENTS, documents, in_any_order, kept_documents, prose, rows_of
 
 _REPEATED = [row for row in ODD_DOCUMENTS if row[0] == 9007]
@@ -74,3 +77,21 @@ def test_every_odd_row_is_encoded(spark, empty_tables):
 
 def test_empty_tables_give_no_rows(spark, empty_tables):
     assert corpus_pipeline.run(spark, empty_tables).collect() == []
+
+
+def test_encoding_holds_little_of_a_partition_at_a_time(spark, empty_tables, monkeypatch):
+    def in_small_slices(batches, *how):
+        for batch in batches:
+            if batch.nbytes > 3 << 20:
+                raise MemoryError(f"a batch of {batch.nbytes} bytes")
+            for piece in in_slices([batch], *how):
+                if piece.nbytes > 300 << 10:
+                    raise MemoryError(f"a slice of {piece.nbytes} bytes")
+                yield piece
+
+    monkeypatch.setattr(bpe, "in_slices", in_small_slices)
+    docs = spark.range(1000, numPartitions=1)
+    docs = docs.selectExpr("id AS doc_id", "repeat('the ', 2000) AS text")
+    with configured(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "64m"}):
+        encoded = corpus_pipeline.as_token_ids(spark, docs, empty_tables)
+        assert rows_of(encoded, "n_tokens") == [(2000,)] * 1000
