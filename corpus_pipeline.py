@@ -42,13 +42,14 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages of 400 bytes that occur twice, and drop documents that had nothing else.
+    """Cut out repeated passages of 50 words or 400 bytes, and drop documents that had nothing else.
 
     Null and empty texts stay as they are. Repeated rows are occurrences like any other, and ids
     play no part. ``n_chars`` is set to the length of what is left.
     """
     use_small_batches(spark)
-    return remove_repeats(docs, min_bytes=400).withColumn("n_chars", F.length("text").cast("long"))
+    left = remove_repeats(docs, min_bytes=400, min_words=50)
+    return left.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

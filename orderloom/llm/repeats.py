@@ -8,11 +8,12 @@
 5. Where a crowd of them share a lead, as at the edge of a very common passage, no task gathers
    them. Their windows go through the steps again, each as a suffix that is all lead.
 
-Hashes only decide what is compared; every removed byte was seen twice.
+Hashes only decide what is compared; every passage measured in bytes was seen twice.
+Passages measured in words take the same steps, with each word spelt as its 64-bit hash.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import islice
 
@@ -21,11 +22,11 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
+from xxhash import xxh3_64_digest, xxh3_64_intdigest
 
 from orderloom.llm.columns import document_key, keyed, let, text_bytes
 from orderloom.llm.suffixes import chosen_suffixes, repeat_reach
-from orderloom.llm.tasks import Batches, in_slices, share
+from orderloom.llm.tasks import Batches, in_slices, share, word_runs
 from orderloom.operators.joins import lookup, stack
 from orderloom.session import materialize
 
@@ -35,10 +36,18 @@ _LEADS_PER_FILTER_WORD = 2
 _WINDOW_TO_LEAD = 6
 _CROWD = 256
 _SUFFIXES_PER_BATCH = 20_000
+_WORD_HASH_BYTES = 8
+_IN_WORD = np.array([not bytes([byte]).isspace() for byte in range(256)])
+
+# Turns a text into the bytes whose suffixes are sorted.
+Spelling = Callable[[bytes], bytes]
 
 
 def split_at_repeats(
-    documents: DataFrame, min_bytes: int = 400, bucket_rows: int = 40_000
+    documents: DataFrame,
+    min_bytes: int = 400,
+    bucket_rows: int = 40_000,
+    min_words: int | None = None,
 ) -> DataFrame:
     """Find every byte of ``text`` covered by ``min_bytes`` bytes that also start somewhere else.
 
@@ -47,13 +56,24 @@ def split_at_repeats(
     go, also overlapping ones within one document; no match crosses documents. ``bucket_rows`` sizes
     a task and does not change the result.
 
+    With ``min_words``, so many words in a row that occur twice go as well, however few bytes they
+    take. Words lie between ASCII white space of any kind and length. The white space inside such a
+    passage goes with it, as does that between it and either end of the text.
+
     Null and empty texts lose nothing. Repeated rows are occurrences like any other. Rows with a
     null or shared ``doc_id`` are judged each by its own text. No documents give no rows.
     """
     if min_bytes < 1 or bucket_rows < 1:
         raise ValueError("min_bytes and bucket_rows must be positive")
+    if min_words is not None and min_words < 1:
+        raise ValueError("min_words must be positive")
     pieces = documents.select(document_key(), F.lit(0).cast("long").alias("start"), text_bytes())
     runs = _maximal_runs(_repeated_spans(pieces, min_bytes, bucket_rows))
+    if min_words is None:
+        found = lookup(keyed(documents), runs, ["key"])
+    else:
+        words = _maximal_runs(_repeated_words(pieces, min_words, bucket_rows))
+        found = _with_both_runs(keyed(documents), runs, words)
     removed = F.coalesce("removed", F.array())
 
     def gaps(text: Column) -> Column:
@@ -61,12 +81,14 @@ def split_at_repeats(
         ends = F.array_append(removed["start"], F.length(text))
         return F.zip_with(starts, ends, lambda start, end: F.substr(text, start + 1, end - start))
 
-    return lookup(keyed(documents), runs, ["key"]).select(
+    return found.select(
         "document", removed.alias("removed"), let(text_bytes("document.text"), gaps).alias("kept")
     )
 
 
-def remove_repeats(documents: DataFrame, min_bytes: int = 400) -> DataFrame:
+def remove_repeats(
+    documents: DataFrame, min_bytes: int = 400, min_words: int | None = None
+) -> DataFrame:
     """The documents with their repeated passages cut out of ``text``; see ``split_at_repeats``.
 
     A character of which only some bytes repeat goes whole, so texts stay valid UTF-8. A document
@@ -81,13 +103,62 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 400) -> DataFrame:
     untouched = F.size("removed") == 0
     rest = F.array_join(F.transform("kept", whole_characters), "")
     text = F.when(untouched, F.col("document.text")).otherwise(rest)
-    left = split_at_repeats(documents, min_bytes).where(untouched | (rest != ""))
+    split = split_at_repeats(documents, min_bytes, min_words=min_words)
+    left = split.where(untouched | (rest != ""))
     return left.select(F.col("document").withField("text", text).alias("cut")).select("cut.*")
 
 
-def _repeated_spans(pieces: DataFrame, window: int, bucket_rows: int) -> DataFrame:
+def _repeated_words(pieces: DataFrame, window: int, bucket_rows: int) -> DataFrame:
+    """Word ranges per ``key`` that together cover the repeated runs of ``window`` words."""
+    spans = _repeated_spans(pieces, window * _WORD_HASH_BYTES, bucket_rows, _word_hashes)
+    # A match can reach into the hashes of the different words on either side of it.
+    start, end = (F.col(edge) / _WORD_HASH_BYTES for edge in ("start", "end"))
+    whole = spans.select("key", F.ceil(start).alias("start"), F.floor(end).alias("end"))
+    return whole.where(F.col("end") - F.col("start") >= window)
+
+
+def _word_hashes(text: bytes) -> bytes:
+    return b"".join(b"".join(map(xxh3_64_digest, words)) for words in word_runs(text))
+
+
+def _with_both_runs(documents: DataFrame, of_bytes: DataFrame, of_words: DataFrame) -> DataFrame:
+    """Give each document the byte ranges ``removed`` by either measure, in one shuffle of texts."""
+
+    @F.arrow_udf("array<struct<start int, end int>>")
+    def united(texts: pa.Array, removed: pa.Array, words: pa.Array) -> pa.Array:
+        runs = map(_united_runs, texts.to_pylist(), removed.to_pylist(), words.to_pylist())
+        return pa.array(list(runs), pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()})))
+
+    both = stack([of_bytes, of_words.withColumnRenamed("removed", "words")]).groupBy("key")
+    both = both.agg(*(F.flatten(F.collect_list(name)).alias(name) for name in ("removed", "words")))
+    text = F.when(F.size("words") > 0, text_bytes("document.text"))
+    # Or a later filter on the result would run a second copy of the function.
+    removed = united.asNondeterministic()(text, "removed", "words")
+    return lookup(documents, both, ["key"]).select("document", removed.alias("removed"))
+
+
+def _united_runs(text: bytes | None, removed: list | None, words: list | None) -> list | None:
+    """The maximal byte ranges that cover the bytes ``removed`` and the ranges of ``words``."""
+    if not words:
+        return removed
+    in_word = _IN_WORD[np.frombuffer(text, np.uint8)]
+    edges = np.flatnonzero(np.diff(in_word, prepend=False, append=False))
+    edges[0], edges[-1] = 0, len(text)
+    spans = [(edges[2 * run["start"]], edges[2 * run["end"] - 1]) for run in words]
+    runs = []
+    for start, end in sorted(spans + [(run["start"], run["end"]) for run in removed]):
+        if runs and start <= runs[-1]["end"]:
+            runs[-1]["end"] = max(runs[-1]["end"], end)
+        else:
+            runs.append({"start": start, "end": end})
+    return runs
+
+
+def _repeated_spans(
+    pieces: DataFrame, window: int, bucket_rows: int, spell: Spelling = bytes
+) -> DataFrame:
     """Byte ranges per ``key`` that together cover exactly the repeated windows of ``pieces``."""
-    found, crowded = _compare(pieces, window, window // _WINDOW_TO_LEAD + 1, bucket_rows)
+    found, crowded = _compare(pieces, window, window // _WINDOW_TO_LEAD + 1, bucket_rows, spell)
     if not crowded.isEmpty():
         pieces = crowded.select("key", "start", F.concat("before", "after").alias("text"))
         # Suffixes that share a lead as long as the window are repeats, however many they are.
@@ -96,7 +167,7 @@ def _repeated_spans(pieces: DataFrame, window: int, bucket_rows: int) -> DataFra
 
 
 def _compare(
-    pieces: DataFrame, window: int, lead: int, bucket_rows: int
+    pieces: DataFrame, window: int, lead: int, bucket_rows: int, spell: Spelling = bytes
 ) -> tuple[DataFrame, DataFrame]:
     """Steps 1 to 4: the repeated spans found, and the crowds of suffixes still to be compared.
 
@@ -105,8 +176,8 @@ def _compare(
     key_type = pieces.schema["key"].dataType.simpleString()
     schema = f"key {key_type}, start long, end long, before binary, after binary"
     settled, leading = F.isnull("after"), F.substring("after", 1, lead)
-    pieces, lead_filter = _with_shared_leads(pieces, window, lead)
-    select = partial(_candidates, window, lead, lead_filter)
+    pieces, lead_filter = _with_shared_leads(pieces, window, lead, spell)
+    select = partial(_candidates, window, lead, spell, lead_filter)
     selected = materialize(pieces.mapInArrow(select, schema))
     suffixes, cores = selected.where(~settled), pieces.sparkSession.sparkContext.defaultParallelism
     buckets = suffixes.repartitionByRange(
@@ -127,7 +198,7 @@ def _compare(
 
 
 def _with_shared_leads(
-    pieces: DataFrame, window: int, lead: int
+    pieces: DataFrame, window: int, lead: int, spell: Spelling
 ) -> tuple[DataFrame, Broadcast | None]:
     """Tell the pieces which leads occur twice.
 
@@ -135,7 +206,7 @@ def _with_shared_leads(
     its own ``shared`` leads, which costs one more shuffle of the texts.
     """
     schema = pieces.drop("text").schema.add("hash", "long")
-    leads = pieces.mapInArrow(partial(_hash_leads, window, lead), schema)
+    leads = pieces.mapInArrow(partial(_hash_leads, window, lead, spell), schema)
     shared = materialize(leads.groupBy("hash").count().where(F.col("count") > 1).select("hash"))
     if (count := shared.count()) <= _LEADS_PER_FILTER:
         return pieces, share(pieces.sparkSession, _bloom_filter(shared, count))
@@ -164,10 +235,10 @@ def _lead_hashes(text: bytes, suffixes: np.ndarray, lead: int) -> np.ndarray:
     return np.array([xxh3_64_intdigest(text[at : at + lead]) for at in anchors], np.uint64)
 
 
-def _hash_leads(window: int, lead: int, batches: Batches) -> Batches:
+def _hash_leads(window: int, lead: int, spell: Spelling, batches: Batches) -> Batches:
     for batch in in_slices(batches):
         rows, hashes = [], []
-        for row, text in enumerate(batch["text"].to_pylist()):
+        for row, text in enumerate(map(spell, batch["text"].to_pylist())):
             for suffixes in chosen_suffixes(text, window, lead):
                 rows.append(np.full(len(suffixes), row))
                 hashes.append(_lead_hashes(text, suffixes, lead).view(np.int64))
@@ -176,9 +247,11 @@ def _hash_leads(window: int, lead: int, batches: Batches) -> Batches:
             yield pieces.append_column("hash", pa.array(np.concatenate(hashes)))
 
 
-def _candidates(window: int, lead: int, lead_filter: Broadcast | None, batches: Batches) -> Batches:
+def _candidates(
+    window: int, lead: int, spell: Spelling, lead_filter: Broadcast | None, batches: Batches
+) -> Batches:
     for batch in in_slices(batches):
-        passing = _passing_suffixes(batch, window, lead, lead_filter)
+        passing = _passing_suffixes(batch, window, lead, spell, lead_filter)
         while some := _without_twins(islice(passing, _SUFFIXES_PER_BATCH)):
             rows, starts, ends, before, after = zip(*some)
             keys = batch["key"].take(pa.array(rows))
@@ -188,10 +261,10 @@ def _candidates(window: int, lead: int, lead_filter: Broadcast | None, batches:
 
 
 def _passing_suffixes(
-    batch: pa.RecordBatch, window: int, lead: int, lead_filter: Broadcast | None
+    batch: pa.RecordBatch, window: int, lead: int, spell: Spelling, lead_filter: Broadcast | None
 ) -> Iterator[tuple[tuple, tuple]]:
     """The span (row, start, end) and the context (before, after) of each that may repeat."""
-    texts, offsets = batch["text"].to_pylist(), batch["start"].to_pylist()
+    texts, offsets = map(spell, batch["text"].to_pylist()), batch["start"].to_pylist()
     for row, (text, offset) in enumerate(zip(texts, offsets)):
         for suffixes in chosen_suffixes(text, window, lead):
             hashes = _lead_hashes(text, suffixes, lead)

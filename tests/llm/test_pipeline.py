@@ -69,6 +69,21 @@ def test_each_filter_on_odd_rows_of_its_own(spark, empty_tables, stage, kept):
     assert kept_documents(result.drop("n_chars")) == in_any_order(kept)
 
 
+def test_repeats_of_fifty_words_are_cut_however_few_bytes_they_take(spark, empty_tables):
+    letters = " ".join(prose(1, 50).replace(" ", "")[:50])
+    cut, too_short = [prose(2, 51), letters, prose(3, 120).replace(" ", "-")], prose(4, 49)
+    assert len(cut[0]) < 400 and len(cut[1]) == 99 and len(cut[2]) > 400
+    rows, expected = [], []
+    for at, passage in enumerate([*cut, too_short] * 2):
+        gap = " " if at < 4 else "\n"
+        before, after = prose(10 + at, 20) + gap, gap + prose(20 + at, 20)
+        left = before + ("" if passage in cut else passage) + after
+        rows.append((at, before + passage + after))
+        expected.append((at, left, len(left)))
+    result = corpus_pipeline.without_repeats(spark, documents(spark, rows), empty_tables)
+    assert rows_of(result, "doc_id", "text", "n_chars") == in_any_order(expected)
+
+
 def test_every_odd_row_is_encoded(spark, empty_tables):
     encoded = corpus_pipeline.as_token_ids(spark, documents(spark, ODD_DOCUMENTS), empty_tables)
     found = rows_of(encoded.selectExpr("doc_id", "n_tokens > 0 AS worded"), "doc_id", "worded")

@@ -27,9 +27,32 @@ def covered(texts: list[bytes], window: int) -> list[bytearray]:
     return masks
 
 
+def cover_words(masks: list[bytearray], texts: list[bytes], window: int) -> None:
+    """Also set a 1 for every word inside ``window`` words that occur twice, and for the gaps."""
+    words = [text.split() for text in texts]
+    hashes = [
+        [hash(tuple(some[at : at + window])) for at in range(len(some) - window + 1)]
+        for some in words
+    ]
+    counts = Counter(each for of_text in hashes for each in of_text)
+    for mask, text, of_text in zip(masks, texts, hashes):
+        places = [word.span() for word in re.finditer(rb"\S+", text)]
+        gone = bytearray(len(places))
+        for at, each in enumerate(of_text):
+            if counts[each] > 1:
+                gone[at : at + window] = b"\x01" * window
+        for run in re.finditer(b"\x01+", gone):
+            start = places[run.start()][0] if run.start() else 0
+            end = places[run.end() - 1][1] if run.end() < len(places) else len(text)
+            mask[start:end] = b"\x01" * (end - start)
+
+
 def assert_splits_like_brute_force(spark, rows, window, **options):
     texts, expected = [(text or "").encode() for _, text in rows], []
-    for (doc_id, _), text, mask in zip(rows, texts, covered(texts, window)):
+    masks = covered(texts, window)
+    if "min_words" in options:
+        cover_words(masks, texts, options["min_words"])
+    for (doc_id, _), text, mask in zip(rows, texts, masks):
         runs = [run.span() for run in re.finditer(b"\x01+", mask)]
         expected.append((doc_id, runs, bytes(byte for byte, gone in zip(text, mask) if not gone)))
     split = split_at_repeats(documents(spark, rows), window, **options).collect()
@@ -104,5 +127,36 @@ def test_cutting_keeps_characters_whole_and_drops_emptied_documents(spark):
     assert left == [(1, "one tail"), (2, "two end"), (4, None), (5, "")]
 
 
+def test_odd_rows_and_passages_measured_in_words(spark):
+    just_short, just_long, accented = prose(1, 49), prose(2, 50), prose(3, 50, "abcdefghié")
+    unspaced = prose(4, 120).replace(" ", "-")
+    rows = [
+        (1, f"< {just_short} > ( {just_long} )"),
+        (2, f"[ {just_short} ] " + just_long.replace(" ", "\r\n\t") + "\n"),
+        (3, f" {accented} 東京 {accented} end"),
+        (4, "a " * 51),
+        (5, "b " * 50),
+        (6, f"{just_long} ({unspaced}) | {just_long} {unspaced}]"),
+        (6, f"{just_long} {unspaced}>"),
+        (None, f"é {just_long}"),
+        (7, " ".join(just_long.split()[:25])),
+        (8, " ".join(just_long.split()[25:])),
+    ]
+    assert_splits_like_brute_force(spark, rows + ODD_DOCUMENTS, 400, min_words=50)
+
+
+@pytest.mark.parametrize("leads_per_filter", [0, 10_000], ids=["joined", "broadcast"])
+def test_words_in_more_documents_than_a_bucket_holds(spark, monkeypatch, leads_per_filter):
+    monkeypatch.setattr("orderloom.llm.repeats._LEADS_PER_FILTER", leads_per_filter)
+    rows = [(at, f"{prose(at, 3)} {prose(999, 6)} {prose(at + 100, 3)}") for at in range(40)]
+    assert_splits_like_brute_force(spark, rows, 400, min_words=6, bucket_rows=16)
+
+
+def test_documents_of_nothing_but_repeated_words_are_dropped(spark):
+    rows = [(1, " one two three\n"), (2, "say one two  three again"), (3, " "), (4, None)]
+    left = kept_documents(remove_repeats(documents(spark, rows), min_words=3))
+    assert left == [(2, "say  again"), (3, " "), (4, None)]
+
+
 def test_no_documents_give_no_rows(spark):
     assert kept_documents(remove_repeats(documents(spark, []))) == []
