@@ -48,6 +48,7 @@ def split_at_repeats(
     min_bytes: int = 400,
     bucket_rows: int = 40_000,
     min_words: int | None = None,
+    cut_words: bool = True,
 ) -> DataFrame:
     """Find every byte of ``text`` covered by ``min_bytes`` bytes that also start somewhere else.
 
@@ -58,7 +59,9 @@ def split_at_repeats(
 
     With ``min_words``, so many words in a row that occur twice go as well, however few bytes they
     take. Words lie between ASCII white space of any kind and length. The white space inside such a
-    passage goes with it, as does that between it and either end of the text.
+    passage goes with it, as does that between it and either end of the text. A further column,
+    ``repeated_words``, holds the maximal ranges of these passages, counted in words. Without
+    ``cut_words`` they are only reported there, and ``min_bytes`` alone decides what goes.
 
     Null and empty texts lose nothing. Repeated rows are occurrences like any other. Rows with a
     null or shared ``doc_id`` are judged each by its own text. No documents give no rows.
@@ -70,10 +73,12 @@ def split_at_repeats(
     pieces = documents.select(document_key(), F.lit(0).cast("long").alias("start"), text_bytes())
     runs = _maximal_runs(_repeated_spans(pieces, min_bytes, bucket_rows))
     if min_words is None:
-        found = lookup(keyed(documents), runs, ["key"])
+        found, in_words = lookup(keyed(documents), runs, ["key"]), []
     else:
         words = _maximal_runs(_repeated_words(pieces, min_words, bucket_rows))
         found = _with_both_runs(keyed(documents), runs, words)
+        found = _with_words_removed(found) if cut_words else found
+        in_words = [F.coalesce("words", F.array()).alias("repeated_words")]
     removed = F.coalesce("removed", F.array())
 
     def gaps(text: Column) -> Column:
@@ -81,9 +86,8 @@ def split_at_repeats(
         ends = F.array_append(removed["start"], F.length(text))
         return F.zip_with(starts, ends, lambda start, end: F.substr(text, start + 1, end - start))
 
-    return found.select(
-        "document", removed.alias("removed"), let(text_bytes("document.text"), gaps).alias("kept")
-    )
+    kept = let(text_bytes("document.text"), gaps)
+    return found.select("document", removed.alias("removed"), kept.alias("kept"), *in_words)
 
 
 def remove_repeats(
@@ -122,19 +126,24 @@ def _word_hashes(text: bytes) -> bytes:
 
 
 def _with_both_runs(documents: DataFrame, of_bytes: DataFrame, of_words: DataFrame) -> DataFrame:
-    """Give each document the byte ranges ``removed`` by either measure, in one shuffle of texts."""
+    """Give each document its ranges of bytes ``removed`` and of ``words``, in one shuffle."""
+    both = stack([of_bytes, of_words.withColumnRenamed("removed", "words")]).groupBy("key")
+    both = both.agg(*(F.flatten(F.collect_list(name)).alias(name) for name in ("removed", "words")))
+    return lookup(documents, both, ["key"])
+
+
+def _with_words_removed(found: DataFrame) -> DataFrame:
+    """Extend the byte ranges ``removed`` over the ranges of ``words``."""
 
     @F.arrow_udf("array<struct<start int, end int>>")
     def united(texts: pa.Array, removed: pa.Array, words: pa.Array) -> pa.Array:
         runs = map(_united_runs, texts.to_pylist(), removed.to_pylist(), words.to_pylist())
         return pa.array(list(runs), pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()})))
 
-    both = stack([of_bytes, of_words.withColumnRenamed("removed", "words")]).groupBy("key")
-    both = both.agg(*(F.flatten(F.collect_list(name)).alias(name) for name in ("removed", "words")))
     text = F.when(F.size("words") > 0, text_bytes("document.text"))
     # Or a later filter on the result would run a second copy of the function.
     removed = united.asNondeterministic()(text, "removed", "words")
-    return lookup(documents, both, ["key"]).select("document", removed.alias("removed"))
+    return found.withColumn("removed", removed)
 
 
 def _united_runs(text: bytes | None, removed: list | None, words: list | None) -> list | None:

@@ -156,18 +156,28 @@ def toxicity_model(documents: DataFrame, data_dir: str) -> ToxicityModel:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many bytes of each document lie in repeated passages, and a digest of the others."""
-    removed = F.aggregate("removed", F.lit(0), lambda total, span: total + span.end - span.start)
+    """How many bytes of each document lie in repeats of 400 bytes, and a digest of the others.
+
+    A passage of 50 words is often shorter than that. ``n_repeated_words`` and ``n_word_spans``
+    count the words in repeats of 50 words and their maximal runs, whether removed or not.
+    """
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return split_at_repeats(documents).select(
+    return split_at_repeats(documents, min_bytes=400, min_words=50, cut_words=False).select(
         "document.doc_id",
         F.zeroifnull(F.octet_length("document.text")).cast("long").alias("n_bytes"),
-        removed.cast("long").alias("n_removed"),
+        _total_length("removed").alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2(F.array_join(F.col("kept").cast("array<string>"), ""), 256).alias("kept_sha256"),
+        _total_length("repeated_words").alias("n_repeated_words"),
+        F.size("repeated_words").cast("long").alias("n_word_spans"),
     )
 
 
+def _total_length(spans: str) -> Column:
+    total = F.aggregate(spans, F.lit(0), lambda so_far, span: so_far + span.end - span.start)
+    return total.cast("long")
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether a row falls in one of several folds by its id; a row without id falls in none."""
     remainder = F.crc32(F.col("doc_id").cast("string")) % of

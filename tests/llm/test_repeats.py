@@ -27,6 +27,11 @@ def covered(texts: list[bytes], window: int) -> list[bytearray]:
     return masks
 
 
+def covered_words(texts: list[bytes], window: int) -> list[bytearray]:
+    """For each text, a 1 for every word inside ``window`` words that occur twice."""
+    return covered([tuple(text.split()) for text in texts], window)
+
+
 def cover_words(masks: list[bytearray], texts: list[bytes], window: int) -> None:
     """Also set a 1 for every word inside ``window`` words that occur twice, and for the gaps."""
     words = [text.split() for text in texts]
