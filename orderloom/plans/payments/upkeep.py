Scan the history once when compacting payment tables

Symptom: payment_table_lifecycle read every imported payment twice while removing copies.
Evidence: Each table's plan was a union of two scans, one for erased rows and one for the rest: 48,460 rows read for 24,230 stored.
Fix: Group the rows in one pass and give each erased row a group of its own, so erased lookalikes still all stay.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1174 -> 1156 s, shuffle 5.87 -> 5.82 GB, spill 0.00 -> 0.00 GB, read 17.14 -> 9.74 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 197 -> 117 MB; at 6 GB of input CPU 5020 -> 5414 s, shuffle 38.50 -> 38.25 GB, spill 0.00 -> 0.00 GB, read 104.56 -> 60.18 GB, longest task 27 -> 30 s, peak JVM execution memory of a task 537 -> 570 MB; with hot keys, at 1 GB of input CPU 1224 -> 1076 s, shuffle 5.86 -> 5.82 GB, spill 0.00 -> 0.00 GB, read 17.13 -> 9.73 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 197 -> 151 MB.

@@ -73,22 +73,23 @@ def _for_each_table(tables: PaymentTables, action: Callable[[Table], None]) -> N
 
 
 def _remove_copies(table: Table) -> None:
-    content = [name for name in table.columns if name not in ("written_at", "copies")]
+    content = [name for name in table.columns if name not in ("written_at", "copies", "erased")]
 
     def without_copies(stored: DataFrame) -> DataFrame:
-        rows = stored.fillna({"copies": 1, "erased": False})
+        # Erased payments may look alike without being copies, so each is a group of its own.
+        erased_row = F.when(F.col("erased"), F.monotonically_increasing_id())
         # Partitions are named by month, so the least one is that of the earliest row.
-        merged = (
-            rows.where(~F.col("erased"))
-            .groupBy(*content)
+        return (
+            stored.fillna({"copies": 1})
+            .withColumn("_erased_row", erased_row)
+            .groupBy(*content, "_erased_row")
             .agg(
                 F.min("written_at").alias("written_at"),
                 F.sum("copies").alias("copies"),
                 F.min(PARTITION).alias(PARTITION),
             )
+            .withColumn("erased", F.isnotnull("_erased_row"))
         )
-        # Erased payments may look alike without being copies.
-        return merged.unionByName(rows.where("erased"))
 
     imported = [name for name in table.partitions() if name.startswith(HISTORY_PREFIX)]
     if imported:

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from orderloom.session import SESSION_SETTINGS, configured
+from orderloom.sources.table import Table
 from tests.odd_rows import write_odd_datasets
 
 
@@ -51,3 +52,16 @@ def many_partitions(spark):
     """Keep even a few rows spread over all shuffle partitions, as large data would be."""
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The physical plan of the rows of each write to a table, from now on."""
+    plans, writer = [], Table._writer
+
+    def noting_writer(table, rows, *layout):
+        plans.append(rows.select(*table.columns)._jdf.queryExecution().sparkPlan().toString())
+        return writer(table, rows, *layout)
+
+    monkeypatch.setattr(Table, "_writer", noting_writer)
+    return plans

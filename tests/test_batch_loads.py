@@ -142,6 +142,18 @@ def test_compacting_again_removes_nothing(spark, root, imported_as):
         assert kept == [(1.0, at(), 1), (27.5, at(), 2)]
 
 
+def test_compaction_scans_the_history_once_and_keeps_erased_lookalikes(spark, root, written_plans):
+    tables = history_tables(spark, root, {"USD": USD})
+    blank = payment(order_id=None, order_address=None, customer_first_name=None)
+    states = [(None, None), (2, False), (1, True), (1, True), (3, True)]
+    rows = [{**blank, "copies": copies, "erased": erased} for copies, erased in states]
+    tables.tables[USD].append(spark.createDataFrame(rows, KEPT_PAYMENT), None, "history-2024-07")
+    compact(tables)
+    kept = tuples(read_history(tables), "copies", "erased")
+    assert kept == [(1, True), (1, True), (3, False), (3, True)]
+    assert written_plans[-1].count("FileScan") == 1
+
+
 def test_compaction_merges_streamed_files_and_keeps_their_rows_and_labels(spark, root):
     tables = PaymentTables.under(spark, root, {"USD": USD})
     messages = dataset(spark, "order_messages", [message(1), message(1)])
