Read file footers once per upkeep job

Symptom: payment_table_lifecycle opened the footers of the same payment files up to four times to compact them and twice to erase.
Evidence: Compaction opened each table twice, and every rewrite looked again for columns that had just been found: 18 schema jobs in all.
Fix: Open each table once per compaction, and let a rewrite inspect only folders that were added since the table was opened.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1174 -> 1156 s, shuffle 5.87 -> 5.82 GB, spill 0.00 -> 0.00 GB, read 17.14 -> 9.74 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 197 -> 117 MB; at 6 GB of input CPU 5020 -> 5414 s, shuffle 38.50 -> 38.25 GB, spill 0.00 -> 0.00 GB, read 104.56 -> 60.18 GB, longest task 27 -> 30 s, peak JVM execution memory of a task 537 -> 570 MB; with hot keys, at 1 GB of input CPU 1224 -> 1076 s, shuffle 5.86 -> 5.82 GB, spill 0.00 -> 0.00 GB, read 17.13 -> 9.73 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 197 -> 151 MB.

@@ -32,8 +32,12 @@ def compact(tables: PaymentTables) -> None:
     Takes ``history_tables``. Rows that the order stream wrote were never retried, so they all stay;
     their small files, one set per micro-batch, are merged into large ones.
     """
-    _for_each_table(tables, _remove_copies)
-    _for_each_table(tables, _merge_small_files)
+
+    def compact_table(table: Table) -> None:
+        _remove_copies(table)
+        _merge_small_files(table)
+
+    _for_each_table(tables, compact_table)
 
 
 def erase(tables: PaymentTables, shoppers: DataFrame) -> list[str]:

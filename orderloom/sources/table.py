@@ -98,8 +98,12 @@ class Table:
 
     def with_stored_columns(self) -> "Table":
         """This table, with any further columns that its files hold added to its schema."""
-        schema = StructType([*self._row_type, *self._undeclared(self.folders())]).toDDL()
-        return Table(self.spark, self.path, schema, self.file_format, run=self._run)
+        folders = self.folders()
+        schema = StructType([*self._row_type, *self._undeclared(folders)]).toDDL()
+        widened = Table(self.spark, self.path, schema, self.file_format, run=self._run)
+        # Like its own writes, these hold no column that it lacks, so a rewrite need not look again.
+        widened._own_commits.update(each.rsplit("/", 1)[0] for each in folders)
+        return widened
 
     def append(
         self,

@@ -139,6 +139,20 @@ def test_a_rewrite_may_not_drop_a_stored_column(spark, table):
     assert table.with_stored_columns().read().collect() == [(1, "x")]
 
 
+def test_a_rewrite_inspects_only_the_files_whose_columns_are_unknown(spark, table, monkeypatch):
+    table.append(spark.range(1))
+    widened = reopened(table).with_stored_columns()
+    with_note = Table(spark, table.path, "id bigint, note string")
+    with_note.append(spark.sql("SELECT 1 id, 'x' note"), "later")
+    inspected, undeclared = [], widened._undeclared
+    monkeypatch.setattr(
+        widened, "_undeclared", lambda folders: inspected.extend(folders) or undeclared(folders)
+    )
+    with pytest.raises(ValueError, match="drop the stored columns"):
+        widened.rewrite(lambda rows: rows)
+    assert inspected == [f"{table.path}/commit=later/part=all"]
+
+
 def test_outside_readers_can_go_by_the_list_of_live_folders(spark, table):
     table.append(spark.range(2))
     reopened(table).rewrite(lambda rows: rows)
