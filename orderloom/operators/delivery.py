@@ -47,11 +47,13 @@ def deliver(
     write: Write,
     rules: OrderRules = OrderRules(),
     hold: Callable[[DataFrame], AbstractContextManager[DataFrame]] = stored,
+    append_only: bool = False,
 ) -> None:
     """Send rejects to the quarantine, and other orders to the stock sink and their payment table.
 
     Each payload is parsed once. ``hold`` keeps what the sinks need of it in between: in shared
-    storage, unless the caller knows that the batch is small enough to be ``cached``.
+    storage, unless the caller knows that the batch is small enough to be ``cached``. If ``write``
+    is ``append_only``, folder payment tables share one pass over the records.
     """
     records = to_stored_payments(
         checked.withColumns(
@@ -73,7 +75,8 @@ def deliver(
             updates = to_item_updates(sales, "publish_time").withColumnRenamed("message", "value")
         else:
             updates = to_stock_updates(sales, "publish_time")
-        outputs = [(sinks.stock_updates, updates), *sinks.payments.route(accepted(held))]
+        payments = sinks.payments.route(accepted(held), append_only)
+        outputs = [(sinks.stock_updates, updates), *payments]
         _write_all([*outputs, (sinks.rejects, rejected(held))], write)
 
 

@@ -80,8 +80,15 @@ class PaymentTables:
                 sink.append(payments.where(self._goes_to(name)), label)
         Table.append_each(folders, payments, target, label, partition)
 
-    def route(self, payments: DataFrame) -> list[tuple[Sink, DataFrame]]:
-        """Pair every table with the payments that ``order_currency`` sends to it."""
+    def route(self, payments: DataFrame, append_only: bool = False) -> list[tuple[Sink, DataFrame]]:
+        """Pair every table with the payments that ``order_currency`` sends to it.
+
+        For an ``append_only`` caller, several tables that are all folders come as one sink, which
+        fills them in one pass.
+        """
+        sinks = self.tables.values()
+        if append_only and len(sinks) > 1 and all(isinstance(sink, Table) for sink in sinks):
+            return [(self, payments)]
         return [(table, payments.where(self._goes_to(name))) for name, table in self.tables.items()]
 
     def read(self, **options) -> DataFrame:

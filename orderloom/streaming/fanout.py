@@ -16,7 +16,7 @@ from orderloom.operators.enrich import accepted, check_messages
 from orderloom.operators.outputs import parse_stock_updates, to_stock_updates
 from orderloom.plans.orders.publishing import publish_orders, read_shop
 from orderloom.schemas import OUTGOING_MESSAGE, PAYMENT_ROUTES
-from orderloom.session import cached, run_together, work_folder
+from orderloom.session import cached, configured, run_together, work_folder
 from orderloom.sources.connectors import ConnectorSink, MessageSource
 from orderloom.sources.datasets import SCHEMAS, read_dataset
 from orderloom.sources.replay import replay_dataset, stream_dataset
@@ -24,6 +24,10 @@ from orderloom.sources.sinks import OrderSinks, PaymentTables, Sink, message_fol
 from orderloom.sources.table import Table
 from orderloom.streaming.runner import StreamSettings, start_batches
 
+# A task keeps a file open for each payment table, so it need not sort its rows by table first.
+# From this many tables on Spark sorts after all, which bounds the buffers of open files.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+
 
 def start_fanout(
     messages: DataFrame,
@@ -34,7 +38,8 @@ def start_fanout(
     """Start the order stream. After a crash it resumes, and table sinks get each record once."""
 
     def write(checked: DataFrame, label: str) -> None:
-        deliver(checked, sinks, appending(label), rules, cached)
+        with configured(checked.sparkSession, _OPEN_FILES):
+            deliver(checked, sinks, appending(label), rules, cached, append_only=True)
 
     return start_batches(check_messages(messages, rules.anchored_addresses), write, settings)
 

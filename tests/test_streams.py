@@ -162,6 +162,33 @@ def test_feeds_of_any_format_share_the_sinks_and_each_saves_its_progress(spark,
     ]
 
 
+def test_payment_tables_share_one_pass_over_a_batch(spark, rig, written_plans):
+    sinks = OrderSinks.under(spark, str(rig.folder))
+    codes = ["USD", "EUR", "USD", "GBP", "EUR"]
+    rig.send("order_messages", *(message(n, order_currency=code) for n, code in enumerate(codes)))
+    start_fanout(rig.stream("order_messages"), sinks, rig.settings).awaitTermination()
+    assert [table.read().count() for table in sinks.payments.tables.values()] == [2, 2, 1]
+    assert sum("InMemoryTableScan" in plan for plan in written_plans) == 3
+
+
+def test_odd_deliveries_reach_the_right_payment_tables(spark, rig):
+    routes = {"USD": "usd", "USA": "usd", "EUR": "eur"}
+    tables = PaymentTables.under(spark, str(rig.folder), routes, keep_unrouted=True)
+    sinks = OrderSinks.under(spark, str(rig.folder), tables)
+    rig.send(
+        "order_messages",
+        *[message(1)] * 2,
+        message(None, None, order_id=None, order_currency="USA"),
+        message(2, order_currency=None),
+        message(3, cost_tax=None, order_currency="EUR"),
+        message(4, value=None),
+    )
+    start_fanout(rig.stream("order_messages"), sinks, rig.settings).awaitTermination()
+    stored = tuples(tables.read(), "table_name", "order_id")
+    assert stored == [("unrouted", 420), ("usd", 420), ("usd", 420), ("usd", None)]
+    assert tuples(spark.read.parquet(tables.tables["eur"].path)) == []
+
+
 def test_two_feeds_leave_what_each_would_alone(spark, odd_data):
     records = fanout.multi_feed_fanout(spark, odd_data)
     each_alone = " UNION ALL ".join(
