Replay a batch only for the sink that lacks it

Symptom: After the crash, streaming_fanout_restart enriched and cached a whole batch again just to write its rejects.
Evidence: The replay wrote 839 of 19,138 rows and took 2.3 CPU seconds, as much as a first delivery. Orders were enriched before the batch was handed over, where no column can be pruned.
Fix: Check messages inside the batch, and skip the cache when only one sink still lacks it. Spark then leaves out the names, addresses and stock updates that this sink does not need.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 522 -> 664 s, shuffle 2.40 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 8.40 -> 5.03 GB, longest task 13 -> 18 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 2206 -> 2633 s, shuffle 14.48 -> 14.48 GB, spill 0.00 -> 0.00 GB, read 51.37 -> 30.71 GB, longest task 22 -> 25 s, peak JVM execution memory of a task 806 -> 806 MB; with hot keys, at 1 GB of input CPU 667 -> 623 s, shuffle 2.40 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 8.40 -> 5.03 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 202 -> 202 MB.

@@ -126,3 +126,8 @@ class OrderSinks:
             payments=payments or PaymentTables.under(spark, root),
             rejects=Table(spark, f"{root}/{REJECTS}", REJECT),
         )
+
+    def lacking(self, label: str) -> list[Sink]:
+        """The sinks that still need the batch named ``label``. Only a ``Table`` remembers one."""
+        every_sink = self.stock_updates, *self.payments.tables.values(), self.rejects
+        return [sink for sink in every_sink if not (isinstance(sink, Table) and sink.has(label))]

@@ -4,6 +4,7 @@ It keeps no state and has no shuffle. Every delivery counts, and none is too lat
 """
 
 from collections.abc import Mapping
+from contextlib import nullcontext
 from dataclasses import replace
 from datetime import date
 
@@ -37,11 +38,15 @@ def start_fanout(
 ) -> StreamingQuery:
     """Start the order stream. After a crash it resumes, and table sinks get each record once."""
 
-    def write(checked: DataFrame, label: str) -> None:
-        with configured(checked.sparkSession, _OPEN_FILES):
-            deliver(checked, sinks, appending(label), rules, cached, append_only=True)
+    def write(batch: DataFrame, label: str) -> None:
+        # Spark computes every column of a stream, but within a batch only those that a write needs.
+        checked = check_messages(batch, rules.anchored_addresses)
+        # When a batch is replayed for one last sink, a cache would redo the work of all the others.
+        hold = cached if len(sinks.lacking(label)) > 1 else nullcontext
+        with configured(batch.sparkSession, _OPEN_FILES):
+            deliver(checked, sinks, appending(label), rules, hold, append_only=True)
 
-    return start_batches(check_messages(messages, rules.anchored_addresses), write, settings)
+    return start_batches(messages, write, settings)
 
 
 def start_feeds(
