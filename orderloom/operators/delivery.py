Scan a micro-batch fewer times in the payment merge

Symptom: payment_table_lifecycle scanned each cached batch up to nine times.
Evidence: Each table counted its own hours, then read the batch's ids to narrow the stored ids, even where both were shuffled anyway.
Fix: Count the hours of all tables in one pass, and narrow only by a batch that can be broadcast. Other ledger streams keep their plan.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1174 -> 1156 s, shuffle 5.87 -> 5.82 GB, spill 0.00 -> 0.00 GB, read 17.14 -> 9.74 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 197 -> 117 MB; at 6 GB of input CPU 5020 -> 5414 s, shuffle 38.50 -> 38.25 GB, spill 0.00 -> 0.00 GB, read 104.56 -> 60.18 GB, longest task 27 -> 30 s, peak JVM execution memory of a task 537 -> 570 MB; with hot keys, at 1 GB of input CPU 1224 -> 1076 s, shuffle 5.86 -> 5.82 GB, spill 0.00 -> 0.00 GB, read 17.13 -> 9.73 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 197 -> 151 MB.

@@ -5,7 +5,7 @@ from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.money import reported, sum_money
@@ -80,10 +80,19 @@ def deliver(
         _write_all([*outputs, (sinks.rejects, rejected(held))], write)
 
 
-def deliver_payments(batch: DataFrame, tables: PaymentTables, write: Write) -> None:
-    """Send a micro-batch of stored payment records to the tables of their ``order_currency``."""
+def deliver_payments(
+    batch: DataFrame,
+    tables: PaymentTables,
+    write: Callable[[Sink, DataFrame, dict], None],
+    partition: Column,
+) -> None:
+    """Send a micro-batch of stored payment records to the tables of their ``order_currency``.
+
+    ``write`` gets a table, its payments, and how many of them have each value of ``partition``.
+    """
     with cached(batch):
-        _write_all(tables.route(batch), write)
+        shares = zip(tables.route(batch), tables.sizes(batch, partition))
+        _write_all([(table, rows, sizes) for (table, rows), sizes in shares], write)
 
 
 def sink_records(sinks: OrderSinks, *of_rejects: str) -> DataFrame:
@@ -113,8 +122,8 @@ def sink_totals(sinks: OrderSinks, *also_by: str) -> DataFrame:
     )
 
 
-def _write_all(outputs: list[tuple[Sink, DataFrame]], write: Write) -> None:
-    """The first write fills the cache, if there is one; the others then run side by side."""
-    (sink, rows), *others = outputs
-    write(sink, rows)
+def _write_all(outputs: list[tuple], write: Callable[..., None]) -> None:
+    """The first write runs alone, as it may fill a cache; the others then run side by side."""
+    (sink, rows, *details), *others = outputs
+    write(sink, rows, *details)
     run_together(rows.sparkSession, [partial(write, *output) for output in others])

@@ -3,11 +3,13 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # So many narrow rows make a hash table of about 10 MB.
 _FEW_ROWS = 100_000
+# The size of a Spark row that holds one bigint.
+_BYTES_PER_ID = 16
 
 
 def lookup(
@@ -34,6 +36,12 @@ def shuffled(rows: DataFrame, count: int | None = None) -> DataFrame:
     return rows if count is not None and count <= _FEW_ROWS else rows.hint("merge")
 
 
+def can_broadcast_ids(spark: SparkSession, count: int) -> bool:
+    """Tell whether both ``shuffled`` and the session would let so many ids be broadcast."""
+    threshold = spark._jconf.autoBroadcastJoinThreshold()
+    return count <= _FEW_ROWS and count * _BYTES_PER_ID <= threshold
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """Union by column name, with nulls for the columns that a frame lacks."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

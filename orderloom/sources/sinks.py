@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.joins import stack
 from orderloom.schemas import OUTGOING_MESSAGE, PAYMENT, PAYMENT_ROUTES, REJECT
-from orderloom.sources.table import DEFAULT_PARTITION, Run, Table
+from orderloom.sources.table import DEFAULT_PARTITION, Run, Table, partition_sizes
 
 STOCK_UPDATES = "stock_updates"
 REJECTS = "rejects"
@@ -91,6 +91,15 @@ class PaymentTables:
             return [(self, payments)]
         return [(table, payments.where(self._goes_to(name))) for name, table in self.tables.items()]
 
+    def sizes(self, payments: DataFrame, partition: Column) -> list[dict]:
+        """The ``partition_sizes`` of each share that ``route`` gives, all counted in one pass."""
+        table = F.coalesce(*(F.when(self._goes_to(name), name) for name in self.tables))
+        key = F.when(partition.isNotNull(), F.struct(table, partition))
+        sizes: dict[str, dict] = {name: {} for name in self.tables}
+        for (name, value), rows in partition_sizes(payments.where(table.isNotNull()), key).items():
+            sizes[name][value] = rows
+        return list(sizes.values())
+
     def read(self, **options) -> DataFrame:
         """Read every table, with the options of its own ``read``, and add ``table_name``."""
         return stack(

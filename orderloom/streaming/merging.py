@@ -60,18 +60,29 @@ class Ledger:
         """Append all ``rows``. A replay of ``label`` adds nothing, and returns the same entry."""
         return self._append(rows, partition_sizes(rows, self._hour()), label)
 
-    def add_unseen(self, messages: DataFrame, label: str) -> Entry:
+    def add_unseen(
+        self,
+        messages: DataFrame,
+        label: str,
+        sizes: dict[int, int] | None = None,
+        narrow: bool = True,
+    ) -> Entry:
         """Append one row for each ``message_id`` that the ledger does not hold yet.
 
-        A redelivery keeps its time, so only this batch's hours are searched.
+        A redelivery keeps its time, so only this batch's hours are searched. A caller that already
+        has the ``partition_sizes`` of ``messages`` by hour passes them as ``sizes``. With
+        ``narrow``, the stored ids are first cut down to those in the batch, which reads it again.
         """
-        sizes = partition_sizes(messages, self._hour())
+        if sizes is None:
+            sizes = partition_sizes(messages, self._hour())
         # Asking which stored ids are in the batch lets Spark broadcast a small batch, whereas an
         # anti-join with all stored ids would shuffle those. A large batch is shuffled itself.
         known, size = self.during(sizes).select("message_id"), sum(sizes.values())
-        ids = shuffled(messages.select("message_id").distinct(), size)
-        repeated = shuffled(known.join(ids, "message_id", "left_semi"), size)
-        unseen = messages.dropDuplicates(["message_id"]).join(repeated, "message_id", "left_anti")
+        if narrow:
+            ids = shuffled(messages.select("message_id").distinct(), size)
+            known = known.join(ids, "message_id", "left_semi")
+        known = shuffled(known, size if narrow else None)
+        unseen = messages.dropDuplicates(["message_id"]).join(known, "message_id", "left_anti")
         return self._append(unseen, sizes, label)
 
     def during(self, hours: Collection[int]) -> DataFrame:

@@ -4,15 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from orderloom.functions.times import time_slot
 from orderloom.operators.delivery import deliver_payments
 from orderloom.operators.enrich import accepted, check_messages
+from orderloom.operators.joins import can_broadcast_ids
 from orderloom.operators.outputs import flatten_address, to_stored_payments
 from orderloom.schemas import DATED_PAYMENT
 from orderloom.session import work_folder
 from orderloom.sources.replay import replay_dataset
 from orderloom.sources.sinks import PaymentTables
 from orderloom.sources.table import Table
-from orderloom.streaming.merging import Ledger
+from orderloom.streaming.merging import HOUR, Ledger
 from orderloom.streaming.runner import StreamSettings, start_batches
 
 KEYED_PAYMENT = f"message_id bigint, {DATED_PAYMENT}"
@@ -28,10 +30,12 @@ def start_payment_merge(
     """
 
     def merge(payments: DataFrame, label: str) -> None:
-        def insert(table: Table, rows: DataFrame) -> None:
-            Ledger(table, "written_at", ["written_at"]).add_unseen(rows, label)
+        def insert(table: Table, rows: DataFrame, sizes: dict[int, int]) -> None:
+            # Without a broadcast the stored ids are shuffled anyway, so narrowing saves nothing.
+            narrow = can_broadcast_ids(rows.sparkSession, sum(sizes.values()))
+            Ledger(table, "written_at", ["written_at"]).add_unseen(rows, label, sizes, narrow)
 
-        deliver_payments(payments, tables, insert)
+        deliver_payments(payments, tables, insert, time_slot(F.col("written_at"), HOUR))
 
     orders = accepted(check_messages(messages)).withColumn("written_at", F.col("publish_time"))
     payments = to_stored_payments(orders, "message_id", "written_at", "order_currency")
